@@ -12,6 +12,9 @@ from pawledger.functions.columns import ColumnOrName, as_column
 
 A_SUNDAY = date(1970, 1, 4)
 
+# Month names in folders and titles. Python's own follow the locale of the machine.
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+
 
 def midnight(day: date | Column) -> Column:
     """00:00 of a day, as a zoneless time."""

@@ -23,8 +23,8 @@ def statement(name: str) -> str:
 def load(path: Path) -> str:
     """Read a statement and put the ones it uses in front of it."""
     text = path.read_text(encoding="utf-8")
-    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
-    if not uses:
+    used = [name for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE) for name in line.split(", ")]
+    if not used:
         return text
-    parts = ",\n".join(f"{name} AS (\n{statement(name)})" for name in uses[1].split(", "))
+    parts = ",\n".join(f"{name} AS (\n{statement(name)})" for name in used)
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"

@@ -1,0 +1,39 @@
+"""Loading the clinic's invoice exports into a typed table, with a quarantine for the lines that are unfit."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pawledger import storage
+from pawledger.cohorts.clinic import staff
+from pawledger.functions.columns import first_match
+from pawledger.functions.dates import parse_time
+from pawledger.sinks.partitions import replace_partitions
+from pawledger.sources.exports import INVOICES, export_name
+from pawledger.sources.schemas import QUARANTINE
+
+ACCEPTED = "accepted"
+
+# What a line must have, and the reason given where it is the first thing missing.
+REQUIRED = {"invoice_time": "bad_date", "product_name": "no_product", "staff": "no_staff"}
+
+
+def ingest_invoices(spark: SparkSession, exports_dir: str, target_dir: str) -> DataFrame:
+    """Load every invoice export of a folder, and return all lines that the target holds afterwards.
+
+    Good lines go to ``<target_dir>/table=accepted``, the others to ``table=quarantine`` with their
+    ``reject_reason``. Both are partitioned by export, and loading one again replaces its lines in both.
+    """
+    reason = first_match((F.isnull(column), reason) for column, reason in REQUIRED.items())
+    lines = (
+        INVOICES.read(spark, exports_dir)
+        .withColumns({"invoice_time": parse_time("invoice_date"), "staff": staff()})
+        .withColumn("reject_reason", reason)
+        .withColumn("table", F.when(F.isnull("reject_reason"), ACCEPTED).otherwise(QUARANTINE))
+    )
+    delivered = set(INVOICES.names(spark, exports_dir))
+    loaded_before = storage.find(spark, f"{target_dir}/table=*/source_file=*")
+    outdated = [partition for partition in loaded_before if export_name(partition) in delivered]
+    replace_partitions(lines, target_dir, ["table", "source_file"], outdated)
+    return spark.read.schema(lines.schema).parquet(target_dir).select(*lines.columns).drop("table")

@@ -8,8 +8,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pawledger.session import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +36,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several DataFrames side by side, each passed under its purpose."""
+    spark = next(iter(frames.values())).sparkSession
+    return concurrently(spark, lambda purpose: materialize(frames[purpose], purpose), frames)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The Parquet rows in any number of folders, which may be none."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).where(F.lit(False)).select(*nulls)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
@@ -42,10 +73,11 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def leave_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file whose presence says that the work before it is complete."""
+def leave_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file that records the state of its folder. Spark skips names that start with ``_``."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, True).close()
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
 
 
 def _resolve(spark: SparkSession, location: str):

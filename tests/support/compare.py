@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES.values():
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{table.path_in(data_dir)}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:

@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,14 @@ class StoredTable:
         """Whether a batch has been applied."""
         return storage.exists(self.spark, f"{self._folder_of(CHANGES, batch)}/{DONE_MARKER}")
 
-    def apply(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def apply(
+        self, batch: int, rows: DataFrame, replacing: DataFrame | None = None, delete_if: Column | bool = False
+    ) -> None:
         """Add or upsert ``rows``, unless this batch has been applied before. Batch numbers must rise.
 
         ``replacing`` holds stored rows that ``rows`` take the place of. Those whose key does not come back
-        are deleted, and those that come back unchanged are not written again.
+        are deleted, and those that come back unchanged are not written again. Without it, a row for which
+        ``delete_if`` holds deletes its key.
         """
         if self.has(batch):
             return
@@ -76,7 +79,7 @@ class StoredTable:
         if batch < latest:
             raise ValueError(f"Batch {batch} cannot be applied to {self.folder} after batch {latest}.")
         names = StructType.fromDDL(self.columns).names
-        changes = rows.select(*names, F.lit(True).alias("_present"))
+        changes = rows.select(*names, (~F.lit(delete_if)).alias("_present"))
         if replacing is not None:
             changes = (
                 stack(replacing.select(*names, F.lit(False).alias("_present")), changes)

@@ -29,16 +29,16 @@ READ_OPTIONS = {
     "multiLine": "true",
     "enforceSchema": "false",
     "recursiveFileLookup": "true",
-    "nullValue": "￾",
+    "nullValue": "\ufffe",
 }
 
 
 @dataclass(frozen=True)
 class Export:
-    """One kind of export: the table that its lines form, and how its file names begin."""
+    """One kind of export: the table that its lines form, and the glob pattern of its names."""
 
     table: Table
-    prefix: str
+    pattern: str
 
     def read(self, spark: SparkSession, folder: str, keep_quoted_empty: bool = False) -> DataFrame:
         """The lines of all exports of this kind in ``folder``, as rows of its table.
@@ -51,7 +51,7 @@ class Export:
         if not self.names(spark, folder):
             return storage.no_rows(spark, self.table.schema)
         header = self._header(spark, folder)
-        lines = spark.read.schema(header).options(**READ_OPTIONS).csv(self._pattern(folder))
+        lines = spark.read.schema(header).options(**READ_OPTIONS).csv(self._glob(folder))
         lines = _with_plain_names(lines)
         return self._as_table(lines if "line_id" in lines.columns else _numbered(lines), keep_quoted_empty)
 
@@ -59,26 +59,30 @@ class Export:
         self, spark: SparkSession, folder: str, files_per_batch: int = 1000, keep_quoted_empty: bool = False
     ) -> DataFrame:
         """Like ``read``, as a stream that takes each new file once. These exports must carry ``line_id``."""
-        reader = spark.readStream.schema(self._header(spark, folder)).option("maxFilesPerTrigger", files_per_batch)
-        # An export may be copied in with its old modification time, and must not be ignored for its age.
-        lines = _with_plain_names(reader.options(**READ_OPTIONS, maxFileAge="36500d").csv(self._pattern(folder)))
+        reader = spark.readStream.options(**READ_OPTIONS, **storage.file_stream_options(files_per_batch))
+        lines = _with_plain_names(reader.schema(self._header(spark, folder)).csv(self._glob(folder)))
         if "line_id" not in lines.columns:
-            raise SchemaError(f"{self.prefix}*.csv: exports that are streamed need a line_id column")
+            raise SchemaError(f"{self.pattern}: exports that are streamed need a line_id column")
         return self._as_table(lines, keep_quoted_empty)
 
     def names(self, spark: SparkSession, folder: str) -> list[str]:
         """The names of the exports in ``folder``."""
-        return [export_name(path) for path in storage.find(spark, self._pattern(folder))]
+        return [export_name(path) for path in self._paths(spark, folder)]
 
-    def _pattern(self, folder: str) -> str:
-        return f"{folder}/{{,{IN_PARTS}}}{self.prefix}*.csv"
+    def _glob(self, folder: str) -> str:
+        return f"{folder}/{{,{IN_PARTS}}}{self.pattern}"
+
+    def _paths(self, spark: SparkSession, folder: str) -> list[str]:
+        """The matching files and folders, without the hidden ones that Spark skips."""
+        found = storage.find(spark, self._glob(folder))
+        return [path for path in found if not path.rpartition("/")[2].startswith(("_", "."))]
 
     def _cells(self) -> list[str]:
         return [name for name in self.table.schema.names if name not in ("line_id", "source_file")]
 
     def _header(self, spark: SparkSession, folder: str) -> StructType:
         """Text columns named as in the first export, or as declared while there is none."""
-        exports = storage.find(spark, self._pattern(folder))
+        exports = self._paths(spark, folder)
         headings = spark.read.options(**READ_OPTIONS).csv(exports[0]).columns if exports else []
         headings = headings or ["line_id", *self._cells()]
         missing = [name for name in self._cells() if name not in map(_plain_name, headings)]
@@ -91,8 +95,8 @@ class Export:
         return lines.select(F.col("line_id").cast("bigint"), _source_file().alias("source_file"), *cells)
 
 
-INVOICES = Export(TABLES["clinic_invoice"], "Invoice Lines-")
-PATIENTS = Export(TABLES["clinic_animal"], "Animals-")
+INVOICES = Export(TABLES["clinic_invoice"], "Invoice Lines-*.csv")
+PATIENTS = Export(TABLES["clinic_animal"], "Animals-*.csv")
 
 
 def clinic_from_exports(spark: SparkSession, folder: str) -> Shelter:

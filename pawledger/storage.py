@@ -55,6 +55,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
+def file_stream_options(files_per_batch: int) -> dict[str, str]:
+    """Options of a file stream that takes every file, even one copied in with an old modification time."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _resolve(spark, location)

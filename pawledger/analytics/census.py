@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.functions.columns import flag, named
-from pawledger.functions.dates import days_between, month_of
+from pawledger.functions.dates import days_between, days_through, month_of
 from pawledger.functions.labels import species_bucket
 from pawledger.functions.ratios import percent
 from pawledger.operators.densify import grid, zero_filled
@@ -53,7 +53,7 @@ def daily_census(shelter: Shelter, months: MonthRange, animals: DataFrame | None
         .groupBy("census_date", "species")
         .agg(*(F.sum(name).alias(name) for name in ("counted_from", "arrivals", "departures")))
     )
-    days = grid(shelter.spark, census_date=F.sequence(first_day, F.date_sub(day_after, 1)), species=vocab.SPECIES_BUCKETS)
+    days = grid(shelter.spark, census_date=days_through(first_day, F.date_sub(day_after, 1)), species=vocab.SPECIES_BUCKETS)
     overnight = F.sum(F.col("counted_from") - F.col("departures")).over(Window.partitionBy("species").orderBy("census_date"))
     in_care = (overnight + F.col("departures")).alias("in_care")
     return zero_filled(changes, days).select("census_date", "species", in_care, "arrivals", "departures")

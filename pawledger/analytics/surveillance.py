@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger import vocabulary as vocab
 from pawledger.analytics.census import daily_census
 from pawledger.cohorts import infection
-from pawledger.functions.dates import month_of, week_start
+from pawledger.functions.dates import days_through, month_of, week_start
 from pawledger.functions.ratios import percent
 from pawledger.operators.asof import AsOf
 from pawledger.operators.densify import grid, zero_filled
@@ -77,7 +77,7 @@ def weekly_alerts(shelter: Shelter, months: MonthRange) -> DataFrame:
         .agg(F.count_distinct("animal_id").alias("animals"))
     )
     first_baseline = F.date_sub(week_start(F.lit(months.first)), 7 * BASELINE_WEEKS)
-    sundays = F.sequence(first_baseline, F.last_day(F.lit(months.last)), F.expr("INTERVAL 7 DAYS"))
+    sundays = days_through(first_baseline, F.last_day(F.lit(months.last)), step=7)
     baseline = Window.partitionBy("disease").orderBy("week_start").rowsBetween(-BASELINE_WEEKS, -1)
 
     # Squared and cleared of fractions, the test is exact for a week that lies right on its threshold.

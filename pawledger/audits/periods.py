@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pawledger.functions.dates import Cutoff, month_of
+from pawledger.functions.dates import Cutoff, month_number, month_of
 from pawledger.functions.ratios import percent
 from pawledger.operators.densify import expand, grid
 from pawledger.operators.groups import stack
@@ -61,8 +61,7 @@ def surgeries_by_period(shelter: Shelter, months: MonthRange) -> DataFrame:
         )
     )
     every_month = expand(monthly.select("surgery_type").distinct(), report_month=months.as_array())
-    month_number = F.year("report_month") * 12 + F.month("report_month")
-    by_month = Window.partitionBy("surgery_type").orderBy(month_number)
+    by_month = Window.partitionBy("surgery_type").orderBy(month_number("report_month"))
     in_year = Window.partitionBy("surgery_type", F.year("report_month"))
 
     def total(window: WindowSpec) -> Column:

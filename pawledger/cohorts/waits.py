@@ -21,6 +21,7 @@ from pawledger.sources.shelter import Shelter
 LEAST_INTAKE_AGE_WEEKS = 7
 
 WAIT = ("report_month", "animal_id", "surgery_category")
+BANDS = ("lt_10", "from_10_to_20", "gt_20")
 
 
 def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,32 +45,26 @@ def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFA
     )
 
 
-def report_rows(wait_rows: DataFrame, months: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Band the ``waits``, and add a gap row wherever a category and species that occur miss a month.
+def banded(wait_rows: DataFrame) -> DataFrame:
+    """The ``waits`` as the report shows them, with a 1 in the column of their band."""
+    wait = F.col("wait_days")
+    bands = dict(zip(BANDS, (flag(wait < 10), flag(wait.between(10, 20)), flag(wait > 20))))
+    return wait_rows.withColumns({"surgery_date": F.to_date("surgery_time"), **bands}).select(
+        *("report_month", "surgery_category", "species", "animal_id", "name", "medication", "intake_type"),
+        *("intake_time", "intake_age", "stage", "stage_time", "surgery_date", "wait_days", "goal_days"),
+        *BANDS,
+    )
+
+
+def with_gaps(rows: DataFrame, months: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Add a gap row to the ``banded`` waits wherever a category and species that occur miss a month.
 
     ``months`` is the array of months to fill. With ``within``, every group of those columns is a report of
     its own, and ``months`` may depend on them.
     """
-    cells = expand(observed_grid(wait_rows, ["surgery_category", "species"], within), report_month=months)
-    wait = F.col("wait_days")
-    return (
-        stack(wait_rows, empty_cells(wait_rows, cells))
-        .withColumns(
-            {
-                "surgery_date": F.coalesce(F.to_date("surgery_time"), "report_month"),
-                "goal_days": _goal_days(),
-                "lt_10": flag(wait < 10),
-                "from_10_to_20": flag(wait.between(10, 20)),
-                "gt_20": flag(wait > 20),
-            }
-        )
-        .select(
-            *within,
-            *("report_month", "surgery_category", "species", "animal_id", "name", "medication", "intake_type"),
-            *("intake_time", "intake_age", "stage", "stage_time", "surgery_date", "wait_days", "goal_days"),
-            *("lt_10", "from_10_to_20", "gt_20"),
-        )
-    )
+    cells = expand(observed_grid(rows, ["surgery_category", "species"], within), report_month=months)
+    filling = {"surgery_date": F.col("report_month"), "goal_days": _goal_days(), **dict.fromkeys(BANDS, F.lit(0))}
+    return stack(rows, empty_cells(rows, cells).withColumns(filling))
 
 
 def _goal_days() -> Column:

@@ -31,6 +31,16 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(time, "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """A number that rises by one from each month to the next."""
+    return F.year(time) * 12 + F.month(time)
+
+
+def days_through(first: Column, last: Column, step: int = 1) -> Column:
+    """The array of every ``step``-th day from ``first`` through ``last``."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step)), F.date_from_unix_date)
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar days from ``start`` to ``end``: the midnights crossed, negative backwards."""
     return F.datediff(end, start)

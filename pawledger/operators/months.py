@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column
+from pawledger.functions.dates import month_number
 
 
 def shift_month(day: date, count: int) -> date:
@@ -87,7 +88,9 @@ class MonthRange:
         first, last = as_column(first), as_column(last)
         start = F.greatest(first, F.lit(self.first)) if self.first else first
         stop = F.least(last, F.lit(self.last)) if self.last else last
-        return F.when((first <= last) & (start <= stop), F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+        # A sequence of dates steps through the session's time zone and can lose a month at a clock change.
+        offsets = F.sequence(F.lit(0), month_number(stop) - month_number(start))
+        return F.when((first <= last) & (start <= stop), F.transform(offsets, lambda n: F.add_months(start, n)))
 
     def as_array(self) -> Column:
         """All the months as an array, ready to be exploded."""

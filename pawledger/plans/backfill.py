@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,52 +14,82 @@ from pawledger import vocabulary as vocab
 from pawledger.cohorts import waits
 from pawledger.operators.densify import grid, zero_filled
 from pawledger.operators.months import ALL_MONTHS, MonthRange
+from pawledger.plans import tables
+from pawledger.plans.period import ReportPeriod
+from pawledger.plans.reports import EUTHANASIA, euthanasia_caption, euthanasia_lists
 from pawledger.plans.snapshots import in_year_to_date_snapshots
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.session import concurrently
-from pawledger.sinks.archive import Archive
-from pawledger.sinks.reports import ReportFolder
+from pawledger.sinks.reports import ReportFolder, Tables
 from pawledger.sources.shelter import Shelter
-from pawledger.storage import materialize
 
 
-def backfill_waits(
-    shelter: Shelter, output_dir: str, months: MonthRange, run_date: date, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Archive the surgery wait report of every month that is due, and sum up what the archive then holds.
+def backfill(
+    reports: Collection[str],
+    shelter: Shelter,
+    output_dir: str,
+    months: MonthRange,
+    run_date: date,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Archive the detail tables of some shelter reports for each of ``months`` that has begun by ``run_date``.
 
-    The waits are computed once for all months, and each year's snapshots are written by one job. Months
-    that are archived already stay as they are, so a restart does just what is left.
+    The archives are those that issuing the reports month by month would give, but the cohorts are computed
+    once for all months. Months that are archived already stay as they are, so a restart does just what is left.
     """
-    due = months.due(run_date)
-    archive = ReportFolder(shelter.spark, output_dir, "wait").archive("detail")
-    archived = archive.revisions()
-    missing = [month for month in due if month not in archived]
-    if missing:
-        needed = MonthRange(missing[0].replace(month=1), missing[-1])
-        wait_rows = materialize(waits.waits(shelter, needed, rules), "waits")
-        years = [list(of_year) for _, of_year in groupby(missing, key=lambda month: month.year)]
-        concurrently(shelter.spark, lambda of_year: _archive_waits(archive, wait_rows, of_year), years)
-    return _wait_totals(archive, due)
-
-
-def _archive_waits(archive: Archive, wait_rows: DataFrame, months_of_year: list[date]) -> None:
-    snapshots = in_year_to_date_snapshots(wait_rows, "report_month", MonthRange(months_of_year[0], months_of_year[-1]))
-    snapshots = snapshots.where(F.col("archive_month").isin(months_of_year))
-    year_to_date = ALL_MONTHS.between(F.trunc("archive_month", "year"), "archive_month")
-    archive.write_months(waits.report_rows(snapshots, year_to_date, within=["archive_month"]), months_of_year)
+    due = list(months.due(run_date))
+    folders = {report: ReportFolder(shelter.spark, output_dir, report) for report in reports}
+    missing = {
+        report: sorted(set(due) - folder.archived_months(tables.DETAIL_TABLES[report]))
+        for report, folder in folders.items()
+    }
+
+    def run_pass(group: list[str]) -> None:
+        wanted = [month for report in group for month in missing[report]]
+        span = MonthRange(min(wanted).replace(month=1), max(wanted))
+        if group == [EUTHANASIA]:
+            lists = euthanasia_lists(shelter, span).where(F.col("archive_month").isin(wanted))
+            folders[EUTHANASIA].archive("detail").write_months(lists, wanted, caption=euthanasia_caption)
+            return
+        for report, built in tables.build(group, shelter, ReportPeriod(span), rules).items():
+            _archive_by_year(folders[report], built, missing[report])
+
+    concurrently(shelter.spark, run_pass, tables.passes([report for report in reports if missing[report]]))
 
 
-def _wait_totals(archive: Archive, months: MonthRange) -> DataFrame:
-    columns = StructType.fromDDL("archive_month date, surgery_category string, wait_days int")
+def archived_wait_totals(spark: SparkSession, output_dir: str, months: MonthRange) -> DataFrame:
+    """The surgeries, days waited and long waits per category in each month's archived wait report."""
+    archive = ReportFolder(spark, output_dir, "wait").archive("detail")
+    columns = StructType.fromDDL("archive_month date, surgery_category string, wait_days int, gt_20 int")
     totals = (
         archive.read_months(months, columns)
         .groupBy("archive_month", "surgery_category")
         .agg(
             F.count("wait_days").alias("surgeries"),
             F.sum("wait_days").alias("total_wait_days"),
-            F.count_if(F.col("wait_days") > 20).alias("over_20_days"),
+            F.sum("gt_20").alias("over_20_days"),
         )
     )
-    cells = grid(archive.spark, archive_month=months.as_array(), surgery_category=vocab.WAIT_SURGERIES)
-    return zero_filled(totals, cells)
+    return zero_filled(totals, grid(spark, archive_month=months.as_array(), surgery_category=vocab.WAIT_SURGERIES))
+
+
+def _archive_by_year(folder: ReportFolder, built: Tables, months: list[date]) -> None:
+    """Write each table's snapshots of a year in one job, so that a stop loses no more than the open years."""
+    years = [list(of_year) for _, of_year in groupby(months, key=lambda month: month.year)]
+
+    def archive(job: tuple[str, list[date]]) -> None:
+        table, of_year = job
+        folder.archive(table).write_months(_snapshots(folder.report, built[table], of_year), of_year)
+
+    concurrently(folder.spark, archive, [(table, of_year) for of_year in years for table in built])
+
+
+def _snapshots(report: str, rows: DataFrame, months: list[date]) -> DataFrame:
+    month_column = "report_date" if report == "stay" else "report_month"
+    snapshots = in_year_to_date_snapshots(rows, month_column, MonthRange(months[0], months[-1]))
+    snapshots = snapshots.where(F.col("archive_month").isin(months))
+    if report != "wait":
+        return snapshots
+    # The gap rows of this report depend on what has occurred so far in the year.
+    year_to_date = ALL_MONTHS.between(F.trunc("archive_month", "year"), "archive_month")
+    return waits.with_gaps(snapshots.dropna(subset="animal_id"), year_to_date, within=["archive_month"])

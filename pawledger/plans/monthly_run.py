@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger import vocabulary as vocab
 from pawledger.operators.densify import grid
 from pawledger.operators.groups import stack
-from pawledger.operators.months import MonthRange, shift_month
-from pawledger.plans import reports
+from pawledger.operators.months import shift_month
+from pawledger.plans.reports import run_reports
+from pawledger.plans.tables import DETAIL_TABLES, SUMMARY_TABLES
 from pawledger.rules import DEFAULT_RULES, Rules
-from pawledger.session import concurrently
 from pawledger.sinks.reports import ReportFolder
 from pawledger.sources.schemas import ID, schema_of
 from pawledger.sources.shelter import Shelter
 
 # The clinic report is left out, because it waits for exports that are delivered by hand.
-SCHEDULED_REPORTS = tuple(name for name in reports.REPORT_TABLES if name != "clinic")
+SCHEDULED_REPORTS = tuple(report for report in DETAIL_TABLES if report != "clinic")
 
 # The tables that the receipt of a run counts; all others are derived from them.
 COUNTED_TABLES = ("numerator", "denominator", "outcomed", "open", "detail")
@@ -33,38 +30,14 @@ def run_all(shelter: Shelter, output_dir: str, run_date: date, rules: Rules = DE
     Reports whose archive for that month is complete are not run again, so a restart does just what is left.
     """
     month = shift_month(run_date, -1)
-    missing = [
-        name
-        for name in SCHEDULED_REPORTS
-        if not ReportFolder(shelter.spark, output_dir, name).has_archived(month, reports.REPORT_TABLES[name])
-    ]
-    run_reports(shelter, output_dir, month, missing, rules=rules)
-    return _receipt(shelter.spark, output_dir, month)
 
+    def is_missing(report: str) -> bool:
+        tables = DETAIL_TABLES[report] + SUMMARY_TABLES.get(report, ())
+        return month not in ReportFolder(shelter.spark, output_dir, report).archived_months(tables)
 
-def run_reports(
-    shelter: Shelter,
-    output_dir: str,
-    month: date,
-    names: Collection[str],
-    with_summary: bool = True,
-    rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Run the named reports for a month side by side. The infection reports share one pass."""
-    issue = (shelter, output_dir, month.year, month.month)
-    diseases = [disease for disease in vocab.DISEASES if disease.name in names]
-    infections = partial(reports.infection_reports, *issue, diseases, with_summary, rules)
-    jobs: dict[str, Callable[[], object]] = {
-        **{disease.name: infections for disease in vocab.DISEASES},
-        "surgery": partial(reports.surgery_report, *issue, with_summary, rules),
-        "dental": partial(reports.dental_report, *issue, rules),
-        "kitten": partial(reports.kitten_report, *issue, with_summary, rules),
-        "stay": partial(reports.stay_report, *issue, rules),
-        "wait": partial(reports.wait_report, *issue, with_summary, rules),
-        "euthanasia": partial(reports.euthanasia_report, shelter, output_dir, MonthRange.single(month)),
-        "clinic": partial(reports.clinic_report, *issue, with_summary, rules),
-    }
-    concurrently(shelter.spark, lambda job: job(), dict.fromkeys(jobs[name] for name in names))
+    missing = list(filter(is_missing, SCHEDULED_REPORTS))
+    run_reports(missing, shelter, output_dir, month.year, month.month, rules=rules)
+    return _receipt(shelter.spark, output_dir, month)
 
 
 def _receipt(spark: SparkSession, output_dir: str, month: date) -> DataFrame:
@@ -72,7 +45,7 @@ def _receipt(spark: SparkSession, output_dir: str, month: date) -> DataFrame:
     datasets = [
         (report, table)
         for report in SCHEDULED_REPORTS
-        for table in reports.REPORT_TABLES[report]
+        for table in DETAIL_TABLES[report]
         if table in COUNTED_TABLES
     ]
     labels = [F.struct(F.lit(report).alias("report"), F.lit(table).alias("dataset")) for report, table in datasets]

@@ -1,43 +1,31 @@
-"""The months that one issue of a report is about."""
+"""The months that a report is about."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from pawledger.operators.months import MonthRange
-from pawledger.rules import Rules
 
 
 @dataclass(frozen=True)
 class ReportPeriod:
-    """A report ``month``, and the months of its summary if it is to have one."""
+    """The months of the ``details``, and those of the ``summary`` if there is to be one."""
 
-    month: date
-    summary: MonthRange | None
-
-    @classmethod
-    def of(cls, year: int, month: int, with_summary: bool, rules: Rules) -> ReportPeriod:
-        """The period of the report for a year and month."""
-        first_day = date(year, month, 1)
-        return cls(first_day, rules.summary_months(first_day) if with_summary else None)
-
-    @property
-    def year_to_date(self) -> MonthRange:
-        """The months of the detail tables."""
-        return MonthRange.year_to_date(self.month)
+    details: MonthRange
+    summary: MonthRange | None = None
 
     @property
     def span(self) -> MonthRange:
         """All months that the cohorts are needed for, so that details and summary share one computation."""
-        first = self.year_to_date.first
-        return MonthRange(min(first, self.summary.first) if self.summary else first, self.month)
+        if not self.summary:
+            return self.details
+        return MonthRange(min(self.details.first, self.summary.first), self.details.last)
 
     def detail_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of a cohort that belong in the detail tables."""
-        return rows.where(self.year_to_date.covers("report_month"))
+        return rows.where(self.details.covers("report_month"))
 
     def summary_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of a cohort that the summary is made from."""

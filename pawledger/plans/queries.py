@@ -1,7 +1,7 @@
 """The reports as ready-made queries over a folder of Parquet tables.
 
 Each one runs a whole report, writes it to a new folder in the shared scratch space and returns its main
-table. To choose the month and the folder, call the functions of ``reports`` or use the command line.
+table. To choose the month and the folder, call ``reports.run_report`` or use the command line.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger import vocabulary as vocab
 from pawledger.defaults import HISTORY, REPORT_MONTH, RUN_DATE
 from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.plans import backfill, monthly_run, reports, snapshots
@@ -24,48 +23,48 @@ REISSUED_MONTHS = MonthRange(date(2025, 7, 1), date(2025, 12, 1))
 
 def uri_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper respiratory infection report; returns its twelve-month incidence summary."""
-    return _infection_report(spark, data_dir, vocab.URI)["summary"]
+    return _issue("uri", spark, data_dir)["summary"]
 
 
 def diarrhea_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diarrhea report; returns its twelve-month incidence summary."""
-    return _infection_report(spark, data_dir, vocab.DIARRHEA)["summary"]
+    return _issue("diarrhea", spark, data_dir)["summary"]
 
 
 def ringworm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ringworm report; returns its gap-filled chart rows."""
-    return _infection_report(spark, data_dir, vocab.RINGWORM)["chart"]
+    return _issue("ringworm", spark, data_dir)["chart"]
 
 
 def parvo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parvovirus report; returns its chart rows."""
-    return _infection_report(spark, data_dir, vocab.PARVO)["chart"]
+    return _issue("parvo", spark, data_dir)["chart"]
 
 
 def surgery_complication_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surgery report; returns the complication shares of spays and neuters."""
-    return reports.surgery_report(*_issue(spark, data_dir))["summary"]
+    return _issue("surgery", spark, data_dir)["summary"]
 
 
 def dental_complication_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dental report; returns its dashboard rows."""
-    return reports.dental_report(*_issue(spark, data_dir))["dashboard"]
+    return _issue("dental", spark, data_dir)["dashboard"]
 
 
 def kitten_mortality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kitten report; returns its twelve-month mortality percentages."""
-    return reports.kitten_report(*_issue(spark, data_dir))["summary"]
+    return _issue("kitten", spark, data_dir)["summary"]
 
 
 def length_of_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length-of-stay report; returns both of its cohorts."""
-    tables = reports.stay_report(*_issue(spark, data_dir))
+    tables = _issue("stay", spark, data_dir)
     return tables["outcomed"].unionByName(tables["open"])
 
 
 def surgery_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surgery wait report; returns its year-to-date table."""
-    return reports.wait_report(*_issue(spark, data_dir))["detail"]
+    return _issue("wait", spark, data_dir)["detail"]
 
 
 def delayed_euthanasia_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def clinic_complication_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public clinic's report; returns the complication shares of spays and neuters."""
     clinic = Shelter.from_folder(spark, data_dir, check_schemas=True)
     output_dir = scratch_folder(spark, "reports")
-    return reports.clinic_report(clinic, output_dir, REPORT_MONTH.year, REPORT_MONTH.month)["summary"]
+    return reports.run_report("clinic", clinic, output_dir, REPORT_MONTH.year, REPORT_MONTH.month)["summary"]
 
 
 def monthly_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,9 @@ def monthly_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surgery_wait_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven years of monthly surgery wait archives; returns the totals of each."""
-    return backfill.backfill_waits(*_input_and_output(spark, data_dir), HISTORY, RUN_DATE)
+    shelter, output_dir = _input_and_output(spark, data_dir)
+    backfill.backfill(["wait"], shelter, output_dir, HISTORY, RUN_DATE)
+    return backfill.archived_wait_totals(spark, output_dir, HISTORY.due(RUN_DATE))
 
 
 def report_archive_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,5 @@ def _input_and_output(spark: SparkSession, data_dir: str) -> tuple[Shelter, str]
     return Shelter.from_folder(spark, data_dir), scratch_folder(spark, "reports")
 
 
-def _issue(spark: SparkSession, data_dir: str) -> tuple[Shelter, str, int, int]:
-    return *_input_and_output(spark, data_dir), REPORT_MONTH.year, REPORT_MONTH.month
-
-
-def _infection_report(spark: SparkSession, data_dir: str, disease: vocab.Disease) -> Tables:
-    return reports.infection_reports(*_issue(spark, data_dir), [disease])[disease.name]
+def _issue(report: str, spark: SparkSession, data_dir: str) -> Tables:
+    return reports.run_report(report, *_input_and_output(spark, data_dir), REPORT_MONTH.year, REPORT_MONTH.month)

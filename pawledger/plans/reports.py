@@ -1,187 +1,98 @@
-"""The monthly reports.
+"""Issuing the monthly reports.
 
-Each takes the records, an output folder and the report's year and month. It writes its tables to
-``<output_dir>/<report>/current``, archives them under that month, and returns them as written. Detail tables
-cover January through the report month, summaries the twelve months before it. Running a report again
+The reports are uri, ringworm, parvo, diarrhea, surgery, dental, kitten, stay, wait, euthanasia and clinic.
+Each writes its tables to ``<output_dir>/<report>/current`` and archives them under the report month. Detail
+tables cover January through that month, summaries the twelve months before it. Running a report again
 replaces that month's archive and no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger import vocabulary as vocab
-from pawledger.cohorts import clinic, dental, euthanasia, infection, kittens, stays, surgery, waits
+from pawledger.cohorts import euthanasia
 from pawledger.functions.dates import MONTH_NAMES, month_label
 from pawledger.operators.months import MonthRange
+from pawledger.plans import tables
 from pawledger.plans.period import ReportPeriod
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.session import concurrently
 from pawledger.sinks.reports import ReportFolder, Tables
 from pawledger.sources.shelter import Shelter
-from pawledger.storage import materialize, materialize_all
-
-# The tables of each report when it is run with its summary.
-REPORT_TABLES = {
-    "uri": ("numerator", "denominator", "chart", "summary"),
-    "ringworm": ("numerator", "denominator", "chart"),
-    "parvo": ("numerator", "denominator", "chart"),
-    "diarrhea": ("numerator", "denominator", "chart", "summary"),
-    "surgery": ("numerator", "denominator", "dashboard", "summary"),
-    "dental": ("numerator", "denominator", "dashboard"),
-    "kitten": ("numerator", "denominator", "summary_detail", "summary"),
-    "stay": ("outcomed", "open"),
-    "wait": ("detail", "extract"),
-    "euthanasia": ("detail",),
-    "clinic": ("numerator", "denominator", "summary"),
-}
 
+EUTHANASIA = "euthanasia"
 EUTHANASIA_TITLE = "Records for "
 EUTHANASIA_NOTE = f"Intake to Euthanasia: {euthanasia.FEWEST_DAYS}-{euthanasia.MOST_DAYS} days inclusive"
 
 
-def infection_reports(
+def run_report(
+    report: str,
     shelter: Shelter,
     output_dir: str,
     year: int,
     month: int,
-    diseases: Sequence[vocab.Disease] = vocab.DISEASES,
     with_summary: bool = True,
     rules: Rules = DEFAULT_RULES,
-) -> dict[str, Tables]:
-    """Cases, population at risk and chart rows: one report per disease, from one pass over the records.
-
-    Respiratory infection and diarrhea also have an incidence summary. The parvovirus chart has no gap rows.
-    """
-    summarised = [disease for disease in diseases if with_summary and "summary" in REPORT_TABLES[disease.name]]
-    period = ReportPeriod.of(year, month, bool(summarised), rules)
-    all_cases, all_at_risk = materialize_all(
-        cases=infection.cases(shelter, period.span, diseases, rules),
-        population=infection.population(shelter, period.span, diseases, rules),
-    )
-
-    def publish(disease: vocab.Disease) -> Tables:
-        cases, at_risk = (rows.where(F.col("disease") == disease.name) for rows in (all_cases, all_at_risk))
-        chart = infection.chart_rows(cases, at_risk)
-        tables = {
-            "numerator": period.detail_rows(cases),
-            "denominator": period.detail_rows(at_risk),
-            "chart": period.detail_rows(chart),
-        }
-        if disease != vocab.PARVO:
-            tables["chart"] = infection.with_chart_gaps(tables["chart"], period.year_to_date)
-        if disease in summarised:
-            tables["summary"] = infection.incidence_summary(chart, period.summary)
-        return ReportFolder(shelter.spark, output_dir, disease.name).publish(period.month, tables)
-
-    return dict(zip((disease.name for disease in diseases), concurrently(shelter.spark, publish, diseases)))
+) -> Tables:
+    """Write and archive one report for a month, and return its tables as written."""
+    return run_reports([report], shelter, output_dir, year, month, with_summary, rules)[report]
 
 
-def surgery_report(
-    shelter: Shelter, output_dir: str, year: int, month: int, with_summary: bool = True, rules: Rules = DEFAULT_RULES
-) -> Tables:
-    """Surgeries, their complications, dashboard rows, and the complication shares of spays and neuters."""
-    period = ReportPeriod.of(year, month, with_summary, rules)
-    performed, complications = materialize_all(
-        surgeries=surgery.performed(shelter, period.span, rules),
-        complications=surgery.complications(shelter, period.span, rules),
-    )
-    dashboard = surgery.dashboard_rows(performed, complications)
-    tables = {
-        "numerator": period.detail_rows(complications),
-        "denominator": period.detail_rows(performed),
-        "dashboard": period.detail_rows(dashboard),
-    }
-    if with_summary:
-        tables["summary"] = surgery.complication_shares(period.summary_rows(dashboard))
-    return ReportFolder(shelter.spark, output_dir, "surgery").publish(period.month, tables)
-
-
-def dental_report(shelter: Shelter, output_dir: str, year: int, month: int, rules: Rules = DEFAULT_RULES) -> Tables:
-    """Dental surgeries, their complications, and one dashboard row per animal and month."""
-    months = MonthRange.year_to_date(date(year, month, 1))
-    performed, complications = materialize_all(
-        surgeries=dental.surgeries(shelter, months, rules),
-        complications=dental.complications(shelter, months, rules),
-    )
-    tables = {
-        "numerator": complications,
-        "denominator": performed,
-        "dashboard": surgery.dashboard_rows(performed, complications).drop("surgery_category", "performed_by"),
-    }
-    return ReportFolder(shelter.spark, output_dir, "dental").publish(months.last, tables)
+def run_reports(
+    reports: Collection[str],
+    shelter: Shelter,
+    output_dir: str,
+    year: int,
+    month: int,
+    with_summary: bool = True,
+    rules: Rules = DEFAULT_RULES,
+) -> dict[str, Tables]:
+    """Like ``run_report``, for several reports side by side. If one fails, the others still finish."""
+    report_month = date(year, month, 1)
 
+    def run_pass(group: list[str]) -> dict[str, Tables]:
+        if group == [EUTHANASIA]:
+            return {EUTHANASIA: {"detail": euthanasia_report(shelter, output_dir, MonthRange.single(report_month))}}
+        has_summary = with_summary and any(report in tables.SUMMARY_TABLES for report in group)
+        summary = rules.summary_months(report_month) if has_summary else None
+        built = tables.build(group, shelter, ReportPeriod(MonthRange.year_to_date(report_month), summary), rules)
 
-def kitten_report(
-    shelter: Shelter, output_dir: str, year: int, month: int, with_summary: bool = True, rules: Rules = DEFAULT_RULES
-) -> Tables:
-    """Kittens alive and dead by age band, and the mortality percentages with the rows behind them."""
-    period = ReportPeriod.of(year, month, with_summary, rules)
-    states = materialize(kittens.mortality_rows(shelter, period.span, rules), "kittens")
-    all_kittens = kittens.with_band_gaps(states, period.year_to_date)
-    tables = {"numerator": all_kittens.where(F.col("outcome") != vocab.ALIVE), "denominator": all_kittens}
-    if with_summary:
-        tables["summary_detail"] = kittens.with_band_gaps(states, period.summary)
-        tables["summary"] = kittens.mortality_summary(states, period.summary)
-    return ReportFolder(shelter.spark, output_dir, "kitten").publish(period.month, tables)
-
-
-def stay_report(shelter: Shelter, output_dir: str, year: int, month: int, rules: Rules = DEFAULT_RULES) -> Tables:
-    """Length of stay of the animals that left and of those still in care, as two tables of one form."""
-    months = MonthRange.year_to_date(date(year, month, 1))
-    tables = {
-        "outcomed": stays.outcomed_stays(shelter, months, rules),
-        "open": stays.open_stays(shelter, months, rules),
-    }
-    return ReportFolder(shelter.spark, output_dir, "stay").publish(months.last, tables)
-
-
-def wait_report(
-    shelter: Shelter, output_dir: str, year: int, month: int, with_summary: bool = True, rules: Rules = DEFAULT_RULES
-) -> Tables:
-    """Surgery waits with goals, bands and gap rows. Its summary is an extract of the same form."""
-    period = ReportPeriod.of(year, month, with_summary, rules)
-    wait_rows = materialize(waits.waits(shelter, period.span, rules), "waits")
-    tables = {"detail": waits.report_rows(period.detail_rows(wait_rows), period.year_to_date.as_array())}
-    if with_summary:
-        tables["extract"] = waits.report_rows(period.summary_rows(wait_rows), period.summary.as_array())
-    return ReportFolder(shelter.spark, output_dir, "wait").publish(period.month, tables)
+        def publish(report: str) -> Tables:
+            return ReportFolder(shelter.spark, output_dir, report).publish(report_month, built[report])
 
+        return dict(zip(group, concurrently(shelter.spark, publish, group)))
 
-def clinic_report(
-    shelter: Shelter, output_dir: str, year: int, month: int, with_summary: bool = True, rules: Rules = DEFAULT_RULES
-) -> Tables:
-    """All surgeries in the public clinic's exports, those with problems, and the shares of spays and neuters."""
-    period = ReportPeriod.of(year, month, with_summary, rules)
-    surgeries = clinic.surgeries(shelter.table("clinic_invoice"))
-    rows = materialize(clinic.complications(surgeries, shelter.table("clinic_animal")), "clinic")
-    tables = {"numerator": rows.where(F.col("master_problems") != clinic.NO_PROBLEMS), "denominator": rows}
-    if with_summary:
-        tables["summary"] = clinic.complication_shares(rows, period.summary)
-    return ReportFolder(shelter.spark, output_dir, "clinic").publish(period.month, tables)
+    issued = concurrently(shelter.spark, run_pass, tables.passes(reports))
+    return {report: written for of_pass in issued for report, written in of_pass.items()}
 
 
 def euthanasia_report(shelter: Shelter, output_dir: str, months: MonthRange) -> DataFrame:
     """Delayed euthanasias: one titled list per month, for one month or many. Returns the lists as written.
 
-    Each list covers its own month alone, so the report consists of its archive. The title and note are
+    Each list covers its own month alone, so this report consists of its archive. The title and note are
     columns of every row, and the marker file beside the rows has them even where a list is empty.
     """
-    captioned = euthanasia.delayed_euthanasias(shelter, months).withColumns(
+    archive = ReportFolder(shelter.spark, output_dir, EUTHANASIA).archive("detail")
+    lists = euthanasia_lists(shelter, months)
+    archive.write_months(lists, months, caption=euthanasia_caption)
+    return archive.read_months(months, lists.schema).drop("archive_month")
+
+
+def euthanasia_lists(shelter: Shelter, months: MonthRange) -> DataFrame:
+    """The delayed euthanasias with their title, note and ``archive_month``."""
+    return euthanasia.delayed_euthanasias(shelter, months).withColumns(
         {
             "report_title": F.concat(F.lit(EUTHANASIA_TITLE), month_label("report_month", "MMM-yyyy")),
             "report_note": F.lit(EUTHANASIA_NOTE),
             "archive_month": F.col("report_month"),
         }
     )
-    archive = ReportFolder(shelter.spark, output_dir, "euthanasia").archive("detail")
-    archive.write_months(captioned, months, caption=_euthanasia_caption)
-    return archive.read_months(months, captioned.schema).drop("archive_month")
 
 
-def _euthanasia_caption(month: date) -> str:
+def euthanasia_caption(month: date) -> str:
+    """The title and note of a month's list, as two lines."""
     return f"{EUTHANASIA_TITLE}{MONTH_NAMES[month.month - 1]:.3}-{month.year}\n{EUTHANASIA_NOTE}\n"

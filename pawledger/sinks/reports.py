@@ -38,6 +38,6 @@ class ReportFolder:
         """The monthly snapshots of one of the report's tables."""
         return Archive(self.spark, f"{self.output_dir}/{self.report}/archive", table)
 
-    def has_archived(self, month: date, tables: Iterable[str]) -> bool:
-        """Whether all of ``tables`` have a complete snapshot for ``month``."""
-        return all(month in self.archive(table).revisions() for table in tables)
+    def archived_months(self, tables: Iterable[str]) -> set[date]:
+        """The months for which all of ``tables`` have a complete snapshot."""
+        return set.intersection(*(set(self.archive(table).revisions()) for table in tables))

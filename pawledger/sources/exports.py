@@ -99,9 +99,10 @@ INVOICES = Export(TABLES["clinic_invoice"], "Invoice Lines-*.csv")
 PATIENTS = Export(TABLES["clinic_animal"], "Animals-*.csv")
 
 
-def clinic_from_exports(spark: SparkSession, folder: str) -> Shelter:
-    """Both clinic tables, read straight from a folder of exports."""
-    return Shelter.from_frames(spark, **{kind.table.name: kind.read(spark, folder) for kind in (INVOICES, PATIENTS)})
+def with_clinic_exports(shelter: Shelter, folder: str) -> Shelter:
+    """The same records, with both clinic tables read straight from a folder of exports."""
+    tables = {export.table.name: export.read(shelter.spark, folder) for export in (INVOICES, PATIENTS)}
+    return shelter.with_tables(**tables)
 
 
 def export_name(path: str) -> str:

@@ -116,7 +116,46 @@ DENTAL = "Dental"
 OTHER = "Other"
 MULTIPLE = "Multiple"
 
-# Treatment names that single reports pick out. The full list of surgeries is in the code table.
+# The reported surgeries. Jobs go by the code table, which an extract fills from this list.
+SURGERIES = (
+    "Amputation",
+    "Amputation, Digit",
+    "Amputation, Hind Leg",
+    "Amputation, Tail",
+    "Biopsy",
+    "Cherry eye repair",
+    "Cruciate Ligament Repair",
+    "Cystotomy",
+    "Dental COHAT (Lv 1-3)",
+    "Dental COHAT (Lv 4-5)",
+    "Dental Dehiscence Repair",
+    "Dental Extraction",
+    "Dental Extraction, Difficult",
+    "Ectropion correction",
+    "Entropion Correction",
+    "Enucleation",
+    "Esophagostomy tube placement",
+    "Exploratory Laparotomy",
+    "Femoral head ostectomy",
+    "Fracture repair",
+    "Hernia repair",
+    "Incision repair",
+    "Laceration (minor)",
+    "Mass Removal",
+    "Orchidectomy",
+    "Orchidectomy Inguinal",
+    "Orchidectomy Intra-Ab Crytorch",
+    "Orchidectomy, cryptorchid",
+    "Ovariohysterectomy",
+    "Patella Luxation Surgery",
+    "Rectal Prolapse Repair",
+    "Total ear canal ablation",
+    "Total hip replacement",
+    "TPLO",
+    "Urethrostomy, Perineal",
+)
+
+# Treatment names that single reports pick out.
 OVARIOHYSTERECTOMY = "Ovariohysterectomy"
 ORCHIDECTOMY = "Orchidectomy"
 ABDOMINAL_ORCHIDECTOMY = "Orchidectomy Intra-Ab Crytorch"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -51,3 +53,25 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         f"{len(missing)} missing rows: {sorted(missing, key=repr)[:3]}"
     )
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-12)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result in sorted order, with dates and times as text."""
+    rows = tuples(result.select(*columns) if columns else result)
+    return sorted((tuple(str(v) if isinstance(v, date) else v for v in row) for row in rows), key=_nulls_first)
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    """Check that two results have the same rows, and that there are some."""
+    wanted = tuples(expected)
+    assert wanted
+    assert_same_rows(tuples(actual.select(*expected.columns)), wanted)
+
+
+def files_in(folder: Path) -> dict[str, int]:
+    """Every file below a folder with the time at which it was written."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def _nulls_first(row: tuple) -> tuple:
+    return tuple((value is not None, value) for value in row)

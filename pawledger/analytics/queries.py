@@ -137,9 +137,7 @@ def surgeon_complication_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and 90th percentile of shelter days by month, cohort and species."""
-    shelter = Shelter.from_folder(spark, data_dir)
-    both_cohorts = stays.outcomed_stays(shelter, HISTORY).unionByName(stays.open_stays(shelter, HISTORY))
-    return dashboards.stay_summary(both_cohorts)
+    return dashboards.stay_summary(stays.all_stays(Shelter.from_folder(spark, data_dir), HISTORY))
 
 
 def surgery_wait_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.columns import translate
 from pawledger.operators.densify import grid, zero_filled
 from pawledger.operators.groups import stack
 from pawledger.sinks.partitions import replace_table
@@ -13,81 +14,102 @@ from pawledger.sources.schemas import TABLES
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 
-# For each table, the columns that hold the key of another table.
-FOREIGN_KEYS = {
-    "animal": {"species_id": "ref_code"},
-    "txn_visit": {"animal_id": "animal"},
-    "intake_status_history": {"operation_record_id": "txn_visit", "status_id": "ref_code"},
-    "outcome_record": {"animal_id": "animal"},
-    "exam_condition": {"animal_id": "animal", "condition_id": "ref_code"},
-    "exam_treatment": {
-        "animal_id": "animal",
-        "site_id": "ref_code",
-        "treatment_id": "ref_code",
-        "performed_by": "ref_code",
-        "assistant_id": "ref_code",
-    },
-    "history_status": {"animal_id": "animal", "operation_primary_id": "txn_visit", "stage_id": "ref_code"},
-    "history_location": {"animal_id": "animal", "location_id": "ref_locations"},
-}
-
-LINK = ("table_name", "column_name")
+
+class ForeignKey(NamedTuple):
+    """A column that holds the key of a ``target`` table."""
+
+    table_name: str
+    column_name: str
+    target: str
+
+
+FOREIGN_KEYS = (
+    ForeignKey("animal", "species_id", "ref_code"),
+    ForeignKey("txn_visit", "animal_id", "animal"),
+    ForeignKey("intake_status_history", "operation_record_id", "txn_visit"),
+    ForeignKey("intake_status_history", "status_id", "ref_code"),
+    ForeignKey("outcome_record", "animal_id", "animal"),
+    ForeignKey("exam_condition", "animal_id", "animal"),
+    ForeignKey("exam_condition", "condition_id", "ref_code"),
+    ForeignKey("exam_treatment", "animal_id", "animal"),
+    ForeignKey("exam_treatment", "site_id", "ref_code"),
+    ForeignKey("exam_treatment", "treatment_id", "ref_code"),
+    ForeignKey("exam_treatment", "performed_by", "ref_code"),
+    ForeignKey("exam_treatment", "assistant_id", "ref_code"),
+    ForeignKey("history_status", "animal_id", "animal"),
+    ForeignKey("history_status", "operation_primary_id", "txn_visit"),
+    ForeignKey("history_status", "stage_id", "ref_code"),
+    ForeignKey("history_location", "animal_id", "animal"),
+    ForeignKey("history_location", "location_id", "ref_locations"),
+)
+AUDITED_TABLES = list(dict.fromkeys(key.table_name for key in FOREIGN_KEYS))
+TARGETS = list(dict.fromkeys(key.target for key in FOREIGN_KEYS))
 
 
 def audit_foreign_keys(shelter: Shelter, orphans_dir: str) -> DataFrame:
     """Count the null and the orphaned ids of every foreign key, and write the orphans' rows out.
 
     ``orphans_dir`` gets a partition per table, with the column at fault, the table that lacks its value, and
-    the whole row as JSON. Ids are counted before they are looked up, so a frequent one is looked up once.
+    the whole row as JSON.
+    """
+    findings = materialize(_findings(shelter), "foreign-keys")
+    orphans = stack(*(_orphan_rows(shelter, table, findings) for table in AUDITED_TABLES))
+    replace_table(orphans.select(*_described(*ForeignKey._fields), "value", "row"), orphans_dir, ["table_name"])
+    counts = findings.groupBy("link").agg(
+        F.sum("uses").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_rows"),
+        F.sum(F.when(F.col("orphan").isNotNull(), F.col("uses"))).alias("orphan_rows"),
+        F.count("orphan").alias("orphan_values"),
+    )
+    every_link = zero_filled(counts, grid(shelter.spark, link=range(len(FOREIGN_KEYS))))
+    return every_link.select(*_described("table_name", "column_name"), *counts.columns[1:])
+
+
+def _findings(shelter: Shelter) -> DataFrame:
+    """The uses of each link: one row for its nulls, one for its sound ids, and one per ``orphan`` id.
+
+    Ids are counted before they are looked up, so a frequent one is looked up once.
     """
-    targets = sorted({target for columns in FOREIGN_KEYS.values() for target in columns.values()})
     keys = stack(
         *(
-            shelter.table(name).select(F.lit(name), TABLES[name].key, F.lit(True)).toDF("target", "value", "found")
-            for name in targets
+            shelter.table(name).select(F.lit(number), TABLES[name].key, F.lit(True)).toDF("target", "value", "found")
+            for number, name in enumerate(TARGETS)
         )
     )
-    is_orphan = F.col("value").isNotNull() & F.isnull("found")
-    findings = materialize(
-        stack(*(shelter.table(name).select(_links(name)) for name in FOREIGN_KEYS))
-        .groupBy(*LINK, "target", "value")
+    return (
+        stack(*(shelter.table(table).select(_links(table)) for table in AUDITED_TABLES))
+        .groupBy("link", "target", "value")
         .agg(F.count("*").alias("uses"))
         .join(keys, ["target", "value"], "left")
-        .groupBy(*LINK, F.isnull("value").alias("is_null"), F.when(is_orphan, F.col("value")).alias("orphan"))
-        .agg(F.sum("uses").alias("uses")),
-        "foreign-keys",
+        .groupBy("link", F.isnull("value").alias("is_null"), F.when(F.isnull("found"), F.col("value")).alias("orphan"))
+        .agg(F.sum("uses").alias("uses"))
     )
-    replace_table(stack(*(_orphan_rows(shelter, name, findings) for name in FOREIGN_KEYS)), orphans_dir, LINK[:1])
-    counts = findings.groupBy(*LINK).agg(
-        F.sum("uses").alias("row_count"),
-        F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_rows"),
-        F.sum(F.when(F.col("orphan").isNotNull(), F.col("uses"))).alias("orphan_rows"),
-        F.count("orphan").alias("orphan_values"),
-    )
-    columns_of_table = translate("table_name", {name: F.lit(list(columns)) for name, columns in FOREIGN_KEYS.items()})
-    return zero_filled(counts, grid(shelter.spark, table_name=FOREIGN_KEYS, column_name=columns_of_table))
 
 
 def _links(table: str) -> Column:
-    """Turns a row of ``table`` into one row per foreign key."""
+    """Turns a row of ``table`` into one row per foreign key. Keys and targets go by number, to keep rows small."""
     links = (
         F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(target).alias("target"),
-            F.col(column).alias("value"),
+            F.lit(number).alias("link"),
+            F.lit(TARGETS.index(key.target)).alias("target"),
+            F.col(key.column_name).alias("value"),
         )
-        for column, target in FOREIGN_KEYS[table].items()
+        for number, key in enumerate(FOREIGN_KEYS)
+        if key.table_name == table
     )
     return F.inline(F.array(*links))
 
 
+def _described(*fields: str) -> list[Column]:
+    """Fields of the foreign key that a row's ``link`` stands for."""
+    return [F.get(F.lit([getattr(key, field) for key in FOREIGN_KEYS]), "link").alias(field) for field in fields]
+
+
 def _orphan_rows(shelter: Shelter, table: str, findings: DataFrame) -> DataFrame:
     rows = shelter.table(table)
-    orphans = findings.select(*LINK, F.col("orphan").alias("value"))
     whole_row = F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return (
         rows.select("*", _links(table))
-        .join(orphans, orphans.columns, "left_semi")
-        .select(*LINK, "target", "value", whole_row.alias("row"))
+        .join(findings.select("link", F.col("orphan").alias("value")), ["link", "value"], "left_semi")
+        .select("link", "value", whole_row.alias("row"))
     )

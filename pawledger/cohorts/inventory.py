@@ -45,15 +45,13 @@ def in_care_at_month_start(shelter: Shelter, months: MonthRange, rules: Rules =
         "first_active": F.min(F.when(is_active, F.col("first_month"))).over(animal),
         "last_active": F.max(F.when(is_active, F.col("last_month"))).over(animal),
     }
-    months_in_doubt = months.between(
-        F.greatest("first_month", "first_active"), F.least("last_month", "last_active")
-    )
+    in_doubt = (F.greatest("first_month", "first_active"), F.least("last_month", "last_active"))
     stage = translate("state.stage_rank", {rank: stage for stage, rank in STAGE_RANKS.items()})
     return (
         _spans(_visit_states(shelter, months, rules))
         .withColumns(active_months)
         .where(F.col("first_active").isNotNull())
-        .withColumn("report_month", F.explode(months_in_doubt))
+        .transform(months.each_month, "report_month", *in_doubt)
         .groupBy("animal_id", "report_month")
         .agg(F.max("state").alias("state"), F.max("intake_time").alias("intake_time"))
         .where(is_active & F.col("intake_time").isNotNull())

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
-from pawledger.functions.columns import classify, first_match, translate
-from pawledger.functions.dates import month_of, weeks_between
+from pawledger.functions.columns import classify, named, translate
+from pawledger.functions.dates import days_between, month_of, week_start, weeks_between
 from pawledger.functions.labels import kitten_band
 from pawledger.functions.ratios import rounded_percent
 from pawledger.operators.densify import empty_cells, expand, grid, zero_filled
@@ -17,40 +17,34 @@ from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
 
 # Days after a month's end on which the age of living kittens is taken.
-CHECKPOINT_DAYS = (0, 7, 14, 21, 27)
+CHECK_DAYS = (0, 7, 14, 21, 27)
 
 # The age bands that each line of the summary adds up.
 SUMMARY_CATEGORIES = {"0-2 wks": ("0-2 wks",), "3-12 wks": ("3-6 wks", "7-12 wks")}
 
 KITTEN_IN_BAND = ("report_month", "animal_id", "age_group")
-LATEST_VISIT = ("intake_time", "in_primary_key")
+STATE_COLUMNS = (
+    "report_month", "animal_id", "name", "birth_date", "age_group", "outcome", "reference_date", "intake_type",
+    "intake_date", "intake_age",
+)
 
 
 def deaths(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month, kitten and age band in which it died or was euthanised."""
-    return _death_rows(shelter, months, rules).select(
-        *KITTEN_IN_BAND, "outcome", "outcome_date", "intake_type", "intake_date"
+    return _states(shelter, months, rules, [_death()]).select(
+        *KITTEN_IN_BAND, "outcome", F.col("reference_date").alias("outcome_date"), "intake_type", "intake_date"
     )
 
 
 def alive_bands(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per month, kitten in care at its end, and age band that it is alive in at a checkpoint."""
-    return _alive_rows(shelter, months, rules).select(*KITTEN_IN_BAND, "intake_type", "intake_date", "intake_age")
+    """One row per month, kitten in care at its end, and age band that it is alive in on a check day."""
+    alive = _states(shelter, months, rules, [*map(_alive_after, CHECK_DAYS)])
+    return alive.select(*KITTEN_IN_BAND, "intake_type", "intake_date", "intake_age")
 
 
 def mortality_rows(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each kitten's state per month and age band. A death replaces the living row of the same band."""
-    dead = _death_rows(shelter, months, rules).withColumnRenamed("outcome_date", "reference_date")
-    alive = _alive_rows(shelter, months, rules).withColumns(
-        {"outcome": F.lit(vocab.ALIVE), "reference_date": F.last_day("report_month")}
-    )
-    columns = (
-        *("report_month", "animal_id", "name", "birth_date", "age_group", "outcome", "reference_date"),
-        *("intake_type", "intake_date", "intake_age"),
-    )
-    candidates = stack(dead, alive).select(*columns)
-    states = last_per_group(candidates, KITTEN_IN_BAND, [F.col("outcome") != vocab.ALIVE])
-    return states.select(*columns, F.lit(1).alias("weight"))
+    return _states(shelter, months, rules, [_death(), *map(_alive_after, CHECK_DAYS)]).withColumn("weight", F.lit(1))
 
 
 def with_band_gaps(rows: DataFrame, months: MonthRange) -> DataFrame:
@@ -73,112 +67,110 @@ def mortality_summary(rows: DataFrame, months: MonthRange) -> DataFrame:
     return zero_filled(counts, cells).withColumn("deceased_pct", F.coalesce(share, F.lit(0.0)))
 
 
-def _recent_intakes(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """Each intake once for every report month at whose end it is recent enough to be followed."""
-    lookback = rules.kitten_lookback_months
-    reach = months.between(
-        rules.cutoff().closing_month("intake_time"), F.add_months(month_of("intake_time"), lookback)
-    )
+def _states(shelter: Shelter, months: MonthRange, rules: Rules, observations: list[Column]) -> DataFrame:
+    """Make ``observations`` on each cat's facts, and keep one per month and band: a death, then the latest."""
+    age = weeks_between("birth_date", "seen.day")
     return (
-        shelter.intakes(months.widened(before=lookback))
-        .withColumn("report_month", F.explode(reach))
-        .where(F.col("intake_time") >= F.add_months(F.last_day("report_month"), -lookback))
-    )
-
-
-def _fatal_visits(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """The recent intakes that ended in death, whenever that was and whether or not it is dated."""
-    return (
-        _recent_intakes(shelter, months, rules)
-        .where(F.col("outcome_type").isin(*vocab.FATAL_OUTCOMES))
+        _facts_in_context(shelter, months, rules)
+        .withColumn("seen", F.explode(F.array(*observations)))
+        .where((age <= vocab.OLDEST_KITTEN_WEEKS) & F.col("seen.visit").isNotNull())
+        .select(
+            "report_month", "animal_id", "name", "birth_date", kitten_band(age).alias("age_group"), "seen.outcome",
+            "seen.reference_date", "seen.visit",
+        )
+        .transform(last_per_group, KITTEN_IN_BAND, [F.col("outcome") != vocab.ALIVE, "reference_date", "visit"])
         .withColumns(
-            {"outcome": translate("outcome_type", vocab.FATAL_OUTCOMES), "outcome_date": F.to_date("outcome_time")}
+            {
+                "intake_type": F.col("visit.intake_type"),
+                "intake_date": F.to_date("visit.intake_time"),
+                "intake_age": weeks_between("birth_date", "visit.intake_time"),
+            }
         )
-        .select("animal_id", "report_month", "outcome", "outcome_date", "intake_type", *LATEST_VISIT)
-    )
-
-
-def _registered_deaths(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """The days on which an animal is in the euthanasia register, each with the animal's latest intake."""
-    intakes = (
-        shelter.intakes()
-        .where(F.col("intake_time") >= rules.register_intakes_from)
-        .select("animal_id", "intake_type", *LATEST_VISIT)
-    )
-    return (
-        shelter.register(vocab.EUTHANASIA_RECORD, months)
-        .select("animal_id", F.to_date("record_time").alias("outcome_date"))
-        .distinct()
-        .join(last_per_group(intakes, ["animal_id"], LATEST_VISIT), "animal_id")
+        .select(*STATE_COLUMNS)
     )
 
 
-def _with_cat(rows: DataFrame, shelter: Shelter) -> DataFrame:
-    """Keep the rows of cats of known age, with their details and their age at the row's intake."""
-    return rows.join(shelter.animals_of_known_age(vocab.CAT).drop("species"), "animal_id").withColumns(
-        {"intake_date": F.to_date("intake_time"), "intake_age": weeks_between("birth_date", "intake_time")}
-    )
+def _observation(day: Column, outcome: Column, reference_date: Column, visit: Column) -> Column:
+    return F.struct(*named({"day": day, "outcome": outcome, "reference_date": reference_date, "visit": visit}))
 
 
-def _death_rows(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """Deaths by visit outcome; the register speaks only for cats without a recent fatal visit."""
-    fatal = _fatal_visits(shelter, months, rules)
-    cat_in_month = ["animal_id", "report_month"]
-    registered = (
-        _registered_deaths(shelter, months, rules)
-        .withColumns({"report_month": month_of("outcome_date"), "outcome": F.lit(vocab.EUTHANISED)})
-        .join(fatal.select(*cat_in_month).distinct(), cat_in_month, "left_anti")
-    )
-    candidates = stack(fatal.where(month_of("outcome_date") == F.col("report_month")), registered)
-    age = weeks_between("birth_date", "outcome_date")
-    return (
-        last_per_group(candidates, [*cat_in_month, "outcome_date"], LATEST_VISIT)
-        .transform(_with_cat, shelter)
-        .where(age <= vocab.OLDEST_KITTEN_WEEKS)
-        .withColumn("age_group", kitten_band(age))
-        .transform(last_per_group, KITTEN_IN_BAND, ["outcome_date"])
+def _death() -> Column:
+    """A death in the fact's month. The register speaks only for cats without a recent fatal visit."""
+    died_on, fate = F.col("died_on"), translate("visit.outcome_type", vocab.FATAL_OUTCOMES)
+    by_visit = F.col("is_fatal") & (month_of(died_on) == F.col("report_month"))
+    by_register = F.col("in_register") & ~F.col("has_fatal_visit")
+    return F.when(by_visit, _observation(died_on, fate, died_on, F.col("visit"))).when(
+        by_register, _observation(died_on, F.lit(vocab.EUTHANISED), died_on, F.col("latest_visit"))
     )
 
 
-def _alive_rows(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """A kitten counts at each checkpoint up to the week of its outcome, unless it has died before."""
+def _alive_after(days: int) -> Column:
+    """Being alive so many days after the month's end, on a visit that the cat began as a kitten."""
     month_end = F.last_day("report_month")
-    stays_on = F.col("outcome_time") >= month_end
-    if rules.count_open_kittens:
-        stays_on |= F.isnull("outcome_time")
-    last_checkpoint = first_match(
-        (F.coalesce(weeks_between(F.date_add(month_end, days), "outcome_time"), F.lit(0)) >= 0, days)
-        for days in reversed(CHECKPOINT_DAYS)
-    )
-    in_care = (
+    day = F.date_add(month_end, days)
+    counts = F.col("came_as_kitten") & (F.col("last_check") >= days) & F.coalesce(F.col("first_death") >= day, F.lit(True))
+    return F.when(counts, _observation(day, F.lit(vocab.ALIVE), month_end, F.col("visit")))
+
+
+def _facts_in_context(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """The ``_facts`` of cats of known age, each with what the cat's other facts add to it."""
+    cat, cat_in_month = Window.partitionBy("animal_id"), Window.partitionBy("animal_id", "report_month")
+    has_fatal_visit = F.count_if("is_fatal").over(cat_in_month) > 0
+    first_by_visit = F.min(F.when(F.col("is_fatal"), F.col("died_on"))).over(cat_in_month)
+    first_by_register = F.min(F.when(F.col("in_register"), F.col("died_on"))).over(cat)
+    latest_visit = F.max(F.when(F.isnull("report_month"), F.col("visit"))).over(cat)
+    context = {
+        "has_fatal_visit": has_fatal_visit,
+        "latest_visit": latest_visit,
+        "first_death": F.when(has_fatal_visit, first_by_visit).when(latest_visit.isNotNull(), first_by_register),
+        "came_as_kitten": weeks_between("birth_date", "intake_date").between(0, vocab.OLDEST_KITTEN_WEEKS),
+    }
+    cats = shelter.animals_of_known_age(vocab.CAT)
+    if months.first:
+        cats = cats.where(weeks_between("birth_date", F.lit(months.first)) <= vocab.OLDEST_KITTEN_WEEKS)
+    facts = _facts(shelter, months, rules).join(cats, "animal_id")
+    return facts.withColumns(context).where(months.covers("report_month"))
+
+
+def _facts(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """An animal's recent visits and its days in the euthanasia register by month, and its latest visit of all.
+
+    Visits that agree in all their days are one fact, with the latest of them as its ``visit``.
+    """
+    visit = F.struct("intake_time", "in_primary_key", "intake_type", "outcome_type").alias("visit")
+    is_fatal = F.col("outcome_type").isin(*vocab.FATAL_OUTCOMES)
+    of_visit = {
+        "intake_date": F.to_date("intake_time"),
+        "last_check": _last_check(rules),
+        "is_fatal": is_fatal,
+        "died_on": F.when(is_fatal, F.to_date("outcome_time")),
+    }
+    recent = (
         _recent_intakes(shelter, months, rules)
-        .where(stays_on)
-        .withColumns({"intake_date": F.to_date("intake_time"), "last_checkpoint": last_checkpoint})
-        .select("animal_id", "report_month", "intake_date", "last_checkpoint", "intake_type", *LATEST_VISIT)
-    )
-    visit_deaths = (
-        _fatal_visits(shelter, months, rules)
-        .groupBy("animal_id", "report_month")
-        .agg(F.min("outcome_date").alias("visit_death"), F.lit(True).alias("has_fatal_visit"))
-    )
-    register_deaths = (
-        _registered_deaths(shelter, months.widened(before=None, after=1), rules)
-        .groupBy("animal_id")
-        .agg(F.min("outcome_date").alias("register_death"))
-    )
-    died_on = F.when(F.col("has_fatal_visit"), F.col("visit_death")).otherwise(F.col("register_death"))
-    checkpoint = F.date_add(month_end, F.col("checkpoint_days"))
-    return (
-        last_per_group(in_care, ["animal_id", "report_month", "intake_date", "last_checkpoint"], LATEST_VISIT)
-        .join(visit_deaths, ["animal_id", "report_month"], "left")
-        .transform(_with_cat, shelter)
-        .where(F.col("intake_age").between(0, vocab.OLDEST_KITTEN_WEEKS))
-        .join(register_deaths, "animal_id", "left")
-        .transform(expand, checkpoint_days=CHECKPOINT_DAYS)
-        .where(F.col("checkpoint_days") <= F.col("last_checkpoint"))
-        .where(died_on.isNull() | (died_on >= checkpoint))
-        .withColumn("age_group", kitten_band(weeks_between("birth_date", checkpoint)))
-        .where(F.col("age_group").isNotNull())
-        .select(*KITTEN_IN_BAND, "name", "birth_date", "intake_type", "intake_date", "intake_age", *LATEST_VISIT)
-        .transform(last_per_group, KITTEN_IN_BAND, LATEST_VISIT)
+        .where(is_fatal | _outlasts_month(rules))
+        .select("animal_id", "report_month", visit, *named(of_visit))
     )
+    of_entry = {"report_month": month_of("record_time"), "died_on": F.to_date("record_time"), "in_register": F.lit(True)}
+    register = shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1))
+    any_visit = shelter.intakes().where(F.col("intake_time") >= rules.register_intakes_from)
+    facts = stack(recent, register.select("animal_id", *named(of_entry)), any_visit.select("animal_id", visit))
+    return facts.groupBy("animal_id", "report_month", "in_register", *of_visit).agg(F.max("visit").alias("visit"))
+
+
+def _recent_intakes(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """Each intake once for every report month at whose end it is recent enough to be followed."""
+    lookback = rules.kitten_lookback_months
+    first, last = rules.cutoff().closing_month("intake_time"), F.add_months(month_of("intake_time"), lookback)
+    followed = months.each_month(shelter.intakes(months.widened(before=lookback)), "report_month", first, last)
+    return followed.where(F.col("intake_time") >= F.add_months(F.last_day("report_month"), -lookback))
+
+
+def _outlasts_month(rules: Rules) -> Column:
+    return F.coalesce(F.col("outcome_time") >= F.last_day("report_month"), F.lit(rules.count_open_kittens))
+
+
+def _last_check(rules: Rules) -> Column:
+    """How many days after the month's end a visit can still be counted: through the week of its outcome."""
+    saturday = F.date_add(week_start("outcome_time"), 6)
+    days = F.least(days_between(F.last_day("report_month"), saturday), F.lit(CHECK_DAYS[-1]))
+    return F.when(_outlasts_month(rules), days)

@@ -36,6 +36,21 @@ COLUMNS = (
 
 def outcomed_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month, cat or dog and outcome with which it left in that month."""
+    return _measured(_left(shelter, months, rules), shelter, months)
+
+
+def open_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per month and cat or dog that was still in care at its end."""
+    return _measured(_still_in_care(shelter, months, rules), shelter, months)
+
+
+def all_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Both cohorts together, which takes one pass over the location history instead of two."""
+    return _measured(stack(_left(shelter, months, rules), _still_in_care(shelter, months, rules)), shelter, months)
+
+
+def _left(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """Per month, animal and outcome: the latest intake, and the latest end, among the ways that it left."""
     cutoff = rules.cutoff()
     adoptions = _monthly_adoptions(shelter, months, cutoff)
     return (
@@ -46,12 +61,11 @@ def outcomed_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_
         .groupBy("animal_id", "report_month", F.coalesce("outcome_type", F.lit(vocab.NO_OUTCOME)).alias("outcome"))
         .agg(F.max("intake_date").alias("intake_date"), F.max("outcome_date").alias("outcome_date"))
         .withColumn("cohort", F.lit(OUTCOMED))
-        .transform(_measured, shelter, months)
     )
 
 
-def open_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per month and cat or dog that was still in care at its end.
+def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """Per month, the animals in care at its end, each with its intake.
 
     Either the animal came in that month on a visit that outlasts it. Or it came in earlier, has some visit
     that outlasts the month, and its latest status is active.
@@ -70,14 +84,13 @@ def open_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULE
         F.when(in_own_month, F.col("new_intake")),
         F.when(carried_over & in_own_month, F.col("earlier_intake")).when(carried_over, F.col("latest_intake")),
     )
-    label = F.lit(rules.open_stay_label)
+    labels = {"cohort": F.lit(vocab.NO_OUTCOME), "outcome": F.lit(rules.open_stay_label)}
     return (
         _standing_by_month(shelter, months, cutoff)
-        .withColumn("report_month", F.explode(months.between("month", last_month)))
+        .transform(months.each_month, "report_month", "month", last_month)
         .select("animal_id", "report_month", intake_date.alias("intake_date"))
         .where(F.col("intake_date").isNotNull())
-        .withColumns({"cohort": label, "outcome": label, "outcome_date": F.last_day("report_month")})
-        .transform(_measured, shelter, months)
+        .withColumns({**labels, "outcome_date": F.last_day("report_month")})
     )
 
 

@@ -56,13 +56,12 @@ def banded(wait_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_gaps(rows: DataFrame, months: Column, within: Sequence[str] = ()) -> DataFrame:
+def with_gaps(rows: DataFrame, months: MonthRange, within: Sequence[str] = ()) -> DataFrame:
     """Add a gap row to the ``banded`` waits wherever a category and species that occur miss a month.
 
-    ``months`` is the array of months to fill. With ``within``, every group of those columns is a report of
-    its own, and ``months`` may depend on them.
+    With ``within``, every group of those columns is a report of its own.
     """
-    cells = expand(observed_grid(rows, ["surgery_category", "species"], within), report_month=months)
+    cells = expand(observed_grid(rows, ["surgery_category", "species"], within), report_month=months.as_array())
     filling = {"surgery_date": F.col("report_month"), "goal_days": _goal_days(), **dict.fromkeys(BANDS, F.lit(0))}
     return stack(rows, empty_cells(rows, cells).withColumns(filling))
 

@@ -34,7 +34,7 @@ class StatusIntervals:
         usable = stages.where(F.col("status").isin(vocab.ACTIVE, vocab.INACTIVE))
         self.changes.apply(batch, usable.withColumnRenamed("last_updated", "valid_from"))
         animals = self.changes.read_batch(batch).select("animal_id")
-        repaired = intervals_of(self.changes.read(through=batch, matching=animals))
+        repaired = intervals_of(self.changes.read_with_history(batch, "animal_id"))
         self.intervals.apply(batch, repaired, replacing=self.intervals.read(matching=animals))
 
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pawledger.functions.columns import ColumnOrName, named
 Combiner = Callable[[ColumnOrName], Column]
 
 GROUP_SALTS = 1024
-LOOKUP_COPIES = 8
+LOOKUP_COPIES = 4
 
 
 def stack(*frames: DataFrame) -> DataFrame:

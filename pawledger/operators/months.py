@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column
@@ -83,33 +83,38 @@ class MonthRange:
             inside &= time < F.lit(shift_month(self.last, 1))
         return inside
 
-    def between(self, first: ColumnOrName, last: ColumnOrName) -> Column:
-        """The array of this range's months from month ``first`` through ``last``; null if there are none."""
+    def each_month(self, rows: DataFrame, name: str, first: ColumnOrName, last: ColumnOrName) -> DataFrame:
+        """Repeat each row for those of this range's months that lie from its month ``first`` through ``last``.
+
+        Months are counted with integers, because a sequence of dates steps through the session's time zone
+        and can lose a month at a clock change.
+        """
         first, last = as_column(first), as_column(last)
         start = F.greatest(first, F.lit(self.first)) if self.first else first
         stop = F.least(last, F.lit(self.last)) if self.last else last
-        # A sequence of dates steps through the session's time zone and can lose a month at a clock change.
-        offsets = F.sequence(F.lit(0), month_number(stop) - month_number(start))
-        return F.when((first <= last) & (start <= stop), F.transform(offsets, lambda n: F.add_months(start, n)))
+        further = F.when(first <= last, month_number(stop) - month_number(start))
+        return (
+            rows.withColumns({"_start": start, "_further": further})
+            .withColumn("_offset", F.explode(F.when(F.col("_further") >= 0, F.sequence(F.lit(0), "_further"))))
+            .withColumn(name, F.add_months("_start", "_offset"))
+            .drop("_start", "_further", "_offset")
+        )
 
     def as_array(self) -> Column:
         """All the months as an array, ready to be exploded."""
-        first, last = self._ends()
-        return self.between(F.lit(first), F.lit(last))
+        listed = ", ".join(f"'{month}'" for month in self)
+        return F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
 
     def __contains__(self, month: date) -> bool:
         return (self.first or month) <= month <= (self.last or month)
 
     def __iter__(self) -> Iterator[date]:
-        month, last = self._ends()
-        while month <= last:
-            yield month
-            month = shift_month(month, 1)
-
-    def _ends(self) -> tuple[date, date]:
         if self.first is None or self.last is None:
             raise ValueError("The months of an open range cannot be listed; give a first and a last month.")
-        return self.first, self.last
+        month = self.first
+        while month <= self.last:
+            yield month
+            month = shift_month(month, 1)
 
 
 ALL_MONTHS = MonthRange()

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pawledger import vocabulary as vocab
 from pawledger.cohorts import waits
 from pawledger.operators.densify import grid, zero_filled
-from pawledger.operators.months import ALL_MONTHS, MonthRange
+from pawledger.operators.months import MonthRange
 from pawledger.plans import tables
 from pawledger.plans.period import ReportPeriod
 from pawledger.plans.reports import EUTHANASIA, euthanasia_caption, euthanasia_lists
@@ -91,5 +91,6 @@ def _snapshots(report: str, rows: DataFrame, months: list[date]) -> DataFrame:
     if report != "wait":
         return snapshots
     # The gap rows of this report depend on what has occurred so far in the year.
-    year_to_date = ALL_MONTHS.between(F.trunc("archive_month", "year"), "archive_month")
-    return waits.with_gaps(snapshots.dropna(subset="animal_id"), year_to_date, within=["archive_month"])
+    real_rows = snapshots.dropna(subset="animal_id")
+    filled = waits.with_gaps(real_rows, MonthRange.year_to_date(months[-1]), within=["archive_month"])
+    return filled.where(F.col("report_month") <= F.col("archive_month"))

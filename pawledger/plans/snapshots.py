@@ -21,7 +21,7 @@ def in_year_to_date_snapshots(rows: DataFrame, time: str, months: MonthRange) ->
     """Each row once per ``archive_month`` among ``months`` whose year to date includes its ``time``."""
     december = F.add_months(F.trunc(time, "year"), 11)
     in_reach = rows.where(MonthRange(months.first.replace(month=1), months.last).covers(time))
-    return in_reach.withColumn("archive_month", F.explode(months.between(month_of(time), december)))
+    return months.each_month(in_reach, "archive_month", month_of(time), december)
 
 
 def archive_diagnoses(shelter: Shelter, output_dir: str, months: MonthRange) -> Archive:

@@ -127,19 +127,17 @@ def _kitten_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tabl
 
 def _stay_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tables:
     """Length of stay of the animals that left and of those still in care, as two tables of one form."""
-    outcomed, still_open = materialize_all(
-        outcomed=stays.outcomed_stays(shelter, period.details, rules),
-        open=stays.open_stays(shelter, period.details, rules),
-    )
-    return {"outcomed": outcomed, "open": still_open}
+    rows = materialize(stays.all_stays(shelter, period.details, rules), "stays")
+    has_left = F.col("cohort") == stays.OUTCOMED
+    return {"outcomed": rows.where(has_left), "open": rows.where(~has_left)}
 
 
 def _wait_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tables:
     """Surgery waits with goals, bands and gap rows. The summary is an extract of the same form."""
     rows = waits.banded(materialize(waits.waits(shelter, period.span, rules), "waits"))
-    tables = {"detail": waits.with_gaps(period.detail_rows(rows), period.details.as_array())}
+    tables = {"detail": waits.with_gaps(period.detail_rows(rows), period.details)}
     if period.summary:
-        tables["extract"] = waits.with_gaps(period.summary_rows(rows), period.summary.as_array())
+        tables["extract"] = waits.with_gaps(period.summary_rows(rows), period.summary)
     return tables
 
 

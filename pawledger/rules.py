@@ -23,7 +23,7 @@ class Rules:
         kitten_lookback_months: How long before a month's end a kitten may have come in.
         register_intakes_from: Earliest intake that an entry of the euthanasia register is tied to.
         wait_intakes_from: Earliest intake that a surgery wait is measured from.
-        open_stay_label: Cohort and outcome shown for animals that are still in care.
+        open_stay_label: The outcome shown for animals that are still in care.
     """
 
     whole_last_day: bool = False

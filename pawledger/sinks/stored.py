@@ -50,7 +50,7 @@ class StoredTable:
         folders = self._current_folders(through)
         schema = StructType.fromDDL(f"{self.columns}, _batch bigint, _present boolean")
         rows = storage.read_folders(self.spark, folders, schema)
-        if matching is not None:
+        if folders and matching is not None:
             rows = salted_join(rows, matching.distinct(), matching.columns, "left_semi")
         if self.keys and len(folders) > 1:
             rows = last_per_group(rows, self.keys, ["_batch", "_present"])
@@ -60,6 +60,11 @@ class StoredTable:
         """The rows that one batch wrote."""
         return self.spark.read.schema(self.columns).parquet(self._folder_of(CHANGES, batch))
 
+    def read_with_history(self, batch: int, column: str) -> DataFrame:
+        """The rows that one batch appended, and all earlier ones that share their value of ``column``."""
+        appended = self.read_batch(batch)
+        return stack(appended, self.read(through=batch - 1, matching=appended.select(column)))
+
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied."""
         return storage.exists(self.spark, f"{self._folder_of(CHANGES, batch)}/{DONE_MARKER}")

@@ -1,7 +1,7 @@
 """Live tables that tie each diagnosis to an earlier event of its animal, whichever of the two arrives first.
 
 A stream-stream join would emit every pair of an animal's rows and could not take back a match when a closer
-event arrives. Both sides go to a stored log instead, and each batch matches the diagnoses that it can affect.
+event arrives. Both sides go to a stored log instead, and each batch matches the diagnoses of its animals anew.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.analytics.surgical_quality import FOLLOW_UP_DAYS
-from pawledger.functions.dates import days_between, month_of
+from pawledger.functions.dates import days_between
 from pawledger.operators.groups import stack
-from pawledger.operators.months import ALL_MONTHS
 from pawledger.operators.nearby import Nearby, Within
 from pawledger.sources.shelter import Shelter
 from pawledger.streaming.live_table import LiveTable
@@ -26,27 +25,21 @@ class _DiagnosisAlerts(LiveTable):
 
     KEYS = ("exam_condition_id",)
     LOG_COLUMNS: str
-    REACH_DAYS: int
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
-        self.log = self._stored("log", f"animal_id bigint, time timestamp_ntz, exam_condition_id bigint, {self.LOG_COLUMNS}")
+        common = "animal_id bigint, time timestamp_ntz, exam_condition_id bigint"
+        self.log = self._stored("log", f"{common}, {self.LOG_COLUMNS}")
 
     @abstractmethod
     def match(self, diagnoses: DataFrame, events: Nearby) -> DataFrame:
         """The alerts of some diagnoses."""
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        self.log.apply(batch, rows.where(F.col("time").isNotNull()))
-        is_event = F.isnull("exam_condition_id")
-        last_affected = F.date_add("time", F.when(is_event, self.REACH_DAYS).otherwise(0))
-        months = ALL_MONTHS.between(month_of("time"), month_of(last_affected))
-        affected = self.log.read_batch(batch).select("animal_id", F.explode(months).alias("month")).distinct()
-        logged = self.log.read(through=batch)
-        diagnoses = logged.where(~is_event).withColumn("month", month_of("time"))
-        diagnoses = diagnoses.join(affected, affected.columns, "left_semi")
-        events = self.log.read(through=batch, matching=diagnoses.select("animal_id")).where(is_event)
-        self.result.apply(batch, self.match(diagnoses, Nearby(events, ["animal_id"], "time")))
+        self.log.apply(batch, rows.dropna(subset="time"))
+        histories, is_event = self.log.read_with_history(batch, "animal_id"), F.isnull("exam_condition_id")
+        events = Nearby(histories.where(is_event), ["animal_id"], "time")
+        self.result.apply(batch, self.match(histories.where(~is_event), events))
 
 
 class AcquiredInfections(_DiagnosisAlerts):
@@ -58,7 +51,6 @@ class AcquiredInfections(_DiagnosisAlerts):
         "intake_time timestamp_ntz, days_after_intake int"
     )
     LOG_COLUMNS = "disease string, incubation_days int"
-    REACH_DAYS = vocab.ACQUIRED_WITHIN_DAYS
 
     def stream(self) -> DataFrame:
         return stack(
@@ -72,7 +64,7 @@ class AcquiredInfections(_DiagnosisAlerts):
         return (
             events.join(diagnoses, F.date_sub("time", "incubation_days"), intake_time=Within(F.max, "time"))
             .withColumns({"date_created": F.col("time"), "days_after_intake": days_between("intake_time", "time")})
-            .where(F.col("days_after_intake") <= self.REACH_DAYS)
+            .where(F.col("days_after_intake") <= vocab.ACQUIRED_WITHIN_DAYS)
             .join(self.shelter.animals(*vocab.CATS_AND_DOGS), "animal_id", "left_semi")
         )
 
@@ -86,7 +78,6 @@ class ComplicationAlerts(_DiagnosisAlerts):
         "days_after int, performed_by bigint"
     )
     LOG_COLUMNS = "complication string, exam_treatment_id bigint, performed_by bigint"
-    REACH_DAYS = FOLLOW_UP_DAYS
 
     def stream(self) -> DataFrame:
         complications = self.shelter.diagnoses(vocab.ALL_COMPLICATIONS).withColumnRenamed("condition", "complication")
@@ -98,7 +89,7 @@ class ComplicationAlerts(_DiagnosisAlerts):
         )
 
     def match(self, diagnoses: DataFrame, events: Nearby) -> DataFrame:
-        latest = Within(F.max, F.struct("time", "exam_treatment_id", "performed_by"), -self.REACH_DAYS, 0)
+        latest = Within(F.max, F.struct("time", "exam_treatment_id", "performed_by"), -FOLLOW_UP_DAYS, 0)
         return events.join(diagnoses, "time", surgery=latest).withColumns(
             {
                 "exam_treatment_id": F.col("surgery.exam_treatment_id"),

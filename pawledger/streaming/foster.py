@@ -34,7 +34,7 @@ class FosterDays(LiveTable):
     def merge(self, batch: int, rows: DataFrame) -> None:
         self.moves.apply(batch, rows)
         animals = self.moves.read_batch(batch).select("animal_id")
-        totals = _foster_totals(self.moves.read(through=batch, matching=animals))
+        totals = _foster_totals(self.moves.read_with_history(batch, "animal_id"))
         self.result.apply(batch, totals, replacing=self.result.read(matching=animals))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pawledger.functions import columns, dates, labels, ratios, text
 from pawledger.functions.dates import Cutoff
 from pawledger.operators.months import ALL_MONTHS, MonthRange
+from tests.support.compare import rows_of
 
 
 @pytest.fixture
@@ -114,8 +115,13 @@ def test_a_range_rejects_what_it_cannot_mean():
         list(ALL_MONTHS)
 
 
-def test_months_between_are_clipped_and_never_run_backwards(evaluate):
-    spring = MonthRange(date(2025, 3, 1), date(2025, 5, 1))
-    january, april, nothing = F.lit(date(2025, 1, 1)), F.lit(date(2025, 4, 1)), F.lit(None).cast("date")
-    months = evaluate(spring.between(january, april), spring.between(april, january), spring.between(nothing, april))
-    assert months == [[date(2025, 3, 1), date(2025, 4, 1)], None, None]
+def test_the_months_of_a_row_are_clipped_and_never_run_backwards(spark):
+    january, april = date(2025, 1, 1), date(2025, 4, 1)
+    rows = spark.createDataFrame([(january, april), (april, january), (None, april)], "first date, last date")
+    months = MonthRange(date(2025, 3, 1), date(2025, 5, 1)).each_month(rows, "month", "first", "last")
+    assert rows_of(months, "first", "month") == [("2025-01-01", "2025-03-01"), ("2025-01-01", "2025-04-01")]
+
+
+def test_no_month_is_lost_where_the_clocks_change_at_its_first_midnight(spark):
+    months = ALL_MONTHS.each_month(spark.range(1), "month", F.lit(date(2019, 12, 1)), F.lit(date(2020, 11, 1)))
+    assert months.count() == 12

@@ -12,7 +12,7 @@ from pawledger.functions.columns import flag, named
 from pawledger.functions.dates import days_between, days_through, month_of
 from pawledger.functions.labels import species_bucket
 from pawledger.functions.ratios import percent
-from pawledger.operators.densify import grid, zero_filled
+from pawledger.operators.densify import expand, grid, zero_filled
 from pawledger.operators.groups import stack
 from pawledger.operators.intervals import Chains
 from pawledger.operators.months import MonthRange, shift_month
@@ -41,22 +41,23 @@ def daily_census(shelter: Shelter, months: MonthRange, animals: DataFrame | None
         .where(F.col("chain_end") >= first_day)
         .join(_buckets(shelter.animals() if animals is None else animals), "animal_id")
     )
-    opening = {
-        "census_date": F.greatest("chain_start", first_day),
-        "counted_from": F.lit(1),
-        "arrivals": flag(F.col("chain_start") >= first_day),
-        "departures": F.lit(0),
-    }
-    closing = {"census_date": F.col("chain_end"), "counted_from": F.lit(0), "arrivals": F.lit(0), "departures": F.lit(1)}
+    # A spell that began before the first day is counted from it, but is no arrival.
+    is_arrival = F.col("opens") & (F.col("chain_start") >= first_day)
+    day = F.when(F.col("opens"), F.greatest("chain_start", first_day)).otherwise(F.col("chain_end"))
     changes = (
-        spells.select("species", F.inline(F.array(F.struct(*named(opening)), F.struct(*named(closing)))))
-        .groupBy("census_date", "species")
-        .agg(*(F.sum(name).alias(name) for name in ("counted_from", "arrivals", "departures")))
+        expand(spells, opens=[True, False])
+        .groupBy(day.alias("census_date"), "species")
+        .agg(
+            F.count_if("opens").alias("opened"),
+            F.count_if(is_arrival).alias("arrivals"),
+            F.count_if(~F.col("opens")).alias("departures"),
+        )
     )
-    days = grid(shelter.spark, census_date=days_through(first_day, F.date_sub(day_after, 1)), species=vocab.SPECIES_BUCKETS)
-    overnight = F.sum(F.col("counted_from") - F.col("departures")).over(Window.partitionBy("species").orderBy("census_date"))
-    in_care = (overnight + F.col("departures")).alias("in_care")
-    return zero_filled(changes, days).select("census_date", "species", in_care, "arrivals", "departures")
+    every_day = days_through(first_day, F.date_sub(day_after, 1))
+    cells = grid(shelter.spark, census_date=every_day, species=vocab.SPECIES_BUCKETS)
+    so_far = Window.partitionBy("species").orderBy("census_date")
+    in_care = F.sum(F.col("opened") - F.col("departures")).over(so_far) + F.col("departures")
+    return zero_filled(changes, cells).select(*cells.columns, in_care.alias("in_care"), "arrivals", "departures")
 
 
 def monthly_flow(shelter: Shelter, months: MonthRange) -> DataFrame:
@@ -66,12 +67,9 @@ def monthly_flow(shelter: Shelter, months: MonthRange) -> DataFrame:
     sources = {column: flag(F.col("intake_type") == kind) for kind, column in INTAKE_COLUMNS.items()}
     fates = {"live_releases": is_live, "deaths": is_fatal, "other_outcomes": 1 - is_live - is_fatal}
     sums = [F.sum(name).alias(name) for name in (*sources, *fates)]
-    intakes = shelter.intakes(months).select("animal_id", month_of("intake_time").alias("report_month"), *named(sources))
-    outcomes = (
-        shelter.intakes()
-        .where(months.covers("outcome_time"))
-        .select("animal_id", month_of("outcome_time").alias("report_month"), *named(fates))
-    )
+    came, left = shelter.intakes(months), shelter.intakes().where(months.covers("outcome_time"))
+    intakes = came.select("animal_id", month_of("intake_time").alias("report_month"), *named(sources))
+    outcomes = left.select("animal_id", month_of("outcome_time").alias("report_month"), *named(fates))
     counts = (
         stack(intakes, outcomes)
         .groupBy("animal_id", "report_month")

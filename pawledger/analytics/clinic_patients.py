@@ -36,8 +36,9 @@ def linked_codes(patient_lines: DataFrame) -> DataFrame:
     The codes of an identity are linked to its least code only, so a common name costs one edge per code.
     """
     lines = patient_lines.dropna(subset="animal_code")
-    identities = lines.select("animal_code", *(F.nullif(folded(name), F.lit("")).alias(name) for name in IDENTITY))
-    edges = with_group_totals(identities.dropna().distinct(), IDENTITY, "animal_code", least_code=(F.min, "animal_code"))
+    names = (F.nullif(folded(name), F.lit("")).alias(name) for name in IDENTITY)
+    identities = lines.select("animal_code", *names).dropna().distinct()
+    edges = with_group_totals(identities, IDENTITY, "animal_code", least_code=(F.min, "animal_code"))
     patients = connected_components(edges.select("animal_code", "least_code"))
     return (
         lines.select("animal_code")

@@ -67,12 +67,14 @@ def outbreaks(shelter: Shelter) -> DataFrame:
     animal's chain to its room's, so the graph has one edge per diagnosis however crowded a room is.
     """
     diagnoses = materialize(_diagnoses_in_rooms(shelter), "diagnoses")
-    by_animal = Chains(["disease", "animal_id"], "day", "day", OUTBREAK_GAP)
-    by_room = Chains(["disease", "room"], "day", "day", OUTBREAK_GAP)
-    chained = materialize(by_animal.labelled(diagnoses, node=(F.min, "exam_condition_id")).select(*diagnoses.columns, "node"), "chains")
+    by_animal, by_room = (Chains(["disease", key], "day", "day", OUTBREAK_GAP) for key in ("animal_id", "room"))
+    chained = by_animal.labelled(diagnoses, node=(F.min, "exam_condition_id")).select(*diagnoses.columns, "node")
+    chained = materialize(chained, "chains")
     edges = by_room.labelled(chained.dropna(subset="room"), room_node=(F.min, "node")).select("node", "room_node")
-    clustered = chained.join(connected_components(edges), "node", "left").select(
-        "exam_condition_id", "animal_id", "disease", "date_time_diagnosed", F.coalesce("component", "node").alias("cluster_id")
+    clustered = (
+        chained.join(connected_components(edges), "node", "left")
+        .withColumn("cluster_id", F.coalesce("component", "node"))
+        .select("exam_condition_id", "animal_id", "disease", "date_time_diagnosed", "cluster_id")
     )
     clusters = clustered.groupBy("cluster_id").agg(
         F.count_distinct("animal_id").alias("cluster_animals"), F.min("date_time_diagnosed").alias("cluster_start")

@@ -101,18 +101,24 @@ def weekly_alerts(shelter: Shelter, months: MonthRange) -> DataFrame:
 def infections_by_location(shelter: Shelter) -> DataFrame:
     """Per disease and year, the places where animals were one incubation period before their diagnosis."""
     exposure = F.col("date_time_diagnosed") - F.make_dt_interval("incubation_days")
-    diagnoses = shelter.infections().withColumn("exposure_time", exposure)
+    ranking = ["disease", "diagnosis_year"]
+    exposures = (
+        shelter.infections()
+        .withColumns({"exposure_time": exposure, "diagnosis_year": F.year("date_time_diagnosed")})
+        .groupBy(*ranking, "animal_id", "exposure_time")
+        .count()
+    )
     counts = (
         AsOf(shelter.moves(), ["animal_id"], "last_updated")
-        .join(diagnoses, "exposure_time", location_id=F.max("location_id"))
+        .for_distinct(exposures, "exposure_time", location_id=F.max("location_id"))
         .where(F.col("location_id").isNotNull())
-        .groupBy("disease", F.year("date_time_diagnosed").alias("diagnosis_year"), "location_id")
-        .agg(F.count("*").alias("diagnoses"), F.count_distinct("animal_id").alias("animals"))
+        .groupBy(*ranking, "location_id")
+        .agg(F.sum("count").alias("diagnoses"), F.count_distinct("animal_id").alias("animals"))
     )
     return (
-        rank_by_count(materialize(counts, "infection-places"), ["disease", "diagnosis_year"], "animals", "location_rank")
+        rank_by_count(materialize(counts, "infection-places"), ranking, "animals", "location_rank")
         .transform(shelter.with_location)
-        .select("disease", "diagnosis_year", "location_id", "location", "diagnoses", "animals", "location_rank")
+        .select(*ranking, "location_id", "location", "diagnoses", "animals", "location_rank")
     )
 
 

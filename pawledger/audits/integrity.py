@@ -12,7 +12,7 @@ from pawledger.operators.groups import stack
 from pawledger.sinks.partitions import replace_table
 from pawledger.sources.schemas import TABLES
 from pawledger.sources.shelter import Shelter
-from pawledger.storage import materialize
+from pawledger.storage import claim, materialize
 
 
 class ForeignKey(NamedTuple):
@@ -46,15 +46,17 @@ AUDITED_TABLES = list(dict.fromkeys(key.table_name for key in FOREIGN_KEYS))
 TARGETS = list(dict.fromkeys(key.target for key in FOREIGN_KEYS))
 
 
-def audit_foreign_keys(shelter: Shelter, orphans_dir: str) -> DataFrame:
+def audit_foreign_keys(shelter: Shelter, output_dir: str) -> DataFrame:
     """Count the null and the orphaned ids of every foreign key, and write the orphans' rows out.
 
-    ``orphans_dir`` gets a partition per table, with the column at fault, the table that lacks its value, and
-    the whole row as JSON.
+    ``<output_dir>/orphans`` gets a partition per table, with the column at fault, the table that lacks its
+    value, and the whole row as JSON.
     """
+    claim(shelter.spark, output_dir)
     findings = materialize(_findings(shelter), "foreign-keys")
     orphans = stack(*(_orphan_rows(shelter, table, findings) for table in AUDITED_TABLES))
-    replace_table(orphans.select(*_described(*ForeignKey._fields), "value", "row"), orphans_dir, ["table_name"])
+    described = orphans.select(*_described(*ForeignKey._fields), "value", "row")
+    replace_table(described, f"{output_dir}/orphans", ["table_name"])
     counts = findings.groupBy("link").agg(
         F.sum("uses").alias("row_count"),
         F.sum(F.when(F.col("is_null"), F.col("uses"))).alias("null_rows"),

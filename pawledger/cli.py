@@ -21,6 +21,7 @@ from pawledger.sources import database, exports, invoices, landing
 from pawledger.sources.operational import OPERATIONAL_SELECTS
 from pawledger.sources.shelter import Shelter
 from pawledger.sources.spellings import with_usual_spellings
+from pawledger.storage import release_scratch
 from pawledger.streaming.aggregates import CurrentStatus, DailyDiagnoses
 from pawledger.streaming.alerts import AcquiredInfections, ComplicationAlerts
 from pawledger.streaming.clinic_counts import ClinicSurgeryCounts
@@ -43,7 +44,9 @@ PREVIEW_ROWS = 40
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the command line, ask for."""
     options = _parser().parse_args(arguments)
-    options.run(build_session(options.master), options)
+    spark = build_session(options.master)
+    options.run(spark, options)
+    release_scratch(spark)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -111,7 +114,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _shelter(spark: SparkSession, options: Namespace) -> Shelter:
-    shelter = Shelter.from_folder(spark, options.data)
+    shelter = Shelter.from_folder(spark, options.data, check_schemas=True)
     return with_usual_spellings(shelter) if options.ignore_case else shelter
 
 

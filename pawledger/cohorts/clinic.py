@@ -44,8 +44,8 @@ PROBLEM_CLASSES = {
 
 PATIENT_SURGERY = ("animal_code", "surgery_type")
 SURGERY_DETAILS = (
-    *("invoice_time", "department", "business_name", "animal_code", "patient_name", "species"),
-    *("product_name", "staff", "surgery_type"),
+    "invoice_time", "department", "business_name", "animal_code", "patient_name", "species",
+    "product_name", "staff", "surgery_type",
 )
 
 

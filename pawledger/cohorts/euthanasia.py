@@ -42,7 +42,7 @@ def delayed_euthanasias(shelter: Shelter, months: MonthRange = ALL_MONTHS) -> Da
         .transform(first_per_group, ["animal_id", "report_month"], ["days_to_euthanasia", "intake_time"])
         .join(shelter.animals(*vocab.CATS_AND_DOGS), "animal_id")
         .select(
-            *("report_month", "animal_id", "name", "species", "date_of_birth", "sex", "intake_type"),
-            *("intake_time", "euthanasia_time", "days_to_euthanasia"),
+            "report_month", "animal_id", "name", "species", "date_of_birth", "sex", "intake_type",
+            "intake_time", "euthanasia_time", "days_to_euthanasia",
         )
     )

@@ -70,8 +70,8 @@ def cases(
         )
         .transform(_with_animal, shelter)
         .select(
-            *("disease", "report_month", "animal_id", "condition", "name", "species", "birth_date"),
-            *("intake_type", "intake_date", "exam_date", "age_group"),
+            "disease", "report_month", "animal_id", "condition", "name", "species", "birth_date",
+            "intake_type", "intake_date", "exam_date", "age_group",
         )
     )
 
@@ -106,8 +106,8 @@ def population(
         .transform(_with_animal, shelter)
         .withColumn("intake_date", F.to_date("intake_time"))
         .select(
-            *("disease", "report_month", "animal_id", "stage", "name", "species", "birth_date"),
-            *("stage_date", "intake_date", "age_group"),
+            "disease", "report_month", "animal_id", "stage", "name", "species", "birth_date",
+            "stage_date", "intake_date", "age_group",
         )
     )
 

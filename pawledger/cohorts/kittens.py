@@ -108,7 +108,8 @@ def _alive_after(days: int) -> Column:
     """Being alive so many days after the month's end, on a visit that the cat began as a kitten."""
     month_end = F.last_day("report_month")
     day = F.date_add(month_end, days)
-    counts = F.col("came_as_kitten") & (F.col("last_check") >= days) & F.coalesce(F.col("first_death") >= day, F.lit(True))
+    is_alive = F.isnull("first_death") | (F.col("first_death") >= day)
+    counts = is_alive & F.col("came_as_kitten") & (F.col("last_check") >= days)
     return F.when(counts, _observation(day, F.lit(vocab.ALIVE), month_end, F.col("visit")))
 
 

@@ -61,26 +61,26 @@ def stays_outcomed(spark: SparkSession, data_dir: str) -> DataFrame:
 def surgery_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported surgery with its category, patient, team, site group and occurrence number."""
     return surgery.register(Shelter.from_folder(spark, data_dir)).select(
-        *("exam_treatment_id", "exam_id", "animal_id", "name", "date_of_birth", "species", "sex"),
-        *("surgery_type", "surgery_category", "surgery_time", "site_group", "surgeon_name"),
-        *("assistant_name", "occurrence"),
+        "exam_treatment_id", "exam_id", "animal_id", "name", "date_of_birth", "species", "sex",
+        "surgery_type", "surgery_category", "surgery_time", "site_group", "surgeon_name",
+        "assistant_name", "occurrence",
     )
 
 
 def surgeries_performed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's surgeries, without off-site animals and double entries."""
     return surgery.performed(Shelter.from_folder(spark, data_dir)).select(
-        *("exam_treatment_id", "report_month", "animal_id", "name", "species", "sex", "surgery_type"),
-        *("surgery_date", "surgery_category", "refined_category", "site_group", "surgeon_name"),
-        *("assistant_name", "occurrence", "surgeries_in_exam", "first_location"),
+        "exam_treatment_id", "report_month", "animal_id", "name", "species", "sex", "surgery_type",
+        "surgery_date", "surgery_category", "refined_category", "site_group", "surgeon_name",
+        "assistant_name", "occurrence", "surgeries_in_exam", "first_location",
     )
 
 
 def surgery_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to the same animal's closest surgery in the same month."""
     return surgery.complications(Shelter.from_folder(spark, data_dir)).select(
-        *("exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type"),
-        *("surgery_date", "complication", "complication_date", "days_after", "surgery_category"),
+        "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type",
+        "surgery_date", "complication", "complication_date", "days_after", "surgery_category",
         "refined_category",
     )
 
@@ -95,16 +95,16 @@ def surgery_dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dental_surgeries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's dental surgeries, with the procedures of one exam reduced to one."""
     return dental.surgeries(Shelter.from_folder(spark, data_dir)).select(
-        *("exam_treatment_id", "report_month", "animal_id", "exam_id", "species", "surgery_type"),
-        *("surgery_date", "combined"),
+        "exam_treatment_id", "report_month", "animal_id", "exam_id", "species", "surgery_type",
+        "surgery_date", "combined",
     )
 
 
 def dental_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to dental surgeries of the same month."""
     return dental.complications(Shelter.from_folder(spark, data_dir)).select(
-        *("exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type"),
-        *("surgery_date", "complication", "complication_date", "days_after", "refined_category"),
+        "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type",
+        "surgery_date", "complication", "complication_date", "days_after", "refined_category",
     )
 
 

@@ -29,7 +29,7 @@ NO_END = date(9999, 1, 1)
 
 LENGTHS = ("total_days", "foster_days", "shelter_days", "stay_type")
 COLUMNS = (
-    *("report_date", "cohort", "animal_id", "outcome", "name", "species", "intake_date", "outcome_date"),
+    "report_date", "cohort", "animal_id", "outcome", "name", "species", "intake_date", "outcome_date",
     *LENGTHS,
 )
 

@@ -12,7 +12,7 @@ from pawledger.functions.columns import classify, named
 from pawledger.functions.dates import Cutoff, days_between, month_of
 from pawledger.functions.labels import repaired_sex, species_bucket, species_group, surgery_category
 from pawledger.operators.densify import shares
-from pawledger.operators.groups import first_per_group, last_per_group, stack
+from pawledger.operators.groups import first_per_group, last_per_group, salted_join, stack
 from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.operators.timeline import Running, Timeline
 from pawledger.rules import DEFAULT_RULES, Rules
@@ -82,8 +82,8 @@ def dashboard_rows(surgery_rows: DataFrame, complication_rows: DataFrame) -> Dat
         complication_rows.withColumn("comp_type", F.lit(vocab.COMP)),
     ).select(
         *keys,
-        *("name", "species", "sex", "exam_treatment_id", "surgery_type", "surgery_date", "refined_category"),
-        *("performed_by", "surgeon_name", "comp_type"),
+        "name", "species", "sex", "exam_treatment_id", "surgery_type", "surgery_date", "refined_category",
+        "performed_by", "surgeon_name", "comp_type",
     )
     preference = (
         F.col("comp_type") == vocab.COMP,
@@ -173,7 +173,7 @@ def complication_pairs(
     pair = [*TYPE_IN_MONTH, "complication"]
     return (
         at_known_sites(shelter, treatments, cutoff)
-        .join(last_entries, ["animal_id", "report_month"])
+        .transform(salted_join, last_entries, ["animal_id", "report_month"])
         .where(days_between("surgery_entered", "last_entry") >= LEAST_DAYS_AFTER)
         .transform(first_per_group, pair, ["exam_treatment_id"])
         .join(diagnoses, list(COMPLICATION_IN_MONTH))

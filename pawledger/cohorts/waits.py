@@ -39,8 +39,8 @@ def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFA
         .withColumns({"wait_days": days_between("intake_time", "surgery_time"), "goal_days": _goal_days()})
         .select(
             *WAIT,
-            *("name", "species", "birth_date", "medication", "surgery_time", "intake_type", "intake_time"),
-            *("intake_age", "stage", "stage_time", "wait_days", "goal_days"),
+            "name", "species", "birth_date", "medication", "surgery_time", "intake_type", "intake_time",
+            "intake_age", "stage", "stage_time", "wait_days", "goal_days",
         )
     )
 
@@ -50,8 +50,8 @@ def banded(wait_rows: DataFrame) -> DataFrame:
     wait = F.col("wait_days")
     bands = dict(zip(BANDS, (flag(wait < 10), flag(wait.between(10, 20)), flag(wait > 20))))
     return wait_rows.withColumns({"surgery_date": F.to_date("surgery_time"), **bands}).select(
-        *("report_month", "surgery_category", "species", "animal_id", "name", "medication", "intake_type"),
-        *("intake_time", "intake_age", "stage", "stage_time", "surgery_date", "wait_days", "goal_days"),
+        "report_month", "surgery_category", "species", "animal_id", "name", "medication", "intake_type",
+        "intake_time", "intake_age", "stage", "stage_time", "surgery_date", "wait_days", "goal_days",
         *BANDS,
     )
 

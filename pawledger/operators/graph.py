@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pawledger.operators.groups import stack, with_group_totals
 from pawledger.storage import materialize
 
+# Most nodes are reached early. Dropping them now and then keeps the last steps of a search small.
+STEPS_BETWEEN_PRUNING = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each linked ``node`` the least node of its ``component``, and the ``component_size``.
@@ -20,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     after Bögeholz, Brand and Todor, 2020). Even a long chain takes only logarithmically many steps.
     """
     links = _distinct_links(edges.toDF("one", "other"))
-    mergers = [links.select(F.col("one").alias("node"), F.col("one").alias("group"))] if links.isEmpty() else []
-    while not links.isEmpty():
+    mergers = []
+    while not mergers or not links.isEmpty():
         groups = _groups(links, seed=len(mergers))
         mergers.append(groups)
         links = _distinct_links(
@@ -29,9 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(groups.toDF("other", "other_group"), "other")
             .select(F.col("one_group").alias("one"), F.col("other_group").alias("other"))
         )
-    final_groups = reduce(_followed_through, reversed(mergers))
-    if len(mergers) > 1:
-        final_groups = materialize(final_groups, "components")
+    final_groups = materialize(reduce(_followed_through, reversed(mergers)), "components")
     totals = {"component": (F.min, "node"), "component_size": (F.sum, F.lit(1))}
     return with_group_totals(final_groups, ["group"], "node", **totals).drop("group")
 
@@ -56,6 +57,8 @@ def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
         ring = materialize(reached.join(known, "node", "left_anti"), "ring")
         if ring.isEmpty():
             break
+        if distance % STEPS_BETWEEN_PRUNING == 0:
+            hubs = materialize(hubs.join(stack(*rings[-STEPS_BETWEEN_PRUNING:]), "node", "left_anti"), "hubs")
         rings.append(ring)
     return stack(*(ring.withColumn("distance", F.lit(distance)) for distance, ring in enumerate(rings)))
 
@@ -69,9 +72,11 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 def _groups(links: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the name of the ``group`` that it joins."""
-    one, other = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in links.columns)
-    ends = links.select(F.explode(F.array("one", "other")).alias("node"), F.least(one, other).alias("lesser"))
-    return materialize(ends.groupBy("node").agg(F.min_by("lesser.node", "lesser.hash").alias("group")), "groups")
+    one_hash, other_hash = (F.xxhash64(end, F.lit(seed)) for end in ("one", "other"))
+    lesser_end = F.when(one_hash <= other_hash, F.col("one")).otherwise(F.col("other"))
+    group = F.min_by(lesser_end, F.least(one_hash, other_hash)).alias("group")
+    ends = links.withColumn("node", F.explode(F.array("one", "other")))
+    return materialize(ends.groupBy("node").agg(group), "groups")
 
 
 def _followed_through(later: DataFrame, earlier: DataFrame) -> DataFrame:

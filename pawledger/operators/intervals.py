@@ -72,21 +72,24 @@ def overlaps(many: DataFrame, few: DataFrame, keys: Sequence[str], bucket_days:
     Both frames, and the result, cover ``start_time`` up to but not including ``end_time``. Intervals meet
     only in the calendar buckets that they both touch, and a crowded bucket is salted on top of that.
     """
-
-    def bucket(time: ColumnOrName) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / bucket_days)
+    first, last = (F.floor(F.unix_date(F.to_date(time)) / bucket_days) for time in ("start_time", "end_time"))
 
     def in_buckets(intervals: DataFrame) -> DataFrame:
-        lasting = intervals.where(F.col("start_time") < F.col("end_time"))
-        return lasting.withColumn("_bucket", F.explode(F.sequence(bucket("start_time"), bucket("end_time"))))
+        return (
+            intervals.where(F.col("start_time") < F.col("end_time"))
+            .withColumn("_bucket", F.explode(F.sequence(first, last)))
+            .withColumn("_starts_here", F.col("_bucket") == first)
+        )
 
-    others = in_buckets(few).withColumnsRenamed({"start_time": "_other_start", "end_time": "_other_end"})
+    theirs = {"start_time": "_other_start", "end_time": "_other_end", "_starts_here": "_other_starts_here"}
     common = {"start_time": F.greatest("start_time", "_other_start"), "end_time": F.least("end_time", "_other_end")}
     return (
-        salted_join(in_buckets(many), others, [*keys, "_bucket"])
+        salted_join(in_buckets(many), in_buckets(few).withColumnsRenamed(theirs), [*keys, "_bucket"])
+        # Two intervals may share several buckets, but only in one of them does either start.
+        .where(F.col("_starts_here") | F.col("_other_starts_here"))
         .withColumns(common)
-        .where((F.col("start_time") < F.col("end_time")) & (bucket("start_time") == F.col("_bucket")))
-        .drop("_bucket", "_other_start", "_other_end")
+        .where(F.col("start_time") < F.col("end_time"))
+        .drop("_bucket", "_starts_here", *theirs.values())
     )
 
 

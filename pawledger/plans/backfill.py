@@ -38,7 +38,7 @@ def backfill(
     once for all months. Months that are archived already stay as they are, so a restart does just what is left.
     """
     due = list(months.due(run_date))
-    folders = {report: ReportFolder(shelter.spark, output_dir, report) for report in reports}
+    folders = {report: ReportFolder(shelter.spark, output_dir, report).claimed() for report in reports}
     missing = {
         report: sorted(set(due) - folder.archived_months(tables.DETAIL_TABLES[report]))
         for report, folder in folders.items()

@@ -52,7 +52,8 @@ def run_reports(
     rules: Rules = DEFAULT_RULES,
 ) -> dict[str, Tables]:
     """Like ``run_report``, for several reports side by side. If one fails, the others still finish."""
-    report_month = date(year, month, 1)
+    report_month, groups = date(year, month, 1), tables.passes(reports)
+    folders = {report: ReportFolder(shelter.spark, output_dir, report).claimed() for report in reports}
 
     def run_pass(group: list[str]) -> dict[str, Tables]:
         if group == [EUTHANASIA]:
@@ -60,13 +61,10 @@ def run_reports(
         has_summary = with_summary and any(report in tables.SUMMARY_TABLES for report in group)
         summary = rules.summary_months(report_month) if has_summary else None
         built = tables.build(group, shelter, ReportPeriod(MonthRange.year_to_date(report_month), summary), rules)
+        written = concurrently(shelter.spark, lambda name: folders[name].publish(report_month, built[name]), group)
+        return dict(zip(group, written))
 
-        def publish(report: str) -> Tables:
-            return ReportFolder(shelter.spark, output_dir, report).publish(report_month, built[report])
-
-        return dict(zip(group, concurrently(shelter.spark, publish, group)))
-
-    issued = concurrently(shelter.spark, run_pass, tables.passes(reports))
+    issued = concurrently(shelter.spark, run_pass, groups)
     return {report: written for of_pass in issued for report, written in of_pass.items()}
 
 
@@ -76,7 +74,7 @@ def euthanasia_report(shelter: Shelter, output_dir: str, months: MonthRange) ->
     Each list covers its own month alone, so this report consists of its archive. The title and note are
     columns of every row, and the marker file beside the rows has them even where a list is empty.
     """
-    archive = ReportFolder(shelter.spark, output_dir, EUTHANASIA).archive("detail")
+    archive = ReportFolder(shelter.spark, output_dir, EUTHANASIA).claimed().archive("detail")
     lists = euthanasia_lists(shelter, months)
     archive.write_months(lists, months, caption=euthanasia_caption)
     return archive.read_months(months, lists.schema).drop("archive_month")

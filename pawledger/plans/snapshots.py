@@ -26,7 +26,7 @@ def in_year_to_date_snapshots(rows: DataFrame, time: str, months: MonthRange) ->
 
 def archive_diagnoses(shelter: Shelter, output_dir: str, months: MonthRange) -> Archive:
     """Archive the first revision of each month: the year's diagnoses as they were known at its close."""
-    archive = ReportFolder(shelter.spark, output_dir, DIAGNOSES).archive(DIAGNOSES)
+    archive = ReportFolder(shelter.spark, output_dir, DIAGNOSES).claimed().archive(DIAGNOSES)
     known_at_close = F.col("date_created") < F.add_months("archive_month", 1)
     archive.write_months(_snapshots(shelter, months).where(known_at_close), months)
     return archive
@@ -34,7 +34,7 @@ def archive_diagnoses(shelter: Shelter, output_dir: str, months: MonthRange) ->
 
 def reissue_diagnoses(shelter: Shelter, output_dir: str, months: MonthRange) -> Archive:
     """Replace the snapshots of some months with a new revision that has the late entries too."""
-    archive = ReportFolder(shelter.spark, output_dir, DIAGNOSES).archive(DIAGNOSES)
+    archive = ReportFolder(shelter.spark, output_dir, DIAGNOSES).claimed().archive(DIAGNOSES)
     replaced = [revision for month, revision in archive.revisions().items() if month in months]
     archive.write_months(_snapshots(shelter, months), months, revision=max(replaced, default=0) + 1)
     return archive

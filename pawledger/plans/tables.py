@@ -40,6 +40,8 @@ SUMMARY_TABLES = {
 
 def passes(reports: Collection[str]) -> list[list[str]]:
     """Group reports by the pass over the records that they need. The infection reports share one."""
+    if unknown := [report for report in reports if report not in DETAIL_TABLES]:
+        raise ValueError(f"There is no report called {unknown[0]!r}; choose from {', '.join(DETAIL_TABLES)}.")
     infections = [disease.name for disease in vocab.DISEASES if disease.name in reports]
     groups = [infections, *([report] for report in dict.fromkeys(reports) if report not in infections)]
     return [group for group in groups if group]

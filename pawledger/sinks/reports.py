@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger import storage
 from pawledger.session import concurrently
 from pawledger.sinks.archive import Archive
 
@@ -22,6 +23,11 @@ class ReportFolder:
     output_dir: str
     report: str
 
+    def claimed(self) -> ReportFolder:
+        """This folder, after making sure that it is the library's to write to."""
+        storage.claim(self.spark, f"{self.output_dir}/{self.report}")
+        return self
+
     def publish(self, month: date, tables: Mapping[str, DataFrame]) -> Tables:
         """Make ``tables`` the current ones and archive them under ``month``. Returns them as written."""
 

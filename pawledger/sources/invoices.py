@@ -25,6 +25,7 @@ def ingest_invoices(spark: SparkSession, exports_dir: str, target_dir: str) -> D
     Good lines go to ``<target_dir>/table=accepted``, the others to ``table=quarantine`` with their
     ``reject_reason``. Both are partitioned by export, and loading one again replaces its lines in both.
     """
+    storage.claim(spark, target_dir)
     reason = first_match((F.isnull(column), reason) for column, reason in REQUIRED.items())
     lines = (
         INVOICES.read(spark, exports_dir)

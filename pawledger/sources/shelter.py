@@ -6,8 +6,10 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pawledger import storage
 from pawledger import vocabulary as vocab
@@ -16,7 +18,7 @@ from pawledger.functions.text import full_name
 from pawledger.operators.densify import grid
 from pawledger.operators.groups import salted_join
 from pawledger.operators.months import ALL_MONTHS, MonthRange
-from pawledger.sources.schemas import BUCKET, TABLES
+from pawledger.sources.schemas import BUCKET, TABLES, Table
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -40,14 +42,14 @@ class Shelter:
         """Read ``<folder>/<table>.parquet``, as extracted or as landed by month.
 
         With ``check_schemas``, a table whose files lack a declared column raises ``SchemaError`` instead of
-        showing nulls in it. That costs a look at the file footers, which landed tables have had already.
+        showing nulls in it. That costs a small job per table.
         """
 
         @cache
         def load(name: str) -> DataFrame:
             table = TABLES[name]
             if check_schemas:
-                table.check(spark.read.option("mergeSchema", True).parquet(table.path_in(folder)).schema)
+                table.check(_stored_schema(spark, table, folder))
             return spark.read.schema(table.schema).parquet(table.path_in(folder))
 
         @cache
@@ -172,3 +174,13 @@ class Shelter:
     def _join_codes(self, rows: DataFrame, codes: DataFrame, key: str, how: str) -> DataFrame:
         """Join part of the code table: by broadcast if it was measured as small, else as Spark sees fit."""
         return rows.join(F.broadcast(codes) if self.is_small("ref_code") else codes, key, how)
+
+
+def _stored_schema(spark: SparkSession, table: Table, folder: str) -> StructType:
+    """The schema of a table's files. An event table that was landed empty has none, and so is as declared."""
+    try:
+        return spark.read.parquet(table.path_in(folder)).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return table.schema
+        raise

@@ -5,24 +5,46 @@ Paths go through Hadoop's file system API, so HDFS and object stores work like a
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pawledger.session import concurrently
+from pawledger.session import concurrently, is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OWNER_MARKER = "_pawledger"
+
+# All scratch space of this process lies in one folder that no other process uses.
+RUN_FOLDER = f"pawledger-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared checkpoint folder of the session."""
-    return f"{_shared_folder(spark).rstrip('/')}/pawledger/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch space that this process has made. DataFrames that read from it stop working."""
+    file_system, path = _resolve(spark, _run_folder(spark))
+    file_system.delete(path, True)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a new or empty output folder as the library's, and refuse one that holds anything else.
+
+    Reruns replace tables, so every job claims its folder first. A mistyped path then overwrites nothing.
+    """
+    names = [path.rpartition("/")[2] for path in find(spark, f"{folder}/*")]
+    if not names:
+        leave_marker(spark, f"{folder}/{OWNER_MARKER}")
+    elif OWNER_MARKER not in names:
+        raise FileExistsError(f"{folder} holds files that pawledger did not write; choose another folder.")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -72,6 +94,14 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def is_read_by(rows: DataFrame, folder: str) -> bool:
+    """Whether any file that ``rows`` come from lies below ``folder``."""
+    file_system, path = _resolve(rows.sparkSession, folder)
+    root = urlsplit(file_system.makeQualified(path).toUri().toString())
+    files = map(urlsplit, rows.inputFiles())
+    return any(file.netloc == root.netloc and file.path.startswith(f"{root.path}/") for file in files)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """Total size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)
@@ -90,12 +120,16 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/{RUN_FOLDER}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pawledger-"))
     return context.getCheckpointDir()

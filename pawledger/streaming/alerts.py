@@ -82,7 +82,9 @@ class ComplicationAlerts(_DiagnosisAlerts):
     def stream(self) -> DataFrame:
         complications = self.shelter.diagnoses(vocab.ALL_COMPLICATIONS).withColumnRenamed("condition", "complication")
         return stack(
-            complications.select("animal_id", F.col("date_time_diagnosed").alias("time"), "exam_condition_id", "complication"),
+            complications.select(
+                "animal_id", F.col("date_time_diagnosed").alias("time"), "exam_condition_id", "complication"
+            ),
             self.shelter.surgeries().select(
                 "animal_id", F.col("status_date_time").alias("time"), "exam_treatment_id", "performed_by"
             ),

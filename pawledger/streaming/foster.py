@@ -25,7 +25,8 @@ class FosterDays(LiveTable):
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
-        self.moves = self._stored("moves", "animal_id bigint, time timestamp_ntz, location_id bigint, to_foster boolean")
+        columns = "animal_id bigint, time timestamp_ntz, location_id bigint, to_foster boolean"
+        self.moves = self._stored("moves", columns)
 
     def stream(self) -> DataFrame:
         to_foster = (F.col("location") == vocab.FOSTERS).alias("to_foster")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pawledger import Shelter, build_session
+from pawledger import Shelter, build_session, storage
 from tests.support.awkward import awkward_records
 from tests.support.records import Records
 
@@ -15,8 +15,7 @@ from tests.support.records import Records
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # Generated code runs too briefly here to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # This zone moves its clocks at midnight, which shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/Havana",
@@ -25,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    storage.release_scratch(session)
     session.stop()
 
 

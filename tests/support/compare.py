@@ -9,8 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.catalog import QUERIES
+from pawledger.session import concurrently
 from pawledger.sources.schemas import TABLES
 
 
@@ -55,6 +57,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-12)
 
 
+def run_queries(spark: SparkSession, data_dir: str, *names: str) -> dict[str, pa.Table]:
+    """Run ready-made queries side by side, since one small query keeps few cores busy."""
+    return dict(zip(names, concurrently(spark, lambda name: QUERIES[name](spark, data_dir).toArrow(), names)))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a result in sorted order, with dates and times as text."""
     rows = tuples(result.select(*columns) if columns else result)

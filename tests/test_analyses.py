@@ -12,18 +12,24 @@ import pytest
 from pawledger import plain_sql
 from pawledger import vocabulary as vocab
 from pawledger.analytics import contacts, diagnoses, stages
-from pawledger.catalog import QUERIES
 from pawledger.operators.months import shift_month
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
+from tests.support.compare import assert_same_rows, rows_of, run_queries, run_sql, tuples
 from tests.support.records import at
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    searches = ("ringworm_contact_rings", "outbreak_clusters", "clinic_patient_linkage", "stage_time_to_release")
+    estimates = ("approx_animals_by_stage", "approx_stay_quantiles", "approx_catch_all_records")
+    return run_queries(spark, data_dir, *searches, *estimates, "surgery_audit_sample")
+
+
 def fetch(sql: str, data_dir: str, *used: str) -> list[tuple]:
     prefix = "WITH " + ", ".join(f"{name} AS ({plain_sql.statement(name)})" for name in used) if used else ""
     return tuples(run_sql(f"{prefix} {sql}", data_dir))
@@ -36,7 +42,7 @@ def grouped(pairs) -> dict[object, list]:
     return groups
 
 
-def test_ringworm_rings(spark, data_dir):
+def test_ringworm_rings(results, data_dir):
     contacts_sql = """
         SELECT a.animal_id, b.animal_id FROM room_stays a JOIN room_stays b
         ON a.location_id = b.location_id AND a.start_time < b.end_time AND b.start_time < a.end_time"""
@@ -44,10 +50,10 @@ def test_ringworm_rings(spark, data_dir):
     neighbours = brute_force.adjacency(fetch(contacts_sql, data_dir, "room_stays"))
     rings = brute_force.nearest((animal for (animal,) in cases), neighbours)
     expected = [(animal, ring, case) for animal, (ring, case) in rings.items()]
-    assert_same_rows(tuples(QUERIES["ringworm_contact_rings"](spark, data_dir)), expected)
+    assert_same_rows(tuples(results["ringworm_contact_rings"]), expected)
 
 
-def test_outbreak_clusters(spark, data_dir):
+def test_outbreak_clusters(results, data_dir):
     placed_sql = """
         SELECT d.exam_condition_id, d.animal_id, d.disease, d.date_time_diagnosed,
                CASE WHEN s.location NOT IN ('Fosters', 'Off Site Clinic') THEN s.location_id END
@@ -69,10 +75,10 @@ def test_outbreak_clusters(spark, data_dir):
         (id_, animal, disease, cluster[id_], len(set(animals[cluster[id_]])), min(times[cluster[id_]]))
         for id_, animal, disease, _, _ in found
     ]
-    assert_same_rows(tuples(QUERIES["outbreak_clusters"](spark, data_dir)), expected)
+    assert_same_rows(tuples(results["outbreak_clusters"]), expected)
 
 
-def test_clinic_patient_linkage(spark, data_dir):
+def test_clinic_patient_linkage(results, data_dir):
     lines_sql = """
         SELECT animal_code, animal_name, species, owner_first_name, owner_last_name
         FROM clinic_animal WHERE animal_code IS NOT NULL"""
@@ -82,7 +88,7 @@ def test_clinic_patient_linkage(spark, data_dir):
     patient = brute_force.components({line[0] for line in lines}, links)
     sizes = Counter(patient.values())
     expected = [(code, least, sizes[least]) for code, least in patient.items()]
-    assert_same_rows(tuples(QUERIES["clinic_patient_linkage"](spark, data_dir)), expected)
+    assert_same_rows(tuples(results["clinic_patient_linkage"]), expected)
 
 
 def test_exposures_count_more_sources_than_fit_in_one_mask(records, shelter_of):
@@ -103,9 +109,10 @@ def test_rechecks_do_not_extend_the_washout(records, shelter_of):
     assert cases == [(1, "2025-01-01", 1), (2, "2025-01-31", 1), (3, "2025-02-21", 1)]
 
 
-def test_time_to_release_solves_its_equations(spark, data_dir):
-    moves = fetch("SELECT from_stage, to_stage, probability, mean_days FROM stage_transitions", data_dir, "stage_transitions")
-    solved = {stage: expected for stage, *expected in tuples(QUERIES["stage_time_to_release"](spark, data_dir))}
+def test_time_to_release_solves_its_equations(results, data_dir):
+    moves_sql = "SELECT from_stage, to_stage, probability, mean_days FROM stage_transitions"
+    moves = fetch(moves_sql, data_dir, "stage_transitions")
+    solved = {stage: expected for stage, *expected in tuples(results["stage_time_to_release"])}
     assert set(solved) == {stage for move in moves for stage in move[:2]}
     for stage, expected in solved.items():
         onward = [move[1:] for move in moves if move[0] == stage != vocab.RELEASED]
@@ -115,7 +122,8 @@ def test_time_to_release_solves_its_equations(spark, data_dir):
 
 
 def test_time_to_release_is_null_where_an_animal_can_get_caught(spark):
-    moves = [("a", "Released", 1.0, 2.0), ("Released", "x", 1.0, 9.0), ("b", "a", 0.5, 1.0), ("b", "dead end", 0.5, 3.0)]
+    moves = [("a", "Released", 1.0, 2.0), ("Released", "x", 1.0, 9.0)]
+    moves += [("b", "a", 0.5, 1.0), ("b", "dead end", 0.5, 3.0)]
     moves += [("c", "a", 0.9, 1.0), ("c", "x", 0.1, 1.0), ("x", "y", 1.0, 1.0), ("y", "x", 1.0, 1.0)]
     rows = spark.createDataFrame(moves, "from_stage string, to_stage string, probability double, mean_days double")
     assert rows_of(stages.time_to_release(rows)) == [
@@ -124,12 +132,12 @@ def test_time_to_release_is_null_where_an_animal_can_get_caught(spark):
     ]
 
 
-def test_animals_by_stage_are_within_five_percent(spark, data_dir):
+def test_animals_by_stage_are_within_five_percent(results, data_dir):
     months_sql = """
         SELECT label, date_trunc('month', last_updated)::DATE, list(animal_id)
         FROM history_status JOIN ref_code ON code_id = stage_id WHERE last_updated IS NOT NULL GROUP BY ALL"""
     seen = {(stage, month): animals for stage, month, animals in fetch(months_sql, data_dir)}
-    estimates = tuples(QUERIES["approx_animals_by_stage"](spark, data_dir))
+    estimates = tuples(results["approx_animals_by_stage"])
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(animals)) for key, animals in seen.items())
     for stage, month, _, *counts in estimates:
         for estimate, span in zip(counts, (1, 12)):
@@ -137,13 +145,13 @@ def test_animals_by_stage_are_within_five_percent(spark, data_dir):
             assert estimate == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_stay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+def test_stay_quantiles_are_within_half_a_percent_of_their_rank(results, data_dir):
     hours_sql = """
         SELECT species, outcome_type, list_sort(list(epoch(tout_date_created - tin_date_created) / 3600))
         FROM txn_visit JOIN known_animals USING (animal_id)
         WHERE outcome_type IS NOT NULL AND tout_date_created >= tin_date_created GROUP BY ALL"""
     lengths = {(species, outcome): hours for species, outcome, hours in fetch(hours_sql, data_dir, "known_animals")}
-    estimates = tuples(QUERIES["approx_stay_quantiles"](spark, data_dir))
+    estimates = tuples(results["approx_stay_quantiles"])
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(hours)) for key, hours in lengths.items())
     for species, outcome, n, *quantiles in estimates:
         for estimate, share in zip(quantiles, (0.5, 0.9, 0.99)):
@@ -151,17 +159,17 @@ def test_stay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir)
             assert lengths[species, outcome][low - 1] - 1e-9 <= estimate <= lengths[species, outcome][high - 1] + 1e-9
 
 
-def test_catch_all_records_are_all_those_with_one_percent(spark, data_dir):
+def test_catch_all_records_are_all_those_with_one_percent(results, data_dir):
     expected = []
     for table in ("history_status", "history_location", "exam_condition", "exam_treatment", "clinic_invoice"):
         key = "animal_code" if table == "clinic_invoice" else "animal_id"
         counts = Counter(str(value) for (value,) in fetch(f"SELECT {key} FROM {table} WHERE {key} NOTNULL", data_dir))
         expected += [(table, value, n, counts.total()) for value, n in counts.items() if 100 * n >= counts.total()]
     assert expected
-    assert_same_rows(tuples(QUERIES["approx_catch_all_records"](spark, data_dir)), expected)
+    assert_same_rows(tuples(results["approx_catch_all_records"]), expected)
 
 
-def test_an_auditor_can_draw_the_review_sample_again(spark, data_dir):
+def test_an_auditor_can_draw_the_review_sample_again(results, data_dir):
     strata_sql = """
         SELECT performed_by, year(status_date_time), list(exam_treatment_id) FROM exam_treatment
         WHERE medication IN (SELECT label FROM ref_code WHERE kind = 'surgery')
@@ -170,4 +178,4 @@ def test_an_auditor_can_draw_the_review_sample_again(spark, data_dir):
     for surgeon, year, ids in fetch(strata_sql, data_dir):
         drawn = sorted(ids, key=lambda id_: hashlib.sha256(f"audit:{id_}".encode()).hexdigest())[:5]
         expected += [(id_, surgeon, year, n, len(ids), len(ids) / len(drawn)) for n, id_ in enumerate(drawn, start=1)]
-    assert_same_rows(tuples(QUERIES["surgery_audit_sample"](spark, data_dir)), expected)
+    assert_same_rows(tuples(results["surgery_audit_sample"]), expected)

@@ -18,7 +18,8 @@ def run(spark, records, tmp_path):
 
 def test_land_report_and_export(run, tmp_path):
     run("land --data {dir}/data --output {dir}/landed")
-    run("report surgery --month 2025-03 --data {dir}/landed --output {dir}/out --no-summary --ignore-case --whole-last-day")
+    switches = "--no-summary --ignore-case --whole-last-day"
+    run("report surgery --month 2025-03 --data {dir}/landed --output {dir}/out " + switches)
     run("export {dir}/out/surgery/current/dashboard --output {dir}/csv --order-by name:desc --heading name Patient")
     lines = [line.split(",") for part in sorted(tmp_path.glob("csv/part-*")) for line in part.read_text().splitlines()]
     assert [line[3] for line in lines] == ["Patient", "Pip", "Mox", ""]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pawledger import MonthRange, Shelter, plain_sql
 from pawledger.catalog import QUERIES
 from pawledger.models import forecast, risks
-from tests.support.compare import assert_same_frames, assert_same_rows, rows_of, run_sql, tuples
+from tests.support.compare import assert_same_frames, assert_same_rows, rows_of, run_queries, run_sql, tuples
 
 HELD_OUT = MonthRange.of_years(2025, 2025)
 EXAMPLES = {
@@ -25,8 +25,13 @@ EXAMPLES = {
 
 
 @pytest.fixture(scope="module")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def awkward_scores(spark, awkward_dir):
+    return run_queries(spark, awkward_dir, *EXAMPLES)
+
+
+@pytest.fixture(scope="module")
+def large_scores(spark):
+    return run_queries(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), *EXAMPLES)
 
 
 def area_under_curve(happened: pd.Series, risk: pd.Series) -> float:
@@ -35,8 +40,8 @@ def area_under_curve(happened: pd.Series, risk: pd.Series) -> float:
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_every_example_gets_a_prediction_whatever_it_lacks(spark, awkward_dir, name):
-    scored = tuples(QUERIES[name](spark, awkward_dir))
+def test_every_example_gets_a_prediction_whatever_it_lacks(awkward_scores, awkward_dir, name):
+    scored = tuples(awkward_scores[name])
     assert_same_rows([row[:3] for row in scored], tuples(run_sql(plain_sql.statement(EXAMPLES[name]), awkward_dir)))
     assert all(0 <= row[3] <= (10_000 if name == "stay_length_model" else 1) for row in scored)
 
@@ -49,14 +54,14 @@ def test_every_example_gets_a_prediction_whatever_it_lacks(spark, awkward_dir, n
         ("complication_risk_model", "complicated", 0.63),
     ],
 )
-def test_risks_rank_the_held_out_year(spark, large_dir, name, label, least_area):
-    scored = QUERIES[name](spark, large_dir).toArrow().to_pandas()
+def test_risks_rank_the_held_out_year(large_scores, name, label, least_area):
+    scored = large_scores[name].to_pandas()
     assert area_under_curve(scored[label], scored["risk"]) >= least_area
     assert scored["risk"].mean() == pytest.approx(scored[label].mean(), abs=0.03)
 
 
-def test_stay_lengths_beat_the_best_constant(spark, large_dir):
-    scored = QUERIES["stay_length_model"](spark, large_dir).toArrow().to_pandas()
+def test_stay_lengths_beat_the_best_constant(large_scores):
+    scored = large_scores["stay_length_model"].to_pandas()
     actual, predicted = np.log1p(scored["stay_days"]), np.log1p(scored["predicted_days"])
     assert np.sqrt(((predicted - actual) ** 2).mean()) <= 0.95 * actual.std()
 
@@ -72,7 +77,8 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
 def test_the_forecast_does_not_see_the_year_that_it_is_for(spark, sample_dir):
     shelter = Shelter.from_folder(spark, sample_dir)
     earlier = shelter.with_tables(txn_visit=shelter.table("txn_visit", MonthRange(last=date(2024, 12, 1))))
-    assert_same_frames(forecast.intake_forecast(shelter, 2025), forecast.intake_forecast(earlier, 2025).drop("actual_intakes"))
+    blind = forecast.intake_forecast(earlier, 2025).drop("actual_intakes")
+    assert_same_frames(forecast.intake_forecast(shelter, 2025), blind)
 
 
 def test_risks_do_not_see_the_outcomes_that_they_predict(awkward):

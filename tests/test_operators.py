@@ -141,7 +141,7 @@ def test_nearby_days(frame, events):
 
 def test_chains_bridge_exactly_the_gap_and_look_past_short_intervals(stays_frame):
     hours = [(0, 200), (30, 31), (224, 224), (248.001, 250), (249, 249)]
-    rows = stays_frame([(n, 0, START + timedelta(hours=a), START + timedelta(hours=b)) for n, (a, b) in enumerate(hours)])
+    rows = stays_frame([(n, 0, *(START + timedelta(hours=end) for end in ends)) for n, ends in enumerate(hours)])
     chains = intervals.Chains(["room"], "start_time", "end_time", timedelta(days=1))
     assert rows_of(chains.merged(rows, size=(F.sum, F.lit(1))), "chain", "size") == [(1, 3), (2, 2)]
     assert rows_of(chains.labelled(rows, first=(F.min, "member")), "first") == [(0,), (0,), (0,), (3,), (3,)]
@@ -227,7 +227,8 @@ def test_exact_quantiles(spark, size):
 
 
 def test_shares_cover_every_combination_of_the_labels_that_occur(spark):
-    rows = spark.createDataFrame([("a", "x", "yes"), *[("a", "x", "no")] * 2, ("b", "y", "no")], "g string, h string, k string")
+    labels = [("a", "x", "yes"), ("a", "x", "no"), ("a", "x", "no"), ("b", "y", "no")]
+    rows = spark.createDataFrame(labels, "g string, h string, k string")
     found = rows_of(densify.shares(rows, ["g", "h"], "k", "n"))
     assert len(found) == 8
     assert [row for row in found if row[3:] != (0, 0.0)] == [

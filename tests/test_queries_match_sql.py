@@ -9,6 +9,7 @@ import pytest
 from pawledger import plain_sql
 from pawledger.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import assert_plan_scales
 
 STATED = sorted(path.stem for path in plain_sql.PACKAGE_FOLDER.glob("*/sql/*.sql") if path.stem in QUERIES)
 
@@ -19,7 +20,9 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     folders = {"sample": sample_dir, "awkward": awkward_dir}
 
     def compare(name: str, data: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark, folders[data]), plain_sql.statement(name), folders[data])
+        result = QUERIES[name](spark, folders[data])
+        assert_plan_scales(result)
+        return assert_matches_sql(result, plain_sql.statement(name), folders[data])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -98,8 +98,9 @@ def test_a_rerun_replaces_only_its_own_month(records, shelter_of, spark, tmp_pat
 
 
 def test_summaries_can_be_kept_within_the_year(records, shelter_of, tmp_path):
-    summary = run_report("kitten", shelter_of(records), str(tmp_path), 2025, 3, rules=Rules(summary_within_year=True))
-    assert set(rows_of(summary["summary"], "report_month", "deceased_pct")) == {("2025-01-01", 0.0), ("2025-02-01", 0.0)}
+    tables = run_report("kitten", shelter_of(records), str(tmp_path), 2025, 3, rules=Rules(summary_within_year=True))
+    assert set(rows_of(tables["summary"], "report_month")) == {("2025-01-01",), ("2025-02-01",)}
+    assert set(rows_of(tables["summary"], "deceased_pct")) == {(0.0,)}
 
 
 def test_euthanasia_lists_are_titled_and_a_corrected_month_is_emptied(records, shelter_of, tmp_path):
@@ -109,7 +110,8 @@ def test_euthanasia_lists_are_titled_and_a_corrected_month_is_emptied(records, s
         records.register(cat, "Euthanasia", f"2025-{month}-10")
     lists = euthanasia_report(shelter_of(records), str(tmp_path), ALL_MONTHS)
     note = "Intake to Euthanasia: 4-21 days inclusive"
-    assert rows_of(lists, "report_title", "report_note") == [("Records for Aug-2025", note), ("Records for Sep-2025", note)]
+    captions = rows_of(lists, "report_title", "report_note")
+    assert captions == [("Records for Aug-2025", note), ("Records for Sep-2025", note)]
 
     year = tmp_path / "euthanasia/archive/year=2025"
     august = files_in(year / "month=August")

@@ -51,6 +51,15 @@ def test_landing_stops_before_writing_if_a_schema_is_wrong(spark, records, tmp_p
     assert not (tmp_path / "landed").exists()
 
 
+def test_landing_overwrites_neither_a_foreign_folder_nor_its_own_source(spark, records, shelter_of, tmp_path):
+    records.animal()
+    with pytest.raises(FileExistsError, match="did not write"):
+        land(shelter_of(records), records.write(tmp_path / "foreign"))
+    land(shelter_of(records), f"{tmp_path}/landed")
+    with pytest.raises(ValueError, match="read from"):
+        land(Shelter.from_folder(spark, f"{tmp_path}/landed"), f"{tmp_path}/landed")
+
+
 def test_landing_keeps_every_row_and_a_rerun_replaces_its_months(spark, records, shelter_of, tmp_path):
     for time in ("2025-02-28 23:59", "2025-03-01", "2025-03-01", "2025-04-01", None):
         records.move(1, "Ward", time)
@@ -105,7 +114,7 @@ def test_orphan_rows_are_written_with_the_link_that_they_break(spark, records, s
     records.move(records.animal(), "Ward", "2025-03-01")
     records.move(404, 405, "2025-03-02")
     audit_foreign_keys(shelter_of(records), str(tmp_path))
-    orphans = rows_of(spark.read.parquet(str(tmp_path)), "table_name", "column_name", "target", "value", "row")
+    orphans = rows_of(spark.read.parquet(f"{tmp_path}/orphans"), "table_name", "column_name", "target", "value", "row")
     assert [orphan[:4] for orphan in orphans] == [
         ("history_location", "animal_id", "animal", 404),
         ("history_location", "location_id", "ref_locations", 405),

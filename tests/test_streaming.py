@@ -108,7 +108,8 @@ def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelt
     def deliver(name: str, *lines: str):
         (tmp_path / name).write_text(header + "".join(f"{line},,,,,\n" for line in lines))
         clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
-        return rows_of(ClinicSurgeryCounts(clinic, f"{tmp_path}/live").catch_up(), "surgery_month", "staff", "surgeries")
+        counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live").catch_up()
+        return rows_of(counts, "surgery_month", "staff", "surgeries")
 
     (tmp_path / "Notes.csv").write_text("not an export")
     later = ["11,2025-06-02 10:00:00,1,Spay,Vole", "12,2025-06-03 10:00:00,2,Spay,Vole"]

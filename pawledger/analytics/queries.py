@@ -93,6 +93,11 @@ def infection_rate_per_care_days(spark: SparkSession, data_dir: str) -> DataFram
     return surveillance.rate_per_care_days(Shelter.from_folder(spark, data_dir), HISTORY)
 
 
+def infection_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shelter-acquired infections ended in a live release or in death, and how soon."""
+    return surveillance.case_outcomes(Shelter.from_folder(spark, data_dir), HISTORY)
+
+
 def infection_weekly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks with clearly more sick animals than the eight before."""
     return surveillance.weekly_alerts(Shelter.from_folder(spark, data_dir), HISTORY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger import vocabulary as vocab
 from pawledger.analytics.census import daily_census
 from pawledger.cohorts import infection
-from pawledger.functions.dates import days_through, month_of, week_start
+from pawledger.functions.dates import days_between, days_through, month_of, week_start
 from pawledger.functions.ratios import percent
 from pawledger.operators.asof import AsOf
 from pawledger.operators.densify import grid, zero_filled
@@ -26,6 +26,8 @@ BASELINE_WEEKS = 8
 ALERT_ANIMALS = 3
 ALERT_DEVIATIONS = 2
 
+OUTCOME_WITHIN_DAYS = 365
+
 
 def incidence_history(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly incidence per disease and species, with its twelve-month rate and its change on a year ago."""
@@ -68,6 +70,28 @@ def rate_per_care_days(shelter: Shelter, months: MonthRange, rules: Rules = DEFA
     )
 
 
+def case_outcomes(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How acquired infections ended, per disease, year, species and age group.
+
+    A case ends with its animal's first outcome in the year from the day of its exam. The fatality rate is
+    over the cases that have ended in a live release or a death.
+    """
+    first_outcome = Within(F.min, F.struct("outcome_time", "outcome_type"), 0, OUTCOME_WITHIN_DAYS)
+    outcome = F.col("ending.outcome_type")
+    return (
+        Nearby(shelter.visits(), ["animal_id"], "outcome_time")
+        .for_distinct(infection.cases(shelter, months, rules=rules).drop("name"), "exam_date", ending=first_outcome)
+        .groupBy("disease", F.year("report_month").alias("case_year"), "species", "age_group")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(outcome.isin(*vocab.LIVE_OUTCOMES)).alias("live_releases"),
+            F.count_if(outcome.isin(*vocab.FATAL_OUTCOMES)).alias("deaths"),
+            F.avg(days_between("exam_date", "ending.outcome_time")).alias("mean_days_to_outcome"),
+        )
+        .withColumn("fatality_percent", percent("deaths", F.col("deaths") + F.col("live_releases")))
+    )
+
+
 def weekly_alerts(shelter: Shelter, months: MonthRange) -> DataFrame:
     """Sick animals per disease in each week that begins in ``months``, against the eight weeks before."""
     counts = (

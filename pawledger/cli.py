@@ -11,9 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.audits.integrity import audit_foreign_keys
 from pawledger.catalog import QUERIES
+from pawledger.incremental.diagnosis_counts import DiagnosisCounts
+from pawledger.incremental.patients import ClinicPatients
+from pawledger.incremental.status_intervals import StatusIntervals
 from pawledger.operators.months import MonthRange
-from pawledger.plans import backfill, monthly_run, reports, tables
+from pawledger.plans import backfill, monthly_run, reports, snapshots, tables
 from pawledger.rules import Rules
 from pawledger.session import build_session
 from pawledger.sinks.spreadsheets import write_csv
@@ -38,6 +42,11 @@ LIVE_TABLES = {
     "foster-days": FosterDays,
     "clinic-surgeries": ClinicSurgeryCounts,
 }
+INCREMENTAL_TABLES = {
+    "diagnosis-counts": (DiagnosisCounts, Shelter.diagnoses),
+    "status-intervals": (StatusIntervals, Shelter.stages),
+    "clinic-patients": (ClinicPatients, lambda load: load.table("clinic_animal")),
+}
 PREVIEW_ROWS = 40
 
 
@@ -45,8 +54,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the command line, ask for."""
     options = _parser().parse_args(arguments)
     spark = build_session(options.master)
-    options.run(spark, options)
-    release_scratch(spark)
+    try:
+        options.run(spark, options)
+    finally:
+        release_scratch(spark)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +98,26 @@ def _ingest_invoices(spark: SparkSession, options: Namespace) -> None:
     _show(invoices.ingest_invoices(spark, options.exports, options.output).groupBy("reject_reason").count())
 
 
+def _audit_keys(spark: SparkSession, options: Namespace) -> None:
+    """Count the ids that point at nothing, and write out their rows."""
+    _show(audit_foreign_keys(Shelter.from_folder(spark, options.data, check_schemas=True), options.output))
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Archive year-to-date snapshots of the diagnoses as known at each month's close, or reissue them."""
+    shelter = Shelter.from_folder(spark, options.data, check_schemas=True)
+    months = MonthRange(options.first, options.last or options.first)
+    write = snapshots.reissue_diagnoses if options.reissue else snapshots.archive_diagnoses
+    _show(snapshots.describe(write(shelter, options.output, months), months))
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge the rows in the data folder, as one numbered load, into an incremental table."""
+    table, rows_of = INCREMENTAL_TABLES[options.table]
+    load = Shelter.from_folder(spark, options.data, check_schemas=True)
+    table(spark, options.output).merge(options.load, rows_of(load))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from the files that arrive in <inbox>/<table>."""
     job, shelter = LIVE_TABLES[options.table], Shelter.from_folder(spark, options.data)
@@ -147,29 +178,55 @@ def _parser() -> ArgumentParser:
         arguments.add_argument("--output", required=run is not _query, help="folder to write to")
         return arguments
 
-    report = command(_report)
-    report.add_argument("reports", nargs="+", choices=tables.DETAIL_TABLES)
-    report.add_argument("--month", type=_month, required=True, help="report month, like 2025-09")
-    report.add_argument("--no-summary", action="store_true", help="skip the twelve-month tables")
-    report.add_argument("--exports", help="folder of CSV exports to read the clinic's tables from")
+    _add_loading_commands(command)
+    _add_reporting_commands(command)
+    _add_analysis_commands(command)
+    return parser
 
-    run_all = command(_run_all)
-    past_months = command(_backfill)
-    past_months.add_argument("reports", nargs="+", choices=monthly_run.SCHEDULED_REPORTS)
 
+def _add_loading_commands(command: Callable[..., ArgumentParser]) -> None:
     extract = command(_extract, reads_tables=False)
     extract.add_argument("--url", required=True, help="JDBC address of the database")
     extract.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
     extract.add_argument("--operational", action="store_true", help="read the management software's own tables")
+    _add_months(extract, required=False)
+    _add_months(command(_land), required=False)
 
-    land = command(_land)
-    command(_ingest_invoices, reads_tables=False).add_argument("--exports", required=True, help="folder of exports")
+    ingest = command(_ingest_invoices, reads_tables=False)
+    ingest.add_argument("--exports", required=True, help="folder of CSV exports")
+
+    merge = command(_merge)
+    merge.add_argument("table", choices=INCREMENTAL_TABLES)
+    merge.add_argument("--load", type=int, required=True, help="number of the load; a repeated one is skipped")
 
     stream = command(_stream)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     stream.add_argument("--every", help="keep running and look at this interval, like '5 minutes'")
 
+
+def _add_reporting_commands(command: Callable[..., ArgumentParser]) -> None:
+    report = command(_report)
+    report.add_argument("reports", nargs="+", choices=tables.DETAIL_TABLES)
+    report.add_argument("--month", type=_month, required=True, help="report month, like 2025-09")
+    report.add_argument("--no-summary", action="store_true", help="skip the twelve-month tables")
+    report.add_argument("--exports", help="folder of CSV exports to read the clinic's tables from")
+    _add_rules(report)
+
+    run_all, past_months = command(_run_all), command(_backfill)
+    past_months.add_argument("reports", nargs="+", choices=monthly_run.SCHEDULED_REPORTS)
+    _add_months(past_months, required=True)
+    for arguments in (run_all, past_months):
+        arguments.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+        _add_rules(arguments)
+
+    snapshot = command(_snapshot)
+    snapshot.add_argument("--reissue", action="store_true", help="include what was entered late")
+    _add_months(snapshot, required=True)
+
+
+def _add_analysis_commands(command: Callable[..., ArgumentParser]) -> None:
+    command(_audit_keys)
     command(_query).add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
 
     export = command(_export, reads_tables=False)
@@ -177,14 +234,10 @@ def _parser() -> ArgumentParser:
     export.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN[:desc]")
     export.add_argument("--heading", nargs=2, action="append", default=[], metavar=("COLUMN", "HEADING"))
 
-    for arguments in (past_months, extract, land):
-        arguments.add_argument("--first", type=_month, required=arguments is past_months, help="first month")
-        arguments.add_argument("--last", type=_month, help="last month")
-    for arguments in (run_all, past_months):
-        arguments.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    for arguments in (report, run_all, past_months):
-        _add_rules(arguments)
-    return parser
+
+def _add_months(arguments: ArgumentParser, required: bool) -> None:
+    arguments.add_argument("--first", type=_month, required=required, help="first month, like 2025-01")
+    arguments.add_argument("--last", type=_month, help="last month")
 
 
 def _add_rules(arguments: ArgumentParser) -> None:

@@ -44,9 +44,8 @@ def complications(
     shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Oral and wound complications, each with the animal's closest dental surgery of the same month."""
-    conditions = vocab.ORAL_COMPLICATIONS + vocab.WOUND_COMPLICATIONS
     return (
-        surgery.complication_pairs(shelter, _treatments(shelter, months), conditions, months, rules)
+        surgery.complication_pairs(shelter, _treatments(shelter, months), vocab.DENTAL_COMPLICATIONS, months, rules)
         .transform(surgery.with_details, shelter)
         .transform(_new_events, rules)
         .withColumn("surgery_category", F.lit(vocab.DENTAL))

@@ -193,9 +193,10 @@ def _intake_and_exam_days(
     completed = (
         shelter.with_label(shelter.table("intake_status_history", months), "status_id", "step")
         .where(F.col("step") == vocab.COMPLETED)
-        .select("operation_record_id", "status_date_time", F.lit(True))
-        .toDF("in_primary_key", "intake_time", "completed")
+        .select("operation_record_id", "status_date_time")
+        .toDF("in_primary_key", "intake_time")
         .distinct()
+        .withColumn("completed", F.lit(True))
     )
     intakes = shelter.intakes(months.widened(before=1)).join(completed, ["in_primary_key", "intake_time"], "left")
     exams = shelter.infections(diseases, months).where(rules.cutoff().admits("date_created"))

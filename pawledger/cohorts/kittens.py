@@ -1,4 +1,8 @@
-"""Kitten mortality: which kittens lived through, and which died in, each age band of each month."""
+"""Kitten mortality: which kittens lived through, and which died in, each age band of each month.
+
+Visits and the euthanasia register are reduced to facts about a cat in a month. Each fact can then be observed
+as a death, or as the kitten being alive on the check days, and one observation is kept per month and band.
+"""
 
 from __future__ import annotations
 
@@ -151,7 +155,11 @@ def _facts(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
         .where(is_fatal | _outlasts_month(rules))
         .select("animal_id", "report_month", visit, *named(of_visit))
     )
-    of_entry = {"report_month": month_of("record_time"), "died_on": F.to_date("record_time"), "in_register": F.lit(True)}
+    of_entry = {
+        "report_month": month_of("record_time"),
+        "died_on": F.to_date("record_time"),
+        "in_register": F.lit(True),
+    }
     register = shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1))
     any_visit = shelter.intakes().where(F.col("intake_time") >= rules.register_intakes_from)
     facts = stack(recent, register.select("animal_id", *named(of_entry)), any_visit.select("animal_id", visit))

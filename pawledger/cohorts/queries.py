@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.cohorts import clinic, dental, infection, inventory, kittens, stays, surgery, waits
 from pawledger.defaults import HISTORY
+from pawledger.rules import Rules
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 
+COMPLICATION_COLUMNS = (
+    "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type", "surgery_date",
+    "complication", "complication_date", "days_after",
+)
+
 
 def infection_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelter-acquired cases of the four reported diseases in every month."""
@@ -78,11 +84,8 @@ def surgeries_performed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surgery_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to the same animal's closest surgery in the same month."""
-    return surgery.complications(Shelter.from_folder(spark, data_dir)).select(
-        "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type",
-        "surgery_date", "complication", "complication_date", "days_after", "surgery_category",
-        "refined_category",
-    )
+    rows = surgery.complications(Shelter.from_folder(spark, data_dir))
+    return rows.select(*COMPLICATION_COLUMNS, "surgery_category", "refined_category")
 
 
 def surgery_dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +105,13 @@ def dental_surgeries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dental_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to dental surgeries of the same month."""
-    return dental.complications(Shelter.from_folder(spark, data_dir)).select(
-        "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type",
-        "surgery_date", "complication", "complication_date", "days_after", "refined_category",
-    )
+    return dental.complications(Shelter.from_folder(spark, data_dir)).select(*COMPLICATION_COLUMNS, "refined_category")
+
+
+def dental_complications_per_animal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dental complications thinned within each animal, so that no animal's case hides that of another."""
+    rows = dental.complications(Shelter.from_folder(spark, data_dir), rules=Rules(dental_gaps_per_animal=True))
+    return rows.select(*COMPLICATION_COLUMNS, "refined_category")
 
 
 def surgery_waits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Length of stay of cats and dogs, with the days spent in foster homes taken off.
 
 A visit ends at its outcome time. Where that is missing, the animal's adoption records stand in for it.
+
+Both cohorts depend on visits, adoptions and statuses at once. Instead of joining the three, each cohort
+stacks what they say as facts, reduces those by animal and month, and reads an animal's months in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +16,9 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.functions.columns import named
-from pawledger.functions.dates import Cutoff, days_between, midnight, month_of
+from pawledger.functions.dates import Cutoff, days_between, midnight, month_number, month_of
 from pawledger.operators.groups import last_per_group, stack
 from pawledger.operators.months import MonthRange
-from pawledger.operators.nearby import Nearby, Within
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
 
@@ -27,11 +30,8 @@ STATUS_LOOKBACK_MONTHS = 60
 # Stands for the end of a visit that has none yet, so that the latest end of an animal is a plain maximum.
 NO_END = date(9999, 1, 1)
 
+STAY = ("report_date", "cohort", "animal_id", "outcome", "name", "species", "intake_date", "outcome_date")
 LENGTHS = ("total_days", "foster_days", "shelter_days", "stay_type")
-COLUMNS = (
-    "report_date", "cohort", "animal_id", "outcome", "name", "species", "intake_date", "outcome_date",
-    *LENGTHS,
-)
 
 
 def outcomed_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -50,20 +50,78 @@ def all_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES
 
 
 def _left(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """Per month, animal and outcome: the latest intake, and the latest end, among the ways that it left."""
-    cutoff = rules.cutoff()
-    adoptions = _monthly_adoptions(shelter, months, cutoff)
+    """Per month, animal and outcome: the latest intake, and the latest end, among the ways that it left.
+
+    Either an intake ended in the month in which it began. Or an animal marked inactive had a final outcome,
+    which is then measured from its latest intake before that month, on whichever visit.
+    """
+    by_month = Window.partitionBy("animal_id").orderBy("month_number")
+    ever = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = {
+        "adopted_on": F.max("adopted_on").over(by_month.rangeBetween(0, 0)),
+        "earlier_intake": F.max("intake").over(by_month.rangeBetween(Window.unboundedPreceding, -1)),
+        "inactive_at": F.max("inactive_at").over(by_month),
+        "undated_outcomes": F.collect_set(F.when(F.col("is_undated_final"), F.col("outcome_type"))).over(ever),
+    }
+
+    def ending(outcome: Column, intake_date: Column, outcome_date: str) -> Column:
+        return F.struct(*named({"outcome": outcome, "intake_date": intake_date, "outcome_date": F.col(outcome_date)}))
+
+    outcome = F.coalesce("outcome_type", F.lit(vocab.NO_OUTCOME))
+    carried_intake = F.when(_is_recent_status("inactive_at"), F.col("earlier_intake"))
+    of_own_visit = F.array(
+        ending(outcome, F.col("brief_intake"), "brief_end"),
+        ending(outcome, F.col("unclosed_intake"), "adopted_on"),
+        ending(outcome, carried_intake, "final_end"),
+    )
+    by_adoption = F.transform("undated_outcomes", lambda undated: ending(undated, carried_intake, "adopted_by_close"))
     return (
-        stack(
-            _left_in_intake_month(shelter, adoptions, months, cutoff),
-            _left_after_earlier_intake(shelter, adoptions, months, cutoff),
-        )
-        .groupBy("animal_id", "report_month", F.coalesce("outcome_type", F.lit(vocab.NO_OUTCOME)).alias("outcome"))
+        _leaving_facts(shelter, months, rules.cutoff())
+        .withColumns({"report_month": F.col("month"), "month_number": month_number("month")})
+        .withColumns(context)
+        .where(months.covers("report_month"))
+        .select("animal_id", "report_month", F.inline(F.concat(of_own_visit, by_adoption)))
+        .where(F.col("intake_date") <= F.col("outcome_date"))
+        .groupBy("animal_id", "report_month", "outcome")
         .agg(F.max("intake_date").alias("intake_date"), F.max("outcome_date").alias("outcome_date"))
         .withColumn("cohort", F.lit(OUTCOMED))
     )
 
 
+def _leaving_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
+    came_on, left_on, adopted_on = _timely_intake_day(cutoff), F.to_date("outcome_time"), F.to_date("record_time")
+    is_brief = left_on.between(came_on, F.last_day(came_on))
+    is_final = F.col("outcome_type").isin(*vocab.LIVE_OUTCOMES, *vocab.FATAL_OUTCOMES)
+    beginnings = _facts(
+        shelter.visits(),
+        month_of("intake_time"),
+        outcome_type=F.col("outcome_type"),
+        intake=_intake_day(),
+        brief_intake=F.when(is_brief, came_on),
+        brief_end=F.when(is_brief, left_on),
+        unclosed_intake=F.when(left_on.isNull(), came_on),
+        is_undated_final=is_final & left_on.isNull(),
+    )
+    final_ends = _facts(
+        shelter.visits().where(is_final & months.covers("outcome_time") & cutoff.admits("outcome_time")),
+        month_of("outcome_time"),
+        outcome_type=F.col("outcome_type"),
+        final_end=left_on,
+    )
+    adoptions = _facts(
+        shelter.register(vocab.ADOPTION_RECORD, months),
+        month_of("record_time"),
+        adopted_on=adopted_on,
+        adopted_by_close=F.when(cutoff.admits("record_time"), adopted_on),
+    )
+    releases = _facts(
+        _statuses(shelter, months).where(F.col("status") == vocab.INACTIVE),
+        cutoff.closing_month("last_updated"),
+        inactive_at=F.col("last_updated"),
+    )
+    return _latest_facts(beginnings, final_ends, adoptions, releases, apart=["outcome_type", "unclosed_intake"])
+
+
 def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
     """Per month, the animals in care at its end, each with its intake.
 
@@ -86,7 +144,7 @@ def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFr
     )
     labels = {"cohort": F.lit(vocab.NO_OUTCOME), "outcome": F.lit(rules.open_stay_label)}
     return (
-        _standing_by_month(shelter, months, cutoff)
+        _standing_by_month(_staying_facts(shelter, months, cutoff))
         .transform(months.each_month, "report_month", "month", last_month)
         .select("animal_id", "report_month", intake_date.alias("intake_date"))
         .where(F.col("intake_date").isNotNull())
@@ -94,117 +152,32 @@ def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFr
     )
 
 
-def _is_intake() -> Column:
-    """Here a visit without a type is taken for a shelter intake too."""
-    return F.isnull("intake_type") | F.col("intake_type").isin(*vocab.SHELTER_INTAKES)
-
-
-def _is_recent_status(time: str) -> Column:
-    return F.col(time) > F.add_months(F.last_day("report_month"), -STATUS_LOOKBACK_MONTHS)
-
-
-def _monthly_adoptions(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
-    """Each animal's last adoption day of a month, and the last one before the month's close."""
-    day = F.to_date("record_time")
-    return (
-        shelter.register(vocab.ADOPTION_RECORD, months)
-        .groupBy("animal_id", month_of("record_time").alias("report_month"))
-        .agg(
-            F.max(day).alias("adopted_on"),
-            F.max(F.when(cutoff.admits("record_time"), day)).alias("adopted_by_close"),
-        )
-    )
-
-
-def _left_in_intake_month(
-    shelter: Shelter, adoptions: DataFrame, months: MonthRange, cutoff: Cutoff
-) -> DataFrame:
-    """Intakes that ended in the month in which they began."""
-    days = {
-        "report_month": month_of("intake_time"),
-        "intake_date": F.to_date("intake_time"),
-        "outcome_date": F.to_date("outcome_time"),
-    }
-    intakes = shelter.visits(months).where(_is_intake() & cutoff.admits("intake_time")).withColumns(days)
-    intakes = intakes.select("animal_id", "outcome_type", *days)
-    ended_by_adoption = (
-        intakes.where(F.isnull("outcome_date"))
-        .distinct()
-        .join(adoptions, ["animal_id", "report_month"])
-        .withColumn("outcome_date", F.col("adopted_on"))
-    )
-    return stack(intakes, ended_by_adoption).where(
-        F.col("outcome_date").between(F.col("intake_date"), F.last_day("report_month"))
-    )
-
-
-def _left_after_earlier_intake(
-    shelter: Shelter, adoptions: DataFrame, months: MonthRange, cutoff: Cutoff
-) -> DataFrame:
-    """Final outcomes of animals marked inactive, measured from their latest intake before that month."""
-    final = shelter.visits().where(F.col("outcome_type").isin(*vocab.LIVE_OUTCOMES, *vocab.FATAL_OUTCOMES))
-    dated = final.where(months.covers("outcome_time") & cutoff.admits("outcome_time")).withColumns(
-        {"report_month": month_of("outcome_time"), "outcome_date": F.to_date("outcome_time")}
+def _staying_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
+    came_on = _timely_intake_day(cutoff)
+    visits = _facts(
+        shelter.visits(),
+        month_of("intake_time"),
+        intake=_intake_day(),
+        outlasting_intake=F.when(month_of("outcome_time") > month_of("intake_time"), came_on),
+        unclosed_intake=F.when(F.isnull("outcome_time"), came_on),
+        visit_end=F.col("outcome_time"),
+        has_unclosed_visit=F.isnull("outcome_time"),
     )
-    dated_by_adoption = (
-        final.where(F.isnull("outcome_time"))
-        .select("animal_id", "outcome_type")
-        .distinct()
-        .join(adoptions.where(F.col("adopted_by_close").isNotNull()), "animal_id")
-        .withColumnRenamed("adopted_by_close", "outcome_date")
+    adoptions = _facts(
+        shelter.register(vocab.ADOPTION_RECORD),
+        month_of("record_time"),
+        adoption_end=F.coalesce("record_time", midnight(NO_END)),
     )
-    exits = stack(dated, dated_by_adoption).select("animal_id", "report_month", "outcome_type", "outcome_date")
-    intakes = shelter.visits(months.widened(before=None)).where(_is_intake())
-    statuses = shelter.table("history_status", months.widened(before=STATUS_LOOKBACK_MONTHS))
-    inactive = statuses.where(F.col("status") == vocab.INACTIVE)
-    history = stack(
-        intakes.withColumn("counts_from", F.add_months(month_of("intake_time"), 1)),
-        inactive.withColumn("counts_from", cutoff.closing_month("last_updated")),
-    )
-    return (
-        Nearby(history, ["animal_id"], "counts_from")
-        .for_distinct(
-            exits,
-            "report_month",
-            intake_date=Within(F.max, F.to_date("intake_time")),
-            last_inactive=Within(F.max, "last_updated"),
-        )
-        .where(F.col("intake_date").isNotNull() & _is_recent_status("last_inactive"))
+    statuses = _facts(
+        _statuses(shelter, months),
+        cutoff.closing_month("last_updated"),
+        status_time=F.col("last_updated"),
+        active_time=F.when(F.col("status") == vocab.ACTIVE, F.col("last_updated")),
     )
+    return _latest_facts(visits, adoptions, statuses)
 
 
-def _monthly_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
-    """What visits, adoptions and statuses say about an animal, reduced to one row per month.
-
-    Facts that hold for the animal as a whole are filed under a null month.
-    """
-    intake_day = F.when(_is_intake(), F.to_date("intake_time"))
-    timely_intake_day = F.when(cutoff.admits("intake_time"), intake_day)
-    of_visits = {
-        "intake": intake_day,
-        "outlasting_intake": F.when(month_of("outcome_time") > month_of("intake_time"), timely_intake_day),
-        "unclosed_intake": F.when(F.isnull("outcome_time"), timely_intake_day),
-        "visit_end": F.col("outcome_time"),
-        "has_unclosed_visit": F.isnull("outcome_time"),
-    }
-    of_adoptions = {"adoption_end": F.coalesce("record_time", midnight(NO_END))}
-    of_statuses = {
-        "status_time": F.col("last_updated"),
-        "active_time": F.when(F.col("status") == vocab.ACTIVE, F.col("last_updated")),
-    }
-    statuses = shelter.table("history_status", months.widened(before=STATUS_LOOKBACK_MONTHS))
-    return (
-        stack(
-            shelter.visits().select("animal_id", month_of("intake_time").alias("month"), *named(of_visits)),
-            shelter.register(vocab.ADOPTION_RECORD).select("animal_id", *named(of_adoptions)),
-            statuses.select("animal_id", cutoff.closing_month("last_updated").alias("month"), *named(of_statuses)),
-        )
-        .groupBy("animal_id", "month")
-        .agg(*(F.max(name).alias(name) for name in (*of_visits, *of_adoptions, *of_statuses)))
-    )
-
-
-def _standing_by_month(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
+def _standing_by_month(facts: DataFrame) -> DataFrame:
     """How an animal stands after each month in which something happened to it, until ``next_month``."""
     by_month = Window.partitionBy("animal_id").orderBy("month")
     ever = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -223,7 +196,35 @@ def _standing_by_month(shelter: Shelter, months: MonthRange, cutoff: Cutoff) ->
             F.max("visit_end").over(ever), F.when(F.max("has_unclosed_visit").over(ever), unclosed_end)
         ),
     }
-    return _monthly_facts(shelter, months, cutoff).select("animal_id", "month", *named(standing))
+    return facts.select("animal_id", "month", *named(standing))
+
+
+def _facts(rows: DataFrame, month: Column, **facts: Column) -> DataFrame:
+    return rows.select("animal_id", month.alias("month"), *named(facts))
+
+
+def _latest_facts(*facts: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """The greatest value of each fact per animal and month, and per value of the facts that are kept ``apart``."""
+    stacked, keys = stack(*facts), ["animal_id", "month", *apart]
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def _intake_day() -> Column:
+    """The day on which a visit began, if it is a shelter intake. Here one without a type is taken for such."""
+    is_intake = F.isnull("intake_type") | F.col("intake_type").isin(*vocab.SHELTER_INTAKES)
+    return F.when(is_intake, F.to_date("intake_time"))
+
+
+def _timely_intake_day(cutoff: Cutoff) -> Column:
+    return F.when(cutoff.admits("intake_time"), _intake_day())
+
+
+def _statuses(shelter: Shelter, months: MonthRange) -> DataFrame:
+    return shelter.table("history_status", months.widened(before=STATUS_LOOKBACK_MONTHS))
+
+
+def _is_recent_status(time: str) -> Column:
+    return F.col(time) > F.add_months(F.last_day("report_month"), -STATUS_LOOKBACK_MONTHS)
 
 
 def _foster_spells(shelter: Shelter, months: MonthRange) -> DataFrame:
@@ -248,7 +249,10 @@ def _foster_spells(shelter: Shelter, months: MonthRange) -> DataFrame:
 
 
 def _measured(stays: DataFrame, shelter: Shelter, months: MonthRange) -> DataFrame:
-    """Keep the stays of cats and dogs, and split their length into foster and shelter days."""
+    """Keep the stays of cats and dogs, and split their length into foster and shelter days.
+
+    An animal has stays by the month and spells by the day, so the calendar bounds their join.
+    """
     stays = stays.join(shelter.animals(*vocab.CATS_AND_DOGS).select("animal_id", "name", "species"), "animal_id")
     begins_during_stay = [
         F.col("fostered_animal") == F.col("animal_id"),
@@ -270,5 +274,5 @@ def _measured(stays: DataFrame, shelter: Shelter, months: MonthRange) -> DataFra
                 "stay_type": F.when(is_new, NEW_INTAKE).otherwise(CARRIED_OVER),
             }
         )
-        .select(*COLUMNS)
+        .select(*STAY, *LENGTHS)
     )

@@ -63,11 +63,10 @@ def complications(
     Unlike ``performed``, this accepts the old name COHAT and files the abdominal neuter under Other.
     """
     treatments = shelter.surgeries(months, also=[vocab.COHAT])
-    conditions = vocab.WOUND_COMPLICATIONS + vocab.ANESTHETIC_COMPLICATIONS
     is_abdominal = F.col("surgery_type") == vocab.ABDOMINAL_ORCHIDECTOMY
     category = F.when(is_abdominal, vocab.OTHER).otherwise(surgery_category("surgery_type"))
     return (
-        complication_pairs(shelter, treatments, conditions, months, rules)
+        complication_pairs(shelter, treatments, vocab.SURGICAL_COMPLICATIONS, months, rules)
         .withColumn("surgery_category", category)
         .transform(closest_surgeries)
         .transform(_with_report_details, shelter)

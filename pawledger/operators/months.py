@@ -54,6 +54,11 @@ class MonthRange:
         """The ``count`` months before ``month``."""
         return cls(shift_month(month, -count), shift_month(month, -1))
 
+    @property
+    def is_open(self) -> bool:
+        """Whether the range lacks a first or a last month."""
+        return self.first is None or self.last is None
+
     def due(self, as_of: date, january_rule: bool = False) -> MonthRange:
         """The months that have begun by ``as_of``.
 
@@ -109,7 +114,7 @@ class MonthRange:
         return (self.first or month) <= month <= (self.last or month)
 
     def __iter__(self) -> Iterator[date]:
-        if self.first is None or self.last is None:
+        if self.is_open:
             raise ValueError("The months of an open range cannot be listed; give a first and a last month.")
         month = self.first
         while month <= self.last:

@@ -36,7 +36,7 @@ def reissue_diagnoses(shelter: Shelter, output_dir: str, months: MonthRange) ->
     """Replace the snapshots of some months with a new revision that has the late entries too."""
     archive = ReportFolder(shelter.spark, output_dir, DIAGNOSES).claimed().archive(DIAGNOSES)
     replaced = [revision for month, revision in archive.revisions().items() if month in months]
-    archive.write_months(_snapshots(shelter, months), months, revision=max(replaced, default=0) + 1)
+    archive.write_months(_snapshots(shelter, months), months, revision=max(replaced, default=1) + 1)
     return archive
 
 

@@ -52,9 +52,14 @@ class Archive:
         outdated = [self.snapshot_folder(month) for month in self._begun(months)]
         labels = self.labels()
         replace_partitions(rows.withColumns(labels).drop("archive_month"), self.folder, list(labels), outdated)
-        is_open = isinstance(months, MonthRange) and not (months.first and months.last)
-        written = self._begun(months) if is_open else months
-        concurrently(self.spark, lambda month: self._mark(month, revision, caption(month)), written)
+        begun, nothing = self._begun(months), storage.no_rows(self.spark, rows.drop("archive_month").schema)
+
+        def finish(month: date) -> None:
+            if month not in begun:
+                nothing.write.parquet(self.snapshot_folder(month))
+            self._mark(month, revision, caption(month))
+
+        concurrently(self.spark, finish, begun if isinstance(months, MonthRange) and months.is_open else months)
 
     def revisions(self) -> dict[date, int]:
         """The revision of every completely written snapshot, by month."""

@@ -9,8 +9,8 @@ from pawledger.sources.shelter import Shelter
 from pawledger.storage import scratch_folder
 
 
-def shelter_source_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shelter_source_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the extracted tables, land them by month, and count what each month and quarantine holds."""
-    landed_dir = output_dir or scratch_folder(spark, "landed")
+    landed_dir = scratch_folder(spark, "landed")
     land(Shelter.from_folder(spark, data_dir, check_schemas=True), landed_dir)
     return landed_counts(spark, landed_dir)

@@ -20,19 +20,22 @@ from pawledger.session import concurrently, is_single_machine
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OWNER_MARKER = "_pawledger"
 
-# All scratch space of this process lies in one folder that no other process uses.
-RUN_FOLDER = f"pawledger-{uuid.uuid4().hex}"
+# For each shared folder, the subfolder that this process has made in it for all its scratch space.
+_run_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared checkpoint folder of the session."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark).rstrip("/")
+    run_folder = _run_folders.setdefault(shared, f"{shared}/pawledger-{uuid.uuid4().hex}")
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch space that this process has made. DataFrames that read from it stop working."""
-    file_system, path = _resolve(spark, _run_folder(spark))
-    file_system.delete(path, True)
+    while _run_folders:
+        file_system, path = _resolve(spark, _run_folders.popitem()[1])
+        file_system.delete(path, True)
 
 
 def claim(spark: SparkSession, folder: str) -> None:
@@ -120,10 +123,6 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _run_folder(spark: SparkSession) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/{RUN_FOLDER}"
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -176,11 +176,15 @@ WAIT_SURGERIES = {
 }
 WAIT_GOAL_DAYS = {SPAY: 8, NEUTER: 7, DENTAL: 14}
 
-# Diagnoses that count as complications of a surgery.
-WOUND_COMPLICATIONS = ("Incision complications", "Surgical complication")
-ANESTHETIC_COMPLICATIONS = ("Anesthetic complication", "Anesthetic arrest")
-ORAL_COMPLICATIONS = ("Dehiscence, dental", "Ranula")
-ALL_COMPLICATIONS = WOUND_COMPLICATIONS + ANESTHETIC_COMPLICATIONS + ORAL_COMPLICATIONS
+# Diagnoses that count as complications in the surgery report, and in the dental report.
+SURGICAL_COMPLICATIONS = (
+    "Incision complications",
+    "Surgical complication",
+    "Anesthetic complication",
+    "Anesthetic arrest",
+)
+DENTAL_COMPLICATIONS = ("Dehiscence, dental", "Ranula", "Incision complications", "Surgical complication")
+ALL_COMPLICATIONS = tuple(dict.fromkeys(SURGICAL_COMPLICATIONS + DENTAL_COMPLICATIONS))
 COMP = "Comp"
 NO_COMP = "NoComp"
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pawledger import storage
 from pawledger.cli import main
+from pawledger.incremental.diagnosis_counts import DiagnosisCounts
 from tests.support.compare import rows_of
 
 
@@ -12,6 +14,7 @@ from tests.support.compare import rows_of
 def run(spark, records, tmp_path):
     for name, done in (("Mox", "2025-03-04"), (None, "2025-03-05"), ("Pip", "2025-03-31 09:00")):
         records.treatment(records.animal(name=name), "BIOPSY", done)
+    records.diagnosis(404, "Fleas", "2025-03-04")
     records.write(tmp_path / "data")
     return lambda line: main(line.format(dir=tmp_path).split())
 
@@ -34,7 +37,7 @@ def test_backfill_up_to_the_run_date(run, tmp_path):
 
 def test_query_writes_its_result(run, spark, tmp_path):
     run("query month_end_cutoff_audit --data {dir}/data --output {dir}/out")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "full_month", "through_midnight") == [(3, 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "full_month", "through_midnight") == [(1, 1), (3, 2)]
 
 
 def test_stream_takes_in_what_has_arrived(run, spark, tmp_path, capsys):
@@ -43,6 +46,25 @@ def test_stream_takes_in_what_has_arrived(run, spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("BIOPSY") == 3
 
 
+def test_merge_skips_a_load_that_it_has_had(run, spark, tmp_path):
+    for load in (1, 1, 2):
+        run("merge diagnosis-counts --data {dir}/data --output {dir}/out --load " + str(load))
+    assert rows_of(DiagnosisCounts(spark, f"{tmp_path}/out").read(), "diagnoses", "last_batch") == [(2, 2)]
+
+
+def test_snapshot_lists_what_it_archived(run, capsys):
+    run("snapshot --first 2025-03 --data {dir}/data --output {dir}/out")
+    assert "diagnoses_2025_03" in capsys.readouterr().out
+
+
+def test_a_command_removes_its_scratch_space_and_keeps_its_output(run, spark, tmp_path):
+    scratch = storage.scratch_folder(spark, "probe")
+    storage.leave_marker(spark, f"{scratch}/file")
+    run("audit-keys --data {dir}/data --output {dir}/out")
+    assert not storage.exists(spark, scratch)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/orphans"), "value") == [(404,)]
+
+
 def test_a_wrong_month_is_explained(capsys):
     with pytest.raises(SystemExit):
         main("report uri --month 2025-13 --data in --output out".split())

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
-from pawledger import MonthRange, Rules
+from pawledger import MonthRange, Rules, plain_sql
 from pawledger import vocabulary as vocab
 from pawledger.cohorts import clinic, dental, euthanasia, infection, inventory, kittens, stays, surgery, waits
+from pawledger.defaults import HISTORY
 from pawledger.session import concurrently
-from tests.support.compare import assert_same_frames, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.support.records import at
 
 MARCH = MonthRange.single(date(2025, 3, 1))
@@ -191,12 +193,26 @@ def test_clinic_products_are_classed_and_a_dropped_first_line_is_not_replaced(re
     assert rows_of(found, "animal_code", "surgery_type", "comp") == [("1", "Dental", "SIC"), ("2", "Neuter", "No Comp")]
 
 
+@pytest.mark.parametrize(
+    ("name", "cohort"),
+    [
+        ("infection_cases", infection.cases),
+        ("infection_intake_cohort", infection.intake_cohort),
+        ("surgery_complications", surgery.complications),
+        ("stay_cohorts", partial(stays.all_stays, months=HISTORY)),
+    ],
+)
+def test_the_whole_last_day_is_the_plain_statement_with_later_bounds(awkward, awkward_dir, name, cohort):
+    month_ends = r"(last_day\([\w.]+\)|\w+\.month_end)::TIMESTAMP"
+    expected = run_sql(re.sub(month_ends, r"(\1 + TIME '23:59:59.999999')", plain_sql.statement(name)), awkward_dir)
+    assert_same_rows(tuples(cohort(awkward, rules=WHOLE_LAST_DAY).select(*expected.column_names)), tuples(expected))
+
+
 MONTHLY_COHORTS = {
     "cases": infection.cases,
     "population": infection.population,
     "kittens": kittens.mortality_rows,
-    "open stays": stays.open_stays,
-    "outcomed stays": stays.outcomed_stays,
+    "stays": stays.all_stays,
     "complications": surgery.complications,
     "waits": waits.waits,
 }
@@ -204,12 +220,9 @@ MONTHLY_COHORTS = {
 
 @pytest.mark.parametrize("name", MONTHLY_COHORTS)
 def test_a_month_alone_equals_that_month_among_many(awkward, name):
-    cohort = partial(MONTHLY_COHORTS[name], awkward, rules=WHOLE_LAST_DAY)
-    many = cohort(MonthRange.of_years(2024, 2025))
-    month_column = "report_date" if "stays" in name else "report_month"
-
-    def check(month: date) -> None:
-        alone = MonthRange.single(month)
-        assert_same_frames(cohort(alone), many.where(alone.covers(month_column)))
-
-    concurrently(awkward.spark, check, [date(2024, 12, 1), date(2025, 2, 1)])
+    cohort, february = MONTHLY_COHORTS[name], MonthRange.single(date(2025, 2, 1))
+    in_february = february.covers("report_date" if name == "stays" else "report_month")
+    frames = [cohort(awkward, february), cohort(awkward, HISTORY).where(in_february)]
+    alone, among_many = concurrently(awkward.spark, tuples, frames)
+    assert alone
+    assert_same_rows(alone, among_many)

@@ -154,7 +154,7 @@ def _rules(options: Namespace) -> Rules:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(PREVIEW_ROWS, truncate=False)
+    rows.orderBy(*rows.columns).show(PREVIEW_ROWS, truncate=False)
 
 
 def _month(text: str) -> date:

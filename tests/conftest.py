@@ -10,6 +10,14 @@ from pawledger import Shelter, build_session, storage
 from tests.support.awkward import awkward_records
 from tests.support.records import Records
 
+# For a handful of rows, compiling and replanning a query take far longer than running it.
+FEW_ROWS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -52,5 +60,11 @@ def records() -> Records:
 
 
 @pytest.fixture
-def shelter_of(spark, tmp_path_factory) -> Callable[[Records], Shelter]:
-    return lambda records: Shelter.from_folder(spark, records.write(tmp_path_factory.mktemp("records")))
+def shelter_of(spark, tmp_path_factory) -> Iterator[Callable[[Records], Shelter]]:
+    """Writes a test's few records and opens them."""
+    usual = {name: spark.conf.get(name) for name in FEW_ROWS}
+    for name, value in FEW_ROWS.items():
+        spark.conf.set(name, value)
+    yield lambda records: Shelter.from_folder(spark, records.write(tmp_path_factory.mktemp("records")))
+    for name, value in usual.items():
+        spark.conf.set(name, value)

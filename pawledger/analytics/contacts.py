@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.analytics.housing import room_stays
+from pawledger.functions.columns import differs
 from pawledger.functions.dates import duration
 from pawledger.operators.asof import AsOf
 from pawledger.operators.graph import connected_components, nearest_sources
@@ -16,7 +17,7 @@ from pawledger.operators.groups import salted_join
 from pawledger.operators.intervals import Chains, overlap_hubs, overlaps, with_start_ranks
 from pawledger.operators.timeline import Running, Timeline
 from pawledger.sources.shelter import Shelter
-from pawledger.storage import materialize
+from pawledger.storage import materialize, materialize_all
 
 # An animal sheds parvovirus from before its diagnosis until after it; a contact falls ill within two weeks.
 SHEDS_BEFORE = timedelta(hours=96)
@@ -27,17 +28,25 @@ OUTBREAK_GAP = timedelta(days=14)
 
 
 def parvo_exposures(shelter: Shelter) -> DataFrame:
-    """The animals that shared a room with one that was shedding parvovirus, and whether they fell ill."""
+    """The animals that shared a room with one that was shedding parvovirus, and whether they fell ill.
+
+    Sources travel as bit sets. Those that shed together are one row before they meet the other stays, and the
+    task that finds an animal's contacts folds them into a few words before anything is shuffled.
+    """
     diagnoses = (
         shelter.infections([vocab.PARVO])
         .where(F.col("date_time_diagnosed").isNotNull())
         .groupBy("animal_id", F.to_date("date_time_diagnosed").alias("day"))
         .agg(F.min("date_time_diagnosed").alias("first_of_day"), F.max("date_time_diagnosed").alias("last_of_day"))
     )
-    stays = materialize(room_stays(shelter), "room-stays")
-    shedding = overlaps(stays, _infectious_periods(diagnoses), ["animal_id"])
-    contacts = overlaps(stays, shedding.withColumnRenamed("animal_id", "source_id"), ["location_id"])
-    exposed = _exposure_totals(contacts.where(F.col("animal_id") != F.col("source_id")))
+    stays, periods = materialize_all(rooms=room_stays(shelter), infectious=_infectious_periods(diagnoses))
+    shedding = (
+        overlaps(stays, periods, ["animal_id"])
+        .groupBy("location_id", "start_time", "end_time", "word")
+        .agg(F.bit_or("bit").alias("sources"), F.when(F.count("*") == 1, F.max("animal_id")).alias("sole_source"))
+    )
+    contacts = overlaps(stays, shedding, ["location_id"]).where(differs("sole_source", F.col("animal_id")))
+    exposed = _exposure_totals(contacts, periods.select("animal_id", "word", "bit").distinct())
 
     # The follow-up is longer than a day, so if any diagnosis of a day lies in it, the first or the last does.
     exposure = F.col("first_exposure")
@@ -96,33 +105,36 @@ def _diagnoses_in_rooms(shelter: Shelter) -> DataFrame:
 
 
 def _infectious_periods(diagnoses: DataFrame) -> DataFrame:
-    """When each animal was shedding. Animals get a ``source_number`` in the order in which they began to."""
+    """When each animal was shedding, and the ``word`` and ``bit`` that stand for it in a set of sources.
+
+    Bits are handed out in the order of onset, so the sources that one animal meets share few words.
+    """
     periods = Chains(["animal_id"], "first_of_day", "last_of_day", SHEDS_BEFORE + SHEDS_AFTER).merged(diagnoses)
     onsets = diagnoses.groupBy("animal_id").agg(F.min("first_of_day").alias("onset"))
-    numbered = Timeline.by_day([], "onset", "animal_id").running(onsets, source_number=Running.total(F.lit(1)))
+    numbered = Timeline.by_day([], "onset", "animal_id").running(onsets, number=Running.total(F.lit(1)))
     return periods.join(numbered, "animal_id").select(
         "animal_id",
-        "source_number",
+        F.expr("number div 64").alias("word"),
+        F.expr("shiftleft(1L, int(number & 63))").alias("bit"),
         (F.col("chain_start") - duration(SHEDS_BEFORE)).alias("start_time"),
         (F.col("chain_end") + duration(SHEDS_AFTER)).alias("end_time"),
     )
 
 
-def _exposure_totals(contacts: DataFrame) -> DataFrame:
-    """Per exposed animal: its first contact, and the different sources and rooms of all its contacts.
-
-    Contacts are not shuffled one by one. The task that finds them folds them into masks of 64 sources, and as
-    sources are numbered by onset, those that an animal meets share few masks.
-    """
-    masks = contacts.groupBy("animal_id", "location_id", F.shiftright("source_number", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(source_number & 63))")).alias("sources"),
-        F.min("start_time").alias("first_exposure"),
-    )
-    by_word_and_by_room = masks.groupingSets(
-        [["animal_id", "word"], ["animal_id", "location_id"]], "animal_id", "word", "location_id"
-    ).agg(F.bit_or("sources").alias("sources"), F.min("first_exposure").alias("first_exposure"))
-    return by_word_and_by_room.groupBy("animal_id").agg(
-        F.min("first_exposure").alias("first_exposure"),
-        F.sum(F.when(F.col("word").isNotNull(), F.bit_count("sources"))).alias("source_animals"),
-        F.count("location_id").alias("rooms"),
+def _exposure_totals(contacts: DataFrame, own_bits: DataFrame) -> DataFrame:
+    """Per exposed animal: its first contact, and the different other animals and rooms of all its contacts."""
+    totals = (F.bit_or("sources").alias("sources"), F.min("start_time").alias("start_time"))
+    others = F.col("sources").bitwiseAND(F.bitwise_not(F.coalesce("bit", F.lit(0))))
+    return (
+        contacts.groupBy("animal_id", "word", "location_id")
+        .agg(*totals)
+        .groupingSets([["animal_id", "word"], ["animal_id", "location_id"]], "animal_id", "word", "location_id")
+        .agg(*totals)
+        .join(own_bits, ["animal_id", "word"], "left")
+        .groupBy("animal_id")
+        .agg(
+            F.min("start_time").alias("first_exposure"),
+            F.sum(F.when(F.col("word").isNotNull(), F.bit_count(others))).alias("source_animals"),
+            F.count("location_id").alias("rooms"),
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.dates import parse_date
 from pawledger.operators.groups import last_per_group, stack
-from pawledger.sinks.stored import StoredTable
+from pawledger.sinks.stored import StoredTable, matching
 from pawledger.sources.schemas import QUARANTINE, TABLES
 
 
@@ -37,7 +37,7 @@ class ClinicPatients:
         candidates = new.where(F.col("animal_code").isNotNull()).withColumns(
             {"last_visit_date": parse_date("last_visit"), "first_file": F.col("source_file"), "versions": F.lit(1)}
         )
-        known = self.patients.read(matching=candidates.select("animal_code"))
+        known = self.patients.read(matching(candidates, "animal_code"))
         current = last_per_group(
             stack(known, candidates.select(*known.columns)),
             ["animal_code"],

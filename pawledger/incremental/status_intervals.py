@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
-from pawledger.operators.groups import first_per_group
+from pawledger.operators.groups import first_per_group, stack
 from pawledger.operators.timeline import Timeline
-from pawledger.sinks.stored import StoredTable
+from pawledger.sinks.stored import StoredTable, reaching
 
 
 class StatusIntervals:
@@ -30,12 +30,14 @@ class StatusIntervals:
         )
 
     def merge(self, batch: int, stages: DataFrame) -> None:
-        """Add a load of ``Shelter.stages``, and rewrite those intervals of its animals that it changes."""
+        """Add a load of ``Shelter.stages``, and rebuild each animal's intervals from its earliest new row on."""
         usable = stages.where(F.col("status").isin(vocab.ACTIVE, vocab.INACTIVE))
-        self.changes.apply(batch, usable.withColumnRenamed("last_updated", "valid_from"))
-        animals = self.changes.read_batch(batch).select("animal_id")
-        repaired = intervals_of(self.changes.read_with_history(batch, "animal_id"))
-        self.intervals.apply(batch, repaired, replacing=self.intervals.read(matching=animals))
+        new = self.changes.append(batch, usable.withColumnRenamed("last_updated", "valid_from"))
+        affected = self.intervals.read(reaching(new, "animal_id", "valid_from", until="valid_to"))
+        later = self.changes.read(reaching(new, "animal_id", "valid_from", until="valid_from"), through=batch - 1)
+        # The first affected interval may begin before any of these rows, and stands for all that came before.
+        repaired = intervals_of(stack(new, later, affected.select(*new.columns)))
+        self.intervals.apply(batch, repaired, replacing=affected)
 
     def read(self) -> DataFrame:
         """The current intervals."""

@@ -8,7 +8,7 @@ therefore run its batches again without losing or doubling a row.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawledger import storage
+from pawledger.functions.columns import ColumnOrName, as_column
 from pawledger.operators.groups import last_per_group, salted_join, stack
 
 DONE_MARKER = "_done"
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
 
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def matching(changes: DataFrame, *columns: str) -> Selection:
+    """Selects the rows that agree with one of the ``changes`` in some columns."""
+    return lambda rows: salted_join(rows, changes.select(*columns).distinct(), columns, "left_semi")
+
+
+def reaching(changes: DataFrame, key: str, time: str, until: ColumnOrName) -> Selection:
+    """Selects the rows that matter ``until`` the ``time`` of their key's earliest change, or without end.
+
+    The long past of a key that every batch touches is then not worked through again and again.
+    """
+    earliest = changes.groupBy(key).agg(F.min(time).alias("_earliest"))
+    is_reached = F.coalesce(as_column(until) >= F.col("_earliest"), F.lit(True))
+    return lambda rows: salted_join(rows, earliest, [key]).where(is_reached).drop("_earliest")
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -41,30 +59,30 @@ class StoredTable:
     keys: Sequence[str] = ()
     snapshot_every: int = 20
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, only: Selection | None = None, through: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood after batch ``through``.
 
-        With ``matching``, only the rows that agree with one of its rows. In a table with keys, its columns
-        must be among them; the rest of the table is then left out before versions are compared.
+        ``only`` selects rows before their versions are compared, so the others are never shuffled. It may go
+        by the keys, or by any column if there are no keys or every batch says what it is ``replacing``.
         """
         folders = self._current_folders(through)
         schema = StructType.fromDDL(f"{self.columns}, _batch bigint, _present boolean")
         rows = storage.read_folders(self.spark, folders, schema)
-        if folders and matching is not None:
-            rows = salted_join(rows, matching.distinct(), matching.columns, "left_semi")
+        if folders and only:
+            rows = only(rows)
         if self.keys and len(folders) > 1:
             rows = last_per_group(rows, self.keys, ["_batch", "_present"])
         return rows.select(*schema.names).where("_present").drop("_batch", "_present")
 
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """``apply`` a batch to a table without keys, and return its rows as stored."""
+        self.apply(batch, rows)
+        return self.read_batch(batch)
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self.spark.read.schema(self.columns).parquet(self._folder_of(CHANGES, batch))
 
-    def read_with_history(self, batch: int, column: str) -> DataFrame:
-        """The rows that one batch appended, and all earlier ones that share their value of ``column``."""
-        appended = self.read_batch(batch)
-        return stack(appended, self.read(through=batch - 1, matching=appended.select(column)))
-
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied."""
         return storage.exists(self.spark, f"{self._folder_of(CHANGES, batch)}/{DONE_MARKER}")

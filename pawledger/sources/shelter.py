@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from pawledger import storage
 from pawledger import vocabulary as vocab
-from pawledger.functions.columns import classify, translate
+from pawledger.functions.columns import first_match
 from pawledger.functions.text import full_name
 from pawledger.operators.densify import grid
 from pawledger.operators.groups import salted_join
@@ -145,13 +145,13 @@ class Shelter:
         self, diseases: Collection[vocab.Disease] = vocab.DISEASES, months: MonthRange = ALL_MONTHS
     ) -> DataFrame:
         """The ``diagnoses`` of some diseases, with the ``disease`` and its ``incubation_days``."""
-        conditions = {disease.name: disease.conditions for disease in diseases}
-        incubation = {disease.name: disease.incubation_days for disease in diseases}
-        return (
-            self.diagnoses([label for labels in conditions.values() for label in labels], months)
-            .withColumn("disease", classify("condition", conditions))
-            .withColumn("incubation_days", translate("disease", incubation))
-        )
+        of_disease = {disease: F.col("condition").isin(*disease.conditions) for disease in diseases}
+        described = {
+            "disease": first_match((found, disease.name) for disease, found in of_disease.items()),
+            "incubation_days": first_match((found, disease.incubation_days) for disease, found in of_disease.items()),
+        }
+        conditions = [condition for disease in diseases for condition in disease.conditions]
+        return self.diagnoses(conditions, months).withColumns(described)
 
     def surgeries(self, months: MonthRange = ALL_MONTHS, also: Collection[str] = ()) -> DataFrame:
         """Dated treatments named like a surgery of the code table, or like one of ``also``."""

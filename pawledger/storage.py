@@ -41,7 +41,7 @@ def release_scratch(spark: SparkSession) -> None:
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark a new or empty output folder as the library's, and refuse one that holds anything else.
 
-    Reruns replace tables, so every job claims its folder first. A mistyped path then overwrites nothing.
+    A job that replaces tables on a rerun claims its folder first, so a mistyped path overwrites nothing.
     """
     names = [path.rpartition("/")[2] for path in find(spark, f"{folder}/*")]
     if not names:

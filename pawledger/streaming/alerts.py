@@ -1,7 +1,7 @@
 """Live tables that tie each diagnosis to an earlier event of its animal, whichever of the two arrives first.
 
 A stream-stream join would emit every pair of an animal's rows and could not take back a match when a closer
-event arrives. Both sides go to a stored log instead, and each batch matches the diagnoses of its animals anew.
+event arrives. Both sides go to a stored log instead, and each batch matches the diagnoses that it can affect.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pawledger.analytics.surgical_quality import FOLLOW_UP_DAYS
 from pawledger.functions.dates import days_between
 from pawledger.operators.groups import stack
 from pawledger.operators.nearby import Nearby, Within
+from pawledger.sinks.stored import reaching
 from pawledger.sources.shelter import Shelter
 from pawledger.streaming.live_table import LiveTable
 
@@ -25,6 +26,7 @@ class _DiagnosisAlerts(LiveTable):
 
     KEYS = ("exam_condition_id",)
     LOG_COLUMNS: str
+    REACH_DAYS: int
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
@@ -36,10 +38,16 @@ class _DiagnosisAlerts(LiveTable):
         """The alerts of some diagnoses."""
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        self.log.apply(batch, rows.dropna(subset="time"))
-        histories, is_event = self.log.read_with_history(batch, "animal_id"), F.isnull("exam_condition_id")
-        events = Nearby(histories.where(is_event), ["animal_id"], "time")
-        self.result.apply(batch, self.match(histories.where(~is_event), events))
+        new, is_event = self.log.append(batch, rows.dropna(subset="time")), F.isnull("exam_condition_id")
+
+        def new_and_logged(days_before: int) -> DataFrame:
+            recent = reaching(new, "animal_id", "time", until=F.date_add("time", days_before + 1))
+            return stack(new, self.log.read(recent, through=batch - 1))
+
+        # A new row can affect the diagnoses from its day on, and these need the events within their reach.
+        diagnoses = new_and_logged(days_before=0).where(~is_event)
+        events = new_and_logged(days_before=self.REACH_DAYS + 1).where(is_event)
+        self.result.apply(batch, self.match(diagnoses, Nearby(events, ["animal_id"], "time")))
 
 
 class AcquiredInfections(_DiagnosisAlerts):
@@ -51,6 +59,7 @@ class AcquiredInfections(_DiagnosisAlerts):
         "intake_time timestamp_ntz, days_after_intake int"
     )
     LOG_COLUMNS = "disease string, incubation_days int"
+    REACH_DAYS = vocab.ACQUIRED_WITHIN_DAYS
 
     def stream(self) -> DataFrame:
         return stack(
@@ -64,7 +73,7 @@ class AcquiredInfections(_DiagnosisAlerts):
         return (
             events.join(diagnoses, F.date_sub("time", "incubation_days"), intake_time=Within(F.max, "time"))
             .withColumns({"date_created": F.col("time"), "days_after_intake": days_between("intake_time", "time")})
-            .where(F.col("days_after_intake") <= vocab.ACQUIRED_WITHIN_DAYS)
+            .where(F.col("days_after_intake") <= self.REACH_DAYS)
             .join(self.shelter.animals(*vocab.CATS_AND_DOGS), "animal_id", "left_semi")
         )
 
@@ -78,6 +87,7 @@ class ComplicationAlerts(_DiagnosisAlerts):
         "days_after int, performed_by bigint"
     )
     LOG_COLUMNS = "complication string, exam_treatment_id bigint, performed_by bigint"
+    REACH_DAYS = FOLLOW_UP_DAYS
 
     def stream(self) -> DataFrame:
         complications = self.shelter.diagnoses(vocab.ALL_COMPLICATIONS).withColumnRenamed("condition", "complication")
@@ -91,7 +101,7 @@ class ComplicationAlerts(_DiagnosisAlerts):
         )
 
     def match(self, diagnoses: DataFrame, events: Nearby) -> DataFrame:
-        latest = Within(F.max, F.struct("time", "exam_treatment_id", "performed_by"), -FOLLOW_UP_DAYS, 0)
+        latest = Within(F.max, F.struct("time", "exam_treatment_id", "performed_by"), -self.REACH_DAYS, 0)
         return events.join(diagnoses, "time", surgery=latest).withColumns(
             {
                 "exam_treatment_id": F.col("surgery.exam_treatment_id"),

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.functions.dates import days_between
-from pawledger.operators.groups import last_per_group
+from pawledger.operators.groups import last_per_group, stack
+from pawledger.sinks.stored import matching
 from pawledger.sources.shelter import Shelter
 from pawledger.streaming.live_table import LiveTable
 
+ANIMAL_DAY = ("animal_id", "day")
+
 
 class FosterDays(LiveTable):
     """Per fostered animal: its moves into foster care, the days until each next move, and an open placement.
 
-    A late move can cut a placement short or displace a move made at the same time. So the moves are kept,
-    and each batch works out its animals anew.
+    A late move can cut a placement short or displace a move made at the same time, so the moves are kept.
+    Lengths are calendar days, so a day's count and its last move are all that the totals need. A batch sums
+    up the days that it touches anew, and then the animals of those days.
     """
 
     STREAMS = ("history_location",)
@@ -25,31 +29,37 @@ class FosterDays(LiveTable):
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
-        columns = "animal_id bigint, time timestamp_ntz, location_id bigint, to_foster boolean"
-        self.moves = self._stored("moves", columns)
+        move = "animal_id bigint, day date, time timestamp_ntz, location_id bigint, to_foster boolean"
+        self.moves = self._stored("moves", move)
+        self.days = self._stored("days", f"{move}, foster_moves bigint", ANIMAL_DAY)
 
     def stream(self) -> DataFrame:
-        to_foster = (F.col("location") == vocab.FOSTERS).alias("to_foster")
-        return self.shelter.moves().select("animal_id", F.col("last_updated").alias("time"), "location_id", to_foster)
+        return self.shelter.moves().select(
+            "animal_id",
+            F.to_date("last_updated").alias("day"),
+            F.col("last_updated").alias("time"),
+            "location_id",
+            (F.col("location") == vocab.FOSTERS).alias("to_foster"),
+        )
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        self.moves.apply(batch, rows)
-        animals = self.moves.read_batch(batch).select("animal_id")
-        totals = _foster_totals(self.moves.read_with_history(batch, "animal_id"))
-        self.result.apply(batch, totals, replacing=self.result.read(matching=animals))
+        new = self.moves.append(batch, rows)
+        of_days = stack(new, self.moves.read(matching(new, *ANIMAL_DAY), through=batch - 1))
+        deciding = last_per_group(of_days, ["animal_id", "time"], ["location_id"])
+        self.days.apply(batch, last_per_group(deciding, ANIMAL_DAY, ["time"], foster_moves=F.count_if("to_foster")))
+        animals = matching(new, "animal_id")
+        self.result.apply(batch, _foster_totals(self.days.read(animals)), replacing=self.result.read(animals))
 
 
-def _foster_totals(moves: DataFrame) -> DataFrame:
-    """Lengths are calendar days, so only the last move of each day needs to be put in order."""
-    deciding = last_per_group(moves, ["animal_id", "time"], ["location_id"]).withColumn("day", F.to_date("time"))
+def _foster_totals(days: DataFrame) -> DataFrame:
     fostered = F.col("to_foster")
+    closed_days = F.sum(F.when(fostered, days_between("day", "next_day")))
     return (
-        last_per_group(deciding, ["animal_id", "day"], ["time"], foster_moves=F.count_if(fostered))
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("animal_id").orderBy("day")))
+        days.withColumn("next_day", F.lead("day").over(Window.partitionBy("animal_id").orderBy("day")))
         .groupBy("animal_id")
         .agg(
             F.sum("foster_moves").alias("foster_moves"),
-            F.coalesce(F.sum(F.when(fostered, days_between("day", "next_day"))), F.lit(0)).alias("closed_foster_days"),
+            F.coalesce(closed_days, F.lit(0)).alias("closed_foster_days"),
             F.max(F.when(fostered & F.isnull("next_day"), F.col("time"))).alias("in_foster_since"),
         )
         .where(F.col("foster_moves") > 0)

@@ -17,8 +17,8 @@ from pawledger.sources.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement over the tables of a folder."""
-    with duckdb.connect() as connection:
+    """Run a statement over the tables of a folder. It may pair many rows, so it is kept from filling the disk."""
+    with duckdb.connect(config={"memory_limit": "4GB", "max_temp_directory_size": "2GB"}) as connection:
         for table in TABLES.values():
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{table.path_in(data_dir)}')")
         return connection.sql(sql).to_arrow_table()

@@ -102,6 +102,14 @@ def test_exposures_count_more_sources_than_fit_in_one_mask(records, shelter_of):
     assert Counter(rows_of(exposed, "source_animals", "rooms", "fell_ill")) == {(149, 2, False): 1, (148, 2, True): 149}
 
 
+def test_a_sick_animal_alone_in_its_room_exposes_nobody(records, shelter_of):
+    for animal, came, left in ((1, "2025-03-01", "2025-03-05"), (2, "2025-03-05", "2025-03-09")):
+        records.move(animal, "Ward", came)
+        records.visit(animal, came, left, "Died")
+        records.diagnosis(animal, "Parvovirus, canine", came)
+    assert contacts.parvo_exposures(shelter_of(records)).isEmpty()
+
+
 def test_rechecks_do_not_extend_the_washout(records, shelter_of):
     for day in ("01-01", "01-16", "01-31", "02-15", "02-21", "02-21"):
         records.diagnosis(1, "Diarrhea", at(f"2025-{day}"))

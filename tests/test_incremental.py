@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pawledger import plain_sql
 from pawledger.incremental.diagnosis_counts import DiagnosisCounts
 from pawledger.incremental.patients import ClinicPatients
 from pawledger.incremental.status_intervals import StatusIntervals
-from pawledger.sinks.stored import StoredTable
-from tests.support.compare import files_in, rows_of
+from pawledger.sinks.stored import StoredTable, matching
+from tests.support.compare import assert_matches_sql, files_in, rows_of
 from tests.support.failures import Stopped, stopping_at
 from tests.support.records import at
 
@@ -26,7 +27,7 @@ def test_a_stored_table_upserts_deletes_and_remembers(spark, tmp_path):
 
     assert rows_of(table.read()) == [(None, 2), ("a", 4), ("b", 3)]
     assert rows_of(table.read(through=1)) == [(None, 2), ("a", 1), ("c", 2)]
-    assert rows_of(table.read(matching=spark.createDataFrame([(None,), ("c",)], "key string"))) == [(None, 2)]
+    assert rows_of(table.read(matching(spark.createDataFrame([(None,), ("c",)], "key string"), "key"))) == [(None, 2)]
     assert ("a", 1) not in rows_of(table.read_batch(1))
     assert all("snapshot-00000002" in path or "changes-00000005" in path for path in table.read().inputFiles())
     with pytest.raises(ValueError, match="after batch 5"):
@@ -67,6 +68,13 @@ def test_a_late_status_splits_an_interval_or_moves_its_start(records, shelter_of
     assert rows_of(days) == [(1, 4, "Evaluate", False), (4, 6, "Available", False), (6, None, "Evaluate", True)]
 
 
+def test_intervals_do_not_depend_on_how_the_rows_are_dealt_into_loads(awkward, awkward_dir, tmp_path):
+    intervals = StatusIntervals(awkward.spark, str(tmp_path))
+    for load in range(4):
+        intervals.merge(load, awkward.stages().where(F.pmod(F.hash("last_updated", "stage", "status"), 4) == load))
+    assert_matches_sql(intervals.read(), plain_sql.statement("status_interval_merge"), awkward_dir)
+
+
 def test_a_stale_or_repeated_export_changes_no_patient(records, shelter_of, spark, tmp_path):
     records.patient("7", source_file="Animals-b.csv", animal_name="New", last_visit="2025-06-01")
     records.patient("7", source_file="Animals-a.csv", animal_name="Old", last_visit="2024-06-01")

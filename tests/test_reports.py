@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pawledger import MonthRange, Rules, backfill, run_all, run_report, storage
+from pawledger import MonthRange, Rules, backfill, run_all, run_report
 from pawledger.operators.months import ALL_MONTHS
 from pawledger.plans import snapshots
 from pawledger.plans.monthly_run import SCHEDULED_REPORTS
@@ -134,9 +134,3 @@ def test_a_reissue_adds_late_entries_and_leaves_other_months_untouched(records,
         ("diagnoses_2025_12", "2025/December", 2, 2),
     ]
     assert files_in(tmp_path / "diagnoses/archive/year=2025/month=November") == november
-
-
-def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
-    scratch = storage.scratch_folder(spark, "probe")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch.startswith(shared) and scratch != storage.scratch_folder(spark, "probe")

@@ -19,7 +19,7 @@ class ClinicPatients:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.seen = StoredTable(spark, f"{folder}/seen", "line_id bigint")
+        self.seen = StoredTable(spark, f"{folder}/seen", "source_file string, line_id bigint")
         self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", TABLES["clinic_animal"].schema.toDDL())
         self.patients = StoredTable(
             spark,
@@ -32,7 +32,7 @@ class ClinicPatients:
 
     def merge(self, batch: int, patient_lines: DataFrame) -> None:
         """Take in the lines of some exports: new codes are inserted and known ones updated."""
-        new = patient_lines.join(self.seen.read(), "line_id", "left_anti")
+        new = patient_lines.join(self.seen.read(), ["source_file", "line_id"], "left_anti")
         self.quarantine.apply(batch, new.where(F.isnull("animal_code")))
         candidates = new.where(F.col("animal_code").isNotNull()).withColumns(
             {"last_visit_date": parse_date("last_visit"), "first_file": F.col("source_file"), "versions": F.lit(1)}

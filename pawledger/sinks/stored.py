@@ -3,6 +3,9 @@
 A batch writes only the rows that it changes, to a folder of its own, and leaves a marker when it is done.
 Readers see marked folders only, and a batch that is marked already is skipped. A job that stops anywhere can
 therefore run its batches again without losing or doubling a row.
+
+Now and then the whole table is written as a snapshot. Folders that are older than the last snapshot but one are
+never read again, and are left for the retention rules of the storage to remove.
 """
 
 from __future__ import annotations

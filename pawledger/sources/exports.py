@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawledger import storage
+from pawledger.functions.dates import parse_date
+from pawledger.operators.groups import salted_join
 from pawledger.sinks.spreadsheets import CSV_DIALECT
 from pawledger.sources.schemas import TABLES, TEXT, SchemaError, Table, schema_of
 from pawledger.sources.shelter import Shelter
 
 IN_PARTS = "source_file="
+EXPORT_DATE = r"\d{4}-\d\d-\d\d"
 LINE_NUMBER_BITS = 40
 
 # Unquoted empty cells are read as this marker and then as null, which tells them from a quoted "".
@@ -46,7 +49,7 @@ class Export:
         Headings are matched whatever their case and spacing, so ``Invoice Date`` is ``invoice_date``, and
         further columns are ignored. A missing one raises ``SchemaError``, and an export whose header differs
         from the first one's fails the read. Exports without a ``line_id`` are numbered in the order of
-        their names and lines. An empty cell is null, unless it is quoted and ``keep_quoted_empty`` is set.
+        their dates and lines. An empty cell is null, unless it is quoted and ``keep_quoted_empty`` is set.
         """
         if not self.names(spark, folder):
             return storage.no_rows(spark, self.table.schema)
@@ -101,6 +104,9 @@ PATIENTS = Export(TABLES["clinic_animal"], "Animals-*.csv")
 
 def with_clinic_exports(shelter: Shelter, folder: str) -> Shelter:
     """The same records, with both clinic tables read straight from a folder of exports."""
+    for export in (INVOICES, PATIENTS):
+        if not export.names(shelter.spark, folder):
+            raise FileNotFoundError(f"There is no {export.pattern} in {folder}.")
     tables = {export.table.name: export.read(shelter.spark, folder) for export in (INVOICES, PATIENTS)}
     return shelter.with_tables(**tables)
 
@@ -131,14 +137,16 @@ def _source_file() -> Column:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Give the lines a ``line_id`` that rises with the file's name and the line's place in the file.
+    """Give each line an id from the date in its file's name and its place in the file, the same in every read.
 
-    A task reads its files from top to bottom, so the running id of a line less that of its file's first
-    line is its place. The ids are written once, because another read need not deal out the files alike.
+    A task reads its files from top to bottom, so a line's running id less that of its file's first line is its
+    place. The running ids are written once, because another read need not deal out the files alike.
     """
+    files = lines.inputFiles()
+    if len({tuple(re.findall(EXPORT_DATE, unquote(export_name(file)))[:1]) for file in files}) < len(files):
+        raise SchemaError("Exports without a line_id must be single files with different dates in their names.")
     lines = storage.materialize(lines.withColumn("_read_as", F.monotonically_increasing_id()), "export-lines")
-    first_lines = lines.groupBy("_path").agg(F.min("_read_as").alias("_first"))
-    listing = first_lines.agg(F.sort_array(F.collect_list(F.struct(_source_file(), "_path", "_first"))).alias("files"))
-    files = listing.select(F.posexplode("files")).select("pos", "col._path", "col._first")
-    line_id = F.shiftleft(F.col("pos").cast("bigint"), LINE_NUMBER_BITS) + F.col("_read_as") - F.col("_first")
-    return lines.join(files, "_path").withColumn("line_id", line_id)
+    day = F.unix_date(parse_date(F.regexp_extract(_source_file(), EXPORT_DATE, 0))).cast("bigint")
+    offset = F.shiftleft(F.coalesce(day, F.lit(0)), LINE_NUMBER_BITS) - F.min("_read_as")
+    offsets = lines.groupBy("_path").agg(offset.alias("_offset"))
+    return salted_join(lines, offsets, ["_path"]).withColumn("line_id", F.col("_read_as") + F.col("_offset"))

@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pawledger import MonthRange, Shelter
+from pawledger import MonthRange, Shelter, run_report
 from pawledger.audits.integrity import audit_foreign_keys
 from pawledger.sources import shelter as shelter_module
-from pawledger.sources.exports import INVOICES
+from pawledger.sources.exports import INVOICES, with_clinic_exports
 from pawledger.sources.invoices import ingest_invoices
 from pawledger.sources.landing import land, landed_counts
 from pawledger.sources.schemas import SchemaError
@@ -127,25 +127,47 @@ def test_exports_keep_their_text_and_are_numbered_in_order(spark, tmp_path, line
     # Deliberately awkward cells.
     products = [" padded ", 'Cone 10"', "a,b", "50\\100\\", '\\"', "two\nlines", "Ünï 小豆 🐾", "#1", "null"]
     lines = [{"Product Name": product} for product in products]
-    write_export(tmp_path / "Invoice Lines-b 50%+.csv", *lines[4:], line_end=line_end)
-    write_export(tmp_path / "Invoice Lines-a.csv", *lines[:4], line_end=line_end)
+    write_export(tmp_path / "Invoice Lines-2025-06-30 50%+.csv", *lines[4:], line_end=line_end)
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", *lines[:4], line_end=line_end)
     (tmp_path / "Invoice (old copy).csv").write_text("another,header\n")
     read = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id", "source_file", "product_name", "species")
-    names = ["Invoice Lines-a.csv"] * 4 + ["Invoice Lines-b 50%+.csv"] * 5
+    names = ["Invoice Lines-2025-03-31.csv"] * 4 + ["Invoice Lines-2025-06-30 50%+.csv"] * 5
     assert [line[1:] for line in read] == [(name, product, None) for name, product in zip(names, products)]
     assert len({line[0] for line in read}) == len(products)
 
 
+def test_a_line_keeps_its_id_whatever_else_is_in_the_folder(spark, tmp_path):
+    write_export(tmp_path / "Invoice Lines-2025-06-30.csv", {}, {})
+    alone = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {})
+    assert rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")[1:] == alone
+    write_export(tmp_path / "Invoice Lines-2025-03-31 (2).csv", {})
+    with pytest.raises(SchemaError, match="different dates"):
+        INVOICES.read(spark, str(tmp_path))
+
+
+def test_the_clinic_report_runs_straight_from_both_exports(records, shelter_of, tmp_path):
+    write_export(tmp_path / "Invoice Lines-latest.csv", {"Animal Code": "1"}, {"Animal Code": "2"})
+    with pytest.raises(FileNotFoundError, match="Animals-"):
+        with_clinic_exports(shelter_of(records), str(tmp_path))
+    headings = ["Animal Code", "Animal Name", "Species", "Owner First Name", "Owner Last Name", "Master Problems"]
+    troubled = {"Animal Code": "1", "Master Problems": "Vomiting,Anemia"}
+    write_export(tmp_path / "Animals-latest.csv", troubled, headings=[*headings, "Last Visit"])
+    tables = run_report("clinic", with_clinic_exports(shelter_of(records), str(tmp_path)), f"{tmp_path}/out", 2025, 4)
+    assert rows_of(tables["numerator"], "animal_code", "comp") == [("1", "Others")]
+    assert rows_of(tables["summary"], "comp_type", "percentage") == [("Comp", 50.0), ("No Comp", 50.0)]
+
+
 def test_an_export_without_a_needed_column_stops_the_read(spark, tmp_path):
-    write_export(tmp_path / "Invoice Lines-a.csv", {}, headings=HEADINGS[:-2])
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {}, headings=HEADINGS[:-2])
     with pytest.raises(SchemaError, match="missing columns case_owner"):
         INVOICES.read(spark, str(tmp_path))
 
 
 def test_an_export_with_another_column_order_stops_the_read(spark, tmp_path):
-    write_export(tmp_path / "Invoice Lines-a.csv", {})
-    write_export(tmp_path / "Invoice Lines-b.csv", {}, headings=HEADINGS[::-1])
-    with pytest.raises(Exception, match="Invoice%20Lines-b.csv"):
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {})
+    write_export(tmp_path / "Invoice Lines-2025-06-30.csv", {}, headings=HEADINGS[::-1])
+    with pytest.raises(Exception, match="Invoice%20Lines-2025-06-30.csv"):
         INVOICES.read(spark, str(tmp_path)).collect()
 
 
@@ -154,14 +176,14 @@ def test_loading_an_export_again_replaces_its_accepted_and_rejected_lines(spark,
     first.mkdir()
     second.mkdir()
     unfit = [{"Invoice Date": "pending", "Product Name": ""}, {"Product Name": ""}, {"Staff Member": ""}]
-    write_export(first / "Invoice Lines-a.csv", {"Staff Member": "", "Case Owner": "Dr. Wren"})
-    write_export(first / "Invoice Lines-b #2.csv", *unfit)
+    write_export(first / "Invoice Lines-2025-03-31.csv", {"Staff Member": "", "Case Owner": "Dr. Wren"})
+    write_export(first / "Invoice Lines-2025-06-30 #2.csv", *unfit)
     reasons = rows_of(ingest_invoices(spark, str(first), target), "reject_reason")
     assert reasons == [(None,), ("bad_date",), ("no_product",), ("no_staff",)]
     assert spark.read.parquet(f"{target}/table=quarantine").count() == 3
 
-    write_export(second / "Invoice Lines-b #2.csv", {})
+    write_export(second / "Invoice Lines-2025-06-30 #2.csv", {})
     assert rows_of(ingest_invoices(spark, str(second), target), "source_file", "staff", "reject_reason") == [
-        ("Invoice Lines-a.csv", "Dr. Wren", None),
-        ("Invoice Lines-b #2.csv", "Dr. Vole", None),
+        ("Invoice Lines-2025-03-31.csv", "Dr. Wren", None),
+        ("Invoice Lines-2025-06-30 #2.csv", "Dr. Vole", None),
     ]

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pawledger.session import concurrently, is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OWNER_MARKER = "_pawledger"
 
 # For each shared folder, the subfolder that this process has made in it for all its scratch space.
@@ -67,6 +68,28 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, lambda purpose: materialize(frames[purpose], purpose), frames)
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, and have Spark drop the shuffle files behind them at once.
+
+    Spark otherwise keeps those until its next garbage collection, so large shuffles in a row add up on disk.
+    """
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a materialized DataFrame are within the session's limit for broadcasts."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """The Parquet rows in any number of folders, which may be none."""
     if not folders:

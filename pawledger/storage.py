@@ -120,6 +120,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_read_by(rows: DataFrame, folder: str) -> bool:
     """Whether any file that ``rows`` come from lies below ``folder``."""
     file_system, path = _resolve(rows.sparkSession, folder)

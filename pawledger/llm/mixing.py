@@ -8,16 +8,15 @@ until the sample is full. The outcome is one cutoff rank per source, so texts ar
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pawledger.llm.text import packed, text_or_empty, unpacked, words_of
 from pawledger.operators.skew import measured_join, null_safe_join
 from pawledger.storage import materialize
 
-InclusionOdds = Callable[[Column, Column], Column]
-
 LEAST_ODDS = 1e-12
 
 
@@ -26,45 +25,36 @@ def favour_longer(row: Column, size: Column) -> Column:
     return F.log2(size + 2)
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: DataFrame,
-    total_share: float = 1.0,
-    max_copies: int = 3,
-    inclusion_odds: InclusionOdds = favour_longer,
-    seed: int = 0,
-) -> DataFrame:
-    """Add each row's ``size`` in words, ``source_size``, its source's ``target``, ``copies`` and words ``taken``.
-
-    ``weights`` has one ``source`` and ``weight`` per row. The sources share ``total_share`` of all words by
-    weight. No target exceeds ``max_copies`` times its source; the excess goes to the others, again by weight.
-    A source's taken words miss its target by at most half a document. ``inclusion_odds`` gets the row as a
-    struct and its size; only the ratios within a source matter.
+@dataclass(frozen=True)
+class MixRecipe:
+    """The sources share ``total_share`` of all words, and none is repeated more than ``max_copies`` times.
 
-    The draw depends on nothing but ``seed``, id and text, so reruns agree and repeated rows are drawn as one.
-    Null is a source like any other. Null or empty texts and sources without a weight get no copies. Other
-    columns pass through, unless named like an added one. An empty table gives no rows.
+    ``inclusion_odds`` gets a row as a struct and its size. Only the ratios within a source matter.
     """
-    size = F.size(words_of(text_or_empty("row.text"))).cast("long")
-    rows = packed(docs).select("row", F.col("row.source").alias("source"), size.alias("size"))
-    rows = rows.withColumn("rank", _pareto_rank(inclusion_odds(F.col("row"), F.col("size")), seed))
 
-    ranks = materialize(rows.drop("row"), "ranks")
-    targets = materialize(_targets(ranks, weights, total_share, max_copies), "targets")
-    plan = null_safe_join(targets, _cutoffs(ranks, targets), ["source"], "left")
+    total_share: float = 1.0
+    max_copies: int = 3
+    inclusion_odds: Callable[[Column, Column], Column] = favour_longer
+    seed: int = 0
 
-    sampled = F.when(F.col("rank") < F.col("cutoff"), 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
-    mixed = measured_join(rows, plan, ["source"], size="documents").withColumn("copies", copies)
-    mixed = mixed.withColumn("taken", F.col("copies") * F.col("size"))
+
+def mix_sources(docs: DataFrame, weights: DataFrame, recipe: MixRecipe = MixRecipe()) -> DataFrame:
+    """Add each row's ``size`` in words, ``source_size``, its source's ``target``, ``copies`` and words ``taken``.
+
+    ``weights`` has one ``source`` and ``weight`` per row. What a source cannot supply of its share goes to the
+    others, again by weight. A source's taken words miss its target by at most half a document.
+
+    The draw depends on nothing but seed, id and text, so reruns agree and repeated rows are drawn as one. Null
+    is a source like any other. Null or empty texts and sources without a weight get no copies. Other columns
+    pass through, unless named like an added one. An empty table gives no rows.
+    """
+    mixed = _with_copies(docs, weights, recipe).withColumn("taken", F.col("copies") * F.col("size"))
     return unpacked(mixed, "size", "source_size", "target", "copies", "taken")
 
 
-def mixed_corpus(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mixed_corpus(docs: DataFrame, weights: DataFrame, recipe: MixRecipe = MixRecipe()) -> DataFrame:
     """The mix itself: every row with all its columns, as many times as ``mix_sources`` takes it."""
-    rows = packed(docs).select("row", "row.doc_id", "row.text", "row.source")
-    mixed = mix_sources(rows, weights, **options)
-    return unpacked(mixed.select("row", F.explode(F.array_repeat(F.lit(True), "copies"))))
+    return unpacked(_with_copies(docs, weights, recipe).select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -74,6 +64,20 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", weight)
 
 
+def _with_copies(docs: DataFrame, weights: DataFrame, recipe: MixRecipe) -> DataFrame:
+    size = F.size(words_of(text_or_empty("row.text"))).cast("long")
+    rows = packed(docs).select("row", "row.source", size.alias("size"))
+    rows = rows.withColumn("rank", _pareto_rank(recipe.inclusion_odds(F.col("row"), F.col("size")), recipe.seed))
+
+    ranks = materialize(rows.drop("row"), "ranks")
+    targets = materialize(_targets(ranks, weights, recipe.total_share, recipe.max_copies), "targets")
+    plan = null_safe_join(targets, _cutoffs(ranks, targets), ["source"], "left")
+
+    sampled = F.when(F.col("rank") < F.col("cutoff"), 1).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
+    return measured_join(rows, plan, ["source"], size="documents").withColumn("copies", copies)
+
+
 def _pareto_rank(inclusion_odds: Column, seed: int) -> Column:
     """The logarithm of a row's random odds over its inclusion odds."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 12)
@@ -133,5 +137,5 @@ def _cutoffs(ranks: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _sum_before(column: str, ordered) -> Column:
+def _sum_before(column: str, ordered: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.llm.exact_dedup import exact_duplicates
+from pawledger.llm.language_model import score_texts, train_model
 from pawledger.llm.licenses import scan_licenses
+from pawledger.llm.minhash import MinHashScheme
 from pawledger.llm.mixing import mix_sources, repeating_weights
+from pawledger.llm.near_dedup import near_duplicates
 from pawledger.llm.quality_classifier import fit_rule_ensemble
 from pawledger.llm.quality_rules import VERDICT_COLUMNS, fit_references, judge_quality
 from pawledger.llm.secret_ledger import BASE_RULES, SecretLedger
-from pawledger.llm.text import text_or_empty
+from pawledger.llm.substring_dedup import remove_repeated_passages
+from pawledger.llm.text import text_or_empty, words_of
+from pawledger.llm.tokenizer import encode_and_verify, load_vocabulary
 from pawledger.storage import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,6 +83,38 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text again."""
+    return encode_and_verify(read_documents(spark, data_dir).select("doc_id", "text"), load_vocabulary())
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigram and trigram models of all documents outside fold 1."""
+    docs = read_documents(spark, data_dir)
+    model = train_model(docs.where(~_in_fold(1)), scratch_folder(spark, "language-model"))
+    return score_texts(docs, model).select(
+        "doc_id",
+        _in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that links of 85% shared three-word shingles connect."""
+    return near_duplicates(read_documents(spark, data_dir), MinHashScheme(shingle_words=3, min_percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a repeated window of 35, and a digest of the words that remain."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=35)
+    kept_words = F.array_join(words_of(F.col("kept_text")), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", F.sha2(text_or_empty(), 256).alias("text_sha256"))

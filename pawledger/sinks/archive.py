@@ -1,14 +1,14 @@
 """Monthly snapshots of a table, kept as they were issued.
 
-A snapshot lies in ``year=2025/month=September/snapshot=<table>_2025_09``. It counts as archived once a
-``_revision_<n>`` marker has been left beside its files, so a half-written one is never read and is redone.
+A snapshot lies in ``year=2025/month=September/snapshot=<table>_2025_09``, with a ``_revision_<n>`` marker beside
+its files. A new issue is written aside and takes the place of the old one only when it is complete.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Container
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +19,12 @@ from pawledger import storage
 from pawledger.functions.dates import MONTH_NAMES, month_label
 from pawledger.operators.months import MonthRange
 from pawledger.session import concurrently
-from pawledger.sinks.partitions import replace_partitions
 
 REVISION_MARKER = "_revision_"
 
+# An empty snapshot has no data files, only this record of its columns.
+COLUMNS_MARKER = "_columns"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -34,8 +36,10 @@ class Archive:
 
     def write(self, rows: DataFrame, month: date, revision: int = 1) -> None:
         """Archive ``rows`` as the snapshot of one month, replacing any earlier issue of it."""
-        rows.write.mode("overwrite").parquet(self.snapshot_folder(month))
-        self._mark(month, revision)
+        with storage.staging(self.spark, self.folder) as aside:
+            staged = replace(self, folder=aside)
+            rows.write.parquet(staged.snapshot_folder(month))
+            self._issue(staged, month, revision)
 
     def write_months(
         self,
@@ -49,17 +53,20 @@ class Archive:
         A month without rows gets an empty snapshot. In an open range, it gets one only if it had one before.
         ``caption`` gives the text of a month's marker.
         """
-        outdated = [self.snapshot_folder(month) for month in self._begun(months)]
-        labels = self.labels()
-        replace_partitions(rows.withColumns(labels).drop("archive_month"), self.folder, list(labels), outdated)
-        begun, nothing = self._begun(months), storage.no_rows(self.spark, rows.drop("archive_month").schema)
+        labels, columns = self.labels(), rows.drop("archive_month").schema.toDDL()
+        with storage.staging(self.spark, self.folder) as aside:
+            labelled = rows.withColumns(labels).drop("archive_month")
+            labelled.hint("rebalance", *labels).write.partitionBy(*labels).parquet(aside)
+            staged = replace(self, folder=aside)
+            filled = staged._present(months)
 
-        def finish(month: date) -> None:
-            if month not in begun:
-                nothing.write.parquet(self.snapshot_folder(month))
-            self._mark(month, revision, caption(month))
+            def finish(month: date) -> None:
+                if month not in filled:
+                    storage.leave_marker(self.spark, f"{staged.snapshot_folder(month)}/{COLUMNS_MARKER}", columns)
+                self._issue(staged, month, revision, caption(month))
 
-        concurrently(self.spark, finish, begun if isinstance(months, MonthRange) and months.is_open else months)
+            is_open = isinstance(months, MonthRange) and months.is_open
+            concurrently(self.spark, finish, {*filled, *self._present(months)} if is_open else months)
 
     def revisions(self) -> dict[date, int]:
         """The revision of every completely written snapshot, by month."""
@@ -71,6 +78,8 @@ class Archive:
         """The snapshot of one month."""
         if month not in self.revisions():
             raise FileNotFoundError(f"{self.snapshot_folder(month)} has not been archived.")
+        if storage.exists(self.spark, columns := f"{self.snapshot_folder(month)}/{COLUMNS_MARKER}"):
+            return storage.no_rows(self.spark, StructType.fromDDL(storage.read_marker(self.spark, columns)))
         return self.spark.read.parquet(self.snapshot_folder(month))
 
     def read_months(self, months: Container[date], schema: StructType) -> DataFrame:
@@ -98,14 +107,14 @@ class Archive:
     def _any_snapshot(self) -> str:
         return f"{self.folder}/year=*/month=*/snapshot={self.table}_????_??"
 
-    def _begun(self, months: Container[date]) -> list[date]:
-        """Those of ``months`` that have a snapshot folder, complete or not."""
+    def _present(self, months: Container[date]) -> list[date]:
+        """Those of ``months`` that have a snapshot folder."""
         found = map(_month_of_folder, storage.find(self.spark, self._any_snapshot()))
         return [month for month in found if month in months]
 
-    def _mark(self, month: date, revision: int, caption: str = "") -> None:
-        marker = f"{self.snapshot_folder(month)}/{REVISION_MARKER}{revision}"
-        storage.leave_marker(self.spark, marker, caption)
+    def _issue(self, staged: Archive, month: date, revision: int, caption: str = "") -> None:
+        storage.leave_marker(self.spark, f"{staged.snapshot_folder(month)}/{REVISION_MARKER}{revision}", caption)
+        storage.switch_in(self.spark, staged.snapshot_folder(month), self.snapshot_folder(month), self.folder)
 
 
 def _month_of_folder(folder: str) -> date:

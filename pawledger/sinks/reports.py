@@ -23,18 +23,24 @@ class ReportFolder:
     output_dir: str
     report: str
 
+    @property
+    def root(self) -> str:
+        """The folder itself."""
+        return f"{self.output_dir}/{self.report}"
+
     def claimed(self) -> ReportFolder:
         """This folder, after making sure that it is the library's to write to."""
-        storage.claim(self.spark, f"{self.output_dir}/{self.report}")
+        storage.claim(self.spark, self.root)
         return self
 
     def publish(self, month: date, tables: Mapping[str, DataFrame]) -> Tables:
-        """Make ``tables`` the current ones and archive them under ``month``. Returns them as written."""
+        """Make ``tables`` the current ones and archive them under ``month``. Returns them as written.
+
+        The issued tables stay in place until the new ones are complete, so a stop leaves a readable report.
+        """
 
         def publish_table(name: str) -> DataFrame:
-            folder = f"{self.output_dir}/{self.report}/current/{name}"
-            tables[name].write.mode("overwrite").parquet(folder)
-            written = self.spark.read.schema(tables[name].schema).parquet(folder)
+            written = storage.replace_parquet(tables[name], f"{self.root}/current/{name}", self.root)
             self.archive(name).write(written, month)
             return written
 
@@ -42,7 +48,7 @@ class ReportFolder:
 
     def archive(self, table: str) -> Archive:
         """The monthly snapshots of one of the report's tables."""
-        return Archive(self.spark, f"{self.output_dir}/{self.report}/archive", table)
+        return Archive(self.spark, f"{self.root}/archive", table)
 
     def archived_months(self, tables: Iterable[str]) -> set[date]:
         """The months for which all of ``tables`` have a complete snapshot."""

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pawledger.session import concurrently, is_single_machine
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OWNER_MARKER = "_pawledger"
+SUPERSEDED = "_superseded"
 
 # For each shared folder, the subfolder that this process has made in it for all its scratch space.
 _run_folders: dict[str, str] = {}
@@ -84,10 +85,10 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files of a materialized DataFrame are within the session's limit for broadcasts."""
-    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that the planner derives from the files behind ``rows`` is within the broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
@@ -147,6 +148,47 @@ def leave_marker(spark: SparkSession, location: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text that ``leave_marker`` put in a file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def staging(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new hidden folder below ``root`` in which to prepare output. Whatever is left in it is removed afterwards."""
+    folder = f"{root}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def switch_in(spark: SparkSession, staged: str, target: str, root: str) -> None:
+    """Give a finished folder the name ``target``. What had that name is kept below ``<root>/_superseded``."""
+    if exists(spark, target):
+        _rename(spark, target, f"{root}/{SUPERSEDED}/{target.rpartition('/')[2]}-{uuid.uuid4().hex}")
+    _rename(spark, staged, target)
+
+
+def replace_parquet(rows: DataFrame, target: str, root: str) -> DataFrame:
+    """Write a table aside, ``switch_in`` the finished folder, and return the rows as written."""
+    spark = rows.sparkSession
+    with staging(spark, root) as aside:
+        rows.write.parquet(aside)
+        switch_in(spark, aside, target, root)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, source_path), (_, target_path) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(source_path, target_path):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

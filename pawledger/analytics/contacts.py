@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.analytics.housing import room_stays
-from pawledger.functions.columns import differs
 from pawledger.functions.dates import duration
 from pawledger.operators.asof import AsOf
 from pawledger.operators.graph import connected_components, nearest_sources
-from pawledger.operators.groups import salted_join
+from pawledger.operators.groups import stack
 from pawledger.operators.intervals import Chains, overlap_hubs, overlaps, with_start_ranks
+from pawledger.operators.skew import hot_key_join
 from pawledger.operators.timeline import Running, Timeline
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize, materialize_all
@@ -24,14 +24,17 @@ SHEDS_BEFORE = timedelta(hours=96)
 SHEDS_AFTER = timedelta(hours=336)
 FALLS_ILL_WITHIN = timedelta(hours=336)
 
+# A row of a bit set holds up to this many words of 64 sources.
+WORDS_PER_ROW = 1024
+
 OUTBREAK_GAP = timedelta(days=14)
 
 
 def parvo_exposures(shelter: Shelter) -> DataFrame:
     """The animals that shared a room with one that was shedding parvovirus, and whether they fell ill.
 
-    Sources travel as bit sets. Those that shed together are one row before they meet the other stays, and the
-    task that finds an animal's contacts folds them into a few words before anything is shuffled.
+    Each room's time is cut into the blocks of a segment tree, and each block holds its sources as a bit set. A stay
+    takes the union of logarithmically many blocks, so stays are never paired with sources one by one.
     """
     diagnoses = (
         shelter.infections([vocab.PARVO])
@@ -40,13 +43,11 @@ def parvo_exposures(shelter: Shelter) -> DataFrame:
         .agg(F.min("date_time_diagnosed").alias("first_of_day"), F.max("date_time_diagnosed").alias("last_of_day"))
     )
     stays, periods = materialize_all(rooms=room_stays(shelter), infectious=_infectious_periods(diagnoses))
-    shedding = (
-        overlaps(stays, periods, ["animal_id"])
-        .groupBy("location_id", "start_time", "end_time", "word")
-        .agg(F.bit_or("bit").alias("sources"), F.when(F.count("*") == 1, F.max("animal_id")).alias("sole_source"))
-    )
-    contacts = overlaps(stays, shedding, ["location_id"]).where(differs("sole_source", F.col("animal_id")))
-    exposed = _exposure_totals(contacts, periods.select("animal_id", "word", "bit").distinct())
+    member = F.struct("animal_id", "start_time", "word", "bit")
+    intervals = stack(stays, overlaps(stays, periods, ["animal_id"])).withColumn("member", member)
+    ranked = materialize(with_start_ranks(intervals, "location_id", "member"), "room-intervals")
+    hubs = materialize(overlap_hubs(ranked, "location_id", "member").select("member.*", "hub", "side"), "hubs")
+    exposed = _exposure_totals(contacts_by_block(hubs), periods.select("animal_id", "word", "bit").distinct())
 
     # The follow-up is longer than a day, so if any diagnosis of a day lies in it, the first or the last does.
     exposure = F.col("first_exposure")
@@ -61,6 +62,35 @@ def parvo_exposures(shelter: Shelter) -> DataFrame:
     )
 
 
+def contacts_by_block(hubs: DataFrame) -> DataFrame:
+    """One row per stay and block in which another animal was shedding, with the ``sources`` and the first moment."""
+
+    def earliest_two(onsets: Column) -> Column:
+        return F.slice(F.sort_array(onsets), 1, 2).alias("earliest")
+
+    blocks = (
+        hubs.where(F.col("word").isNotNull())
+        .groupBy("hub", (~F.col("side")).alias("side"), "word", "bit", "animal_id")
+        .agg(F.min("start_time").alias("start_time"))
+        .groupBy("hub", "side", "word")
+        .agg(F.bit_or("bit").alias("bits"), earliest_two(F.collect_list(F.struct("start_time", "animal_id"))))
+        .groupBy("hub", "side", F.expr(f"word div {WORDS_PER_ROW}").alias("page"))
+        .agg(
+            F.collect_list(F.struct("word", "bits")).alias("sources"),
+            earliest_two(F.flatten(F.collect_list("earliest"))),
+        )
+    )
+    # Of the two earliest sources, at most one is the animal itself.
+    first_other = F.get(F.filter("earliest", lambda source: source["animal_id"] != F.col("animal_id")), 0)
+    return (
+        hot_key_join(hubs.where(F.isnull("word")), blocks, ["hub", "side"])
+        .where(first_other.isNotNull())
+        .select(
+            "animal_id", "hub.location_id", "sources", F.greatest("start_time", first_other["start_time"]).alias("time")
+        )
+    )
+
+
 def ringworm_rings(shelter: Shelter) -> DataFrame:
     """Each animal's fewest room-sharing steps from a confirmed ringworm case, and the case at that distance."""
     ranked = materialize(with_start_ranks(room_stays(shelter), "location_id", "animal_id"), "room-stays")
@@ -88,7 +118,7 @@ def outbreaks(shelter: Shelter) -> DataFrame:
     clusters = clustered.groupBy("cluster_id").agg(
         F.count_distinct("animal_id").alias("cluster_animals"), F.min("date_time_diagnosed").alias("cluster_start")
     )
-    return salted_join(clustered, clusters, ["cluster_id"]).drop("date_time_diagnosed")
+    return hot_key_join(clustered, clusters, ["cluster_id"]).drop("date_time_diagnosed")
 
 
 def _diagnoses_in_rooms(shelter: Shelter) -> DataFrame:
@@ -123,17 +153,18 @@ def _infectious_periods(diagnoses: DataFrame) -> DataFrame:
 
 def _exposure_totals(contacts: DataFrame, own_bits: DataFrame) -> DataFrame:
     """Per exposed animal: its first contact, and the different other animals and rooms of all its contacts."""
-    totals = (F.bit_or("sources").alias("sources"), F.min("start_time").alias("start_time"))
-    others = F.col("sources").bitwiseAND(F.bitwise_not(F.coalesce("bit", F.lit(0))))
+    totals = (F.bit_or("bits").alias("bits"), F.min("time").alias("time"))
+    others = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("bit", F.lit(0))))
     return (
-        contacts.groupBy("animal_id", "word", "location_id")
+        contacts.select("animal_id", "location_id", "time", F.inline("sources"))
+        .groupBy("animal_id", "word", "location_id")
         .agg(*totals)
         .groupingSets([["animal_id", "word"], ["animal_id", "location_id"]], "animal_id", "word", "location_id")
         .agg(*totals)
         .join(own_bits, ["animal_id", "word"], "left")
         .groupBy("animal_id")
         .agg(
-            F.min("start_time").alias("first_exposure"),
+            F.min("time").alias("first_exposure"),
             F.sum(F.when(F.col("word").isNotNull(), F.bit_count(others))).alias("source_animals"),
             F.count("location_id").alias("rooms"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.dates import month_of, seconds_between
 from pawledger.operators.densify import expand
+from pawledger.operators.skew import hot_key_join
 from pawledger.sources.shelter import Shelter
 
 # HyperLogLog sketches with 2**14 registers have a standard error of 0.8%.
@@ -45,7 +46,7 @@ def stay_quantiles(shelter: Shelter) -> DataFrame:
         shelter.visits()
         .where(F.col("outcome_type").isNotNull() & (F.col("outcome_time") >= F.col("intake_time")))
         .select("animal_id", "outcome_type", hours.alias("hours"))
-        .join(shelter.animals(), "animal_id")
+        .transform(hot_key_join, shelter.animals(), ["animal_id"])
         .groupBy("species", "outcome_type")
         .agg(F.count("*").alias("visits"), *(quantiles[n].alias(name) for n, name in enumerate(HOUR_QUANTILES)))
     )

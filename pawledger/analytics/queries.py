@@ -19,6 +19,7 @@ from pawledger.analytics import (
     survival,
 )
 from pawledger.cohorts import stays, surgery, waits
+from pawledger.cohorts.surgical_records import surgical_records
 from pawledger.defaults import HISTORY, RUN_DATE
 from pawledger.sources.shelter import Shelter
 
@@ -94,7 +95,7 @@ def infection_rate_per_care_days(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def infection_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shelter-acquired infections ended in a live release or in death, and how soon."""
+    """How many shelter-acquired infections of 2019 to 2025 ended in a live release or in death, and how soon."""
     return surveillance.case_outcomes(Shelter.from_folder(spark, data_dir), HISTORY)
 
 
@@ -135,8 +136,8 @@ def complication_followup_30_days(spark: SparkSession, data_dir: str) -> DataFra
 
 def surgeon_complication_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surgeon's observed and expected complications per year."""
-    shelter = Shelter.from_folder(spark, data_dir)
-    dashboard = surgery.dashboard_rows(surgery.performed(shelter), surgery.complications(shelter))
+    records = surgical_records(Shelter.from_folder(spark, data_dir), shared=True)
+    dashboard = surgery.dashboard_rows(surgery.performed(records), surgery.complications(records))
     return surgical_quality.surgeon_rates(dashboard)
 
 

@@ -9,7 +9,8 @@ from pawledger import vocabulary as vocab
 from pawledger.functions.columns import differs, named
 from pawledger.functions.dates import days_between, seconds_between
 from pawledger.functions.text import folded
-from pawledger.operators.groups import first_per_group, salted_join, stack
+from pawledger.operators.groups import first_per_group, stack
+from pawledger.operators.skew import hot_key_join
 from pawledger.operators.timeline import Timeline
 from pawledger.sources.shelter import Shelter
 
@@ -40,8 +41,8 @@ def repeat_intakes(shelter: Shelter) -> DataFrame:
         .select(*animal_day, F.col("in_primary_key").alias("kept_key"), F.col("intake_type").alias("kept_type"))
     )
     return (
-        Timeline.by_instant_and_id(animal_day, "intake_time", "in_primary_key")
-        .neighbours(salted_join(visits, kept, animal_day), "in_primary_key", "intake_time")
+        Timeline(animal_day, ["intake_time", "in_primary_key"])
+        .neighbours(hot_key_join(visits, kept, animal_day), "in_primary_key", "intake_time")
         .where(F.col("in_primary_key") != F.col("kept_key"))
         .select(
             "in_primary_key",

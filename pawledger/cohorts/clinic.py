@@ -13,6 +13,7 @@ from pawledger.functions.text import matches
 from pawledger.operators.densify import shares
 from pawledger.operators.groups import first_per_group, stack
 from pawledger.operators.months import MonthRange
+from pawledger.operators.skew import hot_key_join
 
 # Words that mark a product as a surgery; the first that occurs in its name decides.
 SURGERY_WORDS = {"Neuter": vocab.NEUTER, "COHAT": vocab.DENTAL, "Spay": vocab.SPAY}
@@ -86,15 +87,15 @@ def staff() -> Column:
 def complications(surgery_rows: DataFrame, patient_lines: DataFrame) -> DataFrame:
     """Each surgery once per exported problem list of its patient, or once as free of complications.
 
-    An inner and an anti join stand in for one left join. Adaptive execution can split a code with very many
-    lines in the former, but not on the outer side of the latter.
+    An inner and an anti join stand in for one left join, whose outer side could not be split for a hot code.
     """
-    problems = patient_lines.where(
-        F.col("master_problems").isNotNull() & ~matches("animal_name", FERAL_RECORD)
-    ).select("animal_code", "master_problems", F.col("line_id").alias("patient_line_id"))
+    recorded = patient_lines.dropna(subset=["animal_code", "master_problems"])
+    problems = recorded.where(~matches("animal_name", FERAL_RECORD)).select(
+        "animal_code", "master_problems", F.col("line_id").alias("patient_line_id")
+    )
     untroubled = surgery_rows.join(problems.select("animal_code").distinct(), "animal_code", "left_anti")
     return (
-        stack(surgery_rows.join(problems, "animal_code"), untroubled)
+        stack(hot_key_join(problems, surgery_rows, ["animal_code"]), untroubled)
         .fillna({"master_problems": NO_PROBLEMS})
         .withColumn("comp", classify("master_problems", PROBLEM_CLASSES, default=OTHER_PROBLEMS))
         .select("line_id", "patient_line_id", *SURGERY_DETAILS, "master_problems", "comp")

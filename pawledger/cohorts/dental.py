@@ -9,52 +9,52 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.cohorts import surgery
+from pawledger.cohorts.surgical_records import IN_ORDER_OF_SURGERY, SurgicalRecords
 from pawledger.functions.columns import differs
 from pawledger.functions.dates import days_between, duration
-from pawledger.operators.months import ALL_MONTHS, MonthRange
-from pawledger.operators.timeline import Timeline, id_block
-from pawledger.rules import DEFAULT_RULES, Rules
-from pawledger.sources.shelter import Shelter
+from pawledger.operators.timeline import Timeline
+from pawledger.rules import Rules
 
 # A pair is a new event if it follows the one before by more than either gap.
 SURGERY_GAP_DAYS = 1
 COMPLICATION_GAP = timedelta(hours=72)
 
+# The columns by which the cohorts are handed out and compared.
+SURGERY_COLUMNS = (
+    "exam_treatment_id", "report_month", "animal_id", "exam_id", "species", "surgery_type", "surgery_date", "combined",
+)
+COMPLICATION_COLUMNS = tuple(name for name in surgery.COMPLICATION_COLUMNS if name != "surgery_category")
 
-def surgeries(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+
+def surgeries(records: SurgicalRecords) -> DataFrame:
     """Dental surgeries. Procedures that were ``combined`` in one exam count once per animal and day."""
     combined_on_day = Window.partitionBy("animal_id", "surgery_date", "combined").orderBy(
-        "exam_id", *surgery.IN_ORDER_OF_SURGERY
+        "exam_id", *IN_ORDER_OF_SURGERY
     )
     return (
-        surgery.at_known_sites(shelter, _treatments(shelter, months), rules.cutoff())
-        .transform(surgery.without_double_entries)
-        .transform(surgery.housed_on_site, shelter)
-        .transform(surgery.with_surgeries_in_exam)
+        surgery.without_double_entries(_dental(records))
+        .transform(records.with_details)
+        .transform(surgery.with_counts)
         .withColumn("combined", F.col("surgeries_in_exam") > 1)
         .withColumn("is_first", F.row_number().over(combined_on_day) == 1)
         .where(~F.col("combined") | F.col("is_first"))
         .withColumns({"surgery_category": F.lit(vocab.DENTAL), "refined_category": F.lit(vocab.DENTAL)})
-        .drop("is_first", "first_location", "first_location_time")
-        .transform(surgery.with_details, shelter)
+        .drop("is_first", *surgery.HOUSING)
     )
 
 
-def complications(
-    shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def complications(records: SurgicalRecords) -> DataFrame:
     """Oral and wound complications, each with the animal's closest dental surgery of the same month."""
     return (
-        surgery.complication_pairs(shelter, _treatments(shelter, months), vocab.DENTAL_COMPLICATIONS, months, rules)
-        .transform(surgery.with_details, shelter)
-        .transform(_new_events, rules)
+        surgery.complication_pairs(records, _dental(records), vocab.DENTAL_COMPLICATIONS)
+        .transform(_new_events, records.rules)
         .withColumn("surgery_category", F.lit(vocab.DENTAL))
         .transform(surgery.closest_surgeries)
     )
 
 
-def _treatments(shelter: Shelter, months: MonthRange) -> DataFrame:
-    return shelter.table("exam_treatment", months).where(F.col("medication").isin(*vocab.DENTAL_SURGERIES))
+def _dental(records: SurgicalRecords) -> DataFrame:
+    return records.surgeries.where(F.col("surgery_type").isin(*vocab.DENTAL_SURGERIES))
 
 
 def _new_events(pairs: DataFrame, rules: Rules) -> DataFrame:
@@ -63,7 +63,7 @@ def _new_events(pairs: DataFrame, rules: Rules) -> DataFrame:
     The established figures compare across animals and lose each month's first pair.
     ``Rules.dental_gaps_per_animal`` keeps the first pair of every animal instead.
     """
-    listing = Timeline(["report_month"], ["animal_id", "surgery_type", "complication"], id_block("animal_id"))
+    listing = Timeline(["report_month"], ["animal_id", "surgery_type", "complication"])
     is_new = (days_between("previous_pair.surgery_date", "surgery_date") > SURGERY_GAP_DAYS) | (
         F.col("complication_time") - F.col("previous_pair.complication_time") > duration(COMPLICATION_GAP)
     )

@@ -17,8 +17,10 @@ from pawledger.functions.ratios import rounded_percent
 from pawledger.operators.densify import empty_cells, expand, grid, zero_filled
 from pawledger.operators.groups import last_per_group, stack
 from pawledger.operators.months import MonthRange
+from pawledger.operators.skew import measured_join, only_of
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
+from pawledger.storage import materialize
 
 # Days after a month's end on which the age of living kittens is taken.
 CHECK_DAYS = (0, 7, 14, 21, 27)
@@ -74,12 +76,13 @@ def mortality_summary(rows: DataFrame, months: MonthRange) -> DataFrame:
 def _states(shelter: Shelter, months: MonthRange, rules: Rules, observations: list[Column]) -> DataFrame:
     """Make ``observations`` on each cat's facts, and keep one per month and band: a death, then the latest."""
     age = weeks_between("birth_date", "seen.day")
+    cats = materialize(_young_cats(shelter, months), "young-cats")
     return (
-        _facts_in_context(shelter, months, rules)
+        _facts_in_context(shelter, cats.drop("name"), months, rules)
         .withColumn("seen", F.explode(F.array(*observations)))
         .where((age <= vocab.OLDEST_KITTEN_WEEKS) & F.col("seen.visit").isNotNull())
         .select(
-            "report_month", "animal_id", "name", "birth_date", kitten_band(age).alias("age_group"), "seen.outcome",
+            "report_month", "animal_id", "birth_date", kitten_band(age).alias("age_group"), "seen.outcome",
             "seen.reference_date", "seen.visit",
         )
         .transform(last_per_group, KITTEN_IN_BAND, [F.col("outcome") != vocab.ALIVE, "reference_date", "visit"])
@@ -90,10 +93,19 @@ def _states(shelter: Shelter, months: MonthRange, rules: Rules, observations: li
                 "intake_age": weeks_between("birth_date", "visit.intake_time"),
             }
         )
+        .join(cats.select("animal_id", "name"), "animal_id")
         .select(*STATE_COLUMNS)
     )
 
 
+def _young_cats(shelter: Shelter, months: MonthRange) -> DataFrame:
+    """The cats that can be kittens in any of the months."""
+    cats = shelter.animals_of_known_age(vocab.CAT)
+    if not months.first:
+        return cats
+    return cats.where(weeks_between("birth_date", F.lit(months.first)) <= vocab.OLDEST_KITTEN_WEEKS)
+
+
 def _observation(day: Column, outcome: Column, reference_date: Column, visit: Column) -> Column:
     return F.struct(*named({"day": day, "outcome": outcome, "reference_date": reference_date, "visit": visit}))
 
@@ -117,32 +129,42 @@ def _alive_after(days: int) -> Column:
     return F.when(counts, _observation(day, F.lit(vocab.ALIVE), month_end, F.col("visit")))
 
 
-def _facts_in_context(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """The ``_facts`` of cats of known age, each with what the cat's other facts add to it."""
-    cat, cat_in_month = Window.partitionBy("animal_id"), Window.partitionBy("animal_id", "report_month")
+def _facts_in_context(shelter: Shelter, cats: DataFrame, months: MonthRange, rules: Rules) -> DataFrame:
+    """The ``_facts`` of some cats, each with what the cat's month and its whole history add to it."""
+    register = only_of(
+        shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1)), cats, "animal_id"
+    )
+    any_visit = only_of(shelter.intakes().where(F.col("intake_time") >= rules.register_intakes_from), cats, "animal_id")
+    histories = (
+        stack(register, any_visit.select("animal_id", _visit()))
+        .groupBy("animal_id")
+        .agg(F.max("visit").alias("latest_visit"), F.min(F.to_date("record_time")).alias("first_by_register"))
+        .dropna()
+    )
+    cat_in_month = Window.partitionBy("animal_id", "report_month")
     has_fatal_visit = F.count_if("is_fatal").over(cat_in_month) > 0
     first_by_visit = F.min(F.when(F.col("is_fatal"), F.col("died_on"))).over(cat_in_month)
-    first_by_register = F.min(F.when(F.col("in_register"), F.col("died_on"))).over(cat)
-    latest_visit = F.max(F.when(F.isnull("report_month"), F.col("visit"))).over(cat)
-    context = {
-        "has_fatal_visit": has_fatal_visit,
-        "latest_visit": latest_visit,
-        "first_death": F.when(has_fatal_visit, first_by_visit).when(latest_visit.isNotNull(), first_by_register),
-        "came_as_kitten": weeks_between("birth_date", "intake_date").between(0, vocab.OLDEST_KITTEN_WEEKS),
-    }
-    cats = shelter.animals_of_known_age(vocab.CAT)
-    if months.first:
-        cats = cats.where(weeks_between("birth_date", F.lit(months.first)) <= vocab.OLDEST_KITTEN_WEEKS)
-    facts = _facts(shelter, months, rules).join(cats, "animal_id")
-    return facts.withColumns(context).where(months.covers("report_month"))
+    first_death = F.when(F.col("has_fatal_visit"), F.col("first_by_visit")).otherwise(F.col("first_by_register"))
+    came_as_kitten = weeks_between("birth_date", "intake_date").between(0, vocab.OLDEST_KITTEN_WEEKS)
+
+    intakes = only_of(shelter.intakes(months.widened(before=rules.kitten_lookback_months)), cats, "animal_id")
+    return (
+        _facts(intakes, register, months, rules)
+        .withColumns({"has_fatal_visit": has_fatal_visit, "first_by_visit": first_by_visit})
+        .transform(measured_join, cats.join(histories, "animal_id", "left"), ["animal_id"])
+        .withColumns({"first_death": first_death, "came_as_kitten": came_as_kitten})
+    )
+
+
+def _visit() -> Column:
+    return F.struct("intake_time", "in_primary_key", "intake_type", "outcome_type").alias("visit")
 
 
-def _facts(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
-    """An animal's recent visits and its days in the euthanasia register by month, and its latest visit of all.
+def _facts(intakes: DataFrame, register: DataFrame, months: MonthRange, rules: Rules) -> DataFrame:
+    """An animal's recent visits and its days in the euthanasia register, by month.
 
     Visits that agree in all their days are one fact, with the latest of them as its ``visit``.
     """
-    visit = F.struct("intake_time", "in_primary_key", "intake_type", "outcome_type").alias("visit")
     is_fatal = F.col("outcome_type").isin(*vocab.FATAL_OUTCOMES)
     of_visit = {
         "intake_date": F.to_date("intake_time"),
@@ -151,26 +173,24 @@ def _facts(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
         "died_on": F.when(is_fatal, F.to_date("outcome_time")),
     }
     recent = (
-        _recent_intakes(shelter, months, rules)
+        _recent_intakes(intakes, months, rules)
         .where(is_fatal | _outlasts_month(rules))
-        .select("animal_id", "report_month", visit, *named(of_visit))
+        .select("animal_id", "report_month", _visit(), *named(of_visit))
     )
     of_entry = {
         "report_month": month_of("record_time"),
         "died_on": F.to_date("record_time"),
         "in_register": F.lit(True),
     }
-    register = shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1))
-    any_visit = shelter.intakes().where(F.col("intake_time") >= rules.register_intakes_from)
-    facts = stack(recent, register.select("animal_id", *named(of_entry)), any_visit.select("animal_id", visit))
+    facts = stack(recent, register.select("animal_id", *named(of_entry))).where(months.covers("report_month"))
     return facts.groupBy("animal_id", "report_month", "in_register", *of_visit).agg(F.max("visit").alias("visit"))
 
 
-def _recent_intakes(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+def _recent_intakes(intakes: DataFrame, months: MonthRange, rules: Rules) -> DataFrame:
     """Each intake once for every report month at whose end it is recent enough to be followed."""
     lookback = rules.kitten_lookback_months
     first, last = rules.cutoff().closing_month("intake_time"), F.add_months(month_of("intake_time"), lookback)
-    followed = months.each_month(shelter.intakes(months.widened(before=lookback)), "report_month", first, last)
+    followed = months.each_month(intakes, "report_month", first, last)
     return followed.where(F.col("intake_time") >= F.add_months(F.last_day("report_month"), -lookback))
 
 

@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.cohorts import clinic, dental, infection, inventory, kittens, stays, surgery, waits
+from pawledger.cohorts.surgical_records import SurgicalRecords, surgical_records
 from pawledger.defaults import HISTORY
 from pawledger.rules import Rules
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 
-COMPLICATION_COLUMNS = (
-    "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type", "surgery_date",
-    "complication", "complication_date", "days_after",
-)
-
 
 def infection_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelter-acquired cases of the four reported diseases in every month."""
@@ -75,43 +71,34 @@ def surgery_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surgeries_performed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's surgeries, without off-site animals and double entries."""
-    return surgery.performed(Shelter.from_folder(spark, data_dir)).select(
-        "exam_treatment_id", "report_month", "animal_id", "name", "species", "sex", "surgery_type",
-        "surgery_date", "surgery_category", "refined_category", "site_group", "surgeon_name",
-        "assistant_name", "occurrence", "surgeries_in_exam", "first_location",
-    )
+    return surgery.performed(_surgical(spark, data_dir)).select(*surgery.PERFORMED_COLUMNS)
 
 
 def surgery_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to the same animal's closest surgery in the same month."""
-    rows = surgery.complications(Shelter.from_folder(spark, data_dir))
-    return rows.select(*COMPLICATION_COLUMNS, "surgery_category", "refined_category")
+    return surgery.complications(_surgical(spark, data_dir)).select(*surgery.COMPLICATION_COLUMNS)
 
 
 def surgery_dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per animal, month and surgery category, saying whether a complication followed."""
-    shelter = Shelter.from_folder(spark, data_dir)
-    rows = surgery.dashboard_rows(surgery.performed(shelter), surgery.complications(shelter))
-    return rows.drop("performed_by")
+    records = _surgical(spark, data_dir, shared=True)
+    return surgery.dashboard_rows(surgery.performed(records), surgery.complications(records)).drop("performed_by")
 
 
 def dental_surgeries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's dental surgeries, with the procedures of one exam reduced to one."""
-    return dental.surgeries(Shelter.from_folder(spark, data_dir)).select(
-        "exam_treatment_id", "report_month", "animal_id", "exam_id", "species", "surgery_type",
-        "surgery_date", "combined",
-    )
+    return dental.surgeries(_surgical(spark, data_dir, dental_only=True)).select(*dental.SURGERY_COLUMNS)
 
 
 def dental_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complications matched to dental surgeries of the same month."""
-    return dental.complications(Shelter.from_folder(spark, data_dir)).select(*COMPLICATION_COLUMNS, "refined_category")
+    return dental.complications(_surgical(spark, data_dir, dental_only=True)).select(*dental.COMPLICATION_COLUMNS)
 
 
 def dental_complications_per_animal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dental complications thinned within each animal, so that no animal's case hides that of another."""
-    rows = dental.complications(Shelter.from_folder(spark, data_dir), rules=Rules(dental_gaps_per_animal=True))
-    return rows.select(*COMPLICATION_COLUMNS, "refined_category")
+    records = _surgical(spark, data_dir, dental_only=True, rules=Rules(dental_gaps_per_animal=True))
+    return dental.complications(records).select(*dental.COMPLICATION_COLUMNS)
 
 
 def surgery_waits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +116,7 @@ def clinic_complications(spark: SparkSession, data_dir: str) -> DataFrame:
     shelter = Shelter.from_folder(spark, data_dir)
     surgeries = clinic.surgeries(shelter.table("clinic_invoice"))
     return clinic.complications(surgeries, shelter.table("clinic_animal"))
+
+
+def _surgical(spark: SparkSession, data_dir: str, **options) -> SurgicalRecords:
+    return surgical_records(Shelter.from_folder(spark, data_dir), **options)

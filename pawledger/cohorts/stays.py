@@ -2,8 +2,8 @@
 
 A visit ends at its outcome time. Where that is missing, the animal's adoption records stand in for it.
 
-Both cohorts depend on visits, adoptions and statuses at once. Instead of joining the three, each cohort
-stacks what they say as facts, reduces those by animal and month, and reads an animal's months in order.
+Both cohorts depend on visits, adoptions and statuses at once. Instead of joining the three, what they say is
+stacked as facts and reduced by animal and month. Each cohort then reads an animal's months in order.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pawledger.functions.columns import named
 from pawledger.functions.dates import Cutoff, days_between, midnight, month_number, month_of
 from pawledger.operators.groups import last_per_group, stack
 from pawledger.operators.months import MonthRange
+from pawledger.operators.skew import only_of
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
+from pawledger.storage import materialize
 
 OUTCOMED = "Outcomed"
 NEW_INTAKE = "New Intake"
@@ -36,20 +38,23 @@ LENGTHS = ("total_days", "foster_days", "shelter_days", "stay_type")
 
 def outcomed_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month, cat or dog and outcome with which it left in that month."""
-    return _measured(_left(shelter, months, rules), shelter, months)
+    facts = _monthly_facts(shelter, months, rules.cutoff(), F.col("status") == vocab.INACTIVE)
+    return _measured(_left(facts, months), shelter, months)
 
 
 def open_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month and cat or dog that was still in care at its end."""
-    return _measured(_still_in_care(shelter, months, rules), shelter, months)
+    facts = _monthly_facts(shelter, months, rules.cutoff())
+    return _measured(_still_in_care(facts, months, rules), shelter, months)
 
 
 def all_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Both cohorts together, which takes one pass over the location history instead of two."""
-    return _measured(stack(_left(shelter, months, rules), _still_in_care(shelter, months, rules)), shelter, months)
+    """Both cohorts together, from one pass over each history."""
+    facts = materialize(_monthly_facts(shelter, months, rules.cutoff()), "stay-facts")
+    return _measured(stack(_left(facts, months), _still_in_care(facts, months, rules)), shelter, months)
 
 
-def _left(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+def _left(facts: DataFrame, months: MonthRange) -> DataFrame:
     """Per month, animal and outcome: the latest intake, and the latest end, among the ways that it left.
 
     Either an intake ended in the month in which it began. Or an animal marked inactive had a final outcome,
@@ -76,8 +81,7 @@ def _left(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
     )
     by_adoption = F.transform("undated_outcomes", lambda undated: ending(undated, carried_intake, "adopted_by_close"))
     return (
-        _leaving_facts(shelter, months, rules.cutoff())
-        .withColumns({"report_month": F.col("month"), "month_number": month_number("month")})
+        facts.withColumns({"report_month": F.col("month"), "month_number": month_number("month")})
         .withColumns(context)
         .where(months.covers("report_month"))
         .select("animal_id", "report_month", F.inline(F.concat(of_own_visit, by_adoption)))
@@ -88,7 +92,8 @@ def _left(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
     )
 
 
-def _leaving_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
+def _monthly_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff, statuses: Column | bool = True) -> DataFrame:
+    """What visits, adoptions and the chosen ``statuses`` say about each animal in each month."""
     came_on, left_on, adopted_on = _timely_intake_day(cutoff), F.to_date("outcome_time"), F.to_date("record_time")
     is_brief = left_on.between(came_on, F.last_day(came_on))
     is_final = F.col("outcome_type").isin(*vocab.LIVE_OUTCOMES, *vocab.FATAL_OUTCOMES)
@@ -101,6 +106,9 @@ def _leaving_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> Data
         brief_end=F.when(is_brief, left_on),
         unclosed_intake=F.when(left_on.isNull(), came_on),
         is_undated_final=is_final & left_on.isNull(),
+        outlasting_intake=F.when(month_of("outcome_time") > month_of("intake_time"), came_on),
+        visit_end=F.col("outcome_time"),
+        has_unclosed_visit=left_on.isNull(),
     )
     final_ends = _facts(
         shelter.visits().where(is_final & months.covers("outcome_time") & cutoff.admits("outcome_time")),
@@ -109,20 +117,23 @@ def _leaving_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> Data
         final_end=left_on,
     )
     adoptions = _facts(
-        shelter.register(vocab.ADOPTION_RECORD, months),
+        shelter.register(vocab.ADOPTION_RECORD),
         month_of("record_time"),
         adopted_on=adopted_on,
         adopted_by_close=F.when(cutoff.admits("record_time"), adopted_on),
+        adoption_end=F.coalesce("record_time", midnight(NO_END)),
     )
-    releases = _facts(
-        _statuses(shelter, months).where(F.col("status") == vocab.INACTIVE),
+    changes = _facts(
+        shelter.table("history_status", months.widened(before=STATUS_LOOKBACK_MONTHS)).where(F.lit(statuses)),
         cutoff.closing_month("last_updated"),
-        inactive_at=F.col("last_updated"),
+        status_time=F.col("last_updated"),
+        active_time=F.when(F.col("status") == vocab.ACTIVE, F.col("last_updated")),
+        inactive_at=F.when(F.col("status") == vocab.INACTIVE, F.col("last_updated")),
     )
-    return _latest_facts(beginnings, final_ends, adoptions, releases, apart=["outcome_type", "unclosed_intake"])
+    return _latest_facts(beginnings, final_ends, adoptions, changes, apart=["outcome_type", "unclosed_intake"])
 
 
-def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+def _still_in_care(facts: DataFrame, months: MonthRange, rules: Rules) -> DataFrame:
     """Per month, the animals in care at its end, each with its intake.
 
     Either the animal came in that month on a visit that outlasts it. Or it came in earlier, has some visit
@@ -144,7 +155,7 @@ def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFr
     )
     labels = {"cohort": F.lit(vocab.NO_OUTCOME), "outcome": F.lit(rules.open_stay_label)}
     return (
-        _standing_by_month(_staying_facts(shelter, months, cutoff))
+        _standing_by_month(_latest_facts(facts))
         .transform(months.each_month, "report_month", "month", last_month)
         .select("animal_id", "report_month", intake_date.alias("intake_date"))
         .where(F.col("intake_date").isNotNull())
@@ -152,31 +163,6 @@ def _still_in_care(shelter: Shelter, months: MonthRange, rules: Rules) -> DataFr
     )
 
 
-def _staying_facts(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
-    came_on = _timely_intake_day(cutoff)
-    visits = _facts(
-        shelter.visits(),
-        month_of("intake_time"),
-        intake=_intake_day(),
-        outlasting_intake=F.when(month_of("outcome_time") > month_of("intake_time"), came_on),
-        unclosed_intake=F.when(F.isnull("outcome_time"), came_on),
-        visit_end=F.col("outcome_time"),
-        has_unclosed_visit=F.isnull("outcome_time"),
-    )
-    adoptions = _facts(
-        shelter.register(vocab.ADOPTION_RECORD),
-        month_of("record_time"),
-        adoption_end=F.coalesce("record_time", midnight(NO_END)),
-    )
-    statuses = _facts(
-        _statuses(shelter, months),
-        cutoff.closing_month("last_updated"),
-        status_time=F.col("last_updated"),
-        active_time=F.when(F.col("status") == vocab.ACTIVE, F.col("last_updated")),
-    )
-    return _latest_facts(visits, adoptions, statuses)
-
-
 def _standing_by_month(facts: DataFrame) -> DataFrame:
     """How an animal stands after each month in which something happened to it, until ``next_month``."""
     by_month = Window.partitionBy("animal_id").orderBy("month")
@@ -219,20 +205,16 @@ def _timely_intake_day(cutoff: Cutoff) -> Column:
     return F.when(cutoff.admits("intake_time"), _intake_day())
 
 
-def _statuses(shelter: Shelter, months: MonthRange) -> DataFrame:
-    return shelter.table("history_status", months.widened(before=STATUS_LOOKBACK_MONTHS))
-
-
 def _is_recent_status(time: str) -> Column:
     return F.col(time) > F.add_months(F.last_day("report_month"), -STATUS_LOOKBACK_MONTHS)
 
 
-def _foster_spells(shelter: Shelter, months: MonthRange) -> DataFrame:
-    """From each day that an animal ends by moving into foster care to the next day on which it moves.
+def _foster_spells(shelter: Shelter, months: MonthRange, animals: DataFrame) -> DataFrame:
+    """From each day that one of ``animals`` ends by moving into foster care to the next day on which it moves.
 
     Lengths are calendar days, so a move that is not its day's last one adds nothing.
     """
-    moves = shelter.moves(months.widened(before=None)).select(
+    moves = only_of(shelter.moves(months.widened(before=None)), animals, "animal_id").select(
         "animal_id",
         "last_updated",
         "location_id",
@@ -253,7 +235,8 @@ def _measured(stays: DataFrame, shelter: Shelter, months: MonthRange) -> DataFra
 
     An animal has stays by the month and spells by the day, so the calendar bounds their join.
     """
-    stays = stays.join(shelter.animals(*vocab.CATS_AND_DOGS).select("animal_id", "name", "species"), "animal_id")
+    animals = shelter.animals(*vocab.CATS_AND_DOGS).select("animal_id", "name", "species")
+    stays = materialize(stays.join(animals, "animal_id"), "stay-cohort")
     begins_during_stay = [
         F.col("fostered_animal") == F.col("animal_id"),
         F.col("fostered_from") > F.col("intake_date"),
@@ -263,7 +246,7 @@ def _measured(stays: DataFrame, shelter: Shelter, months: MonthRange) -> DataFra
     total_days = days_between("intake_date", "outcome_date")
     is_new = F.col("intake_date") >= F.col("report_month")
     return (
-        stays.join(_foster_spells(shelter, months), begins_during_stay, "left")
+        stays.join(_foster_spells(shelter, months, stays), begins_during_stay, "left")
         .groupBy(*stays.columns)
         .agg(F.coalesce(F.sum(spell_days), F.lit(0)).cast("int").alias("foster_days"))
         .withColumns(

@@ -8,68 +8,77 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
-from pawledger.functions.columns import classify, named
-from pawledger.functions.dates import Cutoff, days_between, month_of
+from pawledger.cohorts.surgical_records import (
+    COMPLICATION_IN_MONTH,
+    IN_ORDER_OF_SURGERY,
+    TYPE_IN_MONTH,
+    SurgicalRecords,
+    at_known_sites,
+    numbered,
+    with_team,
+)
+from pawledger.functions.dates import Cutoff, days_between
 from pawledger.functions.labels import repaired_sex, species_bucket, species_group, surgery_category
 from pawledger.operators.densify import shares
-from pawledger.operators.groups import first_per_group, last_per_group, salted_join, stack
+from pawledger.operators.groups import first_per_group, last_per_group, stack
 from pawledger.operators.months import ALL_MONTHS, MonthRange
-from pawledger.operators.timeline import Running, Timeline
-from pawledger.rules import DEFAULT_RULES, Rules
+from pawledger.operators.skew import hot_key_join
 from pawledger.sources.shelter import Shelter
 
 # A complication may be entered up to two days before the record of its surgery.
 LEAST_DAYS_AFTER = -2
 
-TYPE_IN_MONTH = ("animal_id", "report_month", "surgery_type")
-COMPLICATION_IN_MONTH = ("animal_id", "report_month", "complication")
-IN_ORDER_OF_SURGERY = ("surgery_time", "exam_treatment_id")
+HOUSING = ("first_location", "first_location_time")
+
+# The columns by which the cohorts are handed out and compared.
+PERFORMED_COLUMNS = (
+    "exam_treatment_id", "report_month", "animal_id", "name", "species", "sex", "surgery_type", "surgery_date",
+    "surgery_category", "refined_category", "site_group", "surgeon_name", "assistant_name", "occurrence",
+    "surgeries_in_exam", "first_location",
+)
+COMPLICATION_COLUMNS = (
+    "exam_treatment_id", "exam_condition_id", "report_month", "animal_id", "surgery_type", "surgery_date",
+    "complication", "complication_date", "days_after", "surgery_category", "refined_category",
+)
 
 
 def register(shelter: Shelter, months: MonthRange = ALL_MONTHS) -> DataFrame:
     """Every reported surgery, double entries included, numbered per animal, type and month."""
     surgeries = at_known_sites(shelter, shelter.surgeries(months), Cutoff.WHOLE_MONTH)
+    per_animal = surgeries.groupBy("animal_id").count()
     return (
-        Timeline.by_instant_and_id(TYPE_IN_MONTH, *IN_ORDER_OF_SURGERY)
-        .running(surgeries, occurrence=Running.total(F.lit(1)))
-        .withColumns(
-            {"occurrence": F.col("occurrence").cast("int"), "surgery_category": surgery_category("surgery_type")}
-        )
-        .transform(_with_report_details, shelter)
+        hot_key_join(numbered(surgeries), shelter.animals(), ["animal_id"], sizes=per_animal)
+        .withColumn("surgery_category", surgery_category("surgery_type"))
+        .transform(with_team, shelter)
+        .transform(_as_reported)
     )
 
 
-def performed(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def performed(records: SurgicalRecords) -> DataFrame:
     """The surgeries that could have had a complication: one row per animal, type and day."""
-    earlier_days = (
-        Window.partitionBy(*TYPE_IN_MONTH).orderBy("surgery_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    occurrence = 1 + F.coalesce(F.sum("entries").over(earlier_days), F.lit(0))
     return (
-        without_double_entries(at_known_sites(shelter, shelter.surgeries(months), rules.cutoff()))
-        .transform(housed_on_site, shelter)
-        .transform(with_surgeries_in_exam)
-        .withColumns({"occurrence": occurrence.cast("int"), "surgery_category": surgery_category("surgery_type")})
+        without_double_entries(records.shelter.reported(records.surgeries, "surgery_type"))
+        .transform(records.with_details)
+        .transform(with_counts)
+        .withColumn("surgery_category", surgery_category("surgery_type"))
         .withColumn("refined_category", _multiple_if(F.col("surgeries_in_exam") > 1))
-        .transform(_with_report_details, shelter)
+        .transform(_as_reported)
     )
 
 
-def complications(
-    shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def complications(records: SurgicalRecords) -> DataFrame:
     """Wound and anesthetic complications, each with the animal's closest surgery of the same month.
 
     Unlike ``performed``, this accepts the old name COHAT and files the abdominal neuter under Other.
     """
-    treatments = shelter.surgeries(months, also=[vocab.COHAT])
+    surgeries = records.shelter.reported(records.surgeries, "surgery_type", also=[vocab.COHAT])
     is_abdominal = F.col("surgery_type") == vocab.ABDOMINAL_ORCHIDECTOMY
     category = F.when(is_abdominal, vocab.OTHER).otherwise(surgery_category("surgery_type"))
     return (
-        complication_pairs(shelter, treatments, vocab.SURGICAL_COMPLICATIONS, months, rules)
+        complication_pairs(records, surgeries, vocab.SURGICAL_COMPLICATIONS)
         .withColumn("surgery_category", category)
         .transform(closest_surgeries)
-        .transform(_with_report_details, shelter)
+        .transform(_as_reported)
     )
 
 
@@ -104,84 +113,44 @@ def complication_shares(dashboard: DataFrame) -> DataFrame:
     )
 
 
-def at_known_sites(shelter: Shelter, treatments: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """The treatments done at a known site before their month's close, described as surgeries."""
-    described = {
-        "surgery_type": F.col("medication"),
-        "surgery_time": F.col("status_date_time"),
-        "surgery_date": F.to_date("status_date_time"),
-        "report_month": month_of("status_date_time"),
-        "surgery_entered": F.to_date("date_created"),
-    }
-    return (
-        shelter.with_label(treatments, "site_id", "site")
-        .where(cutoff.admits("status_date_time"))
-        .select("exam_treatment_id", "exam_id", "animal_id", "site", "performed_by", "assistant_id", *named(described))
-    )
-
-
 def without_double_entries(surgeries: DataFrame) -> DataFrame:
     """The first entry of each animal, surgery type and day, with the number of ``entries``."""
     return first_per_group(surgeries, [*TYPE_IN_MONTH, "surgery_date"], IN_ORDER_OF_SURGERY, entries=F.count("*"))
 
 
-def with_surgeries_in_exam(surgeries: DataFrame) -> DataFrame:
-    """Count the surgeries of one exam and day. Without double entries there is at most one of each type."""
+def with_counts(surgeries: DataFrame) -> DataFrame:
+    """Add ``occurrence`` and ``surgeries_in_exam`` to surgeries ``without_double_entries``."""
     same_exam = Window.partitionBy("animal_id", "surgery_date", "exam_id")
-    return surgeries.withColumn("surgeries_in_exam", F.count("*").over(same_exam).cast("int"))
-
-
-def housed_on_site(rows: DataFrame, shelter: Shelter) -> DataFrame:
-    """Drop animals that were only ever at the off-site clinic, and add the others' first other location."""
-    on_site = F.col("location") != vocab.OFF_SITE
-    first_move = F.min(F.when(on_site, F.struct(F.isnull("last_updated"), "last_updated", "location")))
-    housing = (
-        shelter.with_location(shelter.table("history_location"))
-        .groupBy("animal_id")
-        .agg(
-            F.bool_or(on_site).alias("ever_on_site"),
-            first_move["location"].alias("first_location"),
-            first_move["last_updated"].alias("first_location_time"),
-        )
+    earlier_days = Window.partitionBy(*TYPE_IN_MONTH).orderBy("surgery_date").rowsBetween(Window.unboundedPreceding, -1)
+    return surgeries.withColumns(
+        {
+            "surgeries_in_exam": F.count("*").over(same_exam).cast("int"),
+            "occurrence": (1 + F.coalesce(F.sum("entries").over(earlier_days), F.lit(0))).cast("int"),
+        }
     )
-    return rows.join(housing, "animal_id", "left").where(F.coalesce("ever_on_site", F.lit(True))).drop("ever_on_site")
 
 
-def complication_pairs(
-    shelter: Shelter, treatments: DataFrame, conditions: Collection[str], months: MonthRange, rules: Rules
-) -> DataFrame:
+def complication_pairs(records: SurgicalRecords, surgeries: DataFrame, conditions: Collection[str]) -> DataFrame:
     """Per month, animal, surgery type and complication, the matching pair with the lowest ids.
 
     Surgeries are not paired with every diagnosis. A surgery has a match exactly if the last entry of the
     complication is one, which settles the surgery; the first diagnosis that fits it is looked up after.
     """
-    cutoff = rules.cutoff()
-    described = {
-        "complication": F.col("condition"),
-        "complication_time": F.col("date_time_diagnosed"),
-        "report_month": month_of("date_time_diagnosed"),
-        "complication_entered": F.to_date("date_created"),
-    }
-    diagnoses = (
-        shelter.diagnoses(conditions)
-        .where(months.covers("date_time_diagnosed") & cutoff.admits("date_time_diagnosed"))
-        .select("exam_condition_id", "animal_id", *named(described))
-        .transform(first_per_group, [*COMPLICATION_IN_MONTH, "complication_entered"], ["exam_condition_id"])
-    )
+    diagnoses = records.diagnoses.where(F.col("complication").isin(*conditions))
     last_entries = diagnoses.groupBy(*COMPLICATION_IN_MONTH).agg(F.max("complication_entered").alias("last_entry"))
     pair = [*TYPE_IN_MONTH, "complication"]
     return (
-        at_known_sites(shelter, treatments, cutoff)
-        .transform(salted_join, last_entries, ["animal_id", "report_month"])
+        first_per_group(surgeries, [*TYPE_IN_MONTH, "surgery_entered"], ["exam_treatment_id"])
+        .join(last_entries, ["animal_id", "report_month"])
         .where(days_between("surgery_entered", "last_entry") >= LEAST_DAYS_AFTER)
         .transform(first_per_group, pair, ["exam_treatment_id"])
         .join(diagnoses, list(COMPLICATION_IN_MONTH))
         .withColumn("days_after", days_between("surgery_entered", "complication_entered"))
         .where(F.col("days_after") >= LEAST_DAYS_AFTER)
         .transform(first_per_group, pair, ["exam_condition_id"])
-        .transform(housed_on_site, shelter)
+        .transform(records.with_details)
         .withColumn("complication_date", F.to_date("complication_time"))
-        .drop("last_entry", "first_location", "first_location_time")
+        .drop("last_entry", *HOUSING)
     )
 
 
@@ -197,20 +166,8 @@ def closest_surgeries(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_details(surgeries: DataFrame, shelter: Shelter) -> DataFrame:
-    """Keep animals of known species, and add their details, the surgical team and the site group."""
-    return (
-        surgeries.join(shelter.animals(), "animal_id")
-        .transform(shelter.with_person, "performed_by", "surgeon_name")
-        .transform(shelter.with_person, "assistant_id", "assistant_name")
-        .withColumn("site_group", classify("site", vocab.SITE_GROUPS))
-    )
-
-
-def _with_report_details(surgeries: DataFrame, shelter: Shelter) -> DataFrame:
-    return with_details(surgeries, shelter).withColumns(
-        {"species": species_bucket("species"), "sex": repaired_sex("sex", "surgery_type")}
-    )
+def _as_reported(surgeries: DataFrame) -> DataFrame:
+    return surgeries.withColumns({"species": species_bucket("species"), "sex": repaired_sex("sex", "surgery_type")})
 
 
 def _multiple_if(condition: Column) -> Column:

@@ -28,14 +28,16 @@ def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFA
     """One row per month, animal and category: its first surgery, and the days since its latest intake."""
     cutoff = rules.cutoff(Cutoff.BEFORE_LAST_DAY)
     earliest = ("surgery_time", "medication")
+    animals = shelter.animals_of_known_age(*vocab.CATS_AND_DOGS, vocab.RABBIT)
     return (
         _surgeries_with_intake(shelter, months, cutoff, rules)
         .transform(first_per_group, [*WAIT, "intake_date"], earliest)
         .join(_surgical_stages(shelter, months, cutoff), ["animal_id", "report_month"])
-        .join(shelter.animals_of_known_age(*vocab.CATS_AND_DOGS, vocab.RABBIT), "animal_id")
+        .join(animals.drop("name"), "animal_id")
         .withColumn("intake_age", weeks_between("birth_date", "intake_date"))
         .where(F.col("intake_age") >= LEAST_INTAKE_AGE_WEEKS)
         .transform(first_per_group, WAIT, earliest)
+        .join(animals.select("animal_id", "name"), "animal_id")
         .withColumns({"wait_days": days_between("intake_time", "surgery_time"), "goal_days": _goal_days()})
         .select(
             *WAIT,

@@ -17,6 +17,7 @@ from pawledger.functions.labels import kitten_band, surgery_category
 from pawledger.models.additive import predict
 from pawledger.operators.months import MonthRange, shift_month
 from pawledger.operators.nearby import Nearby, Within
+from pawledger.operators.skew import hot_key_join
 from pawledger.sources.shelter import Shelter
 
 # Ages in weeks at which a new age class begins.
@@ -51,9 +52,10 @@ def kitten_risk(shelter: Shelter, months: MonthRange) -> DataFrame:
 
 def complication_risk(shelter: Shelter, months: MonthRange) -> DataFrame:
     """The chance that a complication follows a surgery within 30 days."""
+    surgeries = shelter.surgeries()
     examples = (
-        with_follow_up(shelter.surgeries(), shelter)
-        .join(shelter.animals(), "animal_id", "left")
+        with_follow_up(surgeries, shelter)
+        .transform(hot_key_join, shelter.animals(), ["animal_id"], "left", surgeries.groupBy("animal_id").count())
         .withColumns(
             {
                 "complicated": flag(F.col("complications") > 0),
@@ -92,7 +94,7 @@ def _with_intake_features(intakes: DataFrame, animals: DataFrame) -> DataFrame:
         "species_and_age": F.concat_ws("/", "species", _age_class(age)),
         "season": F.month("intake_time"),
     }
-    return intakes.join(animals, "animal_id").withColumns(features)
+    return hot_key_join(intakes, animals, ["animal_id"]).withColumns(features)
 
 
 def _age_class(weeks: Column) -> Column:

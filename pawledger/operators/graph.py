@@ -5,14 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pawledger.operators.groups import stack, with_group_totals
-from pawledger.storage import materialize
+from pawledger.operators.skew import Prepartitioned
+from pawledger.storage import materialize, scratch_folder
 
-# Most nodes are reached early. Dropping them now and then keeps the last steps of a search small.
-STEPS_BETWEEN_PRUNING = 4
+ROWS_PER_PARTITION = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,26 +41,52 @@ def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each ``node`` that a source can reach its ``distance``, and the least ``source`` that near.
 
     ``hubs`` has the columns node, hub and side; nodes on opposite sides of a hub are neighbours. Sources are
-    passed on hub by hub, so the neighbours of a crowded hub are never paired up.
+    passed on hub by hub, so the neighbours of a crowded hub are never paired up. The hubs are partitioned once,
+    and again whenever half of their nodes have been left behind, so a step shuffles nothing but its frontier.
     """
-    hubs = materialize(hubs.toDF("node", "hub", "side"), "hubs")
-    rings = [materialize(sources.toDF("node").distinct().withColumn("source", F.col("node")), "ring")]
+    spark, folder = hubs.sparkSession, scratch_folder(hubs.sparkSession, "rings")
+
+    def written(ring: DataFrame, distance: int) -> tuple[DataFrame, int]:
+        size = Observation()
+        ring.observe(size, F.count("*").alias("nodes")).write.parquet(f"{folder}/distance={distance}")
+        return spark.read.schema(ring.schema).parquet(f"{folder}/distance={distance}"), size.get.get("nodes", 0)
+
+    ring, size = written(sources.toDF("node").distinct().withColumn("source", F.col("node")), 0)
+    index, previous, left_behind = _HubIndex(hubs.toDF("node", "hub", "side")), ring, 0
     for distance in count(1):
-        offers = (
-            hubs.join(rings[-1], "node")
-            .groupBy("hub", (~F.col("side")).alias("side"))
-            .agg(F.min("source").alias("source"))
-        )
-        # The neighbours of a ring lie in it or in the rings on either side, so no older one can recur.
-        known = stack(*rings[-2:]).select("node")
-        reached = hubs.join(offers, ["hub", "side"]).groupBy("node").agg(F.min("source").alias("source"))
-        ring = materialize(reached.join(known, "node", "left_anti"), "ring")
-        if ring.isEmpty():
+        if not size:
             break
-        if distance % STEPS_BETWEEN_PRUNING == 0:
-            hubs = materialize(hubs.join(stack(*rings[-STEPS_BETWEEN_PRUNING:]), "node", "left_anti"), "hubs")
-        rings.append(ring)
-    return stack(*(ring.withColumn("distance", F.lit(distance)) for distance, ring in enumerate(rings)))
+        # The neighbours of a ring lie in it or in the rings on either side, so no older one can recur.
+        reached = index.neighbours(ring).join(stack(previous, ring), "node", "left_anti")
+        previous, left_behind = ring, left_behind + size
+        ring, size = written(reached, distance)
+        if size and 2 * left_behind > index.nodes:
+            spent = spark.read.schema(ring.schema).parquet(folder).where(F.col("distance") < distance)
+            index, left_behind = _HubIndex(index.released().join(spent, "node", "left_anti")), 0
+    index.released()
+    return spark.read.schema(f"{ring.schema.toDDL()}, distance int").parquet(folder)
+
+
+class _HubIndex:
+    """Stored hubs, cached once partitioned by node and once by hub. A lost partition is read again."""
+
+    def __init__(self, hubs: DataFrame) -> None:
+        self.stored = materialize(hubs, "hubs")
+        self.nodes, rows = self.stored.agg(F.approx_count_distinct("node"), F.count("*")).first()
+        partitions = max(hubs.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION)
+        self.by_node, self.by_hub = (Prepartitioned(self.stored, key, partitions) for key in ("node", "hub"))
+
+    def neighbours(self, ring: DataFrame) -> DataFrame:
+        """Each neighbour of the ring with the least source on offer to it."""
+        least = F.min("source").alias("source")
+        offers = self.by_node.join(ring).groupBy("hub", F.col("side").alias("from_side")).agg(least)
+        return self.by_hub.join(offers).where("side != from_side").groupBy("node").agg(least)
+
+    def released(self) -> DataFrame:
+        """Free the caches, and return the hubs as stored."""
+        for side in (self.by_node, self.by_hub):
+            side.rows.unpersist()
+        return self.stored
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pawledger.functions.columns import ColumnOrName, named
 Combiner = Callable[[ColumnOrName], Column]
 
 GROUP_SALTS = 1024
-LOOKUP_COPIES = 4
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -56,22 +55,6 @@ def with_group_totals(
     return salted.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a lookup with one row per key that may be too large to broadcast. Null keys match each other.
-
-    The rows of a key are dealt over several copies of its lookup row. As both sides are shuffled anew,
-    adaptive execution can split whatever is still too large. ``how`` is inner, left, left_semi or left_anti.
-    """
-    salt = F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_COPIES))
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    copies = lookup.withColumnsRenamed(theirs).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))
-    )
-    same_key = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
-    joined = rows.withColumn("_salt", salt).join(copies, [*same_key, F.col("_salt") == F.col("_copy")], how)
-    return joined.drop("_salt", "_copy", *theirs.values())
-
-
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
     """Rank the rows of each group by a falling count; ties share a rank.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName
 from pawledger.functions.dates import duration
-from pawledger.operators.groups import Combiner, salted_join, stack
+from pawledger.operators.groups import Combiner, stack
+from pawledger.operators.skew import hot_key_join
 from pawledger.operators.timeline import Running, Timeline
 
 POSITIONS_PER_ROW = 4096
@@ -84,7 +85,7 @@ def overlaps(many: DataFrame, few: DataFrame, keys: Sequence[str], bucket_days:
     theirs = {"start_time": "_other_start", "end_time": "_other_end", "_starts_here": "_other_starts_here"}
     common = {"start_time": F.greatest("start_time", "_other_start"), "end_time": F.least("end_time", "_other_end")}
     return (
-        salted_join(in_buckets(many), in_buckets(few).withColumnsRenamed(theirs), [*keys, "_bucket"])
+        hot_key_join(in_buckets(many), in_buckets(few).withColumnsRenamed(theirs), [*keys, "_bucket"])
         # Two intervals may share several buckets, but only in one of them does either start.
         .where(F.col("_starts_here") | F.col("_other_starts_here"))
         .withColumns(common)

@@ -25,19 +25,23 @@ def hot_key_join(
     them. An estimate will do, as it affects only the balance. Null keys match each other. ``how`` is inner,
     left, left_semi or left_anti.
     """
-    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
-    largest = sizes.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(largest.select(*keys, salts.alias("_salts")))
+    hot = _hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
+    return null_safe_join(_salted(rows, hot, keys), _copied(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
-    # The partition separates equal rows. Unlike a row's position, it stays the same when a task is run again.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col("_salts"))
-    salted = null_safe_join(rows, hot, keys, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
-    copies = null_safe_join(lookup, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0))))
-    )
-    return null_safe_join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+class Prepartitioned:
+    """The large side of many ``hot_key_join`` calls, shuffled only once and cached. Its key is never null."""
+
+    def __init__(self, rows: DataFrame, key: str, partitions: int) -> None:
+        self.key, self.hot = key, materialize(_hot_keys(rows.groupBy(key).count(), [key]), "hot-keys")
+        dealt = _salted(rows, self.hot, [key]).repartition(partitions, key, "_salt")
+        self.rows = dealt.sortWithinPartitions(key, "_salt").persist()
+        # The planner trusts the partitioning of a cache only once it is filled.
+        self.rows.count()
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join, for which only the lookup moves."""
+        return self.rows.join(_copied(lookup, self.hot, [self.key]), [self.key, "_salt"]).drop("_salt")
 
 
 def measured_join(
@@ -53,8 +57,34 @@ def measured_join(
     return hot_key_join(rows, lookup, keys, how, lookup.select(*keys, size) if size else None)
 
 
+def only_of(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a cohort. Its keys are broadcast if the files behind it are small enough."""
+    keys = cohort.select(key).distinct()
+    if fits_broadcast(keys):
+        return null_safe_join(rows, F.broadcast(keys), [key], "left_semi")
+    return measured_join(rows, keys, [key], "left_semi")
+
+
 def null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, where null matches null. The keys of ``rows`` are the ones returned."""
     theirs = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
     return rows.join(others.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    large = sizes.toDF(*keys, "_rows").where(F.col("_rows") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    return large.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The partition separates equal rows. Unlike a row's position, it stays the same when a task is run again.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col("_salts")), F.lit(0))
+    return null_safe_join(rows, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+
+def _copied(lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
+    return null_safe_join(lookup, F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(salts)).drop("_salts")

@@ -1,10 +1,12 @@
 """Ordered operations on the rows of a key that never put the whole key in one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, which a catch-all record turns into hours.
-A ``Timeline`` cuts each key's rows into sections, usually days, and works in two steps. First every section
-is windowed alone. Then only the rows at the edges of a key's sections meet, to settle what crosses from one
-section to the next, while the rows inside a section stay apart. The input is read once, and the result is
-exactly that of the single window.
+A ``Timeline`` cuts each key's rows into sections and works in two steps. First every section is windowed alone.
+Then only the rows at the edges of a key's sections meet, to settle what crosses from one section to the next,
+while the rows inside a section stay apart. The result is exactly that of the single window.
+
+Sections end where Spark's range partitioning of the rows does, so none is larger than a partition, however the
+times and ids are spread.
 """
 
 from __future__ import annotations
@@ -19,13 +21,6 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column, differs, named
 
-ID_BLOCK_BITS = 14
-
-
-def id_block(identifier: ColumnOrName) -> Column:
-    """The number of the block of consecutive ids that an id lies in; a section for rows ordered by id."""
-    return F.shiftright(identifier, ID_BLOCK_BITS)
-
 
 @dataclass(frozen=True)
 class Running:
@@ -54,25 +49,17 @@ class Timeline:
     Attributes:
         keys: The columns that identify one history.
         order: Sort keys under which no two rows of a history tie.
-        section: A value that is never null and stays the same along a stretch of the order.
+        stretch: Values that stay the same along a stretch of the order, and cut sections finer still.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
-    section: Column
+    stretch: Sequence[Column] = ()
 
     @classmethod
     def by_day(cls, keys: Sequence[str], time: str, *tiebreak: ColumnOrName) -> Timeline:
-        """Rows in time order, in sections of one day."""
-        return cls(keys, [time, *tiebreak], F.to_date(time))
-
-    @classmethod
-    def by_instant_and_id(cls, keys: Sequence[str], time: str, identifier: str) -> Timeline:
-        """Rows in time and then id order, for keys that already span no more than a day or a month.
-
-        What can still crowd such a key is copies of one entry, so a section is a block of ids at an instant.
-        """
-        return cls(keys, [time, identifier], F.struct(time, id_block(identifier)))
+        """Rows in time order, in sections of at most one day."""
+        return cls(keys, [time, *tiebreak], [F.to_date(time)])
 
     def neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` and ``next_<column>`` for each of ``columns``.
@@ -145,7 +132,8 @@ class Timeline:
         )
 
     def _sectioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_section", self.section)
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return ranges.withColumn("_section", F.struct(F.spark_partition_id(), *self.stretch))
 
     @staticmethod
     def _with_lane(rows: DataFrame, on_edge: Column) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.cohorts import clinic, dental, infection, kittens, stays, surgery, waits
+from pawledger.cohorts.surgical_records import SurgicalRecords, surgical_records
 from pawledger.plans.period import ReportPeriod
 from pawledger.rules import Rules
+from pawledger.session import concurrently
 from pawledger.sinks.reports import Tables
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize, materialize_all
@@ -37,13 +39,17 @@ SUMMARY_TABLES = {
     "clinic": ("summary",),
 }
 
+SURGICAL_REPORTS = ("surgery", "dental")
+
 
 def passes(reports: Collection[str]) -> list[list[str]]:
-    """Group reports by the pass over the records that they need. The infection reports share one."""
+    """Group reports by the pass over the records that they need. Infection reports share one, as do surgical ones."""
     if unknown := [report for report in reports if report not in DETAIL_TABLES]:
         raise ValueError(f"There is no report called {unknown[0]!r}; choose from {', '.join(DETAIL_TABLES)}.")
     infections = [disease.name for disease in vocab.DISEASES if disease.name in reports]
-    groups = [infections, *([report] for report in dict.fromkeys(reports) if report not in infections)]
+    surgical = [report for report in SURGICAL_REPORTS if report in reports]
+    others = ([report] for report in dict.fromkeys(reports) if report not in infections + surgical)
+    groups = [infections, surgical, *others]
     return [group for group in groups if group]
 
 
@@ -52,9 +58,9 @@ def build(reports: Sequence[str], shelter: Shelter, period: ReportPeriod, rules:
     diseases = [disease for disease in vocab.DISEASES if disease.name in reports]
     if diseases:
         return _infection_tables(diseases, shelter, period, rules)
+    if reports[0] in SURGICAL_REPORTS:
+        return _surgical_tables(reports, shelter, period, rules)
     builders = {
-        "surgery": _surgery_tables,
-        "dental": _dental_tables,
         "kitten": _kitten_tables,
         "stay": _stay_tables,
         "wait": _wait_tables,
@@ -89,11 +95,16 @@ def _infection_tables(
     return {disease.name: tables_of(disease) for disease in diseases}
 
 
-def _surgery_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tables:
+def _surgical_tables(reports: Sequence[str], shelter: Shelter, period: ReportPeriod, rules: Rules) -> dict[str, Tables]:
+    records = surgical_records(shelter, period.span, rules, dental_only="surgery" not in reports, shared=True)
+    builders = {"surgery": _surgery_tables, "dental": _dental_tables}
+    return dict(zip(reports, concurrently(shelter.spark, lambda report: builders[report](records, period), reports)))
+
+
+def _surgery_tables(records: SurgicalRecords, period: ReportPeriod) -> Tables:
     """Surgeries, their complications, dashboard rows, and the complication shares of spays and neuters."""
     performed, complications = materialize_all(
-        surgeries=surgery.performed(shelter, period.span, rules),
-        complications=surgery.complications(shelter, period.span, rules),
+        surgeries=surgery.performed(records), complications=records.with_occurrence(surgery.complications(records))
     )
     dashboard = surgery.dashboard_rows(performed, complications)
     tables = {
@@ -106,11 +117,11 @@ def _surgery_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tab
     return tables
 
 
-def _dental_tables(shelter: Shelter, period: ReportPeriod, rules: Rules) -> Tables:
+def _dental_tables(records: SurgicalRecords, period: ReportPeriod) -> Tables:
     """Dental surgeries, their complications, and one dashboard row per animal and month."""
     performed, complications = materialize_all(
-        surgeries=dental.surgeries(shelter, period.details, rules),
-        complications=dental.complications(shelter, period.details, rules),
+        surgeries=period.detail_rows(dental.surgeries(records)),
+        complications=period.detail_rows(records.with_occurrence(dental.complications(records))),
     )
     dashboard = surgery.dashboard_rows(performed, complications).drop("surgery_category", "performed_by")
     return {"numerator": complications, "denominator": performed, "dashboard": dashboard}

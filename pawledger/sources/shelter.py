@@ -16,8 +16,8 @@ from pawledger import vocabulary as vocab
 from pawledger.functions.columns import first_match
 from pawledger.functions.text import full_name
 from pawledger.operators.densify import grid
-from pawledger.operators.groups import salted_join
 from pawledger.operators.months import ALL_MONTHS, MonthRange
+from pawledger.operators.skew import hot_key_join
 from pawledger.sources.schemas import BUCKET, TABLES, Table
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -109,7 +109,10 @@ class Shelter:
         places = self.table("ref_locations")
         if self.is_small("ref_locations"):
             return rows.join(F.broadcast(places), "location_id", how)
-        return salted_join(rows, places, ["location_id"], how)
+        if rows.isStreaming:
+            # A stream cannot be counted beforehand, but its batches are bounded.
+            return rows.join(places, "location_id", how)
+        return hot_key_join(rows, places, ["location_id"], how)
 
     def animals(self, *species: str) -> DataFrame:
         """The animals of the given species, or of any known one."""
@@ -154,12 +157,16 @@ class Shelter:
         return self.diagnoses(conditions, months).withColumns(described)
 
     def surgeries(self, months: MonthRange = ALL_MONTHS, also: Collection[str] = ()) -> DataFrame:
-        """Dated treatments named like a surgery of the code table, or like one of ``also``."""
+        """Dated treatments that are ``reported``."""
+        treatments = self.table("exam_treatment", months).where(F.col("status_date_time").isNotNull())
+        return self.reported(treatments, "medication", also)
+
+    def reported(self, treatments: DataFrame, name: str, also: Collection[str] = ()) -> DataFrame:
+        """The treatments whose column ``name`` holds a surgery of the code table, or one of ``also``."""
         names = self.table("ref_code").where(F.col("kind") == "surgery").select("label")
         if also:
             names = names.union(grid(self.spark, label=also))
-        treatments = self.table("exam_treatment", months).where(F.col("status_date_time").isNotNull())
-        return self._join_codes(treatments, names.toDF("medication"), "medication", "left_semi")
+        return self._join_codes(treatments, names.toDF(name), name, "left_semi")
 
     def stages(self, months: MonthRange = ALL_MONTHS) -> DataFrame:
         """The dated rows of the status history that have a known ``stage``."""

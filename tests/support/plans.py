@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Steps that pair all rows, leave the JVM, or put a whole table in one window.
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)"
@@ -19,11 +22,29 @@ def assert_plan_scales(rows: DataFrame) -> None:
     assert not re.search(UNSCALABLE, plan_of(rows))
 
 
+def before_every_write(look_at: Callable[[DataFrame], None]) -> AbstractContextManager:
+    """While this is open, ``look_at`` sees each DataFrame that a job writes, and so the plans behind its result."""
+    write = DataFrameWriter.parquet
+
+    def look_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        look_at(writer._df)
+        write(writer, *arguments, **options)
+
+    return mock.patch.object(DataFrameWriter, "parquet", look_and_write)
+
+
+def scans_of(rows: DataFrame) -> Counter:
+    """How often a plan reads each source table."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return Counter(leaf.relation().location().rootPaths().head().getName().removesuffix(".parquet") for leaf in files)
+
+
 def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     """Compute ``rows`` and give, for each shuffle on the way, the bytes in each of its partitions."""
     plan = rows._jdf.queryExecution().executedPlan()
     plan.execute().count()
-    return list(_shuffle_sizes(plan.executedPlan()))
+    return list(_shuffle_sizes(plan.executedPlan())) if plan.nodeName() == "AdaptiveSparkPlan" else []
 
 
 def _shuffle_sizes(node) -> Iterator[list[int]]:

@@ -11,6 +11,7 @@ import pytest
 from pawledger import MonthRange, Rules, plain_sql
 from pawledger import vocabulary as vocab
 from pawledger.cohorts import clinic, dental, euthanasia, infection, inventory, kittens, stays, surgery, waits
+from pawledger.cohorts.surgical_records import surgical_records
 from pawledger.defaults import HISTORY
 from pawledger.session import concurrently
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
@@ -20,6 +21,11 @@ MARCH = MonthRange.single(date(2025, 3, 1))
 WHOLE_LAST_DAY = Rules(whole_last_day=True)
 
 
+def from_shelter(cohort):
+    """A surgical cohort that takes the same arguments as the other cohorts."""
+    return lambda *arguments, **options: cohort(surgical_records(*arguments, **options))
+
+
 def animals_in(rows) -> list[int]:
     return [animal for (animal,) in rows_of(rows, "animal_id")]
 
@@ -39,7 +45,7 @@ def test_a_month_closes_at_midnight_unless_the_whole_last_day_is_asked_for(recor
         records.diagnosis(animal, "Diarrhea", time)
         records.treatment(animal, "Biopsy", time)
     shelter = shelter_of(records)
-    for cohort in (infection.cases, surgery.performed):
+    for cohort in (infection.cases, from_shelter(surgery.performed)):
         assert animals_in(cohort(shelter)) == [1]
         assert animals_in(cohort(shelter, rules=WHOLE_LAST_DAY)) == [1, 2]
 
@@ -122,12 +128,12 @@ def test_surgeries_of_one_exam_are_multiple_and_count_once_as_dental(records, sh
         records.treatment(cat, name, "2025-03-04 10:00", exam_id=1)
     records.treatment(cat, "Dental Extraction", "2025-03-09", exam_id=2)
     shelter = shelter_of(records)
-    assert rows_of(surgery.performed(shelter), "surgery_date", "refined_category", "occurrence") == [
+    assert rows_of(surgery.performed(surgical_records(shelter)), "surgery_date", "refined_category", "occurrence") == [
         ("2025-03-04", "Multiple", 1),
         ("2025-03-04", "Multiple", 1),
         ("2025-03-09", "Dental", 3),
     ]
-    combined = rows_of(dental.surgeries(shelter), "surgery_date", "combined")
+    combined = rows_of(dental.surgeries(surgical_records(shelter)), "surgery_date", "combined")
     assert combined == [("2025-03-04", True), ("2025-03-09", False)]
 
 
@@ -136,7 +142,7 @@ def test_only_animals_that_were_never_on_site_are_left_out(records, shelter_of):
         records.treatment(records.animal(animal_id=animal), "Biopsy", "2025-03-04")
         for place in places:
             records.move(animal, place, "2025-03-01")
-    kept = rows_of(surgery.performed(shelter_of(records)), "animal_id", "first_location")
+    kept = rows_of(surgery.performed(surgical_records(shelter_of(records))), "animal_id", "first_location")
     assert kept == [(1, None), (3, "Ward"), (4, None)]
 
 
@@ -145,7 +151,9 @@ def test_a_complication_may_be_entered_two_days_early_and_wins_the_dashboard_row
         records.treatment(records.animal(animal_id=animal), "Orchidectomy", "2025-03-10")
         records.diagnosis(animal, "Surgical complication", found)
     shelter = shelter_of(records)
-    dashboard = surgery.dashboard_rows(surgery.performed(shelter), surgery.complications(shelter))
+    dashboard = surgery.dashboard_rows(
+        surgery.performed(surgical_records(shelter)), surgery.complications(surgical_records(shelter))
+    )
     assert rows_of(dashboard, "animal_id", "comp_type") == [(1, "Comp"), (2, "NoComp")]
 
 
@@ -155,8 +163,10 @@ def test_dental_complications_are_thinned_across_the_month_or_per_animal(records
         records.diagnosis(animal, "Ranula", f"2025-03-0{day} 12:00")
         records.diagnosis(animal, "Surgical complication", f"2025-03-0{day} 13:00")
     shelter = shelter_of(records)
-    assert animals_in(dental.complications(shelter)) == [3]
-    assert animals_in(dental.complications(shelter, rules=Rules(dental_gaps_per_animal=True))) == [1, 2, 3]
+    assert animals_in(dental.complications(surgical_records(shelter))) == [3]
+    assert animals_in(
+        dental.complications(surgical_records(shelter, rules=Rules(dental_gaps_per_animal=True)))
+    ) == [1, 2, 3]
 
 
 def test_a_wait_starts_at_the_latest_intake_strictly_before_the_surgery(records, shelter_of):
@@ -198,7 +208,7 @@ def test_clinic_products_are_classed_and_a_dropped_first_line_is_not_replaced(re
     [
         ("infection_cases", infection.cases),
         ("infection_intake_cohort", infection.intake_cohort),
-        ("surgery_complications", surgery.complications),
+        ("surgery_complications", from_shelter(surgery.complications)),
         ("stay_cohorts", partial(stays.all_stays, months=HISTORY)),
     ],
 )
@@ -213,7 +223,7 @@ MONTHLY_COHORTS = {
     "population": infection.population,
     "kittens": kittens.mortality_rows,
     "stays": stays.all_stays,
-    "complications": surgery.complications,
+    "complications": from_shelter(surgery.complications),
     "waits": waits.waits,
 }
 

@@ -13,17 +13,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pawledger.operators import densify, graph, groups, intervals
+from pawledger.operators import densify, graph, groups, intervals, skew
 from pawledger.operators.asof import AsOf
 from pawledger.operators.nearby import Nearby, Within
 from pawledger.operators.timeline import Running, Timeline
 from tests.support import brute_force
 from tests.support.compare import assert_same_frames, assert_same_rows, rows_of, tuples
+from tests.support.plans import shuffle_sizes
 
 START = datetime(2025, 2, 25)
 TIMELINES = {
     "by day": lambda: Timeline.by_day(["key"], "time", "id"),
-    "by instant": lambda: Timeline.by_instant_and_id(["key"], "time", "id"),
+    "by range": lambda: Timeline(["key"], ["time", "id"]),
 }
 
 
@@ -197,6 +198,22 @@ def test_nearest_sources_prefers_the_least_of_equally_near_ones(spark):
     ]
 
 
+def test_nearest_sources_follows_a_long_chain_to_its_end(spark):
+    path = [(node + side, node, bool(side)) for node in range(40) for side in (0, 1)]
+    found = graph.nearest_sources(spark.createDataFrame(path, "n long, h long, s boolean"), spark.range(1))
+    assert rows_of(found, "node", "distance") == [(node, node) for node in range(41)]
+
+
+def test_joins_to_a_prepartitioned_table_shuffle_only_the_lookup(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large = skew.Prepartitioned(session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), "key", 8)
+    joined = large.join(session.range(3).toDF("key"))
+    assert joined.count() == 10_002
+    assert sum(map(sum, shuffle_sizes(joined))) < 2000
+    large.rows.unpersist()
+
+
 def test_first_and_last_per_group(events, whole_key):
     numbered = events.withColumns({"n": F.row_number().over(whole_key), "last": F.lead("id").over(whole_key).isNull()})
     assert_same_frames(numbered.where("n = 1"), groups.first_per_group(events, ["key"], ["time", "id"]))
@@ -212,10 +229,12 @@ def test_group_totals_and_ranks(events):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join(spark, events, how):
+def test_hot_key_join(spark, events, how, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     lookup = spark.createDataFrame([(1, "one"), (None, "none"), (9, "nine")], "value long, word string")
     plain = events.join(lookup.toDF("other", "word"), F.col("value").eqNullSafe(F.col("other")), how)
-    assert_same_frames(groups.salted_join(events, lookup, ["value"], how), plain.drop("other"))
+    for join in (skew.hot_key_join, skew.measured_join):
+        assert_same_frames(join(events, lookup, ["value"], how), plain.drop("other"))
 
 
 @pytest.mark.parametrize("size", [1, 10, 11, 70])

@@ -9,7 +9,7 @@ import pytest
 from pawledger import plain_sql
 from pawledger.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import assert_plan_scales
+from tests.support.plans import assert_plan_scales, before_every_write
 
 STATED = sorted(path.stem for path in plain_sql.PACKAGE_FOLDER.glob("*/sql/*.sql") if path.stem in QUERIES)
 
@@ -26,8 +26,9 @@ def comparisons(request, spark, sample_dir, awkward_dir):
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with before_every_write(assert_plan_scales):
+        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from pawledger import MonthRange, Shelter
-from pawledger.analytics import census, diagnoses, histories, housing, stages, surgical_quality
+from pawledger.analytics import census, contacts, diagnoses, estimates, histories, housing, stages, surgical_quality
 from pawledger.audits import chart_review, entries
-from pawledger.cohorts import infection, kittens, stays, surgery, waits
+from pawledger.cohorts import clinic, infection, kittens, stays, surgery, waits
+from pawledger.cohorts.surgical_records import surgical_records
+from pawledger.models import risks
+from pawledger.operators.intervals import overlap_hubs, with_start_ranks
+from pawledger.operators.skew import hot_key_join
+from pawledger.operators.timeline import Timeline
+from pawledger.plans.reports import run_reports
 from pawledger.sources.schemas import TABLES
-from tests.support.plans import plan_of, shuffle_sizes
+from tests.support.plans import before_every_write, plan_of, scans_of, shuffle_sizes
 from tests.support.records import Records
 
 ROWS = 30_000
@@ -25,7 +32,14 @@ JOBS = {
     "population at risk": lambda shelter: infection.population(shelter, SPRING),
     "kittens": lambda shelter: kittens.mortality_rows(shelter, SPRING),
     "stays": lambda shelter: stays.all_stays(shelter, SPRING),
-    "surgeries": surgery.performed,
+    "surgeries": lambda shelter: surgery.performed(surgical_records(shelter)),
+    "surgery register": surgery.register,
+    "stay quantiles": estimates.stay_quantiles,
+    "stay length": lambda shelter: risks.stay_length(shelter, MonthRange.single(SPRING.last)),
+    "complication risk": lambda shelter: risks.complication_risk(shelter, MonthRange.single(SPRING.last)),
+    "clinic": lambda shelter: clinic.complications(
+        clinic.surgeries(shelter.table("clinic_invoice")), shelter.table("clinic_animal")
+    ),
     "waits": waits.waits,
     "timeline": histories.timeline,
     "treatment context": histories.treatment_context,
@@ -44,6 +58,7 @@ def crowded(spark, tmp_path_factory) -> Shelter:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     records = Records()
 
     def drawn(size: int, seed: int):
@@ -55,6 +70,8 @@ def crowded(spark, tmp_path_factory) -> Shelter:
     time = F.lit(SPRING.first).cast("timestamp_ntz") + F.make_dt_interval(mins=drawn(90 * 24 * 60, 2).cast("int"))
     cells = {
         "animal_id": F.when(drawn(3, 3) == 0, 0).otherwise(drawn(ROWS // 3, 4)),
+        "animal_code": F.when(drawn(3, 3) == 0, 0).otherwise(drawn(ROWS // 3, 4)),
+        "product_name": F.lit("Spay"),
         "location_id": F.when(drawn(3, 5) == 0, 0).otherwise(drawn(200, 6)),
         "species_id": code("species", "Cat"),
         "condition_id": code("condition", "URI, feline", "Surgical complication"),
@@ -82,19 +99,63 @@ def crowded(spark, tmp_path_factory) -> Shelter:
     return Shelter.from_folder(session, folder).with_tables(**generated)
 
 
-def heaviest_share(rows) -> float:
-    """The largest partition of any shuffle, as a share of the largest shuffle."""
-    shuffles = shuffle_sizes(rows)
+def heaviest_share(job, *arguments) -> float:
+    """The largest partition of any shuffle of a job, written steps included, as a share of its largest shuffle."""
+    shuffles = []
+    with before_every_write(lambda written: shuffles.extend(shuffle_sizes(written))):
+        shuffles.extend(shuffle_sizes(job(*arguments)))
     return max(map(max, shuffles)) / max(map(sum, shuffles))
 
 
 def test_a_plain_shuffle_by_animal_would_be_lopsided(crowded):
-    assert heaviest_share(crowded.table("history_status").repartition("animal_id")) > 4 / PARTITIONS
+    assert heaviest_share(crowded.table("history_status").repartition, "animal_id") > 4 / PARTITIONS
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_no_task_gets_the_crowded_record(crowded, job):
-    assert heaviest_share(JOBS[job](crowded)) < 2 / PARTITIONS
+    assert heaviest_share(JOBS[job], crowded) < 2 / PARTITIONS
+
+
+@pytest.mark.parametrize("timeline", [Timeline.by_day(["key"], "time"), Timeline(["key"], ["sparse_id"])])
+def test_a_timeline_splits_a_key_with_one_day_or_sparse_ids(crowded, timeline):
+    one_day = "timestamp_ntz'2025-03-01' + make_dt_interval(0, 0, 0, id) AS time"
+    rows = crowded.spark.range(ROWS).selectExpr("id div 1000000 AS key", one_day, "xxhash64(id) AS sparse_id")
+    # The key has all the rows here, and its sections fall among the tasks by hash.
+    assert heaviest_share(timeline.neighbours, rows, "time") < 5 / PARTITIONS
+
+
+def test_equal_rows_of_a_hot_key_are_parted(spark):
+    rows = spark.range(ROWS, numPartitions=PARTITIONS).selectExpr("id div 1000000 AS key")
+    joined = hot_key_join(rows, spark.range(1).toDF("key").hint("merge"), ["key"])
+    assert min(sum(size > 0 for size in shuffle) for shuffle in shuffle_sizes(joined) if sum(shuffle) > 2000) > 4
+
+
+def test_twice_the_crowd_in_a_room_about_doubles_the_joined_rows(spark):
+    def joined_rows(animals: int) -> int:
+        start = "timestamp_ntz'2025-03-01' + make_dt_interval(0, 0, int(id))"
+        intervals = spark.range(animals).selectExpr(
+            "id AS animal_id", "0 AS location_id", f"{start} AS start_time", f"{start} + INTERVAL 9 DAYS AS end_time",
+            "explode(array(NULL, id div 64)) AS word", "shiftleft(1L, int(id % 64)) AS bit",
+        )
+        members = intervals.withColumn("member", F.struct("animal_id", "start_time", "word", "bit"))
+        hubs = overlap_hubs(with_start_ranks(members, "location_id", "member"), "location_id", "member")
+        return contacts.contacts_by_block(hubs.select("member.*", "hub", "side")).count()
+
+    assert 2 < joined_rows(2000) / joined_rows(1000) < 2.3
+
+
+@pytest.mark.parametrize(
+    ("reports", "scans"),
+    [
+        (["surgery", "dental"], {"exam_treatment": 1, "exam_condition": 1, "history_location": 1, "animal": 1}),
+        (["stay"], {"history_status": 1, "history_location": 1, "txn_visit": 2, "outcome_record": 1, "animal": 1}),
+    ],
+)
+def test_reports_share_their_scans(awkward, tmp_path, reports, scans):
+    plans = []
+    with before_every_write(lambda written: plans.append(scans_of(written))):
+        run_reports(reports, awkward, str(tmp_path), 2025, 9)
+    assert {table: sum(plans, Counter())[table] for table in scans} == scans
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.columns import flag
 from pawledger.functions.dates import month_of
 from pawledger.operators.groups import stack
-from pawledger.sinks.stored import StoredTable
+from pawledger.sinks.stored import Selection, StoredTable
 
 KEYS = ("diagnosis_month", "condition")
 
@@ -22,10 +22,10 @@ class DiagnosisCounts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = "diagnosis_month date, condition string, diagnoses bigint, late_diagnoses bigint, last_batch int"
-        self.counts = StoredTable(spark, folder, columns, KEYS)
+        self.counts = StoredTable(spark, folder, columns, "diagnosis_month", KEYS)
 
     def merge(self, batch: int, diagnoses: DataFrame) -> None:
-        """Add a load of ``Shelter.diagnoses``. Only the counts that it touches are written."""
+        """Add a load of ``Shelter.diagnoses``. Only the months that it touches are read."""
         added = diagnoses.where(F.col("date_time_diagnosed").isNotNull()).select(
             month_of("date_time_diagnosed").alias("diagnosis_month"),
             "condition",
@@ -34,7 +34,7 @@ class DiagnosisCounts:
             F.lit(batch).alias("last_batch"),
         )
         totals = (
-            stack(self.counts.read(), added)
+            stack(self.counts.read(Selection(added)), added)
             .groupBy(*KEYS)
             .agg(
                 F.sum("diagnoses").alias("diagnoses"),

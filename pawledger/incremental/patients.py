@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.dates import parse_date
 from pawledger.operators.groups import last_per_group, stack
-from pawledger.sinks.stored import StoredTable, matching
+from pawledger.sinks.stored import Selection, StoredTable, matching
 from pawledger.sources.schemas import QUARANTINE, TABLES
+from pawledger.storage import materialize
 
 
 class ClinicPatients:
@@ -19,20 +20,23 @@ class ClinicPatients:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.seen = StoredTable(spark, f"{folder}/seen", "source_file string, line_id bigint")
-        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", TABLES["clinic_animal"].schema.toDDL())
+        line = TABLES["clinic_animal"].schema.toDDL()
+        self.seen = StoredTable(spark, f"{folder}/seen", "source_file string, line_id bigint", partitioned_by="line_id")
+        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", line, partitioned_by="line_id")
         self.patients = StoredTable(
             spark,
             f"{folder}/patients",
             "animal_code string, line_id bigint, source_file string, animal_name string, species string, "
             "owner_last_name string, master_problems string, last_visit_date date, first_file string, "
             "versions bigint",
+            partitioned_by="animal_code",
             keys=("animal_code",),
         )
 
     def merge(self, batch: int, patient_lines: DataFrame) -> None:
         """Take in the lines of some exports: new codes are inserted and known ones updated."""
-        new = patient_lines.join(self.seen.read(), ["source_file", "line_id"], "left_anti")
+        seen = self.seen.read(Selection(patient_lines))
+        new = materialize(patient_lines.join(seen, ["source_file", "line_id"], "left_anti"), "new-lines")
         self.quarantine.apply(batch, new.where(F.isnull("animal_code")))
         candidates = new.where(F.col("animal_code").isNotNull()).withColumns(
             {"last_visit_date": parse_date("last_visit"), "first_file": F.col("source_file"), "versions": F.lit(1)}

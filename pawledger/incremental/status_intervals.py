@@ -9,6 +9,7 @@ from pawledger import vocabulary as vocab
 from pawledger.operators.groups import first_per_group, stack
 from pawledger.operators.timeline import Timeline
 from pawledger.sinks.stored import StoredTable, reaching
+from pawledger.storage import materialize
 
 
 class StatusIntervals:
@@ -18,14 +19,14 @@ class StatusIntervals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.changes = StoredTable(
-            spark, f"{folder}/changes", "animal_id bigint, valid_from timestamp_ntz, stage string, status string"
-        )
+        change = "animal_id bigint, valid_from timestamp_ntz, stage string, status string"
+        self.changes = StoredTable(spark, f"{folder}/changes", change, partitioned_by="animal_id")
         self.intervals = StoredTable(
             spark,
             f"{folder}/intervals",
             "animal_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, stage string, status string, "
             "is_current boolean",
+            partitioned_by="animal_id",
             keys=("animal_id", "valid_from"),
         )
 
@@ -33,8 +34,8 @@ class StatusIntervals:
         """Add a load of ``Shelter.stages``, and rebuild each animal's intervals from its earliest new row on."""
         usable = stages.where(F.col("status").isin(vocab.ACTIVE, vocab.INACTIVE))
         new = self.changes.append(batch, usable.withColumnRenamed("last_updated", "valid_from"))
-        affected = self.intervals.read(reaching(new, "animal_id", "valid_from", until="valid_to"))
-        later = self.changes.read(reaching(new, "animal_id", "valid_from", until="valid_from"), through=batch - 1)
+        affected = materialize(self.intervals.read(reaching(new, "animal_id", "valid_from", "valid_to")), "affected")
+        later = self.changes.read(reaching(new, "animal_id", "valid_from", "valid_from"), through=batch - 1)
         # The first affected interval may begin before any of these rows, and stands for all that came before.
         repaired = intervals_of(stack(new, later, affected.select(*new.columns)))
         self.intervals.apply(batch, repaired, replacing=affected)

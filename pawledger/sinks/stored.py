@@ -1,37 +1,56 @@
 """Tables that numbered batches keep current, on plain Parquet.
 
-A batch writes only the rows that it changes, to a folder of its own, and leaves a marker when it is done.
-Readers see marked folders only, and a batch that is marked already is skipped. A job that stops anywhere can
-therefore run its batches again without losing or doubling a row.
+A table is partitioned by month or by blocks of ids. A batch reads only the partitions that it touches, and writes
+only the rows that it changes, to a folder of its own. It ends by leaving a marker that lists the folders of each
+partition. Readers go by the latest marker, and a batch that has one is skipped, so a job that stops anywhere can
+run its batches again without losing or doubling a row.
 
-Now and then the whole table is written as a snapshot. Folders that are older than the last snapshot but one are
-never read again, and are left for the retention rules of the storage to remove.
+A partition that many batches have touched is compacted on its own. Folders that no recent marker lists are never
+read again, and are left for the retention rules of the storage to remove.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from pawledger import storage
 from pawledger.functions.columns import ColumnOrName, as_column
-from pawledger.operators.groups import last_per_group, salted_join, stack
+from pawledger.functions.dates import month_number
+from pawledger.operators.groups import last_per_group, stack
+from pawledger.operators.skew import hot_key_join
 
 DONE_MARKER = "_done"
 CHANGES = "changes"
-SNAPSHOT = "snapshot"
+COMPACTED = "compacted"
 
-Selection = Callable[[DataFrame], DataFrame]
+# Ids rise over time, so a batch mostly touches the latest few blocks. Blocks take turns among the partitions.
+ID_BLOCK_BITS = 12
+ID_PARTITIONS = 4096
+
+# For each partition, the folders that hold its rows.
+Partitions = dict[str, list[str]]
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The stored rows in the partitions that some ``changes`` fall in, or those of them that ``narrow`` keeps."""
+
+    changes: DataFrame
+    narrow: Callable[[DataFrame], DataFrame] | None = None
 
 
 def matching(changes: DataFrame, *columns: str) -> Selection:
-    """Selects the rows that agree with one of the ``changes`` in some columns."""
-    return lambda rows: salted_join(rows, changes.select(*columns).distinct(), columns, "left_semi")
+    """Selects the rows that agree with one of the ``changes`` in some columns, the partitioning one among them."""
+    return Selection(
+        changes, lambda rows: hot_key_join(rows, changes.select(*columns).distinct(), columns, "left_semi")
+    )
 
 
 def reaching(changes: DataFrame, key: str, time: str, until: ColumnOrName) -> Selection:
@@ -41,7 +60,7 @@ def reaching(changes: DataFrame, key: str, time: str, until: ColumnOrName) -> Se
     """
     earliest = changes.groupBy(key).agg(F.min(time).alias("_earliest"))
     is_reached = F.coalesce(as_column(until) >= F.col("_earliest"), F.lit(True))
-    return lambda rows: salted_join(rows, earliest, [key]).where(is_reached).drop("_earliest")
+    return Selection(changes, lambda rows: hot_key_join(rows, earliest, [key]).where(is_reached).drop("_earliest"))
 
 
 @dataclass(frozen=True)
@@ -52,30 +71,29 @@ class StoredTable:
         spark: The session that reads it.
         folder: Where it lies.
         columns: Its schema, as in ``"animal_id bigint, stage string"``.
+        partitioned_by: A column of dates, ids or codes. Rows with the same key must agree in it.
         keys: The columns that identify a row. The latest batch to write a key decides its row.
-        snapshot_every: After this many batches the whole table is written once, and readers start from there.
+        compact_after: A partition that lies in more folders than this is written anew as one.
     """
 
     spark: SparkSession
     folder: str
     columns: str
+    partitioned_by: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 20
+    compact_after: int = 20
 
     def read(self, only: Selection | None = None, through: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after batch ``through``.
+        """The table, or ``only`` some of it, as it stands or as it stood after batch ``through``.
 
-        ``only`` selects rows before their versions are compared, so the others are never shuffled. It may go
-        by the keys, or by any column if there are no keys or every batch says what it is ``replacing``.
+        A selection narrows the rows before their versions are compared, so the others are never shuffled. It may
+        go by the keys, or by any column if there are no keys or every batch says what it is ``replacing``.
         """
-        folders = self._current_folders(through)
-        schema = StructType.fromDDL(f"{self.columns}, _batch bigint, _present boolean")
-        rows = storage.read_folders(self.spark, folders, schema)
-        if folders and only:
-            rows = only(rows)
-        if self.keys and len(folders) > 1:
-            rows = last_per_group(rows, self.keys, ["_batch", "_present"])
-        return rows.select(*schema.names).where("_present").drop("_batch", "_present")
+        partitions = self._partitions(self._last_batch(through))
+        if partitions and only:
+            touched = {f"part={number}" for (number,) in only.changes.select(self._partition()).distinct().collect()}
+            partitions = {name: partitions[name] for name in partitions.keys() & touched}
+        return self._rows(partitions, only.narrow if only else None)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """``apply`` a batch to a table without keys, and return its rows as stored."""
@@ -84,11 +102,11 @@ class StoredTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.spark.read.schema(self.columns).parquet(self._folder_of(CHANGES, batch))
+        return self.spark.read.schema(self._schema).parquet(f"{self.folder}/{_name(CHANGES, batch)}").drop("part")
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied."""
-        return storage.exists(self.spark, f"{self._folder_of(CHANGES, batch)}/{DONE_MARKER}")
+        return storage.exists(self.spark, self._marker(batch))
 
     def apply(
         self, batch: int, rows: DataFrame, replacing: DataFrame | None = None, delete_if: Column | bool = False
@@ -101,10 +119,10 @@ class StoredTable:
         """
         if self.has(batch):
             return
-        latest = max(self._done(CHANGES), default=-1)
+        latest = self._last_batch()
         if batch < latest:
             raise ValueError(f"Batch {batch} cannot be applied to {self.folder} after batch {latest}.")
-        names = StructType.fromDDL(self.columns).names
+        names = self._schema.names
         changes = rows.select(*names, (~F.lit(delete_if)).alias("_present"))
         if replacing is not None:
             changes = (
@@ -113,26 +131,70 @@ class StoredTable:
                 .agg(F.bool_or("_present").alias("_present"), F.count("*").alias("_sides"))
                 .where(F.col("_sides") == 1)
             )
-        self._write(CHANGES, batch, changes)
-        if len(self._current_folders()) > self.snapshot_every:
-            self._write(SNAPSHOT, batch, self.read().withColumn("_present", F.lit(True)))
+        partitions = self._partitions(latest)
+        for name in self._write(_name(CHANGES, batch), batch, changes):
+            partitions.setdefault(name, []).append(_name(CHANGES, batch))
+        partitions = self._compacted(partitions, batch)
+        with storage.staging(self.spark, self.folder) as aside:
+            storage.leave_marker(self.spark, f"{aside}/{_name(CHANGES, batch)}", json.dumps(partitions))
+            storage.switch_in(self.spark, f"{aside}/{_name(CHANGES, batch)}", self._marker(batch), self.folder)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def _partition(self) -> Column:
+        """The month of a date, or the block of the number in an id or a code."""
+        value = F.col(self.partitioned_by)
+        if self._schema[self.partitioned_by].dataType == DateType():
+            return F.coalesce(month_number(value), F.lit(0))
+        number = F.coalesce(
+            value.try_cast("bigint"), F.regexp_substr(value.cast("string"), F.lit(r"\d+")).try_cast("bigint")
+        )
+        return F.pmod(F.coalesce(F.shiftright(number, ID_BLOCK_BITS), F.xxhash64(value)), F.lit(ID_PARTITIONS))
+
+    def _rows(self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{folder}/{name}" for name, folders in partitions.items() for folder in folders]
+        schema = StructType([*self._schema]).add("_batch", "long").add("_present", "boolean")
+        rows = storage.read_folders(self.spark, paths, schema)
+        if paths and narrow:
+            rows = narrow(rows)
+        if self.keys and len(paths) > len(partitions):
+            rows = last_per_group(rows, self.keys, ["_batch", "_present"])
+        return rows.where("_present").select(*self._schema.names)
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.columns))
+    def _write(self, folder: str, batch: int, rows: DataFrame) -> list[str]:
+        """Write rows by partition, and name the partitions that got any."""
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
         stamped = rows.select(*typed, F.lit(batch).cast("bigint").alias("_batch"), "_present")
-        stamped.write.mode("overwrite").parquet(self._folder_of(kind, batch))
-        storage.leave_marker(self.spark, f"{self._folder_of(kind, batch)}/{DONE_MARKER}")
-
-    def _current_folders(self, through: int | None = None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        base = max(self._done(SNAPSHOT, through), default=-1)
-        changes = [self._folder_of(CHANGES, batch) for batch in self._done(CHANGES, through) if batch > base]
-        return changes if base < 0 else [self._folder_of(SNAPSHOT, base), *changes]
-
-    def _done(self, kind: str, through: int | None = None) -> list[int]:
-        markers = storage.find(self.spark, f"{self.folder}/{kind}-*/{DONE_MARKER}")
-        batches = (int(re.search(rf"-(\d+)/{DONE_MARKER}$", marker)[1]) for marker in markers)
-        return [batch for batch in batches if through is None or batch <= through]
-
-    def _folder_of(self, kind: str, batch: int) -> str:
-        return f"{self.folder}/{kind}-{batch:08}"
+        writer = stamped.withColumn("part", self._partition()).hint("rebalance", "part").write.partitionBy("part")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.folder}/{folder}")
+        return [path.rpartition("/")[2] for path in storage.find(self.spark, f"{self.folder}/{folder}/part=*")]
+
+    def _compacted(self, partitions: Partitions, batch: int) -> Partitions:
+        """Write the partitions that lie in too many folders anew, each as one."""
+        scattered = {name: folders for name, folders in partitions.items() if len(folders) > self.compact_after}
+        if not scattered:
+            return partitions
+        folder, current = _name(COMPACTED, batch), self._rows(scattered).withColumn("_present", F.lit(True))
+        others = {name: folders for name, folders in partitions.items() if name not in scattered}
+        return others | {name: [folder] for name in self._write(folder, batch, current)}
+
+    def _partitions(self, batch: int) -> Partitions:
+        """The partitions as they stood after a batch."""
+        return json.loads(storage.read_marker(self.spark, self._marker(batch))) if batch >= 0 else {}
+
+    def _last_batch(self, through: int | None = None) -> int:
+        """Markers lie in folders of a thousand, so that finding the last one does not list them all."""
+        for thousand in sorted(storage.find(self.spark, f"{self.folder}/{DONE_MARKER}/*"), reverse=True):
+            batches = (int(marker.rpartition("-")[2]) for marker in storage.find(self.spark, f"{thousand}/{CHANGES}-*"))
+            if reached := [batch for batch in batches if through is None or batch <= through]:
+                return max(reached)
+        return -1
+
+    def _marker(self, batch: int) -> str:
+        return f"{self.folder}/{DONE_MARKER}/{batch // 1000:016}/{_name(CHANGES, batch)}"
+
+
+def _name(kind: str, batch: int) -> str:
+    return f"{kind}-{batch:08}"

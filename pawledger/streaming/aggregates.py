@@ -20,6 +20,7 @@ class DailyDiagnoses(LiveTable):
         "last_time timestamp_ntz"
     )
     KEYS = ("diagnosis_date", "condition")
+    PARTITIONED_BY = "diagnosis_date"
 
     def stream(self) -> DataFrame:
         return (

@@ -16,8 +16,10 @@ from pawledger.analytics.surgical_quality import FOLLOW_UP_DAYS
 from pawledger.functions.dates import days_between
 from pawledger.operators.groups import stack
 from pawledger.operators.nearby import Nearby, Within
+from pawledger.operators.skew import hot_key_join
 from pawledger.sinks.stored import reaching
 from pawledger.sources.shelter import Shelter
+from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
 
 
@@ -31,7 +33,7 @@ class _DiagnosisAlerts(LiveTable):
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
         common = "animal_id bigint, time timestamp_ntz, exam_condition_id bigint"
-        self.log = self._stored("log", f"{common}, {self.LOG_COLUMNS}")
+        self.log = self._stored("log", f"{common}, {self.LOG_COLUMNS}", "animal_id")
 
     @abstractmethod
     def match(self, diagnoses: DataFrame, events: Nearby) -> DataFrame:
@@ -39,14 +41,11 @@ class _DiagnosisAlerts(LiveTable):
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         new, is_event = self.log.append(batch, rows.dropna(subset="time")), F.isnull("exam_condition_id")
-
-        def new_and_logged(days_before: int) -> DataFrame:
-            recent = reaching(new, "animal_id", "time", until=F.date_add("time", days_before + 1))
-            return stack(new, self.log.read(recent, through=batch - 1))
-
         # A new row can affect the diagnoses from its day on, and these need the events within their reach.
-        diagnoses = new_and_logged(days_before=0).where(~is_event)
-        events = new_and_logged(days_before=self.REACH_DAYS + 1).where(is_event)
+        matters_until = F.date_add("time", F.when(is_event, self.REACH_DAYS + 2).otherwise(1))
+        logged = self.log.read(reaching(new, "animal_id", "time", matters_until), through=batch - 1)
+        recent = materialize(stack(new, logged), "recent")
+        diagnoses, events = recent.where(~is_event), recent.where(is_event)
         self.result.apply(batch, self.match(diagnoses, Nearby(events, ["animal_id"], "time")))
 
 
@@ -70,11 +69,11 @@ class AcquiredInfections(_DiagnosisAlerts):
         )
 
     def match(self, diagnoses: DataFrame, events: Nearby) -> DataFrame:
+        diagnoses = hot_key_join(diagnoses, self.shelter.animals(*vocab.CATS_AND_DOGS), ["animal_id"], "left_semi")
         return (
             events.join(diagnoses, F.date_sub("time", "incubation_days"), intake_time=Within(F.max, "time"))
             .withColumns({"date_created": F.col("time"), "days_after_intake": days_between("intake_time", "time")})
             .where(F.col("days_after_intake") <= self.REACH_DAYS)
-            .join(self.shelter.animals(*vocab.CATS_AND_DOGS), "animal_id", "left_semi")
         )
 
 

@@ -7,40 +7,56 @@ from pyspark.sql import functions as F
 
 from pawledger.cohorts import clinic
 from pawledger.functions.dates import month_of
+from pawledger.operators.groups import first_per_group, stack
+from pawledger.sinks.stored import Selection, matching
 from pawledger.sources.shelter import Shelter
+from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
 
+SURGERY = (
+    "line_id bigint, invoice_time timestamp_ntz, department string, business_name string, animal_code string, "
+    "patient_name string, species string, product_name string, staff string, surgery_type string"
+)
+
 
 class ClinicSurgeryCounts(LiveTable):
     """Surgeries per month, type and vet, and the surgeries behind them. The stream is ``INVOICES.watch``.
 
     An earlier line that arrives late displaces the one kept for its patient, which may lower a count and take
-    away its latest time. Counts are therefore taken from the stored surgeries, and the changed ones written.
+    away its latest time. So the first lines are stored by patient, the counted surgeries by month, and a batch
+    recounts the months in which it has changed a surgery.
     """
 
     STREAMS = ("clinic_invoice",)
     COLUMNS = "surgery_month date, surgery_type string, staff string, surgeries bigint, last_invoice_time timestamp_ntz"
     KEYS = ("surgery_month", "surgery_type", "staff")
+    PARTITIONED_BY = "surgery_month"
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
+        self.first_lines = self._stored("first-lines", SURGERY, "animal_code", clinic.PATIENT_SURGERY)
         self.surgeries = self._stored(
-            "surgeries",
-            "line_id bigint, invoice_time timestamp_ntz, department string, business_name string, "
-            "animal_code string, patient_name string, species string, product_name string, staff string, "
-            "surgery_type string",
-            clinic.PATIENT_SURGERY,
+            "surgeries", f"surgery_month date, {SURGERY}", "surgery_month", ("surgery_month", *clinic.PATIENT_SURGERY)
         )
 
     def stream(self) -> DataFrame:
-        return clinic.first_surgery_lines(self.shelter.table("clinic_invoice"))
+        return self.shelter.table("clinic_invoice")
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        self.surgeries.apply(batch, rows, delete_if=~clinic.is_reported())
+        new = materialize(clinic.first_surgery_lines(rows), "new-lines")
+        held = materialize(self.first_lines.read(matching(new, *clinic.PATIENT_SURGERY), through=batch - 1), "held")
+        first = first_per_group(stack(held, new), clinic.PATIENT_SURGERY, ["line_id"])
+        self.first_lines.apply(batch, first, replacing=held)
+        self.surgeries.apply(batch, _counted(first), replacing=_counted(held))
+
+        changed_months = Selection(self.surgeries.read_batch(batch))
         counts = (
-            self.surgeries.read(through=batch)
-            .where(F.col("invoice_time").isNotNull())
-            .groupBy(month_of("invoice_time").alias("surgery_month"), "surgery_type", "staff")
+            self.surgeries.read(changed_months)
+            .groupBy(*self.KEYS)
             .agg(F.count("*").alias("surgeries"), F.max("invoice_time").alias("last_invoice_time"))
         )
-        self.result.apply(batch, counts, replacing=self.result.read())
+        self.result.apply(batch, counts.dropna(subset="surgery_month"), replacing=self.result.read(changed_months))
+
+
+def _counted(first_lines: DataFrame) -> DataFrame:
+    return first_lines.where(clinic.is_reported()).withColumn("surgery_month", month_of("invoice_time"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pawledger.operators.groups import stack
 from pawledger.operators.intervals import Chains
 from pawledger.sinks.stored import matching
+from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
 
 COURSES = Chains(["animal_id", "medication"], "first_dose", "last_dose", gap=timedelta(hours=72))
@@ -32,7 +33,8 @@ class TreatmentCourses(LiveTable):
         return doses.select(*COURSES.keys, time.alias("first_dose"), time.alias("last_dose"), F.lit(1).alias("doses"))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        stored = self.result.read(matching(rows, *COURSES.keys))
+        rows = materialize(rows, "doses")
+        stored = materialize(self.result.read(matching(rows, *COURSES.keys)), "courses")
         courses = COURSES.merged(stack(stored, rows), doses=(F.sum, "doses"))
         renamed = courses.withColumnsRenamed({"chain_start": "first_dose", "chain_end": "last_dose"})
         self.result.apply(batch, renamed, replacing=stored)

@@ -30,8 +30,8 @@ class FosterDays(LiveTable):
     def __init__(self, shelter: Shelter, folder: str) -> None:
         super().__init__(shelter, folder)
         move = "animal_id bigint, day date, time timestamp_ntz, location_id bigint, to_foster boolean"
-        self.moves = self._stored("moves", move)
-        self.days = self._stored("days", f"{move}, foster_moves bigint", ANIMAL_DAY)
+        self.moves = self._stored("moves", move, "animal_id")
+        self.days = self._stored("days", f"{move}, foster_moves bigint", "animal_id", ANIMAL_DAY)
 
     def stream(self) -> DataFrame:
         return self.shelter.moves().select(

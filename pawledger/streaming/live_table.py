@@ -35,12 +35,13 @@ class LiveTable(ABC):
     STREAMS: tuple[str, ...]
     COLUMNS: str
     KEYS: tuple[str, ...]
+    PARTITIONED_BY = "animal_id"
 
     def __init__(self, shelter: Shelter, folder: str) -> None:
         self.shelter = shelter
         self.folder = folder
         self._tables: list[StoredTable] = []
-        self.result = self._stored("result", self.COLUMNS, self.KEYS)
+        self.result = self._stored("result", self.COLUMNS, self.PARTITIONED_BY, self.KEYS)
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -65,8 +66,8 @@ class LiveTable(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    def _stored(self, name: str, columns: str, keys: Sequence[str] = ()) -> StoredTable:
-        self._tables.append(StoredTable(self.shelter.spark, f"{self.folder}/{name}", columns, keys))
+    def _stored(self, name: str, columns: str, partitioned_by: str, keys: Sequence[str] = ()) -> StoredTable:
+        self._tables.append(StoredTable(self.shelter.spark, f"{self.folder}/{name}", columns, partitioned_by, keys))
         return self._tables[-1]
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

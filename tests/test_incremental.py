@@ -9,7 +9,7 @@ from pawledger import plain_sql
 from pawledger.incremental.diagnosis_counts import DiagnosisCounts
 from pawledger.incremental.patients import ClinicPatients
 from pawledger.incremental.status_intervals import StatusIntervals
-from pawledger.sinks.stored import StoredTable, matching
+from pawledger.sinks.stored import Selection, StoredTable, matching
 from tests.support.compare import assert_matches_sql, files_in, rows_of
 from tests.support.failures import Stopped, stopping_at
 from tests.support.records import at
@@ -18,7 +18,7 @@ COLUMNS = "key string, value int"
 
 
 def test_a_stored_table_upserts_deletes_and_remembers(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), COLUMNS, ["key"], snapshot_every=2)
+    table = StoredTable(spark, str(tmp_path), COLUMNS, "key", ["key"], compact_after=2)
     assert table.read().isEmpty()
     table.apply(0, spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], COLUMNS))
     table.apply(1, spark.createDataFrame([("a", 1), (None, 2), ("c", 2)], COLUMNS), replacing=table.read())
@@ -29,11 +29,32 @@ def test_a_stored_table_upserts_deletes_and_remembers(spark, tmp_path):
     assert rows_of(table.read(through=1)) == [(None, 2), ("a", 1), ("c", 2)]
     assert rows_of(table.read(matching(spark.createDataFrame([(None,), ("c",)], "key string"), "key"))) == [(None, 2)]
     assert ("a", 1) not in rows_of(table.read_batch(1))
-    assert all("snapshot-00000002" in path or "changes-00000005" in path for path in table.read().inputFiles())
+    assert any("compacted-00000002" in path for path in table.read().inputFiles())
     with pytest.raises(ValueError, match="after batch 5"):
         table.apply(4, table.read())
 
 
+def test_a_batch_and_its_compaction_leave_other_partitions_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key bigint, value int", "key", ["key"], compact_after=2)
+    table.apply(999, spark.createDataFrame([(1, 0), (2, 0), (50_000, 0)], table.columns))
+    for untouched in tmp_path.glob("changes-*/part=12/part-*"):
+        # Deliberately unreadable.
+        untouched.write_text("damaged")
+    with pytest.raises(Exception, match="part=12"):
+        table.read().collect()
+
+    for batch in (1000, 1001, 1002):
+        change = spark.createDataFrame([(1, batch)], table.columns)
+        table.apply(batch, change, replacing=table.read(matching(change, "key")))
+    assert rows_of(table.read(Selection(change))) == [(1, 1002), (2, 0)]
+    assert rows_of(table.read(Selection(change), through=999)) == [(1, 0), (2, 0)]
+    assert [path.name for path in tmp_path.glob("compacted-*/part=*")] == ["part=0"]
+    assert {path.split("/")[-3] for path in table.read(Selection(change)).inputFiles()} == {
+        "compacted-00001001",
+        "changes-00001002",
+    }
+
+
 def test_a_late_entry_corrects_only_its_month_and_counts_once(records, shelter_of, spark, tmp_path):
     records.diagnosis(1, "Fleas", "2025-01-10")
     records.diagnosis(2, "Fleas", "2025-02-10")

@@ -102,17 +102,26 @@ def test_a_late_move_shortens_a_placement_or_displaces_it(records, deliver):
 
 
 def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelter_of, spark, tmp_path):
-    header = "line_id,invoice_date,animal_code,product_name,staff_member"
-    header += ",department,business_name,patient_name,species,case_owner\n"
+    header = "Invoice Date,Animal Code,Product Name,Staff Member"
+    header += ",Department,Business Name,Patient Name,Species,Case Owner"
+    clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
+    counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live")
+    assert counts.catch_up().isEmpty()
 
-    def deliver(name: str, *lines: str):
-        (tmp_path / name).write_text(header + "".join(f"{line},,,,,\n" for line in lines))
-        clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
-        counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live").catch_up()
-        return rows_of(counts, "surgery_month", "staff", "surgeries")
+    def export(name: str, *lines: str, step: int = 1) -> None:
+        cells = (line.split(",")[::step] for line in (header, *(f"{line},,,,," for line in lines)))
+        (tmp_path / name).write_text("\n".join(map(",".join, cells)))
 
     (tmp_path / "Notes.csv").write_text("not an export")
-    later = ["11,2025-06-02 10:00:00,1,Spay,Vole", "12,2025-06-03 10:00:00,2,Spay,Vole"]
-    assert deliver("Invoice Lines-2025-06-30.csv", *later) == [("2025-06-01", "Vole", 2)]
-    earlier = ["1,2025-03-02 10:00:00,1,Spay,Wren", "2,2025-03-03 10:00:00,2,Spay Pre-Anesthetic,Wren"]
-    assert deliver("Invoice Lines-2025-03-31.csv", *earlier) == [("2025-03-01", "Wren", 1)]
+    later = ["2025-06-02 10:00:00,1,Spay,Vole", "2025-06-03 10:00:00,2,Spay,Vole", "2025-05-03 10:00:00,3,Spay,Vole"]
+    export("Invoice Lines-2025-06-30.csv", *later)
+    may, june = ("2025-05-01", "Vole", 1), ("2025-06-01", "Vole", 2)
+    assert rows_of(counts.catch_up(), "surgery_month", "staff", "surgeries") == [may, june]
+
+    # Deliberately unreadable: the next export does not touch May, so its surgeries are not needed.
+    next(tmp_path.glob(f"live/surgeries/*/part={2025 * 12 + 5}/part-*")).write_text("damaged")
+    earlier = ["2025-03-02 10:00:00,1,Spay,Wren", "2025-03-03 10:00:00,2,Spay Pre-Anesthetic,Wren"]
+    export("Invoice Lines-2025-03-31.csv", *earlier, step=-1)
+    with stopping_at("result/"), pytest.raises(StreamingQueryException, match="Stopped"):
+        counts.catch_up()
+    assert rows_of(counts.catch_up(), "surgery_month", "staff", "surgeries") == [("2025-03-01", "Wren", 1), may]

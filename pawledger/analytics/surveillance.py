@@ -9,12 +9,13 @@ from pawledger import vocabulary as vocab
 from pawledger.analytics.census import daily_census
 from pawledger.cohorts import infection
 from pawledger.functions.dates import days_between, days_through, month_of, week_start
+from pawledger.functions.labels import age_group
 from pawledger.functions.ratios import percent
 from pawledger.operators.asof import AsOf
 from pawledger.operators.densify import grid, zero_filled
 from pawledger.operators.groups import rank_by_count, stack
 from pawledger.operators.months import MonthRange
-from pawledger.operators.nearby import Nearby, Within
+from pawledger.operators.skew import hot_key_join
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
@@ -27,8 +28,6 @@ BASELINE_WEEKS = 8
 ALERT_ANIMALS = 3
 ALERT_DEVIATIONS = 2
 
-OUTCOME_WITHIN_DAYS = 365
-
 
 def incidence_history(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly incidence per disease and species, with its twelve-month rate and its change on a year ago."""
@@ -71,23 +70,26 @@ def rate_per_care_days(shelter: Shelter, months: MonthRange, rules: Rules = DEFA
     )
 
 
-def case_outcomes(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How acquired infections ended, per disease, year, species and age group.
+def case_outcomes(shelter: Shelter, months: MonthRange) -> DataFrame:
+    """How the infections acquired in ``months`` ended, per disease, year, species and age group.
 
-    A case ends with its animal's first outcome in the year from the day of its exam. The fatality rate is
-    over the cases that have ended in a live release or a death.
+    A case is a cat or dog, a disease and a visit, and dates from its first acquired diagnosis. It ends with the
+    outcome of that visit, however much later. The fatality rate is over the live releases and deaths.
     """
-    first_outcome = Within(F.min, F.struct("outcome_time", "outcome_type"), 0, OUTCOME_WITHIN_DAYS)
-    outcome = F.col("ending.outcome_type")
+    animals, outcome = shelter.animals_of_known_age(*vocab.CATS_AND_DOGS), F.col("visit.outcome_type")
     return (
-        Nearby(shelter.visits(), ["animal_id"], "outcome_time")
-        .for_distinct(infection.cases(shelter, months, rules=rules).drop("name"), "exam_date", ending=first_outcome)
-        .groupBy("disease", F.year("report_month").alias("case_year"), "species", "age_group")
+        _acquired_diagnoses(shelter)
+        .groupBy("animal_id", "disease", "visit")
+        .agg(F.min("date_time_diagnosed").alias("onset"))
+        .where(months.covers("onset"))
+        .transform(hot_key_join, animals, ["animal_id"], sizes=shelter.infections().groupBy("animal_id").count())
+        .withColumns({"case_year": F.year("onset"), "age_group": age_group("species", "birth_date", "onset")})
+        .groupBy("disease", "case_year", "species", "age_group")
         .agg(
             F.count("*").alias("cases"),
             F.count_if(outcome.isin(*vocab.LIVE_OUTCOMES)).alias("live_releases"),
             F.count_if(outcome.isin(*vocab.FATAL_OUTCOMES)).alias("deaths"),
-            F.avg(days_between("exam_date", "ending.outcome_time")).alias("mean_days_to_outcome"),
+            F.avg(days_between("onset", "visit.outcome_time")).alias("mean_days_to_outcome"),
         )
         .withColumn("fatality_percent", percent("deaths", F.col("deaths") + F.col("live_releases")))
     )
@@ -147,5 +149,21 @@ def infections_by_location(shelter: Shelter) -> DataFrame:
     )
 
 
+def _acquired_diagnoses(shelter: Shelter) -> DataFrame:
+    """Diagnoses made in care, each with its ``visit``: the animal's latest intake, if the reports would count it.
+
+    Of intakes entered twice for one time, the one with the later outcome is taken.
+    """
+    visit = F.struct("outcome_time", "in_primary_key", "intake_time", "outcome_type")
+    intakes = AsOf(shelter.intakes().withColumn("visit", visit), ["animal_id"], "intake_time")
+    diagnoses = shelter.infections().select("animal_id", "disease", "incubation_days", "date_time_diagnosed")
+    days_in_care = days_between("visit.intake_time", "date_time_diagnosed")
+    return (
+        intakes.for_distinct(diagnoses, "date_time_diagnosed", visit=F.max("visit"))
+        .where(days_in_care.between(F.col("incubation_days"), vocab.ACQUIRED_WITHIN_DAYS))
+        .where(F.coalesce(days_between("date_time_diagnosed", "visit.outcome_time") >= 0, F.lit(True)))
+    )
+
+
 def _series_cells(spark: SparkSession, months: MonthRange) -> DataFrame:
     return grid(spark, disease=DISEASE_NAMES, report_month=months.as_array(), species=vocab.CATS_AND_DOGS)

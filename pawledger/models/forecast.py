@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
-from pawledger.functions.dates import month_of
-from pawledger.operators.densify import grid, zero_filled
+from pawledger.functions.dates import month_number, month_of
+from pawledger.operators.densify import grid
+from pawledger.operators.groups import stack
 from pawledger.operators.months import MonthRange
 from pawledger.sources.shelter import Shelter
 
-SEASON_YEARS = 10
 GROWTH_YEARS = 4
 
 
@@ -21,17 +21,19 @@ def intake_forecast(shelter: Shelter, year: int) -> DataFrame:
     The forecast is last year's total, times the recent growth from year to year, times the share that the
     calendar month has had of all past intakes. Pooling the years evens out the noise of single months.
     """
-    months = MonthRange.of_years(year - SEASON_YEARS, year)
+    months = MonthRange.of_years(year - GROWTH_YEARS, year)
+    every_month = grid(shelter.spark, species=vocab.CATS_AND_DOGS, forecast_month=months.as_array(), count=[0])
     counts = (
-        shelter.intakes(months)
+        shelter.intakes(months.widened(before=None))
         .groupBy("animal_id", month_of("intake_time").alias("forecast_month"))
         .count()
         .join(shelter.animals(*vocab.CATS_AND_DOGS), "animal_id")
+        .transform(stack, every_month)
         .groupBy("species", "forecast_month")
         .agg(F.sum("count").alias("actual_intakes"))
     )
     species = Window.partitionBy("species")
-    by_month = species.orderBy("forecast_month")
+    by_month = species.orderBy(month_number("forecast_month"))
     years_back = year - F.year("forecast_month")
 
     def total(count: str, counted: Column) -> Column:
@@ -45,9 +47,9 @@ def intake_forecast(shelter: Shelter, year: int) -> DataFrame:
     past = total("actual_intakes", years_back > 0)
     season = F.try_divide(past.over(Window.partitionBy("species", F.month("forecast_month"))), past.over(species))
     forecast = total("actual_intakes", years_back == 1).over(species) * F.coalesce(growth, F.lit(1.0)) * season
+    a_year_before = F.sum("actual_intakes").over(by_month.rangeBetween(-12, -12))
     return (
-        zero_filled(counts, grid(shelter.spark, species=vocab.CATS_AND_DOGS, forecast_month=months.as_array()))
-        .withColumn("last_year_intakes", F.lag("actual_intakes", 12, 0).over(by_month))
+        counts.withColumn("last_year_intakes", F.coalesce(a_year_before, F.lit(0)))
         .withColumn("until_last_year", F.sum("last_year_intakes").over(by_month))
         .withColumn("forecast_intakes", F.coalesce(forecast, F.lit(0.0)))
         .where(years_back == 0)

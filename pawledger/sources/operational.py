@@ -34,10 +34,16 @@ def _codes(kind: str, relation: str, key: str, label: str, first: str = NO_NAME,
 
 def _code_table() -> str:
     surgeries = ", ".join(f"({n}, CAST('{name}' AS VARCHAR(50)))" for n, name in enumerate(SURGERIES, start=1))
+    # The database has no list of treatments, so each id in use is labelled by a name entered with it.
+    treatments = (
+        "SELECT TreatmentID, MIN(Medication) AS Medication FROM ExamTreatment "
+        "WHERE TreatmentID IS NOT NULL GROUP BY TreatmentID"
+    )
     return " UNION ALL ".join(
         [
             *(_codes(kind, *lookup) for kind, lookup in LOOKUPS.items()),
             _codes("surgery", f"(VALUES {surgeries}) AS listed (n, surgery)", "n", "surgery"),
+            _codes("treatment", f"({treatments}) AS used", "TreatmentID", "COALESCE(Medication, 'Unnamed')"),
             _codes("person", "Person", "PersonID", "CAST('Staff' AS VARCHAR(20))", "NameFirst", "NameLast"),
         ]
     )

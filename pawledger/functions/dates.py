@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 from enum import Enum
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pawledger.functions.columns import ColumnOrName, as_column
 
 A_SUNDAY = date(1970, 1, 4)
+ISO_TIME = "yyyy-MM-dd HH:mm:ss"
+TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 # Month names in folders and titles. Python's own follow the locale of the machine.
 MONTH_NAMES = "January February March April May June July August September October November December".split()
@@ -71,14 +74,25 @@ def month_label(month: ColumnOrName, pattern: str = "yyyy-MM") -> Column:
     return F.date_format(month_of(month), pattern)
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """The time, if ``text`` is a real one written exactly as ``yyyy-MM-dd HH:mm:ss``; else null."""
-    return _exactly(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d").try_cast("timestamp_ntz")
+def parse_time(text: ColumnOrName, time_format: str = ISO_TIME) -> Column:
+    """The time, if ``text`` is a real one written exactly in the format, zero-padded and untrimmed; else null.
+
+    A format has the fields yyyy, MM and dd, and any of HH, mm and ss. Missing parts of the clock are 0.
+    """
+    fields = TIME_FIELD.findall(time_format)
+    if not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"The format {time_format!r} lacks one of yyyy, MM and dd.")
+    form = TIME_FIELD.sub(lambda field: rf"(\d{{{len(field[0])}}})", re.escape(time_format))
+    in_iso_order = TIME_FIELD.sub(
+        lambda field: f"${fields.index(field[0]) + 1}" if field[0] in fields else "00", ISO_TIME
+    )
+    iso = F.when(as_column(text).rlike(rf"\A{form}\z"), F.regexp_replace(text, form, in_iso_order))
+    return F.when(~iso.startswith("0000"), iso).try_cast("timestamp_ntz")
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """The date, if ``text`` is a real one written exactly as ``yyyy-MM-dd``; else null."""
-    return _exactly(text, r"\d{4}-\d\d-\d\d").try_cast("date")
+    return parse_time(text, "yyyy-MM-dd").cast("date")
 
 
 class Cutoff(Enum):
@@ -104,9 +118,3 @@ class Cutoff(Enum):
 
 def _week_number(time: ColumnOrName) -> Column:
     return F.floor(F.datediff(time, F.lit(A_SUNDAY)) / 7).cast("int")
-
-
-def _exactly(text: ColumnOrName, pattern: str) -> Column:
-    """The text if all of it has the form of ``pattern``; the calendar has no year 0000."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A(?!0000){pattern}\z"), text)

@@ -1,111 +1,129 @@
-"""The public clinic's CSV exports, picked up from a folder by name.
+"""The public clinic's CSV exports, picked up by name from a folder and its immediate subfolders.
 
-An export is one file, such as ``Invoice Lines-2025-06-30.csv``. Cells may hold line breaks, so one task reads
-a whole file. A large export is therefore better delivered in parts, in a folder named
+An export is one file, such as ``Invoice Lines-2025-06-30-2.csv``. Cells may hold line breaks, so one task reads
+a whole file into memory. A large export must therefore come as several files, or in parts in a folder named
 ``source_file=Invoice Lines-2025-06-30.csv``. Files under any other name are never opened.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pawledger import storage
 from pawledger.functions.dates import parse_date
-from pawledger.operators.groups import salted_join
-from pawledger.sinks.spreadsheets import CSV_DIALECT
+from pawledger.sources.csv_files import cell_under, csv_records, whole_files
 from pawledger.sources.schemas import TABLES, TEXT, SchemaError, Table, schema_of
 from pawledger.sources.shelter import Shelter
 
 IN_PARTS = "source_file="
-EXPORT_DATE = r"\d{4}-\d\d-\d\d"
-LINE_NUMBER_BITS = 40
+BAD_HEADER = "bad_header"
+RAGGED = "ragged"
 
-# Unquoted empty cells are read as this marker and then as null, which tells them from a quoted "".
-READ_OPTIONS = {
-    **CSV_DIALECT,
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "recursiveFileLookup": "true",
-    "nullValue": "\ufffe",
-}
+# A line id is made of the date in the file's name, the number after that date, and the record's number.
+DATE_AND_NUMBER = r"(\d{4}-\d\d-\d\d)(?:-(\d{1,6})\.csv$)?"
+FILE_BITS = 22
+RECORD_BITS = 24
 
 
 @dataclass(frozen=True)
 class Export:
-    """One kind of export: the table that its lines form, and the glob pattern of its names."""
+    """One kind of export: the table that its lines form, the glob pattern of its names, and each column's heading."""
 
     table: Table
     pattern: str
+    headings: Mapping[str, str]
 
-    def read(self, spark: SparkSession, folder: str, keep_quoted_empty: bool = False) -> DataFrame:
-        """The lines of all exports of this kind in ``folder``, as rows of its table.
+    def records(self, spark: SparkSession, folder: str, keep_quoted_empty: bool = False) -> DataFrame:
+        """Every record of every export of this kind, read by the headings of its own file, in any order.
 
-        Headings are matched whatever their case and spacing, so ``Invoice Date`` is ``invoice_date``, and
-        further columns are ignored. A missing one raises ``SchemaError``, and an export whose header differs
-        from the first one's fails the read. Exports without a ``line_id`` are numbered in the order of
-        their dates and lines. An empty cell is null, unless it is quoted and ``keep_quoted_empty`` is set.
+        Besides the table's columns there are ``path``, ``record_number``, the ``missing_headings`` and a
+        ``fault``: bad_header, or ragged if the record has more or fewer cells than the header. The values of a
+        faulty record are null. A file without records gives one row whose number is null.
         """
-        if not self.names(spark, folder):
-            return storage.no_rows(spark, self.table.schema)
-        header = self._header(spark, folder)
-        lines = spark.read.schema(header).options(**READ_OPTIONS).csv(self._glob(folder))
-        lines = _with_plain_names(lines)
-        return self._as_table(lines if "line_id" in lines.columns else _numbered(lines), keep_quoted_empty)
+        if self.paths(spark, folder):
+            return self._records(whole_files(spark.read, self._glob(folder)), keep_quoted_empty)
+        return self._records(storage.no_rows(spark, schema_of(path=TEXT, content=TEXT)), keep_quoted_empty)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The records as rows of the table. A missing heading raises ``SchemaError``."""
+        lines = self.records(spark, folder).dropna(subset="record_number")
+        if unfit := lines.where(F.col("fault") == BAD_HEADER).select("source_file", "missing_headings").first():
+            raise SchemaError(f"{unfit.source_file}: missing columns {', '.join(unfit.missing_headings)}")
+        return lines.select(*self.table.schema.names)
 
     def watch(
         self, spark: SparkSession, folder: str, files_per_batch: int = 1000, keep_quoted_empty: bool = False
     ) -> DataFrame:
-        """Like ``read``, as a stream that takes each new file once. These exports must carry ``line_id``."""
-        reader = spark.readStream.options(**READ_OPTIONS, **storage.file_stream_options(files_per_batch))
-        lines = _with_plain_names(reader.schema(self._header(spark, folder)).csv(self._glob(folder)))
-        if "line_id" not in lines.columns:
-            raise SchemaError(f"{self.pattern}: exports that are streamed need a line_id column")
-        return self._as_table(lines, keep_quoted_empty)
-
-    def names(self, spark: SparkSession, folder: str) -> list[str]:
-        """The names of the exports in ``folder``."""
-        return [export_name(path) for path in self._paths(spark, folder)]
-
-    def _glob(self, folder: str) -> str:
-        return f"{folder}/{{,{IN_PARTS}}}{self.pattern}"
-
-    def _paths(self, spark: SparkSession, folder: str) -> list[str]:
-        """The matching files and folders, without the hidden ones that Spark skips."""
+        """Like ``read``, as a stream that takes each new file once. Faulty records pass as lines without values."""
+        files = whole_files(
+            spark.readStream.options(**storage.file_stream_options(files_per_batch)), self._glob(folder)
+        )
+        return self._records(files, keep_quoted_empty).dropna(subset="record_number").select(*self.table.schema.names)
+
+    def paths(self, spark: SparkSession, folder: str) -> list[str]:
+        """The matching files and folders of parts, without the hidden ones that Spark skips."""
         found = storage.find(spark, self._glob(folder))
         return [path for path in found if not path.rpartition("/")[2].startswith(("_", "."))]
 
-    def _cells(self) -> list[str]:
-        return [name for name in self.table.schema.names if name not in ("line_id", "source_file")]
-
-    def _header(self, spark: SparkSession, folder: str) -> StructType:
-        """Text columns named as in the first export, or as declared while there is none."""
-        exports = self._paths(spark, folder)
-        headings = spark.read.options(**READ_OPTIONS).csv(exports[0]).columns if exports else []
-        headings = headings or ["line_id", *self._cells()]
-        missing = [name for name in self._cells() if name not in map(_plain_name, headings)]
-        if missing:
-            raise SchemaError(f"{export_name(exports[0])}: missing columns {', '.join(missing)}")
-        return schema_of(**dict.fromkeys(headings, TEXT))
-
-    def _as_table(self, lines: DataFrame, keep_quoted_empty: bool) -> DataFrame:
-        cells = (name if keep_quoted_empty else F.nullif(name, F.lit("")).alias(name) for name in self._cells())
-        return lines.select(F.col("line_id").cast("bigint"), _source_file().alias("source_file"), *cells)
-
-
-INVOICES = Export(TABLES["clinic_invoice"], "Invoice Lines-*.csv")
-PATIENTS = Export(TABLES["clinic_animal"], "Animals-*.csv")
+    def _glob(self, folder: str) -> str:
+        return f"{folder}/{{,{IN_PARTS},*/}}{self.pattern}"
+
+    def _records(self, files: DataFrame, keep_quoted_empty: bool) -> DataFrame:
+        missing = F.array_except(F.lit(list(self.headings.values())), "header")
+        fault = F.when(F.size("missing_headings") > 0, BAD_HEADER).when(F.size("cells") != F.size("header"), RAGGED)
+        values = {
+            name: F.when(F.isnull("fault"), cell_under(heading, keep_quoted_empty))
+            for name, heading in self.headings.items()
+        }
+        given_id = F.when(F.isnull("fault"), cell_under("line_id").try_cast("bigint"))
+        return (
+            csv_records(files)
+            .withColumns({"source_file": source_file(), "missing_headings": missing})
+            .withColumn("fault", fault)
+            .withColumns({"line_id": F.coalesce(given_id, _line_id()), **values})
+        )
+
+
+# The headings that the clinic's software writes.
+INVOICES = Export(
+    TABLES["clinic_invoice"],
+    "Invoice Lines-*.csv",
+    {
+        "invoice_date": "Invoice Date",
+        "department": "Department",
+        "business_name": "Business Name",
+        "animal_code": "Animal Code",
+        "patient_name": "Patient Name",
+        "species": "Species",
+        "product_name": "Product Name",
+        "staff_member": "Staff Member",
+        "case_owner": "Case Owner",
+    },
+)
+PATIENTS = Export(
+    TABLES["clinic_animal"],
+    "Animals-*.csv",
+    {
+        "animal_code": "Animal Code",
+        "animal_name": "Animal Name",
+        "species": "Species",
+        "owner_first_name": "Owner First Name",
+        "owner_last_name": "Owner Last Name",
+        "master_problems": "Master Problems",
+        "last_visit": "Last Visit",
+    },
+)
 
 
 def with_clinic_exports(shelter: Shelter, folder: str) -> Shelter:
     """The same records, with both clinic tables read straight from a folder of exports."""
     for export in (INVOICES, PATIENTS):
-        if not export.names(shelter.spark, folder):
+        if not export.paths(shelter.spark, folder):
             raise FileNotFoundError(f"There is no {export.pattern} in {folder}.")
     tables = {export.table.name: export.read(shelter.spark, folder) for export in (INVOICES, PATIENTS)}
     return shelter.with_tables(**tables)
@@ -117,36 +135,21 @@ def export_name(path: str) -> str:
     return unquote(name.removeprefix(IN_PARTS)) if name.startswith(IN_PARTS) else name
 
 
-def _plain_name(heading: str) -> str:
-    return re.sub(r"\W+", "_", heading.lower()).strip("_")
-
-
-def _with_plain_names(lines: DataFrame) -> DataFrame:
-    return lines.select("*", "_metadata.file_path").toDF(*map(_plain_name, lines.columns), "_path")
-
-
-def _source_file() -> Column:
-    """``export_name`` as a column. Paths are percent-encoded, and the name in a folder of parts twice."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder_of_parts = F.regexp_extract("_path", f"/{IN_PARTS}([^/]+)/[^/]+$", 1)
-    single_file = F.substring_index("_path", "/", -1)
-    return F.when(folder_of_parts != "", decoded(decoded(folder_of_parts))).otherwise(decoded(single_file))
+def source_file() -> Column:
+    """The name of the export that the file at ``path`` belongs to."""
+    folder_of_parts = F.regexp_extract("path", f"/{IN_PARTS}([^/]+)/[^/]+$", 1)
+    decoded = F.url_decode(F.replace(folder_of_parts, F.lit("+"), F.lit("%2B")))
+    return F.when(folder_of_parts != "", decoded).otherwise(F.substring_index("path", "/", -1))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give each line an id from the date in its file's name and its place in the file, the same in every read.
+def _line_id() -> Column:
+    """An id that rises in export order and depends on nothing but the file's name and the record's place in it.
 
-    A task reads its files from top to bottom, so a line's running id less that of its file's first line is its
-    place. The running ids are written once, because another read need not deal out the files alike.
+    Of the files of one date, those without a number come last, told apart by a hash of their names.
     """
-    files = lines.inputFiles()
-    if len({tuple(re.findall(EXPORT_DATE, unquote(export_name(file)))[:1]) for file in files}) < len(files):
-        raise SchemaError("Exports without a line_id must be single files with different dates in their names.")
-    lines = storage.materialize(lines.withColumn("_read_as", F.monotonically_increasing_id()), "export-lines")
-    day = F.unix_date(parse_date(F.regexp_extract(_source_file(), EXPORT_DATE, 0))).cast("bigint")
-    offset = F.shiftleft(F.coalesce(day, F.lit(0)), LINE_NUMBER_BITS) - F.min("_read_as")
-    offsets = lines.groupBy("_path").agg(offset.alias("_offset"))
-    return salted_join(lines, offsets, ["_path"]).withColumn("line_id", F.col("_read_as") + F.col("_offset"))
+    day, number = (F.regexp_extract("source_file", DATE_AND_NUMBER, group) for group in (1, 2))
+    unnumbered = 2 ** (FILE_BITS - 1)
+    name_hash = F.pmod(F.xxhash64("source_file", F.substring_index("path", "/", -1)), F.lit(unnumbered))
+    day_number = F.coalesce(F.unix_date(parse_date(day)), F.lit(0)).cast("bigint")
+    file_number = F.shiftleft(day_number, FILE_BITS) + F.coalesce(number.try_cast("bigint"), unnumbered + name_hash)
+    return F.shiftleft(file_number, RECORD_BITS) + F.col("record_number")

@@ -15,7 +15,7 @@ from pawledger import MonthRange, Shelter, run_report
 from pawledger.audits.integrity import audit_foreign_keys
 from pawledger.sources import shelter as shelter_module
 from pawledger.sources.exports import INVOICES, with_clinic_exports
-from pawledger.sources.invoices import ingest_invoices
+from pawledger.sources.ingest import ingest_invoices, ingest_invoices_by_own_format, ingest_patients
 from pawledger.sources.landing import land, landed_counts
 from pawledger.sources.schemas import SchemaError
 from pawledger.sources.spellings import with_usual_spellings
@@ -126,12 +126,13 @@ def test_orphan_rows_are_written_with_the_link_that_they_break(spark, records, s
 def test_exports_keep_their_text_and_are_numbered_in_order(spark, tmp_path, line_end):
     # Deliberately awkward cells.
     products = [" padded ", 'Cone 10"', "a,b", "50\\100\\", '\\"', "two\nlines", "Ünï 小豆 🐾", "#1", "null"]
+    products += ["a\r\nb", "a\n\nb\r\n", "\ufffe", '""', "x" * 100_000 + ',"' * 20_000]
     lines = [{"Product Name": product} for product in products]
     write_export(tmp_path / "Invoice Lines-2025-06-30 50%+.csv", *lines[4:], line_end=line_end)
     write_export(tmp_path / "Invoice Lines-2025-03-31.csv", *lines[:4], line_end=line_end)
     (tmp_path / "Invoice (old copy).csv").write_text("another,header\n")
     read = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id", "source_file", "product_name", "species")
-    names = ["Invoice Lines-2025-03-31.csv"] * 4 + ["Invoice Lines-2025-06-30 50%+.csv"] * 5
+    names = ["Invoice Lines-2025-03-31.csv"] * 4 + ["Invoice Lines-2025-06-30 50%+.csv"] * 10
     assert [line[1:] for line in read] == [(name, product, None) for name, product in zip(names, products)]
     assert len({line[0] for line in read}) == len(products)
 
@@ -141,9 +142,11 @@ def test_a_line_keeps_its_id_whatever_else_is_in_the_folder(spark, tmp_path):
     alone = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")
     write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {})
     assert rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")[1:] == alone
-    write_export(tmp_path / "Invoice Lines-2025-03-31 (2).csv", {})
-    with pytest.raises(SchemaError, match="different dates"):
-        INVOICES.read(spark, str(tmp_path))
+    for ending in (" (2)", "-10", "-9"):
+        write_export(tmp_path / f"Invoice Lines-2025-03-31{ending}.csv", {})
+    ids, names = zip(*rows_of(INVOICES.read(spark, str(tmp_path)), "line_id", "source_file"))
+    assert len(set(ids)) == 6 and list(zip(ids[4:])) == alone
+    assert names[:2] == ("Invoice Lines-2025-03-31-9.csv", "Invoice Lines-2025-03-31-10.csv")
 
 
 def test_the_clinic_report_runs_straight_from_both_exports(records, shelter_of, tmp_path):
@@ -160,15 +163,65 @@ def test_the_clinic_report_runs_straight_from_both_exports(records, shelter_of,
 
 def test_an_export_without_a_needed_column_stops_the_read(spark, tmp_path):
     write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {}, headings=HEADINGS[:-2])
-    with pytest.raises(SchemaError, match="missing columns case_owner"):
+    with pytest.raises(SchemaError, match="missing columns Case Owner"):
         INVOICES.read(spark, str(tmp_path))
 
 
-def test_an_export_with_another_column_order_stops_the_read(spark, tmp_path):
+def test_each_export_is_read_by_its_own_column_order(spark, tmp_path):
     write_export(tmp_path / "Invoice Lines-2025-03-31.csv", {})
     write_export(tmp_path / "Invoice Lines-2025-06-30.csv", {}, headings=HEADINGS[::-1])
-    with pytest.raises(Exception, match="Invoice%20Lines-2025-06-30.csv"):
-        INVOICES.read(spark, str(tmp_path)).collect()
+    assert rows_of(INVOICES.read(spark, str(tmp_path)), "product_name", "staff_member") == [("Spay", "Dr. Vole")] * 2
+
+
+def test_unfit_patient_lines_are_quarantined_without_shifted_cells(spark, tmp_path):
+    # Deliberately broken exports.
+    header = "Animal Code,Animal Name,Species,Owner First Name,Owner Last Name,Master Problems,Last Visit"
+    lines = [
+        '007,"",Cat,A,"Smith, Jr",,2025-03-01',
+        "",
+        "2,Mox,Cat,A,Smith, Jr,,2025-03-01",
+        '"",Mox,Cat,A,B,,2025-02-30',
+    ]
+    (tmp_path / "Animals-1.csv").write_text("\r\n".join([f"\ufeff{header}", *lines, "Total: 3"]))
+    (tmp_path / "Animals-2.csv").write_text(f"{header.replace('Species', 'species')}\n{lines[0]}\n")
+    (tmp_path / "Animals-3.csv").write_text(header)
+    (tmp_path / "Animals-4.csv").touch()
+    for stray in ("animals-5.csv", "Animals-6.csv.part"):
+        (tmp_path / stray).write_text(f"{header}\n{lines[0]}")
+    for _ in range(2):
+        loaded = ingest_patients(spark, str(tmp_path), f"{tmp_path}/patients")
+    columns = ("source_file", "record_number", "animal_code", "animal_name", "owner_last_name", "last_visit_date")
+    assert rows_of(loaded, *columns, "reject_reason") == [
+        ("Animals-1.csv", 1, "007", None, "Smith, Jr", "2025-03-01", None),
+        ("Animals-1.csv", 2, None, None, None, None, "ragged"),
+        ("Animals-1.csv", 3, None, "Mox", "B", None, "no_code"),
+        ("Animals-1.csv", 4, None, None, None, None, "ragged"),
+        ("Animals-2.csv", 1, None, None, None, None, "bad_header"),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/patients/table=accepted").count() == 1
+
+
+def test_each_export_is_dated_by_the_format_that_fits_most_of_it(spark, tmp_path):
+    def dated(*dates: str) -> list[dict]:
+        return [{"Invoice Date": text} for text in dates]
+
+    write_export(tmp_path / "Invoice Lines-1.csv", *dated("01/02/2025 10:00", "13/02/2025 10:00", "1/2/2025 10:00"))
+    write_export(tmp_path / "Invoice Lines-2.csv", *dated("01-02-2025"))
+    write_export(tmp_path / "Invoice Lines-3 50%+.csv", *dated("2025-02-03"), headings=HEADINGS[:-2])
+    write_export(tmp_path / "Invoice Lines-4.csv", *dated("3 Feb"))
+    (tmp_path / "Invoice Lines-5.csv").touch()
+    report = ingest_invoices_by_own_format(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(report.drop("path", "last_time")) == [
+        ("Invoice Lines-1.csv", 0, 3, 0, "dd/MM/yyyy HH:mm", 2, "2025-02-01 10:00:00"),
+        ("Invoice Lines-2.csv", 0, 1, 0, "MM-dd-yyyy", 1, "2025-01-02 00:00:00"),
+        ("Invoice Lines-3 50%+.csv", 1, 1, 0, "yyyy-MM-dd", 1, "2025-02-03 00:00:00"),
+        ("Invoice Lines-4.csv", 0, 1, 0, None, 0, None),
+        ("Invoice Lines-5.csv", 9, 0, 0, None, 0, None),
+    ]
+    typed = rows_of(spark.read.parquet(f"{tmp_path}/out/lines/table=accepted"), "invoice_time")
+    assert typed == [("2025-01-02 00:00:00",), ("2025-02-01 10:00:00",), ("2025-02-13 10:00:00",)]
+    given = ingest_invoices(spark, str(tmp_path), f"{tmp_path}/given", date_format="dd-MM-yyyy")
+    assert rows_of(given.where("reject_reason IS NULL"), "invoice_time") == [("2025-02-01 00:00:00",)]
 
 
 def test_loading_an_export_again_replaces_its_accepted_and_rejected_lines(spark, tmp_path):

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.audits.integrity import audit_foreign_keys
 from pawledger.catalog import QUERIES
+from pawledger.functions.dates import ISO_TIME
 from pawledger.incremental.diagnosis_counts import DiagnosisCounts
 from pawledger.incremental.patients import ClinicPatients
 from pawledger.incremental.status_intervals import StatusIntervals
 from pawledger.operators.months import MonthRange
-from pawledger.plans import backfill, monthly_run, reports, snapshots, tables
+from pawledger.plans import backfill, case_lists, handouts, monthly_run, reports, snapshots, tables
 from pawledger.rules import Rules
 from pawledger.session import build_session
 from pawledger.sinks.spreadsheets import write_csv
-from pawledger.sources import database, exports, invoices, landing
+from pawledger.sources import database, exports, ingest, landing
 from pawledger.sources.operational import OPERATIONAL_SELECTS
 from pawledger.sources.shelter import Shelter
 from pawledger.sources.spellings import with_usual_spellings
@@ -95,7 +96,31 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest_invoices(spark: SparkSession, options: Namespace) -> None:
     """Load the clinic's invoice exports and quarantine the unfit lines."""
-    _show(invoices.ingest_invoices(spark, options.exports, options.output).groupBy("reject_reason").count())
+    lines = ingest.ingest_invoices(spark, options.exports, options.output, options.date_format)
+    _show(lines.groupBy("reject_reason").count())
+
+
+def _ingest_mixed_invoices(spark: SparkSession, options: Namespace) -> None:
+    """Load invoice exports, each by the date format that fits it best, and report on the files."""
+    _show(ingest.ingest_invoices_by_own_format(spark, options.exports, options.output, options.date_formats))
+
+
+def _ingest_patients(spark: SparkSession, options: Namespace) -> None:
+    """Load the clinic's patient exports and quarantine the unfit lines."""
+    _show(ingest.ingest_patients(spark, options.exports, options.output).groupBy("reject_reason").count())
+
+
+def _stay_handout(spark: SparkSession, options: Namespace) -> None:
+    """Write and archive the length-of-stay report as sorted CSV data sets for its dashboard."""
+    shelter, month = _shelter(spark, options), options.month
+    rows = handouts.hand_out_stays(shelter, options.output, month.year, month.month, _rules(options))
+    _show(rows.groupBy("handout").count())
+
+
+def _case_lists(spark: SparkSession, options: Namespace) -> None:
+    """Write the surgical and dental case lists that vets review."""
+    months = MonthRange(options.first, options.last)
+    case_lists.write_case_lists(_shelter(spark, options), options.output, months, _rules(options))
 
 
 def _audit_keys(spark: SparkSession, options: Namespace) -> None:
@@ -192,8 +217,11 @@ def _add_loading_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_months(extract, required=False)
     _add_months(command(_land), required=False)
 
-    ingest = command(_ingest_invoices, reads_tables=False)
-    ingest.add_argument("--exports", required=True, help="folder of CSV exports")
+    loads = [command(run, reads_tables=False) for run in (_ingest_invoices, _ingest_mixed_invoices, _ingest_patients)]
+    for load in loads:
+        load.add_argument("--exports", required=True, help="folder of CSV exports")
+    loads[0].add_argument("--date-format", default=ISO_TIME, help="default: %(default)s")
+    loads[1].add_argument("--date-formats", nargs="+", default=ingest.DATE_FORMATS, help="candidates, best first")
 
     merge = command(_merge)
     merge.add_argument("table", choices=INCREMENTAL_TABLES)
@@ -213,6 +241,12 @@ def _add_reporting_commands(command: Callable[..., ArgumentParser]) -> None:
     report.add_argument("--exports", help="folder of CSV exports to read the clinic's tables from")
     _add_rules(report)
 
+    handout, lists = command(_stay_handout), command(_case_lists)
+    handout.add_argument("--month", type=_month, required=True, help="report month, like 2025-09")
+    _add_months(lists, required=False)
+    for arguments in (handout, lists):
+        _add_rules(arguments)
+
     run_all, past_months = command(_run_all), command(_backfill)
     past_months.add_argument("reports", nargs="+", choices=monthly_run.SCHEDULED_REPORTS)
     _add_months(past_months, required=True)

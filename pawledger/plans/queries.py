@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.defaults import HISTORY, REPORT_MONTH, RUN_DATE
 from pawledger.operators.months import ALL_MONTHS, MonthRange
-from pawledger.plans import backfill, monthly_run, reports, snapshots
+from pawledger.plans import backfill, case_lists, handouts, monthly_run, reports, snapshots
 from pawledger.sinks.reports import Tables
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import scratch_folder
@@ -80,6 +80,21 @@ def clinic_complication_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_report("clinic", clinic, output_dir, REPORT_MONTH.year, REPORT_MONTH.month)["summary"]
 
 
+def length_of_stay_handout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length-of-stay report as two sorted CSV data sets for its dashboard; returns their rows and positions."""
+    return handouts.hand_out_stays(*_input_and_output(spark, data_dir), REPORT_MONTH.year, REPORT_MONTH.month)
+
+
+def complication_detail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three case lists that vets review, over all months; returns their rows."""
+    return case_lists.write_case_lists(*_input_and_output(spark, data_dir))
+
+
+def complication_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surgeries and complications that late entries add to, withdraw from or change in issued months."""
+    return case_lists.restatements(Shelter.from_folder(spark, data_dir))
+
+
 def monthly_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten shelter reports for the month before the run date; returns the size of what they wrote."""
     return monthly_run.run_all(*_input_and_output(spark, data_dir), RUN_DATE)

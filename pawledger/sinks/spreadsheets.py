@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The dialect of spreadsheets: quotes are doubled, and padding belongs to the cell.
+# The dialect of spreadsheets: quotes are doubled, padding belongs to the cell, and a file fits on a sheet.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "maxRecordsPerFile": "100000",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pawledger import MonthRange, Rules, backfill, run_all, run_report
 from pawledger.operators.months import ALL_MONTHS
 from pawledger.plans import snapshots
+from pawledger.plans.case_lists import write_case_lists
 from pawledger.plans.monthly_run import SCHEDULED_REPORTS
 from pawledger.plans.reports import euthanasia_report
 from pawledger.plans.tables import DETAIL_TABLES, SUMMARY_TABLES
@@ -52,6 +53,15 @@ def test_surgery_tables_name_the_animal_team_and_site(spark, restarted_run, repo
     assert {"name", "species", "sex", "date_of_birth", "surgeon_name", "assistant_name", "site_group"} <= set(columns)
 
 
+def test_the_reports_number_surgeries_as_the_case_lists_do(awkward, restarted_run, tmp_path):
+    lists = write_case_lists(awkward, str(tmp_path), MonthRange.year_to_date(DECEMBER))
+    for report, table in (("surgery", "numerator"), ("dental", "numerator"), ("dental", "denominator")):
+        written = awkward.spark.read.parquet(f"{restarted_run[0]}/{report}/current/{table}")
+        assert_same_frames(
+            written, lists.where(f"dataset = '{report}_{table}'").select("exam_treatment_id", "occurrence")
+        )
+
+
 def test_the_summary_agrees_with_the_weights_of_the_chart(spark, restarted_run):
     chart, summary = (spark.read.parquet(f"{restarted_run[0]}/uri/current/{table}") for table in ("chart", "summary"))
     charted = chart.where(F.col("report_month") < DECEMBER).groupBy("report_month", "species", "age_group")
@@ -74,13 +84,27 @@ def test_a_backfill_skips_the_future_keeps_finished_months_and_redoes_the_others
         backfill(["wait"], awkward, str(tmp_path), months, RUN_DATE)
     with pytest.raises(FileNotFoundError):
         archive.read(DECEMBER)
-    half_written = awkward.spark.read.parquet(archive.snapshot_folder(DECEMBER)).count()
     november = files_in(tmp_path / "wait/archive/year=2025/month=November")
 
     backfill(["wait"], awkward, str(tmp_path), months, RUN_DATE)
     assert sorted(archive.revisions()) == [NOVEMBER, DECEMBER, date(2026, 1, 1)]
     assert files_in(tmp_path / "wait/archive/year=2025/month=November") == november
-    assert archive.read(DECEMBER).count() == half_written
+    assert_same_frames(archive.read(DECEMBER), run_report("wait", awkward, f"{tmp_path}/alone", 2025, 12)["detail"])
+
+
+def test_a_rerun_that_stops_leaves_the_issued_report_readable(spark, tmp_path):
+    folder = ReportFolder(spark, str(tmp_path), "uri").claimed()
+    folder.publish(DECEMBER, {"chart": spark.range(3)})
+    issued = files_in(tmp_path)
+    failing = spark.range(5).where(F.assert_true(F.col("id") < 4).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        folder.publish(DECEMBER, {"chart": failing})
+    with stopping_at("_revision_"), pytest.raises(Stopped):
+        folder.archive("chart").write(spark.range(5), DECEMBER)
+    with stopping_at("_revision_"), pytest.raises(Stopped):
+        folder.archive("chart").write_months(spark.range(5).withColumn("archive_month", F.lit(DECEMBER)), [DECEMBER])
+    assert files_in(tmp_path) == issued
+    assert folder.archive("chart").read(DECEMBER).count() == 3
 
 
 def test_a_rerun_replaces_only_its_own_month(records, shelter_of, spark, tmp_path):
@@ -133,4 +157,5 @@ def test_a_reissue_adds_late_entries_and_leaves_other_months_untouched(records,
         ("diagnoses_2025_11", "2025/November", 1, 1),
         ("diagnoses_2025_12", "2025/December", 2, 2),
     ]
+    assert archive.read(date(2025, 10, 1)).columns == archive.read(DECEMBER).columns
     assert files_in(tmp_path / "diagnoses/archive/year=2025/month=November") == november

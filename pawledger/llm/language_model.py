@@ -80,7 +80,9 @@ def train_model(docs: DataFrame, folder: str, min_shards: int = 48) -> NgramMode
 def load_model(spark: SparkSession, folder: str) -> NgramModel:
     """Open a model that ``train_model`` has finished."""
     stored = json.loads(spark.read.text(f"{folder}/{DESCRIPTION_FILE}").first()[0])
-    shardings = (Sharding(stored[name]["shards"], tuple(map(tuple, stored[name]["hot"]))) for name in ("words", "trigrams"))
+    shardings = (
+        Sharding(stored[name]["shards"], tuple(map(tuple, stored[name]["hot"]))) for name in ("words", "trigrams")
+    )
     return NgramModel(storage.qualified(spark, folder), stored["tokens"], stored["distinct_tokens"], *shardings)
 
 

@@ -91,7 +91,9 @@ def _known_sentence(sentence: Column) -> Column:
 def _spdx_identifiers(sentence: Column) -> Column:
     expression = F.regexp_extract(sentence, f"{SPDX_TAG}(.*)", 1)
     names = F.regexp_replace(expression, r"\sWITH\s+[\w.-]+|\s(?:AND|OR)\s", " ")
-    return F.transform(F.regexp_extract_all(names, F.lit(r"\w[\w.+-]*"), 0), lambda name: F.concat(F.lit("SPDX:"), name))
+    return F.transform(
+        F.regexp_extract_all(names, F.lit(r"\w[\w.+-]*"), 0), lambda name: F.concat(F.lit("SPDX:"), name)
+    )
 
 
 def _apply_rules(identifiers: Column) -> Column:

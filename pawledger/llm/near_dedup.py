@@ -67,9 +67,12 @@ def _judged(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     members = nodes.join(components, "node")
     least = members.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("size"))
     named = measured_join(components, least, ["component"], size="size").select("node", "component_id")
-    by_text = nodes.join(named, "node", "left").select("text_key", F.coalesce("component_id", "least_id").alias("least"))
+    by_text = nodes.join(named, "node", "left").select(
+        "text_key", F.coalesce("component_id", "least_id").alias("least")
+    )
     component_id = F.coalesce("least", "doc_id")
-    return hot_key_join(signed.drop("signature"), by_text, ["text_key"], "left", nodes.select("text_key", "copies")).select(
+    rows = hot_key_join(signed.drop("signature"), by_text, ["text_key"], "left", nodes.select("text_key", "copies"))
+    return rows.select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -130,7 +133,9 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _seats_with_pivots(buckets: DataFrame) -> DataFrame:
     """One tile per node, at which it faces its pivots. It has at most one for each probe."""
-    pivots = buckets.where("node != pivot").groupBy(F.col("node").alias("tile")).agg(F.collect_set("pivot").alias("nodes"))
+    pivots = buckets.where("node != pivot").groupBy(F.col("node").alias("tile")).agg(
+        F.collect_set("pivot").alias("nodes")
+    )
     seated = pivots.select("tile", F.explode(F.array_append("nodes", F.col("tile"))).alias("node"))
     side = F.when(F.col("node") == F.col("tile"), LEFT).otherwise(RIGHT)
     return seated.withColumns({"side": side, "component": F.col("node"), "probe": F.lit(0)})

@@ -73,7 +73,9 @@ def trie_sections(keys: np.ndarray, counts: np.ndarray, classes: ClassTable) ->
 
     trigrams_per_pair = run_lengths(pair_starts, len(keys))
     earlier, its_context = keys % CLASSES, np.repeat(context, trigrams_per_pair)
-    evidence = np.where(its_context == BOUNDARY, 0, counts.astype(np.float32) / classes.pair_prior(earlier, its_context))
+    evidence = np.where(
+        its_context == BOUNDARY, 0, counts.astype(np.float32) / classes.pair_prior(earlier, its_context)
+    )
     return [
         elias_fano_image(context[context_starts]),
         *_level_images(context_starts, successor),

@@ -141,4 +141,5 @@ def _matches(rule: SecretRule) -> Column:
             (F.length(part["group"]) >= rule.min_length).alias("long_enough"),
         ),
     )
-    return F.when(F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern), matches).otherwise(F.array())
+    is_due = F.array_contains("rule_versions", rule.version)
+    return F.when(is_due & text.rlike(rule.pattern), matches).otherwise(F.array())

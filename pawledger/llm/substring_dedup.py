@@ -171,7 +171,9 @@ def _without_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
-            F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+            F.aggregate(
+                removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+            ).alias("n_removed"),
             removed.alias("removed_spans"),
             F.when(F.col("spaced_words").isNull(), F.col("text")).otherwise(shortened).alias("kept_text"),
         )

@@ -53,7 +53,9 @@ class PieceVocabulary:
 
         stretches = byte_strings(data, cuts).dictionary_encode()
         ids = self._best_paths(stretches.dictionary).take(stretches.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values, mask=texts.is_null())
+        return pa.ListArray.from_arrays(
+            ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values, mask=texts.is_null()
+        )
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -164,7 +166,9 @@ def _surface(model: SentencePieceProcessor, piece: int) -> bytes:
         return bytes([int(model.id_to_piece(piece).strip("<>"), 16)])
     if model.is_control(piece):
         return b""
-    return (UNKNOWN_SURFACE if model.is_unknown(piece) else model.id_to_piece(piece).replace(SPACE_MARKER, " ")).encode()
+    if model.is_unknown(piece):
+        return UNKNOWN_SURFACE.encode()
+    return model.id_to_piece(piece).replace(SPACE_MARKER, " ").encode()
 
 
 def _log_scores(stored: np.ndarray) -> np.ndarray:

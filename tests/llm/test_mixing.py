@@ -34,7 +34,9 @@ def test_weights_repeat_in_code_point_order_with_null_last(docs):
 
 
 def test_targets_stop_at_three_copies_and_are_met_within_half_a_document(mixed):
-    sources = rows_of(mixed.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies")))
+    sources = rows_of(
+        mixed.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
+    )
     assert [(*row[:3], *row[4:]) for row in sources] == [
         (None, 8900, pytest.approx(22_250), 2, 3),
         ("B", 100, 300, 3, 3),
@@ -45,7 +47,9 @@ def test_targets_stop_at_three_copies_and_are_met_within_half_a_document(mixed):
 
 
 def test_resharing_can_fill_a_further_source(spark, table_of):
-    docs = table_of([(1, "w " * 10, "en", "a"), (2, "w " * 120, "en", "b"), (3, "w " * 870, "en", "c"), (4, "", "en", "d")])
+    docs = table_of(
+        [(1, "w " * 10, "en", "a"), (2, "w " * 120, "en", "b"), (3, "w " * 870, "en", "c"), (4, "", "en", "d")]
+    )
     weights = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("d", 1)], "source string, weight int")
     assert rows_of(mix_sources(docs, weights), "source", "target") == [("a", 30), ("b", 360), ("c", 610), ("d", 0)]
 

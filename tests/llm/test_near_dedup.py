@@ -84,7 +84,9 @@ def test_the_threshold_case_and_short_texts(docs_of):
 def test_odd_rows(odd_docs):
     wanted = plain_verdicts(ODD_ROWS, MinHashScheme())
     assert_same_rows(rows_of(near_duplicates(odd_docs)), wanted)
-    assert_same_rows(rows_of(drop_near_duplicates(odd_docs), "doc_id", "kept"), [(row[0], "own") for row in wanted if row[3]])
+    assert_same_rows(
+        rows_of(drop_near_duplicates(odd_docs), "doc_id", "kept"), [(row[0], "own") for row in wanted if row[3]]
+    )
 
 
 def test_an_empty_table(no_docs):

@@ -77,19 +77,25 @@ def test_secrets_match_a_plain_scan(spark, sample_dir, texts):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in found).encode()).hexdigest()
         return *(sum(span[0] == kind for span in found) for kind in ("assign", "access", "hex")), digest
 
-    found = rows_of(queries.secret_findings(spark, sample_dir), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    found = rows_of(
+        queries.secret_findings(spark, sample_dir), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256"
+    )
     assert found == [(doc_id, *summary(text)) for doc_id, text in sorted(texts.items())]
 
 
 def test_every_document_survives_encoding(spark, sample_dir, texts):
-    assert rows_of(queries.piece_encodings(spark, sample_dir), "doc_id", "round_trip") == [(n, True) for n in sorted(texts)]
+    assert rows_of(
+        queries.piece_encodings(spark, sample_dir), "doc_id", "round_trip"
+    ) == [(n, True) for n in sorted(texts)]
 
 
 def test_the_trigram_model_beats_its_exact_unigrams_on_held_out_documents(spark, sample_dir, texts):
     plain = PlainModel(text for doc_id, text in texts.items() if fold(doc_id) != 1)
     found = rows_of(queries.language_model_scores(spark, sample_dir))
     wanted = [(n, fold(n) == 1, plain.tokens, *plain.exact_figures(text)) for n, text in texts.items()]
-    assert_same_rows([(n, held, total, tokens, known, base) for n, held, tokens, known, total, base, _ in found], wanted)
+    assert_same_rows(
+        [(n, held, total, tokens, known, base) for n, held, tokens, known, total, base, _ in found], wanted
+    )
     held_out = [(texts[n], base, score) for n, held, *_, base, score in found if held]
     total = sum(score for *_, score in held_out)
     assert total > 0.9 * sum(base for _, base, _ in held_out)

@@ -81,7 +81,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(ledger, docs_of):
 def test_a_scan_that_stopped_is_done_again(ledger, docs_of):
     ledger.scan(docs_of(["clean"]))
     versions = F.lit([rule.version for rule in ledger.rules])
-    partial = ledger.entries().select(F.sha2(F.lit(HEX), 256).alias("blob_id"), versions.alias("rule_versions"), "found")
+    partial = ledger.entries().select(
+        F.sha2(F.lit(HEX), 256).alias("blob_id"), versions.alias("rule_versions"), "found"
+    )
     partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{ledger.folder}/scan-0")
     assert findings_by_id(ledger.scan(docs_of([HEX]))) == [[("hex", 0, 16)]]
 

@@ -44,7 +44,9 @@ def test_the_trie_finds_every_key_within_its_limit():
     limits = np.arange(len(data)) // 50 * 50 + 50
     found = DoubleArrayTrie.build(keys).occurrences(np.frombuffer(data, np.uint8), limits)
     spans = [(start, end) for start in range(len(data)) for end in range(start + 1, limits[start] + 1)]
-    assert sorted(zip(*found)) == [(start, end, keys[data[start:end]]) for start, end in spans if data[start:end] in keys]
+    assert sorted(zip(*found)) == [
+        (start, end, keys[data[start:end]]) for start, end in spans if data[start:end] in keys
+    ]
 
 
 def test_ids_are_those_of_sentencepieces_own_unigram_search(vocabulary, model_file, tmp_path):

@@ -80,7 +80,8 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
     usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return rows.checkpoint()
+        # The setting is read when a DataFrame is made, not when it is run.
+        return rows.select("*").checkpoint()
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
 

@@ -25,7 +25,7 @@ _GRANT = (
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 _VERSION = r"(?:.{0,80}? version | ?v ?| )(\d)(?:\.0)?"
-_LATER = r".{0,30}? later"
+_LATER = r".{0,50}? later"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = r"(?:gnu )?(?:affero general public license|agpl)"

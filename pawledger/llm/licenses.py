@@ -24,7 +24,7 @@ SPDX_TAG = r"(?i)SPDX-License-Identifier:"
 
 # Notices that take up a line and end without a full stop.
 ONE_LINE_NOTICES = r"(?im)^[ \t]*+(?:SPDX-License-Identifier:|licen[sc]e:|copyright\W{1,3}(?:c\W{1,3})?\d{4}|©).*+"
-SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd|co|no|e\.g|i\.e)\.)\s|\n[ \t\r]*+\n"
+SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd|co|no|e\.g|i\.e)\.)\s|[:\n][ \t\r]*+\n|(?<=are met):"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pawledger.llm.quality_classifier import fit_rule_ensemble
 from pawledger.llm.quality_rules import VERDICT_COLUMNS, fit_references, judge_quality
 from pawledger.llm.secret_ledger import BASE_RULES, SecretLedger
 from pawledger.llm.substring_dedup import remove_repeated_passages
-from pawledger.llm.text import text_or_empty, words_of
+from pawledger.llm.text import read_documents, text_or_empty, words_of
 from pawledger.llm.tokenizer import encode_and_verify, load_vocabulary
 from pawledger.storage import scratch_folder
 
@@ -24,11 +24,6 @@ FOLDS = 5
 GOOD_QUALITY_FROM = 0.3
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of documents in a folder."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, what they allow, and the legal sentences behind that. Lists are comma-joined."""
     return scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).select(

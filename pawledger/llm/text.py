@@ -1,13 +1,18 @@
-"""Column expressions on texts, and a way to carry a caller's columns through an operator untouched."""
+"""Reading documents, column expressions on their texts, and carrying a caller's columns through an operator."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of documents in a folder."""
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

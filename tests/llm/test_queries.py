@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pawledger.llm import queries
+from pawledger.llm.__main__ import main
 from pawledger.plain_sql import statement
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_quality_rules import COUNTS, plain_counts
@@ -100,3 +101,8 @@ def test_the_trigram_model_beats_its_exact_unigrams_on_held_out_documents(spark,
     total = sum(score for *_, score in held_out)
     assert total > 0.9 * sum(base for _, base, _ in held_out)
     assert total == pytest.approx(sum(plain.score(text) for text, *_ in held_out), rel=0.005)
+
+
+def test_the_command_line_writes_a_querys_result(spark, sample_dir, texts, tmp_path):
+    main(["exact_copies", "--data", sample_dir, "--output", f"{tmp_path}/copies"])
+    assert spark.read.parquet(f"{tmp_path}/copies").count() == len(texts)

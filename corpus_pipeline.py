@@ -12,7 +12,8 @@ from pawledger.llm.exact_dedup import drop_exact_duplicates
 from pawledger.llm.mixing import mixed_corpus, repeating_weights
 from pawledger.llm.near_dedup import drop_near_duplicates
 from pawledger.llm.quality_rules import drop_low_quality, fit_references
-from pawledger.llm.queries import SOURCE_WEIGHTS, read_documents
+from pawledger.llm.queries import SOURCE_WEIGHTS
+from pawledger.llm.text import read_documents
 from pawledger.llm.tokenizer import encode_and_verify, load_vocabulary
 from pawledger.storage import materialize
 

@@ -18,14 +18,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def split_at_spaces(text: Column) -> Column:
-    """What lies between single space characters: the words, and an empty string for each further space."""
-    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+def with_plain_spaces(text: Column) -> Column:
+    """The text with a space in place of each tab and line end."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.array_remove(split_at_spaces(text), "")
+    return F.array_remove(F.split(with_plain_spaces(text), " "), "")
 
 
 def packed(docs: DataFrame) -> DataFrame:

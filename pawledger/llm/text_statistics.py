@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.text import SPACES, split_at_spaces, text_or_empty
+from pawledger.llm.text import SPACES, text_or_empty, with_plain_spaces
 
 SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -26,12 +26,8 @@ def with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``words``, ``n_words``, ``n_chars``, ``word_chars``, ``n_symbols`` and ``n_<class>`` for each class."""
     text = text_or_empty("row.text")
     # Prose is mostly lower-case letters and spaces. With those gone, the other classes are cheap to count.
-    parts = rows.withColumns(
-        {
-            "cells": split_at_spaces(text),
-            "n_chars": F.length(text).cast("long"),
-            "rarer": F.regexp_replace(text, rf"[\p{{Ll}}{SPACES}]+", ""),
-        }
+    parts = rows.withColumn("spaced", with_plain_spaces(text)).withColumns(
+        {"n_chars": F.length(text).cast("long"), "rarer": F.regexp_replace("spaced", r"[\p{Ll} ]+", "")}
     )
 
     def count_of(characters: str) -> Column:
@@ -39,8 +35,8 @@ def with_character_counts(rows: DataFrame) -> DataFrame:
 
     counted = parts.withColumns(
         {
-            "words": F.array_remove("cells", ""),
-            "n_space": F.size("cells") - 1,
+            "words": F.array_remove(F.split("spaced", " "), ""),
+            "n_space": F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))),
             "n_symbols": count_of(SYMBOLS),
             **{f"n_{name}": count_of(characters) for name, characters in RARER_CLASSES.items()},
         }
@@ -53,7 +49,7 @@ def with_character_counts(rows: DataFrame) -> DataFrame:
             "n_lower": word_chars - F.length("rarer"),
             "n_other": F.length("rarer") - sum(F.col(f"n_{name}") for name in RARER_CLASSES),
         }
-    ).drop("cells", "rarer")
+    ).drop("spaced", "rarer")
 
 
 def with_repetition_counts(rows: DataFrame) -> DataFrame:
@@ -76,12 +72,13 @@ def with_repetition_counts(rows: DataFrame) -> DataFrame:
     def newly_covered(start: Column, index: Column) -> Column:
         return F.least(F.get("starts", index + 1) - start, F.lit(REPEAT_WINDOW))
 
-    suspects = _with_equal_neighbour(F.col("keys"), lambda key: F.shiftright(key, 32))
+    suspects = _twins("keys", lambda key, following: F.shiftright(key.bitwiseXOR(following), 32) == 0)
+    repeated = _twins("suspects", lambda suspect, following: suspect["window"] == following["window"])
     lines = F.filter(F.split(text_or_empty("row.text"), "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
     return (
         rows.withColumns({"keys": F.sort_array(F.transform(words, hash_and_start)), "lines": lines})
-        .withColumn("suspects", F.sort_array(F.transform(suspects, window_and_start)))
-        .withColumn("starts", F.sort_array(_with_equal_neighbour(F.col("suspects"), lambda x: x["window"])["start"]))
+        .withColumn("suspects", F.sort_array(F.transform(F.array_distinct(suspects), window_and_start)))
+        .withColumn("starts", F.sort_array(repeated["start"]))
         .withColumns(
             {
                 "n_repeat_words": F.aggregate(F.transform("starts", newly_covered), F.lit(0).cast("long"), _add),
@@ -98,11 +95,13 @@ def share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(whole, F.lit(1))
 
 
-def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    def has_twin(item: Column, index: Column) -> Column:
-        return key(item).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+def _twins(ordered: str, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every pair of neighbours that are alike. An item between two of its kind comes twice."""
+
+    def pair_if_alike(item: Column, following: Column) -> Column:
+        return F.when(are_alike(item, following), F.array(item, following)).otherwise(F.array())
 
-    return F.filter(ordered, has_twin)
+    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair_if_alike))
 
 
 def _add(total: Column, term: Column) -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pawledger.operators.groups import stack, with_group_totals
-from pawledger.operators.skew import Prepartitioned
+from pawledger.operators.groups import stack
+from pawledger.operators.skew import Prepartitioned, measured_join
 from pawledger.storage import materialize, scratch_folder
 
 ROWS_PER_PARTITION = 2_000_000
@@ -18,23 +19,25 @@ ROWS_PER_PARTITION = 2_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each linked ``node`` the least node of its ``component``, and the ``component_size``.
 
-    ``edges`` has two columns of one type. In every step each node joins whichever of itself and its
-    neighbours has the least hash, and the graph shrinks to the groups so formed (randomised contraction,
-    after Bögeholz, Brand and Todor, 2020). Even a long chain takes only logarithmically many steps.
+    ``edges`` has two columns of one type. In every step each node joins the least of itself and its neighbours,
+    and the graph shrinks to the groups so formed. That ends stars and cliques at once. After a step that fails to
+    halve the links, nodes are compared by hash instead (randomised contraction, after Bögeholz, Brand and Todor,
+    2020), so even a long chain takes only logarithmically many steps.
     """
     links = _distinct_links(edges.toDF("one", "other"))
-    mergers = []
-    while not mergers or not links.isEmpty():
-        groups = _groups(links, seed=len(mergers))
+    mergers, sizes = [], [math.inf, links.count()]
+    while not mergers or sizes[-1]:
+        groups = _groups(links, seed=None if 2 * sizes[-1] <= sizes[-2] else len(mergers))
         mergers.append(groups)
         links = _distinct_links(
             links.join(groups.toDF("one", "one_group"), "one")
             .join(groups.toDF("other", "other_group"), "other")
             .select(F.col("one_group").alias("one"), F.col("other_group").alias("other"))
         )
+        sizes.append(links.count())
     final_groups = materialize(reduce(_followed_through, reversed(mergers)), "components")
-    totals = {"component": (F.min, "node"), "component_size": (F.sum, F.lit(1))}
-    return with_group_totals(final_groups, ["group"], "node", **totals).drop("group")
+    totals = final_groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return measured_join(final_groups, totals, ["group"], size="component_size").drop("group")
 
 
 def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,11 +99,13 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "links")
 
 
-def _groups(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the name of the ``group`` that it joins."""
-    one_hash, other_hash = (F.xxhash64(end, F.lit(seed)) for end in ("one", "other"))
-    lesser_end = F.when(one_hash <= other_hash, F.col("one")).otherwise(F.col("other"))
-    group = F.min_by(lesser_end, F.least(one_hash, other_hash)).alias("group")
+def _groups(links: DataFrame, seed: int | None) -> DataFrame:
+    """Each ``node`` with the name of the ``group`` that it joins: by a seeded hash, or without a seed by value."""
+    group = F.min("one").alias("group")
+    if seed is not None:
+        one_hash, other_hash = (F.xxhash64(end, F.lit(seed)) for end in ("one", "other"))
+        lesser_end = F.when(one_hash <= other_hash, F.col("one")).otherwise(F.col("other"))
+        group = F.min_by(lesser_end, F.least(one_hash, other_hash)).alias("group")
     ends = links.withColumn("node", F.explode(F.array("one", "other")))
     return materialize(ends.groupBy("node").agg(group), "groups")
 

@@ -29,7 +29,9 @@ from pawledger.storage import checkpoint_and_free, materialize
 BLOCK_WEIGHT = 1 << 20
 NODE_WEIGHT = 2048
 
+# Each signature turns into over a hundred index entries.
 SIGNATURES_AT_ONCE = 2000
+SIGNATURES_PER_TASK = 10_000
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
@@ -119,7 +121,8 @@ def _shared_buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
                 node = np.tile(part["node"].to_numpy(), len(keys))
                 yield pa.record_batch({"bucket": keys.ravel().view(np.int64), "probe": probe, "node": node})
 
-    entries = nodes.select("node", "signature").mapInArrow(index, "bucket long, probe int, node long")
+    signatures = nodes.select("node", "signature").repartition(nodes.count() // SIGNATURES_PER_TASK + 1)
+    entries = signatures.mapInArrow(index, "bucket long, probe int, node long")
     totals = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
     shared = checkpoint_and_free(totals.where("size > 1"))
     return hot_key_join(entries, shared.drop("size"), ["bucket"], sizes=shared.drop("pivot"))

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from typing import Iterator
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger import storage
@@ -129,8 +130,15 @@ def _trigrams_of(tokens: np.ndarray) -> np.ndarray:
     return ngram_trie.trigram_keys(np.where(context == BOUNDARY, BOUNDARY, np.roll(context, 1)), context, successor)
 
 
-def _pair_hashes(trigrams: np.ndarray) -> np.ndarray:
-    return scramble(trigrams >> CLASS_BITS)
+class _Routing(NamedTuple):
+    """The key under which each token is counted, and the hash that picks the shard of a key."""
+
+    keys_of: Callable[[np.ndarray], np.ndarray]
+    hashes_of: Callable[[np.ndarray], np.ndarray]
+
+
+_BY_WORD = _Routing(lambda tokens: tokens, classes_of)
+_BY_LAST_TWO_WORDS = _Routing(_trigrams_of, lambda trigrams: scramble(trigrams >> CLASS_BITS))
 
 
 def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
@@ -144,7 +152,7 @@ def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> Dat
         totals = np.column_stack([classes[starts], np.add.reduceat(counts, starts), run_lengths(starts, len(words))])
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "classes": [totals.tobytes()]})
 
-    counted = _counts_by_shard(texts, sharding, lambda tokens: tokens, classes_of)
+    counted = _counts_by_shard(texts, sharding, _BY_WORD)
     return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long, classes binary"))
 
 
@@ -169,17 +177,17 @@ def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str, tok
         write_sections(f"{folder}/trigrams-{group[0]}", sections)
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())]})
 
-    counted = _counts_by_shard(texts, sharding, _trigrams_of, _pair_hashes)
+    counted = _counts_by_shard(texts, sharding, _BY_LAST_TWO_WORDS)
     return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long"))
 
 
-def _counts_by_shard(texts: DataFrame, sharding: Sharding, keys_of, hashes_of):
+def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing) -> GroupedData:
     """Parcels of keys with their counts, grouped by shard. Every shard gets one, so that every file is written."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys, counts = np.unique(keys_of(tokens_of(batch["text"])[0]), return_counts=True)
-            yield sharding.parcels(hashes_of(keys), key=keys, count=counts.astype(np.int32))
+            keys, counts = np.unique(routing.keys_of(tokens_of(batch["text"])[0]), return_counts=True)
+            yield sharding.parcels(routing.hashes_of(keys), key=keys, count=counts.astype(np.int32))
 
     empty_parcels = texts.sparkSession.range(sharding.shards).select("id", F.lit(0), F.lit(b""), F.lit(b""))
     return texts.mapInArrow(count, parcel_schema("key", "count")).union(empty_parcels).groupBy("shard")
@@ -206,7 +214,7 @@ def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
         return {"texts": words == END_TOKEN, "tokens": np.ones(len(words)), "known": counts > 0, "unigram": unigram}
 
     columns = ("texts", "tokens", "known", "unigram")
-    sums = _sums_per_text(texts, model.words, lambda tokens: tokens, classes_of, look_up, columns)
+    sums = _sums_per_text(texts, model.words, _BY_WORD, look_up, columns)
     return sums.withColumns({name: F.col(name).cast("long") for name in ("texts", "tokens", "known")})
 
 
@@ -215,17 +223,23 @@ def _lift_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
         sections = map_sections(f"{model.folder}/trigrams-{shard}")
         return {"lift": ngram_trie.TrigramTrie(sections, _class_table(model.folder, model.tokens)).log_lifts(keys)}
 
-    return _sums_per_text(texts, model.trigrams, _trigrams_of, _pair_hashes, look_up, ("lift",))
+    return _sums_per_text(texts, model.trigrams, _BY_LAST_TWO_WORDS, look_up, ("lift",))
 
 
-def _sums_per_text(texts: DataFrame, sharding: Sharding, keys_of, hashes_of, look_up, columns) -> DataFrame:
+def _sums_per_text(
+    texts: DataFrame,
+    sharding: Sharding,
+    routing: _Routing,
+    look_up: Callable[[int, np.ndarray], dict[str, np.ndarray]],
+    columns: Sequence[str],
+) -> DataFrame:
     """Send each token's key to its shard, ``look_up`` the distinct keys there, and sum the answers per text."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens, counts = tokens_of(batch["text"])
-            keys = keys_of(tokens)
-            yield sharding.parcels(hashes_of(keys), key=keys, row_key=np.repeat(batch["row_key"].to_numpy(), counts))
+            keys, row_keys = routing.keys_of(tokens), np.repeat(batch["row_key"].to_numpy(), counts)
+            yield sharding.parcels(routing.hashes_of(keys), key=keys, row_key=row_keys)
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in in_portions(batches):

@@ -2,7 +2,8 @@
 
 A source's target is first met with whole copies of all its documents. What remains is a sample of fixed size,
 counted in words: documents are ranked by random odds divided by their inclusion odds, and taken in that order
-until the sample is full. The outcome is one cutoff rank per source, so texts are never sorted.
+until the sample is full. The outcome is one cutoff rank per source, so texts are never sorted. Only the totals of
+the sources, one row each, meet in a single task.
 """
 
 from __future__ import annotations

@@ -47,9 +47,11 @@ class Sharding:
         """Pack records by the shard of their hash, in their order. A field ``row_key`` chooses among the salts."""
         group = (hashes % self.shards).astype(np.int64)
         if self.hot:
-            salts = np.ones(self.shards, np.uint64)
-            salts.put(*zip(*self.hot))
-            group += self.shards * (scramble(fields["row_key"]) % salts[group]).astype(np.int64)
+            hot_shards, their_salts = np.array(sorted(self.hot)).T
+            nearest = np.searchsorted(hot_shards[:-1], group)
+            is_hot = hot_shards[nearest] == group
+            draws = scramble(fields["row_key"][is_hot]).view(np.int64)
+            group[is_hot] += self.shards * (draws % their_salts[nearest[is_hot]])
         order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
         starts = run_starts(group[order])
         salt, shard = np.divmod(group[order[starts]], self.shards)

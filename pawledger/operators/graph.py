@@ -15,6 +15,9 @@ from pawledger.storage import materialize, scratch_folder
 
 ROWS_PER_PARTITION = 2_000_000
 
+# Partitioning the hubs anew costs about as much as this many steps of a search.
+STEPS_BETWEEN_PRUNING = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each linked ``node`` the least node of its ``component``, and the ``component_size``.
@@ -45,7 +48,7 @@ def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``hubs`` has the columns node, hub and side; nodes on opposite sides of a hub are neighbours. Sources are
     passed on hub by hub, so the neighbours of a crowded hub are never paired up. The hubs are partitioned once,
-    and again whenever half of their nodes have been left behind, so a step shuffles nothing but its frontier.
+    and again only after half of their nodes have been left behind, so a step shuffles nothing but its frontier.
     """
     spark, folder = hubs.sparkSession, scratch_folder(hubs.sparkSession, "rings")
 
@@ -63,7 +66,7 @@ def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
         reached = index.neighbours(ring).join(stack(previous, ring), "node", "left_anti")
         previous, left_behind = ring, left_behind + size
         ring, size = written(reached, distance)
-        if size and 2 * left_behind > index.nodes:
+        if size and distance % STEPS_BETWEEN_PRUNING == 0 and 2 * left_behind > index.nodes:
             spent = spark.read.schema(ring.schema).parquet(folder).where(F.col("distance") < distance)
             index, left_behind = _HubIndex(index.released().join(spent, "node", "left_anti")), 0
     index.released()

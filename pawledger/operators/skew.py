@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.storage import fits_broadcast, materialize
+from pawledger.storage import fits_broadcast, materialize, reads_little
 
 ROWS_PER_SALT = 1000
 MAX_SALTS = 4096
@@ -23,8 +23,10 @@ def hot_key_join(
 
     ``sizes`` has the keys and then the number of rows of each; without it, ``rows`` is read once more to count
     them. An estimate will do, as it affects only the balance. Null keys match each other. ``how`` is inner,
-    left, left_semi or left_anti.
+    left, left_semi or left_anti. Rows that come from small files are joined as they are.
     """
+    if reads_little(rows):
+        return null_safe_join(rows, lookup, keys, how)
     hot = _hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
     return null_safe_join(_salted(rows, hot, keys), _copied(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,7 @@ Then only the rows at the edges of a key's sections meet, to settle what crosses
 while the rows inside a section stay apart. The result is exactly that of the single window.
 
 Sections end where Spark's range partitioning of the rows does, so none is larger than a partition, however the
-times and ids are spread.
+times and ids are spread. Rows that come from small files are spared that step.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column, differs, named
+from pawledger.storage import reads_little
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,8 @@ class Timeline:
         )
 
     def _sectioned(self, rows: DataFrame) -> DataFrame:
+        if reads_little(rows):
+            return rows.withColumn("_section", F.struct(F.lit(0), *self.stretch))
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return ranges.withColumn("_section", F.struct(F.spark_partition_id(), *self.stretch))
 

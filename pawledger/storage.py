@@ -88,8 +88,13 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that the planner derives from the files behind ``rows`` is within the broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows.sparkSession)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether each input of ``rows`` is within the broadcast limit, so that no key in them can overload a task."""
+    inputs, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows.sparkSession)
+    return all(inputs.apply(index).stats().sizeInBytes() <= limit for index in range(inputs.size()))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
@@ -183,6 +188,10 @@ def replace_parquet(rows: DataFrame, target: str, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     (file_system, source_path), (_, target_path) = _resolve(spark, source), _resolve(spark, target)
     file_system.mkdirs(target_path.getParent())

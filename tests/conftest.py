@@ -36,6 +36,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark) -> SparkSession:
+    """A session in which no input counts as small, so that jobs take the plans meant for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten years of a group of shelters."""

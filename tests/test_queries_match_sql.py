@@ -15,12 +15,13 @@ STATED = sorted(path.stem for path in plain_sql.PACKAGE_FOLDER.glob("*/sql/*.sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def comparisons(request, spark, spark_at_scale, sample_dir, awkward_dir):
     """Start the selected comparisons several at a time, since one small query keeps few cores busy."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
+    sessions = {"sample": spark, "awkward": spark_at_scale}
 
     def compare(name: str, data: str) -> int:
-        result = QUERIES[name](spark, folders[data])
+        result = QUERIES[name](sessions[data], folders[data])
         assert_plan_scales(result)
         return assert_matches_sql(result, plain_sql.statement(name), folders[data])
 

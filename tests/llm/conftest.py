@@ -4,20 +4,20 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.corpora import DOCUMENT_SCHEMA, ODD_ROWS, with_clashing_columns
 
 
+def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    records = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENT_SCHEMA)).repartition(2)
+
+
 @pytest.fixture(scope="session")
 def table_of(spark) -> Callable[[Sequence[tuple]], DataFrame]:
     """Documents from rows of id, text, language and source."""
-
-    def build(rows: Sequence[tuple]) -> DataFrame:
-        records = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENT_SCHEMA)).repartition(2)
-
-    return build
+    return lambda rows: documents(spark, rows)
 
 
 @pytest.fixture(scope="session")
@@ -27,9 +27,9 @@ def docs_of(table_of) -> Callable[[Sequence[str | None]], DataFrame]:
 
 
 @pytest.fixture(scope="session")
-def odd_docs(table_of) -> DataFrame:
+def odd_docs(spark_at_scale) -> DataFrame:
     """``ODD_ROWS``, with extra columns named like those that the operators work with."""
-    return with_clashing_columns(table_of(ODD_ROWS))
+    return with_clashing_columns(documents(spark_at_scale, ODD_ROWS))
 
 
 @pytest.fixture(scope="session")

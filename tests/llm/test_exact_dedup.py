@@ -34,8 +34,8 @@ def test_the_largest_id_can_stay_instead(docs_of):
     assert rows_of(drop_exact_duplicates(docs_of(TEXTS), "largest"), "doc_id") == wanted
 
 
-def test_a_group_with_a_third_of_the_rows_stays_whole(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'same', string(id)) AS text")
+def test_a_group_with_a_third_of_the_rows_stays_whole(spark_at_scale):
+    docs = spark_at_scale.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'same', string(id)) AS text")
     sizes = exact_duplicates(docs).groupBy("group_size", "kept").count()
     assert rows_of(sizes) == [(1, True, 6000), (3000, False, 2999), (3000, True, 1)]
 

@@ -6,7 +6,7 @@ import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.groups import stack
@@ -53,9 +53,9 @@ def nearest_sources(hubs: DataFrame, sources: DataFrame) -> DataFrame:
     spark, folder = hubs.sparkSession, scratch_folder(hubs.sparkSession, "rings")
 
     def written(ring: DataFrame, distance: int) -> tuple[DataFrame, int]:
-        size = Observation()
-        ring.observe(size, F.count("*").alias("nodes")).write.parquet(f"{folder}/distance={distance}")
-        return spark.read.schema(ring.schema).parquet(f"{folder}/distance={distance}"), size.get.get("nodes", 0)
+        ring.write.parquet(f"{folder}/distance={distance}")
+        stored = spark.read.schema(ring.schema).parquet(f"{folder}/distance={distance}")
+        return stored, stored.count()
 
     ring, size = written(sources.toDF("node").distinct().withColumn("source", F.col("node")), 0)
     index, previous, left_behind = _HubIndex(hubs.toDF("node", "hub", "side")), ring, 0

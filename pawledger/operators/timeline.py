@@ -133,7 +133,7 @@ class Timeline:
         )
 
     def _sectioned(self, rows: DataFrame) -> DataFrame:
-        if reads_little(rows):
+        if self.keys and reads_little(rows):
             return rows.withColumn("_section", F.struct(F.lit(0), *self.stretch))
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return ranges.withColumn("_section", F.struct(F.spark_partition_id(), *self.stretch))

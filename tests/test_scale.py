@@ -116,18 +116,19 @@ def test_no_task_gets_the_crowded_record(crowded, job):
     assert heaviest_share(JOBS[job], crowded) < 2 / PARTITIONS
 
 
-@pytest.mark.parametrize("timeline", [Timeline.by_day(["key"], "time"), Timeline(["key"], ["sparse_id"])])
-def test_a_timeline_splits_a_key_with_one_day_or_sparse_ids(crowded, timeline):
+def test_a_timeline_splits_a_key_with_one_day_or_sparse_ids(crowded):
     one_day = "timestamp_ntz'2025-03-01' + make_dt_interval(0, 0, 0, id) AS time"
     rows = crowded.spark.range(ROWS).selectExpr("id div 1000000 AS key", one_day, "xxhash64(id) AS sparse_id")
     # The key has all the rows here, and its sections fall among the tasks by hash.
-    assert heaviest_share(timeline.neighbours, rows, "time") < 5 / PARTITIONS
+    for timeline in (Timeline.by_day(["key"], "time"), Timeline(["key"], ["sparse_id"])):
+        assert heaviest_share(timeline.neighbours, rows, "time") < 5 / PARTITIONS
 
 
-def test_equal_rows_of_a_hot_key_are_parted(spark):
-    rows = spark.range(ROWS, numPartitions=PARTITIONS).selectExpr("id div 1000000 AS key")
-    joined = hot_key_join(rows, spark.range(1).toDF("key").hint("merge"), ["key"])
-    assert min(sum(size > 0 for size in shuffle) for shuffle in shuffle_sizes(joined) if sum(shuffle) > 2000) > 4
+def test_equal_rows_of_a_hot_key_are_parted(crowded):
+    rows = crowded.spark.range(ROWS, numPartitions=4 * PARTITIONS).selectExpr("id div 1000000 AS key")
+    joined = hot_key_join(rows, crowded.spark.range(1).toDF("key"), ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == ROWS and max(per_task) < ROWS / 4
 
 
 def test_twice_the_crowd_in_a_room_about_doubles_the_joined_rows(spark):

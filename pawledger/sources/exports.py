@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pawledger import storage
 from pawledger.functions.dates import parse_date
 from pawledger.sources.csv_files import cell_under, csv_records, whole_files
-from pawledger.sources.schemas import TABLES, TEXT, SchemaError, Table, schema_of
+from pawledger.sources.schemas import ID, TABLES, TEXT, SchemaError, Table, schema_of
 from pawledger.sources.shelter import Shelter
 
 IN_PARTS = "source_file="
 BAD_HEADER = "bad_header"
 RAGGED = "ragged"
+FAULT_DETAILS = schema_of(path=TEXT, record_number=ID, fault=TEXT, faulty_record=TEXT)
 
 # A line id is made of the date in the file's name, the number after that date, and the record's number.
 DATE_AND_NUMBER = r"(\d{4}-\d\d-\d\d)(?:-(\d{1,6})\.csv$)?"
@@ -59,11 +60,20 @@ class Export:
     def watch(
         self, spark: SparkSession, folder: str, files_per_batch: int = 1000, keep_quoted_empty: bool = False
     ) -> DataFrame:
-        """Like ``read``, as a stream that takes each new file once. Faulty records pass as lines without values."""
+        """Like ``read``, as a stream that takes each new file once.
+
+        A faulty record does not stop the stream. It passes as a line without values, and the ``FAULT_DETAILS``
+        say where it is, what is wrong with it and how it was written.
+        """
         files = whole_files(
             spark.readStream.options(**storage.file_stream_options(files_per_batch)), self._glob(folder)
         )
-        return self._records(files, keep_quoted_empty).dropna(subset="record_number").select(*self.table.schema.names)
+        return (
+            self._records(files, keep_quoted_empty)
+            .dropna(subset="record_number")
+            .withColumn("faulty_record", F.when(F.isnotnull("fault"), F.array_join("cells", ",")))
+            .select(*self.table.schema.names, *FAULT_DETAILS.names)
+        )
 
     def paths(self, spark: SparkSession, folder: str) -> list[str]:
         """The matching files and folders of parts, without the hidden ones that Spark skips."""
@@ -142,14 +152,19 @@ def source_file() -> Column:
     return F.when(folder_of_parts != "", decoded).otherwise(F.substring_index("path", "/", -1))
 
 
+def export_date() -> Column:
+    """The date in the name of a line's export, if it has one."""
+    return parse_date(F.regexp_extract("source_file", DATE_AND_NUMBER, 1))
+
+
 def _line_id() -> Column:
     """An id that rises in export order and depends on nothing but the file's name and the record's place in it.
 
     Of the files of one date, those without a number come last, told apart by a hash of their names.
     """
-    day, number = (F.regexp_extract("source_file", DATE_AND_NUMBER, group) for group in (1, 2))
+    number = F.regexp_extract("source_file", DATE_AND_NUMBER, 2)
     unnumbered = 2 ** (FILE_BITS - 1)
     name_hash = F.pmod(F.xxhash64("source_file", F.substring_index("path", "/", -1)), F.lit(unnumbered))
-    day_number = F.coalesce(F.unix_date(parse_date(day)), F.lit(0)).cast("bigint")
+    day_number = F.coalesce(F.unix_date(export_date()), F.lit(0)).cast("bigint")
     file_number = F.shiftleft(day_number, FILE_BITS) + F.coalesce(number.try_cast("bigint"), unnumbered + name_hash)
     return F.shiftleft(file_number, RECORD_BITS) + F.col("record_number")

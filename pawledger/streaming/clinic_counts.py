@@ -9,6 +9,7 @@ from pawledger.cohorts import clinic
 from pawledger.functions.dates import month_of
 from pawledger.operators.groups import first_per_group, stack
 from pawledger.sinks.stored import Selection, matching
+from pawledger.sources.exports import FAULT_DETAILS, export_date
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
@@ -17,6 +18,9 @@ SURGERY = (
     "line_id bigint, invoice_time timestamp_ntz, department string, business_name string, animal_code string, "
     "patient_name string, species string, product_name string, staff string, surgery_type string"
 )
+FAULTY_RECORD = (
+    "export_date date, source_file string, path string, record_number bigint, fault string, faulty_record string"
+)
 
 
 class ClinicSurgeryCounts(LiveTable):
@@ -25,6 +29,9 @@ class ClinicSurgeryCounts(LiveTable):
     An earlier line that arrives late displaces the one kept for its patient, which may lower a count and take
     away its latest time. So the first lines are stored by patient, the counted surgeries by month, and a batch
     recounts the months in which it has changed a surgery.
+
+    A record that is ragged, or whose file lacks a heading, counts for nothing. It is kept as written in the
+    ``quarantine``, so that the clinic can be asked for it again.
     """
 
     STREAMS = ("clinic_invoice",)
@@ -38,12 +45,19 @@ class ClinicSurgeryCounts(LiveTable):
         self.surgeries = self._stored(
             "surgeries", f"surgery_month date, {SURGERY}", "surgery_month", ("surgery_month", *clinic.PATIENT_SURGERY)
         )
+        self.quarantine = self._stored("quarantine", FAULTY_RECORD, "export_date")
 
     def stream(self) -> DataFrame:
-        return self.shelter.table("clinic_invoice")
+        lines = self.shelter.load("clinic_invoice")
+        # Lines that arrive as Parquet cannot be faulty, and come without these columns.
+        absent = [field for field in FAULT_DETAILS if field.name not in lines.columns]
+        return lines.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        new = materialize(clinic.first_surgery_lines(rows), "new-lines")
+        lines = materialize(rows, "lines")
+        self.quarantine.apply(batch, lines.dropna(subset="fault").withColumn("export_date", export_date()))
+
+        new = materialize(clinic.first_surgery_lines(lines), "new-lines")
         held = materialize(self.first_lines.read(matching(new, *clinic.PATIENT_SURGERY), through=batch - 1), "held")
         first = first_per_group(stack(held, new), clinic.PATIENT_SURGERY, ["line_id"])
         self.first_lines.apply(batch, first, replacing=held)

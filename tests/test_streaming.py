@@ -125,3 +125,31 @@ def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelt
     with stopping_at("result/"), pytest.raises(StreamingQueryException, match="Stopped"):
         counts.catch_up()
     assert rows_of(counts.catch_up(), "surgery_month", "staff", "surgeries") == [("2025-03-01", "Wren", 1), may]
+
+
+def test_faulty_records_of_a_streamed_export_are_quarantined_once(records, shelter_of, spark, tmp_path):
+    clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
+    counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live")
+
+    # Deliberately corrupted for the test: a name with an unquoted comma, and a file with two headings only.
+    sound = "2025-06-02 10:00:00,,,1,Moss,Cat,Spay,Vole,"
+    ragged = '2025-06-03 10:00:00,,Smith, Jr,2,"Fern",Cat,Spay,Vole,'
+    header = ",".join(INVOICES.headings.values())
+    (tmp_path / "Invoice Lines-2025-06-30.csv").write_text(f"{header}\n{sound}\n{ragged}")
+    (tmp_path / "Invoice Lines-undated.csv").write_text("Animal Code,Product Name\n3,Spay")
+    with stopping_at("result/"), pytest.raises(StreamingQueryException, match="Stopped"):
+        counts.catch_up()
+
+    assert rows_of(counts.catch_up(), "staff", "surgeries") == [("Vole", 1)]
+    assert rows_of(counts.quarantine.read(), "fault", "export_date", "record_number", "faulty_record") == [
+        ("bad_header", None, 1, "3,Spay"),
+        ("ragged", "2025-06-30", 2, ragged),
+    ]
+
+
+def test_invoice_lines_that_arrive_as_parquet_are_counted_too(records, shelter_of, spark, tmp_path):
+    line = (1, "Invoice Lines-2025-06-30.csv", "2025-06-02 10:00:00", None, None, "1", None, None, "Spay", "Vole", None)
+    spark.createDataFrame([line], INVOICES.table.schema).write.parquet(f"{tmp_path}/inbox")
+    counts = ClinicSurgeryCounts(watching(shelter_of(records), clinic_invoice=f"{tmp_path}/inbox"), f"{tmp_path}/live")
+    assert rows_of(counts.catch_up(), "staff", "surgeries") == [("Vole", 1)]
+    assert counts.quarantine.read().isEmpty()

@@ -44,6 +44,12 @@ class EliasFano:
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         return (self.ones.select(index) - index - 1) << self.low_bits | self._low_part(index)
 
+    def values(self) -> np.ndarray:
+        """All values in order, in one scan."""
+        ones = np.flatnonzero(np.unpackbits(self.ones.words.view(np.uint8), bitorder="little").view(bool))
+        index = np.arange(self.count)
+        return (ones - index - 1) << self.low_bits | self._low_part(index)
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The first index of each value, or ``MISSING``: the least successor within its bucket, if that equals it."""
         result = np.full(len(values), MISSING)

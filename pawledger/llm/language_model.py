@@ -1,10 +1,8 @@
 """Scoring texts with a trigram language model that is too large for any one machine.
 
 The model keeps every word and every n-gram of its training texts, in as many shards as their size calls for.
-Spark routes counts to the shards to build them, and later routes each token to its shard to score it. N-grams are
-over hashed word classes (as in Brown et al., 1992), while words keep their own exact counts:
-
-    P(word | history) = P(word) * P(class | history) / P(class)
+Spark routes counts to the shards to build them, and later routes each token to its shard to score it. Words are
+told apart by 63-bit hashes, alone and within n-grams. No process ever holds the whole vocabulary.
 
 Tokens are the words in ASCII lower case, and one end token per text.
 """
@@ -25,19 +23,25 @@ from pyspark.sql import functions as F
 
 from pawledger import storage
 from pawledger.llm import ngram_trie
-from pawledger.llm.batches import run_lengths, run_starts, scramble, text_slices, word_hashes
-from pawledger.llm.ngram_trie import BOUNDARY, CLASS_BITS, CLASSES, ClassTable, map_sections, write_sections
+from pawledger.llm.batches import run_starts, scramble, text_slices, word_hashes
+from pawledger.llm.ngram_trie import END_TOKEN, TRIGRAM, TrigramTrie, map_sections, write_sections
 from pawledger.llm.sharding import Sharding, in_portions, parcel_schema, row_key, unpack
 from pawledger.llm.text import text_or_empty
+from pawledger.operators.groups import stack
 from pawledger.operators.skew import hot_key_join
 
-END_TOKEN = 0
 ADDED_COUNT = 0.5
 DESCRIPTION_FILE = "model.json"
 
 # A corpus has far fewer words than n-grams.
 TRIGRAM_SHARDS_PER_WORD_SHARD = 8
 
+# Trigrams are three times as wide as words, so they are shuffled in passes, each of which frees its disk space.
+TRIGRAM_PASSES = 2
+
+# A shard lets at least this many counts arrive before it sorts them in among those that it has summed.
+COUNTS_PER_MERGE = 2_000_000
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -49,6 +53,10 @@ class NgramModel:
     words: Sharding
     trigrams: Sharding
 
+    def unigram(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these training counts."""
+        return (counts + ADDED_COUNT) / (self.tokens + ADDED_COUNT * (self.distinct_tokens + 1))
+
 
 def train_model(docs: DataFrame, folder: str, min_shards: int = 48) -> NgramModel:
     """Count all words, bigrams and trigrams of the texts, and store the model in a new folder that executors share.
@@ -65,8 +73,8 @@ def train_model(docs: DataFrame, folder: str, min_shards: int = 48) -> NgramMode
     words = Sharding(math.ceil(trigrams.shards / TRIGRAM_SHARDS_PER_WORD_SHARD))
 
     word_shards = _build_word_shards(texts, words, folder)
-    tokens, distinct_tokens = _write_class_table(word_shards, folder)
-    trigram_shards = _build_trigram_shards(texts, trigrams, folder, tokens)
+    tokens, distinct_tokens = word_shards.agg(F.sum("load"), F.sum("words")).first()
+    trigram_shards = _build_trigram_shards(texts, trigrams, folder)
     model = NgramModel(
         folder,
         tokens,
@@ -74,6 +82,7 @@ def train_model(docs: DataFrame, folder: str, min_shards: int = 48) -> NgramMode
         words.salted(word_shards, trigrams.shards),
         trigrams.salted(trigram_shards, trigrams.shards),
     )
+    _weigh_trigram_shards(spark, model)
     storage.leave_marker(spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(asdict(model)))
     return model
 
@@ -99,7 +108,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     keyed = docs.select("doc_id", row_key(docs), text_or_empty().alias("text"))
     texts = keyed.drop("doc_id")
     unigram_sums = storage.checkpoint_and_free(_unigram_sums(texts, model))
-    sums = unigram_sums.join(storage.checkpoint_and_free(_lift_sums(texts, model)), "row_key")
+    sums = unigram_sums.join(_lift_sums(texts, model), "row_key")
 
     # Identical rows share a key, so their sums hold as many texts as end tokens.
     rows = hot_key_join(keyed.drop("text"), sums, ["row_key"], sizes=unigram_sums.select("row_key", "texts"))
@@ -108,7 +117,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         F.expr("tokens div texts").alias("n_tokens"),
         F.expr("known div texts").alias("n_known"),
         (F.col("unigram") / F.col("texts")).alias("unigram_score"),
-        F.least((F.col("unigram") + F.col("lift")) / F.col("texts"), F.lit(0.0)).alias("score"),
+        F.least(F.expr("(unigram + backoff + lift) / texts"), F.lit(0.0)).alias("score"),
     )
 
 
@@ -118,112 +127,155 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert((hashes >> 1).view(np.int64), np.cumsum(counts), END_TOKEN), counts + 1
 
 
-def classes_of(tokens: np.ndarray) -> np.ndarray:
-    """The class of each token. Rising tokens have rising classes."""
-    return np.where(tokens == END_TOKEN, BOUNDARY, np.maximum(tokens >> 63 - CLASS_BITS, BOUNDARY + 1))
-
-
 def _trigrams_of(tokens: np.ndarray) -> np.ndarray:
     """The key of the trigram that ends at each token. The end of one text is the start of the next."""
-    successor = classes_of(tokens)
-    context = np.roll(successor, 1)
-    return ngram_trie.trigram_keys(np.where(context == BOUNDARY, BOUNDARY, np.roll(context, 1)), context, successor)
+    context = np.roll(tokens, 1)
+    return ngram_trie.trigram_keys(np.where(context == END_TOKEN, END_TOKEN, np.roll(context, 1)), context, tokens)
+
+
+def _pair_hashes(trigrams: np.ndarray) -> np.ndarray:
+    context, successor, _ = ngram_trie.trigram_words(trigrams)
+    return scramble(scramble(context).view(np.int64) ^ successor)
 
 
 class _Routing(NamedTuple):
-    """The key under which each token is counted, and the hash that picks the shard of a key."""
+    """The key under which each token is counted, the hash that picks a key's shard, and how keys are told apart."""
 
+    key_type: np.dtype
     keys_of: Callable[[np.ndarray], np.ndarray]
     hashes_of: Callable[[np.ndarray], np.ndarray]
+    distinct: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-_BY_WORD = _Routing(lambda tokens: tokens, classes_of)
-_BY_LAST_TWO_WORDS = _Routing(_trigrams_of, lambda trigrams: scramble(trigrams >> CLASS_BITS))
+_BY_WORD = _Routing(np.dtype(np.int64), lambda tokens: tokens, lambda words: words, ngram_trie.distinct_words)
+_BY_LAST_TWO_WORDS = _Routing(TRIGRAM, _trigrams_of, _pair_hashes, ngram_trie.distinct_trigrams)
 
 
 def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
-    """Write the shards of words. Each holds whole classes, and reports their tokens and distinct tokens."""
+    """Write the shards of words. Each reports its tokens and distinct tokens."""
 
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = _summed_counts(batches)
+        words, counts = _summed_counts(batches, _BY_WORD)
         write_sections(f"{folder}/words-{group[0]}", ngram_trie.word_sections(words, counts))
-        classes = classes_of(words)
-        starts = run_starts(classes)
-        totals = np.column_stack([classes[starts], np.add.reduceat(counts, starts), run_lengths(starts, len(words))])
-        yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "classes": [totals.tobytes()]})
+        yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "words": [len(words)]})
 
-    counted = _counts_by_shard(texts, sharding, _BY_WORD)
-    return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long, classes binary"))
+    counted = _counts_by_shard(texts, sharding, _BY_WORD, range(sharding.shards))
+    return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long, words long"))
 
 
-def _write_class_table(word_shards: DataFrame, folder: str) -> tuple[int, int]:
-    """Gather the totals of the classes, of which there are never more than ``CLASSES``, into one file."""
-    classes, counts, distinct = unpack(word_shards.select("classes").toArrow(), "classes", np.int64).reshape(-1, 3).T
-    class_counts, masses = np.zeros(CLASSES, np.float32), np.full(CLASSES, ADDED_COUNT / CLASSES)
-    class_counts[classes] = counts
-    masses[classes] += counts + ADDED_COUNT * distinct
-    write_sections(f"{folder}/classes", [class_counts, (masses / masses.sum()).astype(np.float32)])
-    return int(counts.sum()), int(distinct.sum())
+def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
+    def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _summed_counts(batches, _BY_LAST_TWO_WORDS)
+        write_sections(f"{folder}/trigrams-{group[0]}", ngram_trie.trie_sections(keys, counts))
+        yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())]})
 
+    def one_pass(number: int) -> DataFrame:
+        shards = range(sharding.shards * number // TRIGRAM_PASSES, sharding.shards * (number + 1) // TRIGRAM_PASSES)
+        counted = _counts_by_shard(texts, sharding, _BY_LAST_TWO_WORDS, shards)
+        return counted.applyInArrow(build, "shard long, load long")
 
-def _class_table(folder: str, tokens: int) -> ClassTable:
-    return ClassTable(*(section.view(np.float32) for section in map_sections(f"{folder}/classes")), tokens)
+    return _in_passes(one_pass)
 
 
-def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str, tokens: int) -> DataFrame:
-    def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _summed_counts(batches)
-        sections = ngram_trie.trie_sections(keys, counts, _class_table(folder, tokens))
-        write_sections(f"{folder}/trigrams-{group[0]}", sections)
-        yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())]})
+def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
+    """Have each shard of trigrams ask the shards of words for the counts of its words, and write its weights."""
+    by_word, by_asker = Sharding(model.words.shards), Sharding(model.trigrams.shards)
 
-    counted = _counts_by_shard(texts, sharding, _BY_LAST_TWO_WORDS)
-    return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long"))
+    def ask(group: tuple, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _trie(model, group[0].as_py()).words.values()
+        yield by_word.parcels(words, key=words, asker=np.full(len(words), group[0].as_py()))
 
+    def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sections = map_sections(f"{model.folder}/words-{group[0]}")
+        for parcels in in_portions(batches):
+            words, askers = unpack(parcels, "key", np.int64), unpack(parcels, "asker", np.int64)
+            yield by_asker.parcels(askers, key=words, count=ngram_trie.word_counts(sections, words))
 
-def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing) -> GroupedData:
-    """Parcels of keys with their counts, grouped by shard. Every shard gets one, so that every file is written."""
+    def weigh(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, counts = _summed_counts(batches, _BY_WORD)
+        weights = _trie(model, group[0].as_py()).weight_sections(counts, model.unigram(counts), model.tokens)
+        write_sections(f"{model.folder}/weights-{group[0]}", weights)
+        yield pa.record_batch({"shard": [group[0]]})
+
+    questions = spark.range(by_asker.shards).groupBy("id").applyInArrow(ask, parcel_schema("key", "asker"))
+    answers = questions.groupBy("shard").applyInArrow(answer, parcel_schema("key", "count"))
+    storage.checkpoint_and_free(_to_every_shard(answers, range(by_asker.shards)).applyInArrow(weigh, "shard long"))
+
+
+def _trie(model: NgramModel, shard: int) -> TrigramTrie:
+    return TrigramTrie(map_sections(f"{model.folder}/trigrams-{shard}"))
+
+
+def _in_passes(one_pass: Callable[[int], DataFrame]) -> DataFrame:
+    return stack(*(storage.checkpoint_and_free(one_pass(number)) for number in range(TRIGRAM_PASSES)))
+
+
+def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing, shards: range) -> GroupedData:
+    """Parcels of the keys that belong to some shards, with their counts, grouped by shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys, counts = np.unique(routing.keys_of(tokens_of(batch["text"])[0]), return_counts=True)
-            yield sharding.parcels(routing.hashes_of(keys), key=keys, count=counts.astype(np.int32))
+            keys = routing.keys_of(tokens_of(batch["text"])[0])
+            shard = routing.hashes_of(keys) % sharding.shards
+            keys, key_of_token = routing.distinct(keys[(shards.start <= shard) & (shard < shards.stop)])
+            yield sharding.parcels(routing.hashes_of(keys), key=keys, count=np.bincount(key_of_token))
 
-    empty_parcels = texts.sparkSession.range(sharding.shards).select("id", F.lit(0), F.lit(b""), F.lit(b""))
-    return texts.mapInArrow(count, parcel_schema("key", "count")).union(empty_parcels).groupBy("shard")
+    return _to_every_shard(texts.mapInArrow(count, parcel_schema("key", "count")), shards)
 
 
-def _summed_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _to_every_shard(counts: DataFrame, shards: range) -> GroupedData:
+    """Group parcels of counts by shard. Every shard gets one, so that every file is written."""
+    numbers = counts.sparkSession.range(shards.start, shards.stop)
+    return counts.union(numbers.select("id", F.lit(0), F.lit(b""), F.lit(b""))).groupBy("shard")
+
+
+def _summed_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
     """A shard's distinct keys in rising order and their counts. Memory grows with the distinct keys only."""
-    keys = counts = np.empty(0, np.int64)
+    keys, counts = [np.empty(0, routing.key_type)], [np.empty(0, np.int64)]
+
+    def merge() -> None:
+        keys[:], counts[:] = [np.concatenate(keys)], [np.concatenate(counts)]
+        keys[0], position = routing.distinct(keys[0])
+        sums = np.zeros(len(keys[0]), np.int64)
+        np.add.at(sums, position, counts[0])
+        counts[0] = sums
+
     for parcels in in_portions(batches):
-        keys = np.append(keys, unpack(parcels, "key", np.int64))
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        keys = keys[order[starts]]
-        counts = np.add.reduceat(np.append(counts, unpack(parcels, "count", np.int32))[order], starts)
-    return keys, counts
+        if sum(map(len, keys[1:])) >= max(len(keys[0]), COUNTS_PER_MERGE):
+            merge()
+        keys.append(unpack(parcels, "key", routing.key_type))
+        counts.append(unpack(parcels, "count", np.int64))
+    merge()
+    return keys[0], counts[0]
 
 
 def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
-    total = model.tokens + ADDED_COUNT * (model.distinct_tokens + 1)
+    """What single words tell. Each token is a context once: a text's end token stands for its start."""
 
     def look_up(shard: int, words: np.ndarray) -> dict[str, np.ndarray]:
         counts = ngram_trie.word_counts(map_sections(f"{model.folder}/words-{shard}"), words)
-        unigram = np.log10((counts + ADDED_COUNT) / total)
-        return {"texts": words == END_TOKEN, "tokens": np.ones(len(words)), "known": counts > 0, "unigram": unigram}
-
-    columns = ("texts", "tokens", "known", "unigram")
+        return {
+            "texts": words == END_TOKEN,
+            "tokens": np.ones(len(words)),
+            "known": counts > 0,
+            "unigram": np.log10(model.unigram(counts)),
+            "backoff": np.log10(ngram_trie.word_backoff(counts)),
+        }
+
+    columns = ("texts", "tokens", "known", "unigram", "backoff")
     sums = _sums_per_text(texts, model.words, _BY_WORD, look_up, columns)
     return sums.withColumns({name: F.col(name).cast("long") for name in ("texts", "tokens", "known")})
 
 
 def _lift_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
     def look_up(shard: int, keys: np.ndarray) -> dict[str, np.ndarray]:
-        sections = map_sections(f"{model.folder}/trigrams-{shard}")
-        return {"lift": ngram_trie.TrigramTrie(sections, _class_table(model.folder, model.tokens)).log_lifts(keys)}
+        return {"lift": _trie(model, shard).log_lifts(keys, map_sections(f"{model.folder}/weights-{shard}"))}
+
+    def one_pass(number: int) -> DataFrame:
+        part = texts.where(F.pmod(F.xxhash64("row_key"), F.lit(TRIGRAM_PASSES)) == number)
+        return _sums_per_text(part, model.trigrams, _BY_LAST_TWO_WORDS, look_up, ("lift",))
 
-    return _sums_per_text(texts, model.trigrams, _BY_LAST_TWO_WORDS, look_up, ("lift",))
+    return _in_passes(one_pass)
 
 
 def _sums_per_text(
@@ -243,7 +295,7 @@ def _sums_per_text(
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in in_portions(batches):
-            keys, key_of_token = np.unique(unpack(parcels, "key", np.int64), return_inverse=True)
+            keys, key_of_token = routing.distinct(unpack(parcels, "key", routing.key_type))
             row_keys = unpack(parcels, "row_key", np.int64)
             starts = run_starts(row_keys)
             answers = look_up(group[0].as_py(), keys)

@@ -2,115 +2,128 @@
 
 The layout follows Pibiri and Venturini (2017). For a trigram u v w, the first level holds the context v, the
 second its successors w, and the third the earlier words u. So one walk finds the longest known history of w.
+A word's id is its rank among the 63-bit hashes of the shard's words, so there are as many ids as words.
 
 Probabilities are smoothed with hierarchical Dirichlet priors (MacKay and Peto, 1995):
 
     P(w | v)    = (c(v w)   + m(v)    * P(w))     / (c(v)   + m(v))
     P(w | u, v) = (c(u v w) + m(u, v) * P(w | v)) / (c(u v) + m(u, v))
 
-The second is ``(P(w | v) + c(u v w) / m(u, v)) * backoff(u v)``. Its first factor is stored with u v w and its
-backoff with u v, which the token before looks up anyway. Hence a token needs no shard but that of its v w.
+Where v w was never seen, the first is ``P(w) * backoff(v)``, which the shards of words answer. The second is
+``(P(w | v) + c(u v w) / m(u, v)) * backoff(u v)``. With v w and u v w a shard stores their lift, the factor by
+which they raise ``P(w) * backoff(v)``. The backoff of u v is stored with that pair, which the token before looks up
+anyway. Hence a token needs no shard of trigrams but that of its v w.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 from pawledger.llm.batches import run_lengths, run_starts
 from pawledger.llm.elias_fano import MISSING, EliasFano, elias_fano_image
 
-# Words are hashed into classes, three of which fit one integer. One class marks both ends of a text.
-CLASS_BITS = 21
-CLASSES = 1 << CLASS_BITS
-BOUNDARY = 0
+# This token marks both ends of a text.
+END_TOKEN = 0
+
+# The hashes of a trigram's context, successor and earlier word, as one item.
+TRIGRAM = np.dtype("V24")
 
 # A context seen c times has new successors at a rate that falls like a power of c, as in Heaps' law.
 PRIOR_SCALE = 10.0
 PRIOR_POWER = 0.75
 
-# A log10 value x is stored in one byte as ZERO_CODE ± CODES_PER_ROOT * sqrt(|x|), which is finest near zero.
-ZERO_CODE = 155
-CODES_PER_ROOT = 40
 
+def word_backoff(counts: np.ndarray) -> np.ndarray:
+    """backoff(v), the weight of the unigram distribution after words with these counts."""
+    prior = _prior(counts)
+    return prior / (counts + prior)
 
-class ClassTable(NamedTuple):
-    """The training count and the smoothed probability of every class, and the number of training tokens."""
 
-    counts: np.ndarray
-    probabilities: np.ndarray
-    tokens: int
+def trigram_keys(earlier: np.ndarray, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
+    """Trigrams of word hashes as items of the type ``TRIGRAM``."""
+    return np.column_stack([context, successor, earlier]).ravel().view(TRIGRAM)
 
-    def word_prior(self, context: np.ndarray) -> np.ndarray:
-        """m(v), the weight of the unigram distribution after a context."""
-        return PRIOR_SCALE * (1 + self.counts[context]) ** PRIOR_POWER
 
-    def pair_prior(self, earlier: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """m(u, v), from the count that chance would give the pair, since its true count is in another shard."""
-        return PRIOR_SCALE * (1 + self.counts[earlier] / max(self.tokens, 1) * self.counts[context]) ** PRIOR_POWER
+def trigram_words(keys: np.ndarray) -> np.ndarray:
+    """The contexts, the successors and the earlier words of trigrams."""
+    return keys.view(np.int64).reshape(-1, 3).T
 
 
-def trigram_keys(earlier: np.ndarray, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-    """Trigrams of classes as integers that sort in the order of the trie."""
-    return (context << CLASS_BITS | successor) << CLASS_BITS | earlier
-
-
-def trie_sections(keys: np.ndarray, counts: np.ndarray, classes: ClassTable) -> list[np.ndarray]:
-    """The arrays of a ``TrigramTrie``, from the distinct trigrams of a shard in rising order and their counts."""
-    pair_starts = run_starts(keys >> CLASS_BITS)
-    context, successor = np.divmod(keys[pair_starts] >> CLASS_BITS, CLASSES)
-    context_starts = run_starts(context)
-    pair_counts = np.add.reduceat(counts, pair_starts).astype(np.float32)
-
-    word_prior, pair_prior = classes.word_prior(context), classes.pair_prior(context, successor)
-    bigram = (pair_counts + word_prior * classes.probabilities[successor]) / (classes.counts[context] + word_prior)
-    backoff = np.where(successor == BOUNDARY, 1, pair_prior / (pair_counts + pair_prior))
-
-    trigrams_per_pair = run_lengths(pair_starts, len(keys))
-    earlier, its_context = keys % CLASSES, np.repeat(context, trigrams_per_pair)
-    evidence = np.where(
-        its_context == BOUNDARY, 0, counts.astype(np.float32) / classes.pair_prior(earlier, its_context)
-    )
+def distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in rising order, and the position of each given one among them."""
+    encoded = pa.array(words).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.astype(np.int32)[encoded.indices.to_numpy()]
+
+
+def distinct_trigrams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams in the order of the trie, and the position of each given one among them."""
+    words, (context, successor, earlier) = _numbered(keys)
+    pair = np.unique(context * np.int64(len(words)) + successor, return_inverse=True)[1]
+    distinct, position = np.unique(pair * len(words) + earlier, return_inverse=True)
+    example = np.empty(len(distinct), np.int64)
+    example[position] = np.arange(len(keys))
+    return keys[example], position
+
+
+def trie_sections(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The arrays of a ``TrigramTrie``, from the ``distinct_trigrams`` of a shard and their counts."""
+    words, (context, successor, earlier) = _numbered(keys)
+    pair_starts = run_starts(context * np.int64(len(words)) + successor)
     return [
-        elias_fano_image(context[context_starts]),
-        *_level_images(context_starts, successor),
+        elias_fano_image(words),
+        *_level_images(np.searchsorted(context[pair_starts], np.arange(len(words))), successor[pair_starts]),
         *_level_images(pair_starts, earlier),
-        *map(_quantised, (bigram, backoff, np.repeat(bigram, trigrams_per_pair) + evidence)),
+        elias_fano_image(np.append(0, np.cumsum(counts))),
     ]
 
 
 class TrigramTrie:
     """Answers queries straight from the arrays of ``trie_sections``."""
 
-    def __init__(self, sections: Sequence[np.ndarray], classes: ClassTable) -> None:
-        self.contexts = EliasFano(sections[0])
+    def __init__(self, sections: Sequence[np.ndarray]) -> None:
+        self.words, self.running_counts = EliasFano(sections[0]), EliasFano(sections[5])
         self.successors, self.earlier_words = _Level(*sections[1:3]), _Level(*sections[3:5])
-        self.bigram_codes, self.backoff_codes, self.trigram_codes = (codes.view(np.uint8) for codes in sections[5:])
-        self.classes = classes
 
-    def log_lifts(self, keys: np.ndarray) -> np.ndarray:
-        """For trigrams in rising order: log10 of what each adds to a text's probability beyond the unigram's."""
-        pair_starts = run_starts(keys >> CLASS_BITS)
-        context, successor = np.divmod(keys[pair_starts] >> CLASS_BITS, CLASSES)
-        pair = self.successors.child(self.contexts.find(context), successor)
-        unigram, prior = np.log10(self.classes.probabilities[successor]), self.classes.word_prior(context)
+    def weight_sections(self, counts: np.ndarray, probabilities: np.ndarray, tokens: int) -> list[np.ndarray]:
+        """The lifts and backoffs of all n-grams, from the corpus-wide counts and probabilities of ``words``."""
+        (context, successor), (pair, earlier) = self.successors.edges(), self.earlier_words.edges()
+        trigram_counts, is_end = np.diff(self.running_counts.values()), self.words.values() == END_TOKEN
+        pair_counts = np.bincount(pair, trigram_counts)
+
+        def pair_prior(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            """m(u, v), from the count that chance would give the pair, since its true count is in another shard."""
+            return _prior(counts[first] / max(tokens, 1) * counts[second])
+
+        unseen = probabilities[successor] * word_backoff(counts)[context]
+        pair_lift = 1 + pair_counts / (_prior(counts)[context] * probabilities[successor])
+        inverse_backoff = np.where(is_end[successor], 1, 1 + pair_counts / pair_prior(context, successor))
+        evidence = np.where(is_end[context][pair], 0, trigram_counts / pair_prior(earlier, context[pair]))
+        factors = (pair_lift, inverse_backoff, pair_lift[pair] + evidence / unseen[pair])
+        return [section for factor in factors for section in _quantised(factor)]
+
+    def log_lifts(self, keys: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
+        """For ``distinct_trigrams``: log10 of what each adds to a text's probability beyond its words' share."""
+        words, (context, successor, earlier) = _numbered(keys)
+        ids = self.words.find(words)
+        pair_starts = run_starts(context * np.int64(len(words)) + successor)
+        pair = self.successors.child(ids[context[pair_starts]], ids[successor[pair_starts]])
 
         seen = pair != MISSING
-        probability = unigram + np.log10(prior / (self.classes.counts[context] + prior))
-        probability[seen] = _log_value(self.bigram_codes[pair[seen]])
-        offset = -unigram
-        offset[seen] += _log_value(self.backoff_codes[pair[seen]])
+        lift, backoff = np.zeros(len(pair)), np.zeros(len(pair))
+        lift[seen], backoff[seen] = _log_value(*weights[0:2], pair[seen]), -_log_value(*weights[2:4], pair[seen])
 
         repeats = run_lengths(pair_starts, len(keys))
-        trigram = self.earlier_words.child(np.repeat(pair, repeats), keys % CLASSES)
-        probability = np.repeat(probability, repeats)
-        probability[trigram != MISSING] = _log_value(self.trigram_codes[trigram[trigram != MISSING]])
-        return probability + np.repeat(offset, repeats)
+        trigram = self.earlier_words.child(np.repeat(pair, repeats), ids[earlier])
+        lift = np.repeat(lift, repeats)
+        lift[trigram != MISSING] = _log_value(*weights[4:6], trigram[trigram != MISSING])
+        return lift + np.repeat(backoff, repeats)
 
 
 def word_sections(words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -155,7 +168,7 @@ class _Level:
         self.pointers, self.labels = EliasFano(pointers), EliasFano(labels)
 
     def child(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        asked = np.flatnonzero(parents != MISSING)
+        asked = np.flatnonzero((parents != MISSING) & (labels != MISSING))
         starts = run_starts(parents[asked])
         distinct, repeats = parents[asked[starts]], run_lengths(starts, len(asked))
         base = np.repeat(self.labels[self.pointers[distinct]], repeats)
@@ -165,22 +178,39 @@ class _Level:
         children[asked[is_own]] = found[is_own] - 1
         return children
 
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The parent and the label of every child, in order."""
+        pointers, running = self.pointers.values(), self.labels.values()
+        parents = np.repeat(np.arange(len(pointers) - 1), np.diff(pointers))
+        return parents, running[1:] - running[pointers[parents]] - 1
+
 
 def _level_images(starts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pointers = np.append(starts, len(labels))
+    pointers, firsts = np.append(starts, len(labels)), starts[starts < len(labels)]
     steps = np.diff(labels, prepend=0)
-    steps[starts] = labels[starts] + 1
+    steps[firsts] = labels[firsts] + 1
     return elias_fano_image(pointers), elias_fano_image(np.append(0, np.cumsum(steps)))
 
 
-def _quantised(factors: np.ndarray) -> np.ndarray:
-    logs = np.log10(factors)
-    return np.clip(np.rint(ZERO_CODE + np.sign(logs) * np.sqrt(np.abs(logs)) * CODES_PER_ROOT), 0, 255).astype(np.uint8)
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of some trigrams, and their ``trigram_words`` as positions among those."""
+    words, positions = distinct_words(keys.view(np.int64))
+    return words, positions.reshape(-1, 3).T
+
+
+def _prior(counts: np.ndarray) -> np.ndarray:
+    return PRIOR_SCALE * (1 + counts) ** PRIOR_POWER
+
+
+def _quantised(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factors of at least 1 as a step and one byte each. A byte counts steps of sqrt(log10), so is finest near 1."""
+    roots = np.sqrt(np.log10(factors))
+    step = roots.max(initial=1.0) / 255
+    return np.array([step]), np.rint(roots / step).astype(np.uint8)
 
 
-def _log_value(codes: np.ndarray) -> np.ndarray:
-    root = (codes.astype(np.float32) - ZERO_CODE) / CODES_PER_ROOT
-    return root * np.abs(root)
+def _log_value(step: np.ndarray, codes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    return (codes.view(np.uint8)[index] * step.view(np.float64)) ** 2
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:

@@ -6,12 +6,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pawledger.llm.elias_fano import EliasFano, elias_fano_image
-from pawledger.llm.language_model import load_model, score_texts, train_model
+from pawledger.llm.language_model import load_model, score_texts, tokens_of, train_model
 from pawledger.llm.ngram_trie import PRIOR_POWER, PRIOR_SCALE
 from tests.llm.corpora import ODD_ROWS, ascii_lower, prose, words
 from tests.support.compare import assert_same_rows, rows_of
@@ -102,6 +103,21 @@ def test_scores_match_the_plain_model_within_the_quantisation(model, scores):
         assert score == pytest.approx(plain.score(text), abs=0.06 * math.sqrt(n_tokens))
 
 
+def test_words_with_similar_hashes_share_no_ngrams(docs_of, tmp_path):
+    names = [f"name{number}" for number in range(200_000)]
+    hashes = tokens_of(pa.array([" ".join(names)]))[0][:-1]
+    order = np.argsort(hashes)
+    closest = np.argmin(hashes[order[1:]] ^ hashes[order[:-1]])
+    seen, alike = (names[index] for index in order[closest : closest + 2])
+
+    training = [f"we fed {seen} this morning"] * 50
+    texts = [f"we fed {name} this morning" for name in (seen, alike, "nobody")]
+    model = train_model(docs_of(training), str(tmp_path), min_shards=1)
+    found = [row[-1] for row in rows_of(score_texts(docs_of(texts), model))]
+    assert found[1] == pytest.approx(found[2])
+    assert found == pytest.approx(list(map(PlainModel(training).score, texts)), abs=0.05)
+
+
 def test_word_order_counts_on_held_out_text(scores):
     (*_, unigram_score, in_order), (*_, shuffled) = scores[:2]
     assert in_order > unigram_score + 20

@@ -147,10 +147,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from the files that arrive in <inbox>/<table>."""
     job, shelter = LIVE_TABLES[options.table], Shelter.from_folder(spark, options.data)
     if job is ClinicSurgeryCounts:
-        shelter = shelter.with_tables(clinic_invoice=exports.INVOICES.watch(spark, f"{options.inbox}/clinic_invoice"))
+        invoices = exports.INVOICES.watch(spark, f"{options.inbox}/clinic_invoice")
+        live_table = ClinicSurgeryCounts(shelter, options.output, invoices)
     else:
         shelter = watching(shelter, **{table: f"{options.inbox}/{table}" for table in job.STREAMS})
-    live_table = job(shelter, options.output)
+        live_table = job(shelter, options.output)
     live_table.start(options.every).awaitTermination()
     _show(live_table.read())
 

@@ -18,7 +18,7 @@ from pawledger.operators.timeline import Running, Timeline
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.session import concurrently
 from pawledger.sinks.spreadsheets import write_csv
-from pawledger.sources.csv_files import cell_under, csv_records, whole_files
+from pawledger.sources.csv_files import cell_under, csv_records, file_lines
 from pawledger.sources.shelter import Shelter
 
 # The names of the data sets and the headings that the dashboard expects.
@@ -60,15 +60,15 @@ def hand_out_stays(shelter: Shelter, output_dir: str, year: int, month: int, rul
             with storage.staging(spark, output_dir) as aside:
                 write_csv(data_sets[name], aside, ORDER, HEADINGS)
                 storage.switch_in(spark, aside, f"{output_dir}/{place}", output_dir)
-        files = whole_files(spark.read, f"{output_dir}/{current}")
-        return _as_written(files, rows.schema).select(F.lit(name).alias("handout"), "*")
+        lines = file_lines(spark.read, f"{output_dir}/{current}")
+        return _as_written(lines, rows.schema).select(F.lit(name).alias("handout"), "*")
 
     return stack(*concurrently(spark, issue, data_sets))
 
 
-def _as_written(files: DataFrame, schema: StructType) -> DataFrame:
+def _as_written(lines: DataFrame, schema: StructType) -> DataFrame:
     """The typed rows with their positions. Only the files' sizes are summed in order, not their rows."""
-    records = csv_records(files).dropna(subset="record_number")
+    records = csv_records(lines).dropna(subset="record_number")
     sizes = Timeline([], ["path"]).running(records.groupBy("path").count(), through=Running.total("count"))
     placed = measured_join(records, sizes, ["path"], size="count")
     values = (

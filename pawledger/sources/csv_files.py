@@ -1,46 +1,66 @@
 """Reading CSV files that each have a header of their own (RFC 4180, with CRLF or LF line ends).
 
 Spark's CSV reader applies one column order to all files, cannot tell how many cells a record has, and rewrites line
-breaks inside quotes. So a file is read as one text, and split by regular expressions in the task that holds it.
+breaks inside quotes. So files are read as lines, in blocks that Spark deals over its tasks, and the lines of a record
+are joined by a running quote state. Only a summary of each block meets those of the file's other blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-BYTE_ORDER_MARK = "\ufeff"
+from pawledger.storage import materialize
 
 # A quote is special only in a cell that begins and ends with one.
-CELL = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
-RECORD = rf"{CELL}(?:,{CELL})*+"
+WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+CELL = rf'(?>"{WITHIN_QUOTES}"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+OPEN_CELL = rf'"{WITHIN_QUOTES}\z'
+ENDS_OPEN = rf"\A(?:(?!{OPEN_CELL}){CELL},)*+{OPEN_CELL}"
 
+BLOCK = ["path", "block"]
 
-def whole_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """The ``path`` and ``content`` of every file that matches a glob pattern and is not empty."""
-    files = reader.option("recursiveFileLookup", "true").text(pattern, wholetext=True)
+
+def file_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    """Every ``line`` of the files that match a glob pattern, with its ``path`` and the offset of its ``block``.
+
+    A line keeps its carriage return. Spark's reader skips a leading byte-order mark.
+    """
+    lines = reader.option("recursiveFileLookup", "true").text(pattern, lineSep="\n")
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("path"), F.col("value").alias("content"))
+    block = F.col("_metadata.file_block_start")
+    return lines.select(path.alias("path"), block.alias("block"), F.col("value").alias("line"))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame) -> DataFrame:
     """One row per record after a file's ``header``, with its ``record_number`` from 1 and its ``cells`` as written.
 
-    A file without records gives one row whose number is null. A leading byte-order mark and empty lines are skipped.
+    ``lines`` are ``file_lines`` in the order read. They are read at once, and their records kept in scratch space.
+    A file without records gives one row whose number is null. Empty lines are skipped.
     """
-    content = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
-    records = F.array_remove(F.regexp_extract_all(content, F.lit(RECORD), 0), "")
-    header = F.coalesce(F.transform(_cells(F.get("records", 0)), unquoted), F.array())
-    body = F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("position", "record")
-    return (
-        files.select("path", records.alias("records"))
-        .select("path", header.alias("header"), "records")
-        .select("path", "header", body)
+    records = materialize(_block_records(_with_continuations(lines)), "csv-records")
+    file = Window.partitionBy("path")
+    first_record = F.min(F.when(F.col("count") > 0, F.struct("block", "first"))).over(file)["first"]
+    blocks = (
+        records.groupBy(BLOCK)
+        .agg(F.max("number").alias("count"), F.max(F.when(F.col("number") == 1, F.col("record"))).alias("first"))
         .select(
-            "path", "header", (F.col("position") + 1).cast("bigint").alias("record_number"), _cells(F.col("record"))
+            *BLOCK,
+            F.coalesce(F.transform(_cells(first_record), unquoted), F.array()).alias("header"),
+            (F.sum("count").over(file.orderBy("block")) - F.col("count")).alias("before"),
+            F.sum("count").over(file).alias("total"),
+            (F.col("block") == F.min("block").over(file)).alias("is_first"),
         )
     )
+    number, is_record = F.col("before") + F.col("number") - 1, F.col("number") > 0
+    stands_for_file = F.when(F.col("total") == 0, F.col("is_first")).otherwise(is_record & (F.col("total") == 1))
+    return (
+        records.join(blocks, BLOCK)
+        .where(is_record & (number > 0) | stands_for_file)
+        .withColumn("record_number", F.when(number > 0, number))
+        .select("path", "header", "record_number", _cells(F.when(number > 0, F.col("record"))))
+    )
 
 
 def cell_under(heading: str, keep_quoted_empty: bool = False) -> Column:
@@ -56,5 +76,72 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
+def _with_continuations(lines: DataFrame) -> DataFrame:
+    """Add a rising ``position``, and whether a line ``continues`` a quoted cell of the line before."""
+    text = _without_line_end(F.col("line"))
+    closes = F.when(~text.rlike(rf"\A{WITHIN_QUOTES}\z"), text.rlike(rf'\A{WITHIN_QUOTES}"(?:,|\z)'))
+    if_open = F.when(~F.col("closes"), F.col("if_closed")).otherwise(F.concat(F.lit('"'), text).rlike(ENDS_OPEN))
+    steps = lines.withColumns(
+        {"position": F.monotonically_increasing_id(), "closes": closes, "if_closed": text.rlike(ENDS_OPEN)}
+    )
+    lines = materialize(_chained(steps.withColumn("if_open", if_open), BLOCK, "position"), "csv-lines")
+
+    blocks = lines.groupBy(BLOCK).agg(
+        *(F.max_by(name, "position").alias(name) for name in ("if_closed", "if_open")),
+        F.min_by("closes", "position").alias("closes"),
+    )
+    blocks = _chained(blocks, ["path"], "block").select(
+        *BLOCK,
+        F.col("before_if_closed").alias("begins_open"),
+        F.lead("closes").over(Window.partitionBy("path").orderBy("block")).alias("closes_later"),
+    )
+    is_open = F.when(F.col("begins_open"), F.col("before_if_open")).otherwise(F.col("before_if_closed"))
+    continues = is_open & F.coalesce("closes", "closes_later", F.lit(False))
+    return lines.join(blocks, BLOCK).select(*BLOCK, "position", "line", continues.alias("continues"))
+
+
+def _chained(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Turn what single lines or blocks do to the quote state into what they do together, from their group's start.
+
+    ``if_closed`` and ``if_open`` say whether a cell is open afterwards, for either state at the start. ``closes``
+    says whether the next undoubled quote can end a cell, and is null if there is none.
+    """
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy(order)
+    # A step sets the state, keeps it or flips it. So the last setting and the flips since then decide.
+    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(in_order) % 2 == 1
+    setting = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
+    last_setting, starts = F.last(setting, ignorenulls=True).over(in_order), {"if_closed": False, "if_open": True}
+    return (
+        steps.withColumn("closes", F.last("closes", ignorenulls=True).over(group.orderBy(F.desc(order))))
+        .withColumn("flipped", flipped)
+        .withColumns({name: F.coalesce(last_setting, F.lit(at)) != F.col("flipped") for name, at in starts.items()})
+        .withColumns({f"before_{name}": F.lag(name, 1, at).over(in_order) for name, at in starts.items()})
+    )
+
+
+def _block_records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``number`` from 1 in the block where it begins. Number 0 marks empty lines."""
+    begins = ~F.col("continues") & ~F.col("line").isin("", "\r")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col("number") > 0, F.struct("block", "number"))
+    blocks = lines.groupBy(BLOCK).agg(F.count_if(begins).alias("number"))
+    blocks = blocks.select(*BLOCK, F.max(place).over(earlier).alias("carried"))
+
+    in_record, nowhere = begins | F.col("continues"), F.struct("block", F.lit(0).cast("bigint").alias("number"))
+    parts = F.sort_array(F.collect_list(F.when(in_record, F.struct("block", "position", "line"))))
+    return (
+        lines.join(blocks, BLOCK)
+        .withColumn("number", F.count_if(begins).over(Window.partitionBy(*BLOCK).orderBy("position")))
+        .groupBy("path", F.when(in_record, F.coalesce(place, "carried")).otherwise(nowhere).alias("place"))
+        .agg(_without_line_end(F.array_join(parts["line"], "\n")).alias("record"))
+        .select("path", "place.*", "record")
+    )
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CELL}),"), 1).alias("cells")

@@ -1,13 +1,13 @@
 """The public clinic's CSV exports, picked up by name from a folder and its immediate subfolders.
 
-An export is one file, such as ``Invoice Lines-2025-06-30-2.csv``. Cells may hold line breaks, so one task reads
-a whole file into memory. A large export must therefore come as several files, or in parts in a folder named
-``source_file=Invoice Lines-2025-06-30.csv``. Files under any other name are never opened.
+An export is one file, such as ``Invoice Lines-2025-06-30-2.csv``, or comes in parts in a folder named
+``source_file=Invoice Lines-2025-06-30.csv``. A large file is read by many tasks. Files under any other name are
+never opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pawledger import storage
 from pawledger.functions.dates import parse_date
-from pawledger.sources.csv_files import cell_under, csv_records, whole_files
+from pawledger.sources.csv_files import cell_under, csv_records, file_lines
 from pawledger.sources.schemas import ID, TABLES, TEXT, SchemaError, Table, schema_of
 from pawledger.sources.shelter import Shelter
 
@@ -31,6 +31,14 @@ FILE_BITS = 22
 RECORD_BITS = 24
 
 
+@dataclass(frozen=True)
+class ExportStream:
+    """A stream of the text ``lines`` of new files, and what turns one batch of them into rows of a table."""
+
+    lines: DataFrame
+    parse: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Export:
     """One kind of export: the table that its lines form, the glob pattern of its names, and each column's heading."""
@@ -47,8 +55,8 @@ class Export:
         faulty record are null. A file without records gives one row whose number is null.
         """
         if self.paths(spark, folder):
-            return self._records(whole_files(spark.read, self._glob(folder)), keep_quoted_empty)
-        return self._records(storage.no_rows(spark, schema_of(path=TEXT, content=TEXT)), keep_quoted_empty)
+            return self._records(file_lines(spark.read, self._glob(folder)), keep_quoted_empty)
+        return self._records(storage.no_rows(spark, schema_of(path=TEXT, block=ID, line=TEXT)), keep_quoted_empty)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The records as rows of the table. A missing heading raises ``SchemaError``."""
@@ -59,21 +67,23 @@ class Export:
 
     def watch(
         self, spark: SparkSession, folder: str, files_per_batch: int = 1000, keep_quoted_empty: bool = False
-    ) -> DataFrame:
+    ) -> ExportStream:
         """Like ``read``, as a stream that takes each new file once.
 
         A faulty record does not stop the stream. It passes as a line without values, and the ``FAULT_DETAILS``
         say where it is, what is wrong with it and how it was written.
         """
-        files = whole_files(
-            spark.readStream.options(**storage.file_stream_options(files_per_batch)), self._glob(folder)
-        )
-        return (
-            self._records(files, keep_quoted_empty)
-            .dropna(subset="record_number")
-            .withColumn("faulty_record", F.when(F.isnotnull("fault"), F.array_join("cells", ",")))
-            .select(*self.table.schema.names, *FAULT_DETAILS.names)
-        )
+
+        def parse(lines: DataFrame) -> DataFrame:
+            return (
+                self._records(lines, keep_quoted_empty)
+                .dropna(subset="record_number")
+                .withColumn("faulty_record", F.when(F.isnotnull("fault"), F.array_join("cells", ",")))
+                .select(*self.table.schema.names, *FAULT_DETAILS.names)
+            )
+
+        reader = spark.readStream.options(**storage.file_stream_options(files_per_batch))
+        return ExportStream(file_lines(reader, self._glob(folder)), parse)
 
     def paths(self, spark: SparkSession, folder: str) -> list[str]:
         """The matching files and folders of parts, without the hidden ones that Spark skips."""
@@ -83,7 +93,7 @@ class Export:
     def _glob(self, folder: str) -> str:
         return f"{folder}/{{,{IN_PARTS},*/}}{self.pattern}"
 
-    def _records(self, files: DataFrame, keep_quoted_empty: bool) -> DataFrame:
+    def _records(self, lines: DataFrame, keep_quoted_empty: bool) -> DataFrame:
         missing = F.array_except(F.lit(list(self.headings.values())), "header")
         fault = F.when(F.size("missing_headings") > 0, BAD_HEADER).when(F.size("cells") != F.size("header"), RAGGED)
         values = {
@@ -92,7 +102,7 @@ class Export:
         }
         given_id = F.when(F.isnull("fault"), cell_under("line_id").try_cast("bigint"))
         return (
-            csv_records(files)
+            csv_records(lines)
             .withColumns({"source_file": source_file(), "missing_headings": missing})
             .withColumn("fault", fault)
             .withColumns({"line_id": F.coalesce(given_id, _line_id()), **values})

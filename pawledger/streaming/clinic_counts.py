@@ -9,7 +9,7 @@ from pawledger.cohorts import clinic
 from pawledger.functions.dates import month_of
 from pawledger.operators.groups import first_per_group, stack
 from pawledger.sinks.stored import Selection, matching
-from pawledger.sources.exports import FAULT_DETAILS, export_date
+from pawledger.sources.exports import FAULT_DETAILS, ExportStream, export_date
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
@@ -24,7 +24,9 @@ FAULTY_RECORD = (
 
 
 class ClinicSurgeryCounts(LiveTable):
-    """Surgeries per month, type and vet, and the surgeries behind them. The stream is ``INVOICES.watch``.
+    """Surgeries per month, type and vet, and the surgeries behind them.
+
+    The stream is ``exports``, from ``INVOICES.watch``, or else the shelter's table of invoice lines.
 
     An earlier line that arrives late displaces the one kept for its patient, which may lower a count and take
     away its latest time. So the first lines are stored by patient, the counted surgeries by month, and a batch
@@ -39,8 +41,9 @@ class ClinicSurgeryCounts(LiveTable):
     KEYS = ("surgery_month", "surgery_type", "staff")
     PARTITIONED_BY = "surgery_month"
 
-    def __init__(self, shelter: Shelter, folder: str) -> None:
+    def __init__(self, shelter: Shelter, folder: str, exports: ExportStream | None = None) -> None:
         super().__init__(shelter, folder)
+        self.exports = exports
         self.first_lines = self._stored("first-lines", SURGERY, "animal_code", clinic.PATIENT_SURGERY)
         self.surgeries = self._stored(
             "surgeries", f"surgery_month date, {SURGERY}", "surgery_month", ("surgery_month", *clinic.PATIENT_SURGERY)
@@ -48,13 +51,15 @@ class ClinicSurgeryCounts(LiveTable):
         self.quarantine = self._stored("quarantine", FAULTY_RECORD, "export_date")
 
     def stream(self) -> DataFrame:
+        if self.exports:
+            return self.exports.lines
         lines = self.shelter.load("clinic_invoice")
         # Lines that arrive as Parquet cannot be faulty, and come without these columns.
         absent = [field for field in FAULT_DETAILS if field.name not in lines.columns]
         return lines.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        lines = materialize(rows, "lines")
+        lines = materialize(self.exports.parse(rows) if self.exports else rows, "lines")
         self.quarantine.apply(batch, lines.dropna(subset="fault").withColumn("export_date", export_date()))
 
         new = materialize(clinic.first_surgery_lines(lines), "new-lines")

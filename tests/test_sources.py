@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import json
+import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +16,7 @@ import pytest
 from pawledger import MonthRange, Shelter, run_report
 from pawledger.audits.integrity import audit_foreign_keys
 from pawledger.sources import shelter as shelter_module
+from pawledger.sources.csv_files import csv_records, file_lines
 from pawledger.sources.exports import INVOICES, with_clinic_exports
 from pawledger.sources.ingest import ingest_invoices, ingest_invoices_by_own_format, ingest_patients
 from pawledger.sources.landing import land, landed_counts
@@ -137,6 +140,34 @@ def test_exports_keep_their_text_and_are_numbered_in_order(spark, tmp_path, line
     assert len({line[0] for line in read}) == len(products)
 
 
+def plain_records(text: str) -> list[list[str]]:
+    """The cells of each record as written, from one scan of a whole file."""
+    cell = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\Z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+    records = re.findall(f"{cell}(?:,{cell})*+", text.removeprefix("\ufeff"))
+    return [re.findall(f"({cell}),", f"{record},") for record in records if record]
+
+
+def test_a_file_is_read_in_blocks_whatever_its_quotes(spark, tmp_path):
+    # Made up for the test: stray quotes, and cells with line breaks that reach over many blocks.
+    draw = random.Random(1)
+    fragments = ["a", "é", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", "\rb", '"\n', '\n"']
+    bodies = ["".join(draw.choices(fragments, k=150)) for _ in range(20)]
+    bodies += ['1,"' + "long\r\n\n" * 60 + '"\n2,x', '1,"never closed\n' + "2,x\n" * 100, ""]
+    texts = [draw.choice(["", "\ufeff", "\r\n" * 40]) + f'a,"b"\n{body}' for body in bodies] + ["\n" * 200]
+    wanted = []
+    for name, text in enumerate(texts):
+        (tmp_path / str(name)).write_bytes(text.encode())
+        records = plain_records(text)
+        numbered = list(enumerate(records))[1:] or [(None, None)]
+        wanted += [(name, ["a", "b"] if records else [], *record) for record in numbered]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    lines = file_lines(session.read, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 3 * len(texts)
+    assert sorted((int(Path(path).name), *rest) for path, *rest in csv_records(lines).collect()) == wanted
+
+
 def test_a_line_keeps_its_id_whatever_else_is_in_the_folder(spark, tmp_path):
     write_export(tmp_path / "Invoice Lines-2025-06-30.csv", {}, {})
     alone = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")

@@ -104,8 +104,7 @@ def test_a_late_move_shortens_a_placement_or_displaces_it(records, deliver):
 def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelter_of, spark, tmp_path):
     header = "Invoice Date,Animal Code,Product Name,Staff Member"
     header += ",Department,Business Name,Patient Name,Species,Case Owner"
-    clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
-    counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live")
+    counts = ClinicSurgeryCounts(shelter_of(records), f"{tmp_path}/live", INVOICES.watch(spark, str(tmp_path)))
     assert counts.catch_up().isEmpty()
 
     def export(name: str, *lines: str, step: int = 1) -> None:
@@ -128,8 +127,7 @@ def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelt
 
 
 def test_faulty_records_of_a_streamed_export_are_quarantined_once(records, shelter_of, spark, tmp_path):
-    clinic = shelter_of(records).with_tables(clinic_invoice=INVOICES.watch(spark, str(tmp_path)))
-    counts = ClinicSurgeryCounts(clinic, f"{tmp_path}/live")
+    counts = ClinicSurgeryCounts(shelter_of(records), f"{tmp_path}/live", INVOICES.watch(spark, str(tmp_path)))
 
     # Deliberately corrupted for the test: a name with an unquoted comma, and a file with two headings only.
     sound = "2025-06-02 10:00:00,,,1,Moss,Cat,Spay,Vole,"

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, each over the whole ``documents`` table of a folder."""
+"""The corpus operators with their production settings, each over a whole table of a folder."""
 
 from __future__ import annotations
 
@@ -6,23 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.llm.exact_dedup import exact_duplicates
+from pawledger.llm.identifiers import KNOWN_KINDS
 from pawledger.llm.language_model import score_texts, train_model
+from pawledger.llm.lexical_search import ranked_search
 from pawledger.llm.licenses import scan_licenses
 from pawledger.llm.minhash import MinHashScheme
 from pawledger.llm.mixing import mix_sources, repeating_weights
 from pawledger.llm.near_dedup import near_duplicates
+from pawledger.llm.personal_data import find_personal_data
 from pawledger.llm.quality_classifier import fit_rule_ensemble
 from pawledger.llm.quality_rules import VERDICT_COLUMNS, fit_references, judge_quality
 from pawledger.llm.secret_ledger import BASE_RULES, SecretLedger
 from pawledger.llm.substring_dedup import remove_repeated_passages
 from pawledger.llm.text import read_documents, text_or_empty, words_of
 from pawledger.llm.tokenizer import encode_and_verify, load_vocabulary
-from pawledger.storage import scratch_folder
+from pawledger.llm.whitening import fit_whitening, moments_of
+from pawledger.storage import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 GOOD_QUALITY_FROM = 0.3
 
+# Embeddings are put on a grid of whole numbers, on which their distances from the mean are exact.
+GRID_STEPS = 1024
+GRID_ORIGIN = 100_000
+
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, what they allow, and the legal sentences behind that. Lists are comma-joined."""
@@ -116,5 +124,67 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs, keep="largest").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of that in a standard form.
+
+    Spans are ordered by kind and then by start. Those that only their context gives away follow as ``likely_<kind>``.
+    """
+    found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
+
+    def listed(kind: str, learnt: bool) -> Column:
+        spans = F.filter("spans", lambda span: (span["kind"] == kind) & (span["learnt"] == learnt))
+        name = F.lit(f"likely_{kind}" if learnt else kind)
+        return F.transform(spans, lambda span: F.concat_ws(":", name, span["start"], span["end"]))
+
+    standard, likely = ([listed(kind, learnt) for kind in KNOWN_KINDS] for learnt in (False, True))
+    return found.select(
+        "doc_id",
+        *(F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in zip(KNOWN_KINDS, standard)),
+        F.sha2(F.concat_ws(",", *standard), 256).alias("base_sha256"),
+        F.concat_ws(",", *standard, *likely).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each usable embedding, with figures by which to check them.
+
+    ``deviation`` is the vector's squared distance from the mean, times ``n`` squared. It is exact, or null where it
+    exceeds 64 bits. ``identity_error`` is measured on the whitened vectors. An entry off the grid counts as infinite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ORIGIN)
+
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    whitening = fit_whitening(points, components=8)
+    whitened = materialize(whitening.apply(points), "whitened").where(F.col("whitened").isNotNull())
+
+    count = F.lit(whitening.moments.count).cast("long")
+    totals = whitened.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("position") + 1).alias("component"),
+            count.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "position").alias("explained"),
+            F.lit(moments_of(whitened, "whitened").identity_error).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    return ranked_search(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
+
+
 def _in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +14,7 @@ from pawledger.llm import queries
 from pawledger.llm.__main__ import main
 from pawledger.plain_sql import statement
 from tests.llm.test_language_model import PlainModel
+from tests.llm.test_personal_data import PLAIN_FORMS, plain_spans
 from tests.llm.test_quality_rules import COUNTS, plain_counts
 from tests.llm.test_secret_ledger import plain_findings
 from tests.support.compare import assert_same_rows, rows_of, tuples
@@ -36,10 +38,13 @@ def quality(sample_dir) -> dict[int, int]:
     return column_by_id(sample_dir, "labels", "quality")
 
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.near_copies, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.exact_copies, queries.near_copies, queries.repeated_passages, queries.benchmark_matches]
+)
 def test_query_matches_its_statement(spark, sample_dir, query):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{sample_dir}/documents.parquet')")
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{sample_dir}/{table}.parquet')")
         expected = connection.sql(statement(query.__name__)).to_arrow_table()
     actual = query(spark, sample_dir).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
@@ -84,6 +89,33 @@ def test_secrets_match_a_plain_scan(spark, sample_dir, texts):
     assert found == [(doc_id, *summary(text)) for doc_id, text in sorted(texts.items())]
 
 
+def test_personal_data_matches_a_plain_scan(spark, sample_dir, texts):
+    found = rows_of(queries.personal_data_findings(spark, sample_dir))
+    assert [row[0] for row in found] == sorted(texts)
+    for doc_id, *counts, digest, spans in found:
+        wanted = plain_spans(texts[doc_id])
+        listed = ",".join(":".join(map(str, span)) for span in wanted)
+        assert counts == [sum(span[0] == kind for span in wanted) for kind in PLAIN_FORMS]
+        assert digest == hashlib.sha256(listed.encode()).hexdigest()
+        assert spans.startswith(listed)
+
+
+def test_whitened_embeddings_match_a_library_decomposition(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
+    points = np.floor(1024 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 100_000
+    count, centred = len(points), points - points.mean(axis=0)
+    variances, directions = np.linalg.eigh(centred.T @ centred / count)
+    wanted = (centred @ directions / np.sqrt(variances))[:, :-9:-1]
+
+    found = queries.whitened_embeddings(spark, sample_dir).orderBy("vec_id", "component").toArrow()
+    columns = {name: found[name].to_numpy().reshape(count, 8) for name in found.schema.names}
+    assert (columns["component"] == np.arange(1, 9)).all() and (columns["n"] == count).all()
+    assert (columns["deviation"].T == ((count * points - points.sum(axis=0)) ** 2).sum(axis=1)).all()
+    assert columns["whitened"] * np.sign(columns["whitened"][0] * wanted[0]) == pytest.approx(wanted, abs=1e-9)
+    assert columns["explained"][0] == pytest.approx(variances[:-9:-1] / variances.sum(), rel=1e-12)
+    assert columns["identity_error"].max() < 1e-12
+
+
 def test_every_document_survives_encoding(spark, sample_dir, texts):
     assert rows_of(
         queries.piece_encodings(spark, sample_dir), "doc_id", "round_trip"

@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exactly_named(name: str) -> Column:
+    """The column of a name that may hold dots or backticks, such as a heading from a spreadsheet."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Alias each expression with its key, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -24,6 +24,11 @@ def midnight(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def zoneless(time: date | Column | None) -> Column:
+    """A date, time or null as a zoneless time. ``F.lit`` alone would read a time in the machine's zone."""
+    return F.lit(time.isoformat() if isinstance(time, date) else time).cast("timestamp_ntz")
+
+
 def duration(length: timedelta) -> Column:
     """An interval that can be added to a time or compared with the difference of two times."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
@@ -69,6 +74,11 @@ def latest_first(time: ColumnOrName) -> Column:
     return midnight(A_SUNDAY) - as_column(time).cast("timestamp_ntz")
 
 
+def mirrored(time: ColumnOrName) -> Column:
+    """A time that runs backwards, under which a lookup of the latest earlier event finds the next later one."""
+    return midnight(A_SUNDAY) + latest_first(time)
+
+
 def month_label(month: ColumnOrName, pattern: str = "yyyy-MM") -> Column:
     """The month of a date or time as text, with English month names."""
     return F.date_format(month_of(month), pattern)

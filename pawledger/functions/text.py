@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ def folded(text: ColumnOrName) -> Column:
     return F.lower(F.trim(text))
 
 
+def extreme_text(extreme: Callable[[Column], Column], text: ColumnOrName) -> Column:
+    """``F.min`` or ``F.max`` of a text under any collation.
+
+    Spark 4.1 can keep a collated text in an aggregate without copying it, so that the next row overwrites it. Inside a
+    struct it is copied.
+    """
+    return extreme(F.struct(as_column(text).alias("text")))["text"]
+
+
 def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
     """First and last name with a space between; null if either is missing."""
     return F.concat(first, F.lit(" "), last)

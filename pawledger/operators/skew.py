@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.operators.bloom import BloomFilter
 from pawledger.storage import fits_broadcast, materialize, reads_little
 
 ROWS_PER_SALT = 1000
@@ -59,12 +61,44 @@ def measured_join(
     return hot_key_join(rows, lookup, keys, how, lookup.select(*keys, size) if size else None)
 
 
-def only_of(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in a cohort. Its keys are broadcast if the files behind it are small enough."""
-    keys = cohort.select(key).distinct()
-    if fits_broadcast(keys):
-        return null_safe_join(rows, F.broadcast(keys), [key], "left_semi")
-    return measured_join(rows, keys, [key], "left_semi")
+@dataclass(frozen=True)
+class Members:
+    """The distinct ``keys`` of a cohort, ready to pick rows out of tables far larger than it. Null matches null.
+
+    Keys whose files are small are broadcast. Otherwise a ``sieve`` of bounded size is, and only the rows that pass it
+    are shuffled for the exact join.
+    """
+
+    keys: DataFrame
+    sieve: BloomFilter | None
+
+    @classmethod
+    def of(cls, cohort: DataFrame, *columns: str) -> Members:
+        """The members of a cohort, told apart by some of its columns."""
+        keys = cohort.select(*columns).distinct()
+        if not fits_broadcast(keys):
+            keys = materialize(keys, "members")
+        return cls(keys, None if fits_broadcast(keys) else BloomFilter.of(keys))
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The semi-join: the rows of members."""
+        if self.sieve is None:
+            return null_safe_join(rows, F.broadcast(self.keys), self.keys.columns, "left_semi")
+        # The optimizer may move a semi-join ahead of the sieve, but not an inner one.
+        return hot_key_join(self.sieve.split(rows)[0], self.keys, self.keys.columns)
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The anti-join: the rows of all others."""
+        if self.sieve is None:
+            return null_safe_join(rows, F.broadcast(self.keys), self.keys.columns, "left_anti")
+        doubtful, strangers = self.sieve.split(rows)
+        marked = hot_key_join(doubtful, self.keys.withColumn("_member", F.lit(True)), self.keys.columns, "left")
+        return strangers.unionByName(marked.where(F.isnull("_member")).drop("_member"))
+
+
+def only_of(rows: DataFrame, cohort: DataFrame, *columns: str) -> DataFrame:
+    """The rows that agree in some columns with a row of a cohort; see ``Members``."""
+    return Members.of(cohort, *columns).select_from(rows)
 
 
 def null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

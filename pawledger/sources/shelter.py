@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import MAXYEAR, MINYEAR
 from functools import cache
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from pawledger import storage
 from pawledger import vocabulary as vocab
 from pawledger.functions.columns import first_match
+from pawledger.functions.dates import month_of
 from pawledger.functions.text import full_name
 from pawledger.operators.densify import grid
 from pawledger.operators.months import ALL_MONTHS, MonthRange
@@ -89,6 +91,19 @@ class Shelter:
                 rows = rows.where(months.covers(F.col(BUCKET).try_cast("date")))
         return rows.select(*table.schema.names)
 
+    def table_of_months(self, name: str, months: DataFrame) -> DataFrame:
+        """The rows of an event table that are filed under a ``month`` of another table, given as any of its days.
+
+        The months are not constants of the plan. Spark prunes the folders of a landed table with them while the query
+        runs. The calendar bounds their number, and so the broadcast.
+        """
+        table, rows = TABLES[name], self.load(name)
+        chosen = storage.materialize(months.select(month_of("month").alias("_month")).distinct(), "months")
+        # Spark prunes by a join only if its other side is filtered, and only files keep such a filter in the plan.
+        chosen = chosen.where(F.year("_month").between(MINYEAR, MAXYEAR))
+        filed_under = F.col(BUCKET).try_cast("date") if BUCKET in rows.columns else month_of(table.event_time)
+        return rows.join(F.broadcast(chosen), filed_under == F.col("_month"), "left_semi").select(*table.schema.names)
+
     def with_label(self, rows: DataFrame, code: str, name: str, how: str = "inner") -> DataFrame:
         """Add the label of the id in column ``code`` as column ``name``; by default unknown ids drop."""
         labels = self.table("ref_code").select(F.col("code_id").alias(code), F.col("label").alias(name))
@@ -163,10 +178,19 @@ class Shelter:
 
     def reported(self, treatments: DataFrame, name: str, also: Collection[str] = ()) -> DataFrame:
         """The treatments whose column ``name`` holds a surgery of the code table, or one of ``also``."""
+        return self._join_codes(treatments, self.surgery_names(also).toDF(name), name, "left_semi")
+
+    def with_surgery_flag(self, treatments: DataFrame, also: Collection[str] = ()) -> DataFrame:
+        """All treatments, with ``is_surgery`` saying whether their ``medication`` is ``reported``."""
+        names = self.surgery_names(also).distinct().toDF("medication").withColumn("is_surgery", F.lit(True))
+        return self._join_codes(treatments, names, "medication", "left").fillna({"is_surgery": False})
+
+    def surgery_names(self, also: Collection[str] = ()) -> DataFrame:
+        """The ``label`` of each surgery of the code table, and those in ``also``. A name may repeat."""
         names = self.table("ref_code").where(F.col("kind") == "surgery").select("label")
-        if also:
-            names = names.union(grid(self.spark, label=also))
-        return self._join_codes(treatments, names.toDF(name), name, "left_semi")
+        if not also:
+            return names
+        return names.union(grid(self.spark, label=also).select(F.col("label").cast(names.schema["label"].dataType)))
 
     def stages(self, months: MonthRange = ALL_MONTHS) -> DataFrame:
         """The dated rows of the status history that have a known ``stage``."""

@@ -22,6 +22,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 OWNER_MARKER = "_pawledger"
 SUPERSEDED = "_superseded"
 
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 # For each shared folder, the subfolder that this process has made in it for all its scratch space.
 _run_folders: dict[str, str] = {}
 

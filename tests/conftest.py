@@ -20,13 +20,14 @@ FEW_ROWS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # This zone moves its clocks at midnight, which shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/Havana",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -61,6 +62,11 @@ def awkward(spark, awkward_dir) -> Shelter:
     return Shelter.from_folder(spark, awkward_dir)
 
 
+@pytest.fixture(scope="session")
+def awkward_at_scale(spark_at_scale, awkward_dir) -> Shelter:
+    return Shelter.from_folder(spark_at_scale, awkward_dir)
+
+
 @pytest.fixture
 def records() -> Records:
     """Empty tables for a test to fill."""

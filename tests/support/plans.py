@@ -42,15 +42,40 @@ def scans_of(rows: DataFrame) -> Counter:
 
 def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     """Compute ``rows`` and give, for each shuffle on the way, the bytes in each of its partitions."""
+    stages = [step.mapStats() for step in executed_steps(rows) if step.nodeName() == "ShuffleQueryStage"]
+    return [list(sizes.get().bytesByPartitionId()) for sizes in stages if sizes.isDefined()]
+
+
+def executed_steps(rows: DataFrame) -> list:
+    """Compute ``rows`` and give every step of the plan that did it."""
     plan = rows._jdf.queryExecution().executedPlan()
     plan.execute().count()
-    return list(_shuffle_sizes(plan.executedPlan())) if plan.nodeName() == "AdaptiveSparkPlan" else []
+    return list(_steps(plan))
+
+
+def metric_total(rows: DataFrame, step_name: str, metric: str) -> int:
+    """Compute ``rows`` and sum one of Spark's metrics over the steps of a kind, such as ``Scan`` or ``Exchange``."""
+    steps = [step for step in executed_steps(rows) if step.nodeName().startswith(step_name)]
+    return sum(step.metrics().apply(metric).value() for step in steps if step.metrics().contains(metric))
+
+
+def rows_shuffled(job: Callable[[], DataFrame]) -> int:
+    """The rows in all shuffles of a job, written steps included."""
+    counts = []
+
+    def count(rows: DataFrame) -> None:
+        counts.append(metric_total(rows, "Exchange", "shuffleRecordsWritten"))
+
+    with before_every_write(count):
+        count(job())
+    return sum(counts)
 
 
-def _shuffle_sizes(node) -> Iterator[list[int]]:
-    if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
-        yield list(node.mapStats().get().bytesByPartitionId())
+def _steps(node) -> Iterator:
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _steps(node.executedPlan())
     if node.nodeName().endswith("QueryStage"):
-        yield from _shuffle_sizes(node.plan())
+        yield from _steps(node.plan())
     for child in range(node.children().size()):
-        yield from _shuffle_sizes(node.children().apply(child))
+        yield from _steps(node.children().apply(child))

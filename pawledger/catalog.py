@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.adhoc import queries as adhoc
 from pawledger.analytics import queries as analytics
 from pawledger.audits import queries as audits
 from pawledger.cohorts import queries as cohorts
@@ -15,6 +16,7 @@ from pawledger.incremental import queries as incremental
 from pawledger.models import queries as models
 from pawledger.plans import queries as plans
 from pawledger.sources import queries as sources
+from pawledger.stores import queries as stores
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,4 +31,4 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = queries_in(plans, cohorts, sources, incremental, audits, analytics, models)
+QUERIES = queries_in(plans, cohorts, sources, stores, incremental, audits, analytics, adhoc, models)

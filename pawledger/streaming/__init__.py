@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current as new records arrive.
 
-Shelter records are entered days or months late, so no job has a watermark and none drops a row. What a table
-holds in the end does not depend on the order of arrival or on how the stream was cut into batches.
+Shelter records are entered days or months late, so no live table drops a row for its age. What a table holds
+in the end does not depend on the order of arrival or on how the stream was cut into batches.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import count
 
 import pytest
@@ -14,6 +15,7 @@ from pawledger.streaming.clinic_counts import ClinicSurgeryCounts
 from pawledger.streaming.courses import TreatmentCourses
 from pawledger.streaming.foster import FosterDays
 from pawledger.streaming.live_table import watching
+from pawledger.streaming.overdue import OverdueSurgeries, overdue_notices
 from tests.support.compare import rows_of
 from tests.support.failures import stopping_at
 
@@ -101,6 +103,64 @@ def test_a_late_move_shortens_a_placement_or_displaces_it(records, deliver):
     assert rows_of(deliver(FosterDays)) == [(1, 1, 5, None)]
 
 
+def test_overdue_alerts_are_raised_by_time_and_corrected_by_late_rows(records, deliver, shelter_of, tmp_path):
+    class InSpring(OverdueSurgeries):
+        def __init__(self, shelter, folder):
+            super().__init__(shelter, folder, today=lambda: date(2025, 4, 20))
+
+    def listing(animal: int, time: str | None = "2025-03-24") -> None:
+        records.status(animal, "Surgery Needed", time, visit=animal)
+
+    for animal, sex in enumerate(["M", "F", None, "M", "M"], 101):
+        left = "2025-04-05 09:00" if animal == 104 else None
+        records.visit(records.animal(animal_id=animal, sex=sex), "2025-03-24 10:00", left, in_primary_key=animal)
+    live = InSpring(shelter_of(records), f"{tmp_path}/live")
+    for animal in (101, 101, 102, 103, 105):
+        listing(animal)
+    records.treatment(101, "Biopsy", "2025-03-24 10:00")
+    assert rows_of(deliver(InSpring), "days_overdue") == [(19,), (19,), (20,), (20,)]
+    assert live.result.read().where("raised").isEmpty()
+
+    # Other animals' rows move the watermark, though not into the future.
+    records.status(9, "Evaluate", "2031-01-01")
+    records.status(9, "Evaluate", "2025-04-01")
+    records.treatment(105, "Orchidectomy", "2025-03-31 23:00")
+    deliver(InSpring)
+    assert rows_of(live.result.read(), "animal_id", "raised") == [(101, True), (102, False), (103, False)]
+
+    for animal, time in ((101, "2025-03-26"), (102, "2025-04-03"), (104, "2025-04-05 09:00"), (105, "2025-04-09")):
+        records.treatment(animal, "COHAT", time)
+    listing(104, None)
+    listing(103)
+    wanted = [(102, "Operated", 2), (103, "Waiting", 19), (104, "Operated", 5)]
+    assert rows_of(deliver(InSpring), "animal_id", "resolution", "days_overdue") == wanted
+    assert rows_of(live.result.read(), "raised") == [(True,)] * 3
+    assert rows_of(live.arrivals.read().groupBy("batch").sum("rows", "late_rows")) == [(0, 6, 0), (1, 3, 0), (2, 6, 2)]
+
+
+def test_an_overdue_notice_is_sent_once_and_its_state_is_let_go(records, shelter_of, spark, tmp_path):
+    def day_of_work(day: str, *animals: int) -> list[dict]:
+        for animal in animals:
+            records.status(animal, "Surgery Needed", day, visit=records.visit(records.animal(animal_id=animal), day))
+        records.treatment(animals[0], "Biopsy", f"{day} 10:00")
+        records.rows["history_status"] *= 2
+        shelter, inboxes = shelter_of(records), {table: f"{tmp_path}/{table}" for table in OverdueSurgeries.STREAMS}
+        for table, inbox in inboxes.items():
+            shelter.table(table).write.mode("append").parquet(inbox)
+            records.rows[table].clear()
+        writer = overdue_notices(watching(shelter, **inboxes)).writeStream.trigger(availableNow=True)
+        query = writer.start(f"{tmp_path}/notices", checkpointLocation=f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        return [progress.stateOperators for progress in query.recentProgress]
+
+    at_first = day_of_work("2025-03-01", 101, 102)[-1]
+    later = day_of_work("2025-04-01", 103, 104)[-1]
+    assert [state.numRowsTotal for state in later] == [state.numRowsTotal for state in at_first]
+    too_late = day_of_work("2025-03-02", 105, 106)[0]
+    assert all(state.numRowsDroppedByWatermark for state in too_late)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/notices"), "animal_id", "due_date") == [(102, "2025-03-09")]
+
+
 def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelter_of, spark, tmp_path):
     header = "Invoice Date,Animal Code,Product Name,Staff Member"
     header += ",Department,Business Name,Patient Name,Species,Case Owner"

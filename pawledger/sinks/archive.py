@@ -13,12 +13,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from pawledger import storage
+from pawledger.functions.columns import exactly_named
 from pawledger.functions.dates import MONTH_NAMES, month_label
-from pawledger.operators.months import MonthRange
+from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.session import concurrently
+from pawledger.sinks.layouts import Layout
 
 REVISION_MARKER = "_revision_"
 
@@ -80,7 +82,7 @@ class Archive:
             raise FileNotFoundError(f"{self.snapshot_folder(month)} has not been archived.")
         if storage.exists(self.spark, columns := f"{self.snapshot_folder(month)}/{COLUMNS_MARKER}"):
             return storage.no_rows(self.spark, StructType.fromDDL(storage.read_marker(self.spark, columns)))
-        return self.spark.read.parquet(self.snapshot_folder(month))
+        return self.spark.read.parquet(self.snapshot_folder(month), mergeSchema=True)
 
     def read_months(self, months: Container[date], schema: StructType) -> DataFrame:
         """The rows of the archived ones among ``months``, in the ``schema`` given to ``write_months``."""
@@ -89,7 +91,19 @@ class Archive:
         with_name = StructType([*stored, StructField("snapshot", StringType())])
         rows = storage.read_folders(self.spark, folders, with_name, basePath=self.folder)
         month = F.to_date(F.substring("snapshot", -len("yyyy_MM"), len("yyyy_MM")), "yyyy_MM")
-        return rows.withColumn("archive_month", month).select(*schema.names)
+        return rows.withColumn("archive_month", month).select(*map(exactly_named, schema.names))
+
+    def read_history(self, layout: Layout = Layout(), months: Container[date] = ALL_MONTHS) -> DataFrame:
+        """The snapshots of ``months`` as one table with their ``archive_month``, whatever columns each one had.
+
+        Nothing is rewritten, and snapshots with the same columns share one scan.
+        """
+        archived, by_columns = sorted(month for month in self.revisions() if month in months), {}
+        for month, schema in zip(archived, concurrently(self.spark, lambda month: self.read(month).schema, archived)):
+            by_columns[schema] = [*by_columns.pop(schema, []), month]
+        stamp = StructField("archive_month", DateType())
+        tables = [self.read_months(own, StructType([*schema, stamp])) for schema, own in by_columns.items()]
+        return layout.as_one_table(tables or [storage.no_rows(self.spark, StructType([stamp]))])
 
     def labels(self) -> dict[str, Column]:
         """The year, month name and snapshot name that a row's ``archive_month`` files it under."""

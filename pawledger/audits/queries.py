@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.audits import chart_review, entries, integrity, periods
+from pawledger.audits import attrition, chart_review, entries, integrity, mistyped, periods, text_comparison
 from pawledger.defaults import HISTORY, RUN_DATE
 from pawledger.operators.months import MonthRange
 from pawledger.sources.shelter import Shelter
@@ -59,3 +59,18 @@ def approx_catch_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def surgery_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five surgeries per surgeon and year for chart review."""
     return chart_review.review_sample(Shelter.from_folder(spark, data_dir))
+
+
+def mistyped_surgery_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each treatment name that the reports do not take for a surgery, with its rows and the nearest surgery."""
+    return mistyped.nearest_surgeries(Shelter.from_folder(spark, data_dir))
+
+
+def infection_cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that each rule takes out of the intake cohorts. The visits themselves go to the scratch space."""
+    return attrition.audit_attrition(Shelter.from_folder(spark, data_dir), scratch_folder(spark, "attrition"))
+
+
+def text_comparison_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures with text compared exactly, and with case and trailing spaces ignored."""
+    return text_comparison.comparison_impact(Shelter.from_folder(spark, data_dir))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.cohorts.inventory import in_care_at_month_start
-from pawledger.functions.columns import first_match, named, translate
+from pawledger.functions.columns import named, translate
 from pawledger.functions.dates import days_between, month_of
 from pawledger.functions.labels import age_group
 from pawledger.functions.ratios import rounded_percent
+from pawledger.functions.text import extreme_text
 from pawledger.operators.densify import empty_cells, expand, grid, zero_filled
 from pawledger.operators.groups import stack
 from pawledger.operators.months import ALL_MONTHS, MonthRange
@@ -49,22 +50,24 @@ def cases(
         .select("animal_id", "disease", "condition", "incubation_days", "exam_date")
     )
     intakes = Nearby(shelter.intakes(months.widened(before=12)), ["animal_id"], "intake_time")
-    columns = {f"latest_intake_{n}": kind for n, kind in enumerate(sorted(vocab.SHELTER_INTAKES, reverse=True))}
+    columns = {f"latest_intake_{n}": kind for n, kind in enumerate(vocab.SHELTER_INTAKES)}
     latest_of_each_type = {
         column: Within(F.max, F.when(F.col("intake_type") == kind, F.to_date("intake_time")))
         for column, kind in columns.items()
     }
-    greatest_type_in_reach = first_match(
-        (days_between(column, "exam_date") <= vocab.ACQUIRED_WITHIN_DAYS, kind)
+    # The types take the collation of their column, which decides which of them is the greatest.
+    text = intakes.events.schema["intake_type"].dataType
+    types_in_reach = [
+        F.when(days_between(column, "exam_date") <= vocab.ACQUIRED_WITHIN_DAYS, F.lit(kind).cast(text))
         for column, kind in columns.items()
-    )
+    ]
     return (
         intakes.for_distinct(exams, F.date_sub("exam_date", "incubation_days"), **latest_of_each_type)
-        .withColumns({"intake_type": greatest_type_in_reach, "intake_date": F.greatest(*columns)})
+        .withColumns({"intake_type": F.greatest(*types_in_reach), "intake_date": F.greatest(*columns)})
         .where(F.col("intake_type").isNotNull())
         .groupBy("animal_id", "disease", "condition", month_of("exam_date").alias("report_month"))
         .agg(
-            F.max("intake_type").alias("intake_type"),
+            extreme_text(F.max, "intake_type").alias("intake_type"),
             F.max("intake_date").alias("intake_date"),
             F.min("exam_date").alias("exam_date"),
         )
@@ -90,6 +93,18 @@ def intake_cohort(
     )
 
 
+def completed_intakes(shelter: Shelter, months: MonthRange) -> DataFrame:
+    """The visits and times at which intake paperwork was ``completed``. It counts only at the very intake time."""
+    return (
+        shelter.with_label(shelter.table("intake_status_history", months), "status_id", "step")
+        .where(F.col("step") == vocab.COMPLETED)
+        .select("operation_record_id", "status_date_time")
+        .toDF("in_primary_key", "intake_time")
+        .distinct()
+        .withColumn("completed", F.lit(True))
+    )
+
+
 def population(
     shelter: Shelter,
     months: MonthRange,
@@ -190,14 +205,7 @@ def _intake_and_exam_days(
     shelter: Shelter, months: MonthRange, diseases: Sequence[Disease], rules: Rules
 ) -> DataFrame:
     """Per animal and day: its first intake, and for each disease its last counted intake and diagnosis."""
-    completed = (
-        shelter.with_label(shelter.table("intake_status_history", months), "status_id", "step")
-        .where(F.col("step") == vocab.COMPLETED)
-        .select("operation_record_id", "status_date_time")
-        .toDF("in_primary_key", "intake_time")
-        .distinct()
-        .withColumn("completed", F.lit(True))
-    )
+    completed = completed_intakes(shelter, months)
     intakes = shelter.intakes(months.widened(before=1)).join(completed, ["in_primary_key", "intake_time"], "left")
     exams = shelter.infections(diseases, months).where(rules.cutoff().admits("date_created"))
     facts = {"first_intake": F.min("intake_time")}

@@ -1,16 +1,24 @@
-"""Forgiving label matching, for figures that agree with a database that ignores case and trailing spaces."""
+"""Forgiving label matching, for figures that agree with a database that ignores case and trailing spaces.
+
+``with_usual_spellings`` corrects the labels that the reports look for, so that their output is spelt in one way.
+``collated`` changes no text, but has Spark compare all of it as such a database does.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
+from pawledger.sources.schemas import TABLES, TEXT
 from pawledger.sources.shelter import Shelter
 
+EXACT_COLLATION = "UTF8_BINARY"
+DATABASE_COLLATION = "UTF8_LCASE_RTRIM"
+
 CODE_LABELS = (
     *vocab.CATS_AND_DOGS,
     vocab.RABBIT,
@@ -45,6 +53,26 @@ def with_usual_spellings(shelter: Shelter) -> Shelter:
     return replace(shelter, load=load)
 
 
+def collated(shelter: Shelter, collation: str = DATABASE_COLLATION) -> Shelter:
+    """The same records, with all text under one of Spark's collations.
+
+    Filters, joins, groupings, sorts and ``extreme_text`` then follow it. A group shows any one of its spellings, unless
+    it is given that of ``least_spellings``.
+    """
+
+    def load(table: str) -> DataFrame:
+        texts = [field.name for field in TABLES[table].schema if field.dataType == TEXT]
+        return shelter.load(table).withColumns({name: F.collate(name, collation) for name in texts})
+
+    return shelter if collation == EXACT_COLLATION else replace(shelter, load=load)
+
+
+def least_spellings(rows: DataFrame, column: str, collation: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row for each group of texts that a collation holds equal, with the least of them as its ``spelling``."""
+    both = rows.select(*within, F.collate(column, collation).alias(column), F.col(column).cast(TEXT).alias("spelling"))
+    return both.groupBy(*within, column).agg(F.min("spelling").alias("spelling"))
+
+
 def _respelt(column: str, labels: Iterable[str]) -> Column:
     usual = F.create_map(*(F.lit(text) for label in labels for text in (label.lower(), label)))
     return F.coalesce(usual[F.lower(F.rtrim(column))], column)

@@ -13,6 +13,7 @@ from pawledger.analytics import (
     estimates,
     histories,
     housing,
+    infection_care,
     stages,
     surgical_quality,
     surveillance,
@@ -99,6 +100,16 @@ def infection_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveillance.case_outcomes(Shelter.from_folder(spark, data_dir), HISTORY)
 
 
+def infection_case_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatments given in the two weeks from the diagnosis of a shelter-acquired infection."""
+    return infection_care.case_treatments(Shelter.from_folder(spark, data_dir))
+
+
+def infection_stay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays of infected animals against those of similar ones that were still healthy on the same day."""
+    return infection_care.stay_comparison(Shelter.from_folder(spark, data_dir))
+
+
 def infection_weekly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks with clearly more sick animals than the eight before."""
     return surveillance.weekly_alerts(Shelter.from_folder(spark, data_dir), HISTORY)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pawledger import MonthRange, Shelter
 from pawledger.analytics import census, contacts, diagnoses, estimates, histories, housing, stages, surgical_quality
-from pawledger.audits import chart_review, entries
+from pawledger.analytics.infection_care import case_treatments, stay_comparison
+from pawledger.audits import attrition, chart_review, entries
 from pawledger.cohorts import clinic, infection, kittens, stays, surgery, waits
 from pawledger.cohorts.surgical_records import surgical_records
 from pawledger.models import risks
@@ -20,6 +21,9 @@ from pawledger.operators.skew import hot_key_join
 from pawledger.operators.timeline import Timeline
 from pawledger.plans.reports import run_reports
 from pawledger.sources.schemas import TABLES
+from pawledger.storage import scratch_folder
+from pawledger.stores.by_animal import AnimalTables
+from pawledger.stores.visit_care import care_by_visit
 from tests.support.plans import before_every_write, plan_of, scans_of, shuffle_sizes
 from tests.support.records import Records
 
@@ -49,6 +53,12 @@ JOBS = {
     "follow-up": surgical_quality.follow_up,
     "census": lambda shelter: census.daily_census(shelter, SPRING),
     "repeat intakes": entries.repeat_intakes,
+    "attrition": attrition.visit_fates,
+    "case treatments": case_treatments,
+    "stay comparison": stay_comparison,
+    "visit care": lambda shelter: care_by_visit(
+        AnimalTables.store(shelter, scratch_folder(shelter.spark, "care"), buckets=PARTITIONS)
+    ),
 }
 
 

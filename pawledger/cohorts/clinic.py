@@ -55,8 +55,8 @@ def surgeries(invoice_lines: DataFrame) -> DataFrame:
     return first_surgery_lines(invoice_lines).where(is_reported())
 
 
-def first_surgery_lines(invoice_lines: DataFrame) -> DataFrame:
-    """The first line of each patient and surgery type, reported or not. Works on a stream too."""
+def first_surgery_lines(invoice_lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """The first line in ``order`` of each patient and surgery type, reported or not. Works on a stream too."""
     product = F.col("product_name")
     surgery_type = first_match((product.contains(word), kind) for word, kind in SURGERY_WORDS.items())
     candidates = (
@@ -65,9 +65,9 @@ def first_surgery_lines(invoice_lines: DataFrame) -> DataFrame:
         )
         .where(F.col("surgery_type").isNotNull() & (F.col("staff") != TEST_STAFF))
         .where(differs("business_name", TEST_BUSINESS) & ~matches("patient_name", FERAL_PATIENT))
-        .select("line_id", *SURGERY_DETAILS)
+        .select(*dict.fromkeys(("line_id", *SURGERY_DETAILS, order)))
     )
-    return first_per_group(candidates, PATIENT_SURGERY, ["line_id"]).select(*candidates.columns)
+    return first_per_group(candidates, PATIENT_SURGERY, [order]).select(*candidates.columns)
 
 
 def is_reported() -> Column:

@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 from pawledger.functions.dates import parse_date
 from pawledger.operators.groups import last_per_group, stack
 from pawledger.sinks.stored import Selection, StoredTable, matching
+from pawledger.sources.exports import PLACE, with_places
 from pawledger.sources.schemas import QUARANTINE, TABLES
 from pawledger.storage import materialize
 
 
 class ClinicPatients:
-    """The patients, the lines without a code, and the ids of all lines taken in.
+    """The patients, the lines without a code, and the places of all lines taken in.
 
     A patient's record is its line with the latest visit, so a stale export never overwrites a newer one. The
-    ids make sure that an export which is delivered twice counts once, even in another load.
+    places make sure that each line counts once, also if an export is delivered twice or its parts in several loads.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         line = TABLES["clinic_animal"].schema.toDDL()
-        self.seen = StoredTable(spark, f"{folder}/seen", "source_file string, line_id bigint", partitioned_by="line_id")
+        self.seen = StoredTable(spark, f"{folder}/seen", f"source_file string, place {PLACE}, serial bigint", "serial")
         self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}", line, partitioned_by="line_id")
         self.patients = StoredTable(
             spark,
             f"{folder}/patients",
             "animal_code string, line_id bigint, source_file string, animal_name string, species string, "
             "owner_last_name string, master_problems string, last_visit_date date, first_file string, "
-            "versions bigint",
+            f"versions bigint, place {PLACE}",
             partitioned_by="animal_code",
             keys=("animal_code",),
         )
 
     def merge(self, batch: int, patient_lines: DataFrame) -> None:
         """Take in the lines of some exports: new codes are inserted and known ones updated."""
-        seen = self.seen.read(Selection(patient_lines))
-        new = materialize(patient_lines.join(seen, ["source_file", "line_id"], "left_anti"), "new-lines")
+        lines = with_places(patient_lines).withColumn("serial", F.col("place.export") + F.col("place.record"))
+        seen = self.seen.read(Selection(lines))
+        new = materialize(lines.join(seen, ["source_file", "place"], "left_anti"), "new-lines")
         self.quarantine.apply(batch, new.where(F.isnull("animal_code")))
         candidates = new.where(F.col("animal_code").isNotNull()).withColumns(
             {"last_visit_date": parse_date("last_visit"), "first_file": F.col("source_file"), "versions": F.lit(1)}
@@ -45,7 +47,7 @@ class ClinicPatients:
         current = last_per_group(
             stack(known, candidates.select(*known.columns)),
             ["animal_code"],
-            ["last_visit_date", "line_id"],
+            ["last_visit_date", "place"],
             first_file=F.min("first_file"),
             versions=F.sum("versions"),
         )
@@ -54,4 +56,4 @@ class ClinicPatients:
 
     def read(self) -> DataFrame:
         """The current patients."""
-        return self.patients.read()
+        return self.patients.read().drop("place")

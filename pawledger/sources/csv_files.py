@@ -2,16 +2,21 @@
 
 Spark's CSV reader applies one column order to all files, cannot tell how many cells a record has, and rewrites line
 breaks inside quotes. So files are read as lines, in blocks that Spark deals over its tasks, and the lines of a record
-are joined by a running quote state. Only a summary of each block meets those of the file's other blocks.
+are joined by a running quote state. Lines stay in their block. All that is shuffled is one summary per block, the
+headers, and the lines of those records that have several.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pawledger.storage import materialize
+from pawledger.operators.groups import stack
+from pawledger.operators.skew import hot_key_join
+from pawledger.storage import materialize, materialize_by
 
 # A quote is special only in a cell that begins and ends with one.
 WITHIN_QUOTES = r'(?:[^"]++|"")*+'
@@ -21,6 +26,9 @@ ENDS_OPEN = rf"\A(?:(?!{OPEN_CELL}){CELL},)*+{OPEN_CELL}"
 
 BLOCK = ["path", "block"]
 
+# Whether a cell is open after a line or block, for each state at its start.
+STARTS = {"if_closed": False, "if_open": True}
+
 
 def file_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
     """Every ``line`` of the files that match a glob pattern, with its ``path`` and the offset of its ``block``.
@@ -33,34 +41,34 @@ def file_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> Data
     return lines.select(path.alias("path"), block.alias("block"), F.col("value").alias("line"))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
     """One row per record after a file's ``header``, with its ``record_number`` from 1 and its ``cells`` as written.
 
-    ``lines`` are ``file_lines`` in the order read. They are read at once, and their records kept in scratch space.
-    A file without records gives one row whose number is null. Empty lines are skipped.
+    ``lines`` are ``file_lines`` in the order read. They are read at once and kept in scratch space. A file without
+    records gives one row whose number is null. Empty lines are skipped.
+
+    ``describe`` gets each file's ``path``, ``header`` and number of ``records``. The columns that it adds are worked
+    out once per file and given to all its records.
     """
-    records = materialize(_block_records(_with_continuations(lines)), "csv-records")
-    file = Window.partitionBy("path")
-    first_record = F.min(F.when(F.col("count") > 0, F.struct("block", "first"))).over(file)["first"]
-    blocks = (
-        records.groupBy(BLOCK)
-        .agg(F.max("number").alias("count"), F.max(F.when(F.col("number") == 1, F.col("record"))).alias("first"))
-        .select(
-            *BLOCK,
-            F.coalesce(F.transform(_cells(first_record), unquoted), F.array()).alias("header"),
-            (F.sum("count").over(file.orderBy("block")) - F.col("count")).alias("before"),
-            F.sum("count").over(file).alias("total"),
-            (F.col("block") == F.min("block").over(file)).alias("is_first"),
-        )
+    lines = materialize_by(_with_quote_steps(lines), BLOCK, "csv-lines")
+    lines = _chained(lines, BLOCK, "position")
+    blocks = materialize(_blocks(lines), "csv-blocks")
+    joined = materialize(_joined(_numbered(lines, blocks).where("is_piece")), "csv-records")
+
+    header = F.coalesce(F.transform(_cells(F.col("record")), unquoted), F.array())
+    files = (
+        blocks.groupBy("path")
+        .agg(F.greatest(F.sum("count") - 1, F.lit(0)).alias("records"))
+        .join(joined.where("record_number = 0"), "path", "left")
+        .select("path", header.alias("header"), "records")
     )
-    number, is_record = F.col("before") + F.col("number") - 1, F.col("number") > 0
-    stands_for_file = F.when(F.col("total") == 0, F.col("is_first")).otherwise(is_record & (F.col("total") == 1))
-    return (
-        records.join(blocks, BLOCK)
-        .where(is_record & (number > 0) | stands_for_file)
-        .withColumn("record_number", F.when(number > 0, number))
-        .select("path", "header", "record_number", _cells(F.when(number > 0, F.col("record"))))
+    files = materialize(describe(files), "csv-files")
+    records = stack(
+        _numbered(lines, blocks.join(files, "path")).where("NOT is_piece").withColumn("record", F.col("line")),
+        hot_key_join(joined.where("record_number > 0"), files, ["path"]),
+        files.where("records = 0"),
     )
+    return records.select(*files.drop("records").columns, "record_number", _cells(F.col("record")).alias("cells"))
 
 
 def cell_under(heading: str, keep_quoted_empty: bool = False) -> Column:
@@ -76,72 +84,83 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
-def _with_continuations(lines: DataFrame) -> DataFrame:
-    """Add a rising ``position``, and whether a line ``continues`` a quoted cell of the line before."""
-    text = _without_line_end(F.col("line"))
-    closes = F.when(~text.rlike(rf"\A{WITHIN_QUOTES}\z"), text.rlike(rf'\A{WITHIN_QUOTES}"(?:,|\z)'))
-    if_open = F.when(~F.col("closes"), F.col("if_closed")).otherwise(F.concat(F.lit('"'), text).rlike(ENDS_OPEN))
-    steps = lines.withColumns(
-        {"position": F.monotonically_increasing_id(), "closes": closes, "if_closed": text.rlike(ENDS_OPEN)}
-    )
-    lines = materialize(_chained(steps.withColumn("if_open", if_open), BLOCK, "position"), "csv-lines")
-
-    blocks = lines.groupBy(BLOCK).agg(
-        *(F.max_by(name, "position").alias(name) for name in ("if_closed", "if_open")),
-        F.min_by("closes", "position").alias("closes"),
-    )
-    blocks = _chained(blocks, ["path"], "block").select(
-        *BLOCK,
-        F.col("before_if_closed").alias("begins_open"),
-        F.lead("closes").over(Window.partitionBy("path").orderBy("block")).alias("closes_later"),
-    )
-    is_open = F.when(F.col("begins_open"), F.col("before_if_open")).otherwise(F.col("before_if_closed"))
-    continues = is_open & F.coalesce("closes", "closes_later", F.lit(False))
-    return lines.join(blocks, BLOCK).select(*BLOCK, "position", "line", continues.alias("continues"))
+def _with_quote_steps(lines: DataFrame) -> DataFrame:
+    """Add a rising ``position``, whether a line ``is_filled``, and what it does to the quote state."""
+    text, has_quotes = _without_line_end(F.col("line")), F.col("line").contains('"')
+    closes = F.when(has_quotes & ~text.rlike(rf"\A{WITHIN_QUOTES}\z"), text.rlike(rf'\A{WITHIN_QUOTES}"(?:,|\z)'))
+    reopens = F.concat(F.lit('"'), text).rlike(ENDS_OPEN)
+    if_open = F.when(F.isnull("closes"), True).when(F.col("closes"), reopens).otherwise(F.col("if_closed"))
+    steps = {"is_filled": text != "", "closes": closes, "if_closed": has_quotes & text.rlike(ENDS_OPEN)}
+    return lines.withColumns({"position": F.monotonically_increasing_id(), **steps}).withColumn("if_open", if_open)
 
 
 def _chained(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Turn what single lines or blocks do to the quote state into what they do together, from their group's start.
 
-    ``if_closed`` and ``if_open`` say whether a cell is open afterwards, for either state at the start. ``closes``
-    says whether the next undoubled quote can end a cell, and is null if there is none.
+    ``closes`` says whether the next undoubled quote can end a cell, and is null if there is none. ``closes_later``
+    says the same of the next one after this step.
     """
-    group = Window.partitionBy(*keys)
-    in_order = group.orderBy(order)
+    in_order, backwards = (Window.partitionBy(*keys).orderBy(way(order)) for way in (F.asc, F.desc))
     # A step sets the state, keeps it or flips it. So the last setting and the flips since then decide.
     flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(in_order) % 2 == 1
     setting = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
-    last_setting, starts = F.last(setting, ignorenulls=True).over(in_order), {"if_closed": False, "if_open": True}
+    last_setting, next_quote = F.last(setting, ignorenulls=True).over(in_order), F.last("closes", ignorenulls=True)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        steps.withColumn("closes", F.last("closes", ignorenulls=True).over(group.orderBy(F.desc(order))))
+        steps.withColumns({"closes": next_quote.over(backwards), "closes_later": next_quote.over(later)})
         .withColumn("flipped", flipped)
-        .withColumns({name: F.coalesce(last_setting, F.lit(at)) != F.col("flipped") for name, at in starts.items()})
-        .withColumns({f"before_{name}": F.lag(name, 1, at).over(in_order) for name, at in starts.items()})
+        .withColumns({name: F.coalesce(last_setting, F.lit(at)) != F.col("flipped") for name, at in STARTS.items()})
+        .withColumns({f"before_{name}": F.lag(name, 1, at).over(in_order) for name, at in STARTS.items()})
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's quote state at both ends, the ``count`` of records that begin in it, and those ``before`` it."""
+
+    def records_if(start: str, closes_beyond: bool) -> Column:
+        continues = F.col(f"before_{start}") & F.coalesce("closes", F.lit(closes_beyond))
+        return F.count_if(F.col("is_filled") & ~continues)
+
+    summaries = lines.groupBy(BLOCK).agg(
+        *(F.max_by(start, "position").alias(start) for start in STARTS),
+        F.min_by("closes", "position").alias("closes"),
+        F.array(*(F.array(records_if(start, False), records_if(start, True)) for start in STARTS)).alias("counts"),
     )
+    begins_open, closes_beyond = F.col("before_if_closed"), F.coalesce("closes_later", F.lit(False))
+    count = F.col("counts")[begins_open.cast("int")][closes_beyond.cast("int")]
+    return (
+        _chained(summaries, ["path"], "block")
+        .select(*BLOCK, begins_open.alias("begins_open"), closes_beyond.alias("closes_beyond"), count.alias("count"))
+        .withColumn("before", F.sum("count").over(Window.partitionBy("path").orderBy("block")) - F.col("count"))
+    )
+
 
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines that belong to a record, with its number. A line ``is_piece`` of a header or of a longer record."""
 
-def _block_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``number`` from 1 in the block where it begins. Number 0 marks empty lines."""
-    begins = ~F.col("continues") & ~F.col("line").isin("", "\r")
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.when(F.col("number") > 0, F.struct("block", "number"))
-    blocks = lines.groupBy(BLOCK).agg(F.count_if(begins).alias("number"))
-    blocks = blocks.select(*BLOCK, F.max(place).over(earlier).alias("carried"))
+    def is_open(when: str, closes: str) -> Column:
+        state = F.when(F.col("begins_open"), F.col(f"{when}if_open")).otherwise(F.col(f"{when}if_closed"))
+        return state & F.coalesce(closes, "closes_beyond")
 
-    in_record, nowhere = begins | F.col("continues"), F.struct("block", F.lit(0).cast("bigint").alias("number"))
-    parts = F.sort_array(F.collect_list(F.when(in_record, F.struct("block", "position", "line"))))
+    continues, is_continued = is_open("before_", "closes"), is_open("", "closes_later")
+    begun = F.count_if(F.col("is_filled") & ~continues).over(Window.partitionBy(*BLOCK).orderBy("position"))
     return (
-        lines.join(blocks, BLOCK)
-        .withColumn("number", F.count_if(begins).over(Window.partitionBy(*BLOCK).orderBy("position")))
-        .groupBy("path", F.when(in_record, F.coalesce(place, "carried")).otherwise(nowhere).alias("place"))
-        .agg(_without_line_end(F.array_join(parts["line"], "\n")).alias("record"))
-        .select("path", "place.*", "record")
+        # The hint brings the blocks to the lines, even where the lines are few enough to be broadcast.
+        lines.join(blocks.hint("shuffle_hash"), BLOCK)
+        .withColumn("record_number", F.col("before") + begun - 1)
+        .where(F.col("is_filled") | continues)
+        .withColumn("is_piece", continues | is_continued | (F.col("record_number") == 0))
     )
 
 
+def _joined(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
+    return pieces.groupBy("path", "record_number").agg(F.array_join(in_order["line"], "\n").alias("record"))
+
+
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CELL}),"), 1).alias("cells")
+    return F.regexp_extract_all(F.concat(_without_line_end(record), F.lit(",")), F.lit(f"({CELL}),"), 1)

@@ -3,6 +3,10 @@
 An export is one file, such as ``Invoice Lines-2025-06-30-2.csv``, or comes in parts in a folder named
 ``source_file=Invoice Lines-2025-06-30.csv``. A large file is read by many tasks. Files under any other name are
 never opened.
+
+What identifies a line, and puts it in export order, is its ``place``: its export, its part and its record number. That
+stays the same however the files are dealt into loads. A ``line_id`` gives the same order as one number, by counting the
+records through an export's parts. It is unique among the lines that are read together.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawledger import storage
@@ -25,10 +29,15 @@ BAD_HEADER = "bad_header"
 RAGGED = "ragged"
 FAULT_DETAILS = schema_of(path=TEXT, record_number=ID, fault=TEXT, faulty_record=TEXT)
 
-# A line id is made of the date in the file's name, the number after that date, and the record's number.
 DATE_AND_NUMBER = r"(\d{4}-\d\d-\d\d)(?:-(\d{1,6})\.csv$)?"
-FILE_BITS = 22
-RECORD_BITS = 24
+PLACE = "struct<export:bigint,part:string,record:bigint>"
+
+# Every date has a range of line ids. Its first quarter is for exports with a low number, which get billions of ids
+# each, the second for those with a higher one, and the rest for those without a number.
+DAYS = 2**16
+IDS_PER_DAY = 2**47
+IDS_PER_EXPORT = 2**35
+IDS_PER_HIGH_NUMBER = 2**25
 
 
 @dataclass(frozen=True)
@@ -59,11 +68,11 @@ class Export:
         return self._records(storage.no_rows(spark, schema_of(path=TEXT, block=ID, line=TEXT)), keep_quoted_empty)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The records as rows of the table. A missing heading raises ``SchemaError``."""
+        """The records as rows of the table, each with its ``place``. A missing heading raises ``SchemaError``."""
         lines = self.records(spark, folder).dropna(subset="record_number")
         if unfit := lines.where(F.col("fault") == BAD_HEADER).select("source_file", "missing_headings").first():
             raise SchemaError(f"{unfit.source_file}: missing columns {', '.join(unfit.missing_headings)}")
-        return lines.select(*self.table.schema.names)
+        return lines.select(*self.table.schema.names, "place")
 
     def watch(
         self, spark: SparkSession, folder: str, files_per_batch: int = 1000, keep_quoted_empty: bool = False
@@ -79,7 +88,7 @@ class Export:
                 self._records(lines, keep_quoted_empty)
                 .dropna(subset="record_number")
                 .withColumn("faulty_record", F.when(F.isnotnull("fault"), F.array_join("cells", ",")))
-                .select(*self.table.schema.names, *FAULT_DETAILS.names)
+                .select(*self.table.schema.names, "place", *FAULT_DETAILS.names)
             )
 
         reader = spark.readStream.options(**storage.file_stream_options(files_per_batch))
@@ -101,11 +110,16 @@ class Export:
             for name, heading in self.headings.items()
         }
         given_id = F.when(F.isnull("fault"), cell_under("line_id").try_cast("bigint"))
+        identity = {
+            "line_id": F.coalesce("given_id", F.col("ids_after") + F.col("record_number")),
+            "place": F.coalesce(_place_of_id("given_id"), F.struct("export", "part", "record_number").cast(PLACE)),
+        }
         return (
-            csv_records(lines)
-            .withColumns({"source_file": source_file(), "missing_headings": missing})
+            csv_records(lines, lambda files: with_id_ranges(files).withColumn("missing_headings", missing))
             .withColumn("fault", fault)
-            .withColumns({"line_id": F.coalesce(given_id, _line_id()), **values})
+            .withColumn("given_id", given_id)
+            .withColumns(identity | values)
+            .drop("given_id", "ids_after", "export", "part")
         )
 
 
@@ -167,14 +181,38 @@ def export_date() -> Column:
     return parse_date(F.regexp_extract("source_file", DATE_AND_NUMBER, 1))
 
 
-def _line_id() -> Column:
-    """An id that rises in export order and depends on nothing but the file's name and the record's place in it.
+def with_places(lines: DataFrame) -> DataFrame:
+    """Lines with their ``place``. Those that do not come from an export have their ``line_id`` for it."""
+    return lines if "place" in lines.columns else lines.withColumn("place", _place_of_id("line_id"))
+
+
+def with_id_ranges(files: DataFrame) -> DataFrame:
+    """Give each ``path`` with so many ``records`` its ``source_file``, ``export`` and ``part``, and its ``ids_after``.
 
-    Of the files of one date, those without a number come last, told apart by a hash of their names.
+    The ``export`` is where its range of ids begins, by the date and number in its name. Of the exports of one date,
+    those without a number come last, in the order of a hash of their names. All files that share a range are numbered
+    through, so ids never collide. More records than a range has ids are an error.
     """
-    number = F.regexp_extract("source_file", DATE_AND_NUMBER, 2)
-    unnumbered = 2 ** (FILE_BITS - 1)
-    name_hash = F.pmod(F.xxhash64("source_file", F.substring_index("path", "/", -1)), F.lit(unnumbered))
-    day_number = F.coalesce(F.unix_date(export_date()), F.lit(0)).cast("bigint")
-    file_number = F.shiftleft(day_number, FILE_BITS) + F.coalesce(number.try_cast("bigint"), unnumbered + name_hash)
-    return F.shiftleft(file_number, RECORD_BITS) + F.col("record_number")
+    number = F.regexp_extract("source_file", DATE_AND_NUMBER, 2).try_cast("bigint")
+    is_high = number >= IDS_PER_DAY // 4 // IDS_PER_EXPORT
+    name_hash = F.pmod(F.xxhash64("source_file"), F.lit(IDS_PER_DAY // 2 // IDS_PER_EXPORT))
+    in_day = F.coalesce(
+        F.when(is_high, IDS_PER_DAY // 4 + number * IDS_PER_HIGH_NUMBER),
+        number * IDS_PER_EXPORT,
+        IDS_PER_DAY // 2 + name_hash * IDS_PER_EXPORT,
+    )
+    day = F.least(F.greatest(F.unix_date(export_date()), F.lit(0)), F.lit(DAYS - 1))
+    part = F.concat_ws("/", "source_file", F.substring_index("path", "/", -1))
+
+    through = F.sum("records").over(Window.partitionBy("export").orderBy("part", "path"))
+    overflow = F.raise_error(F.concat("source_file", F.lit(" has more records than line ids; number it in pieces.")))
+    fits = through < F.when(is_high, IDS_PER_HIGH_NUMBER).otherwise(IDS_PER_EXPORT)
+    return (
+        files.withColumn("source_file", source_file())
+        .withColumns({"export": day * IDS_PER_DAY + in_day, "part": part})
+        .withColumn("ids_after", F.when(fits, F.col("export") + through - F.col("records")).otherwise(overflow))
+    )
+
+
+def _place_of_id(line_id: str) -> Column:
+    return F.when(F.isnotnull(line_id), F.struct(line_id, F.lit(""), F.lit(0)).cast(PLACE))

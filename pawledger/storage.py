@@ -28,6 +28,9 @@ MAX_BUCKETS = 100_000
 # For each shared folder, the subfolder that this process has made in it for all its scratch space.
 _run_folders: dict[str, str] = {}
 
+# The checkpoints that this process has made. Spark chooses their folders, outside the ones above.
+_checkpoints: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared checkpoint folder of the session."""
@@ -37,9 +40,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch space that this process has made. DataFrames that read from it stop working."""
-    while _run_folders:
-        file_system, path = _resolve(spark, _run_folders.popitem()[1])
+    """Remove the scratch space and checkpoints that this process has made. DataFrames that read them stop working."""
+    while _run_folders or _checkpoints:
+        file_system, path = _resolve(spark, _checkpoints.pop() if _checkpoints else _run_folders.popitem()[1])
         file_system.delete(path, True)
 
 
@@ -72,6 +75,22 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, lambda purpose: materialize(frames[purpose], purpose), frames)
 
 
+def materialize_by(rows: DataFrame, keys: Sequence[str], purpose: str) -> DataFrame:
+    """``materialize`` rows whose groups each lie in one partition already, in a way that lets the planner know it.
+
+    They are written as a bucketed table, so that windows, aggregations and joins by ``keys`` need no shuffle.
+    """
+    spark, name = rows.sparkSession, f"pawledger_{uuid.uuid4().hex}"
+    buckets = min(max(rows._jdf.queryExecution().toRdd().getNumPartitions(), 1), MAX_BUCKETS)
+    path = qualified(spark, scratch_folder(spark, purpose))
+    rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # The DataFrame knows its files and buckets by now, and dropping an external table leaves those alone.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint_and_free(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and have Spark drop the shuffle files behind them at once.
 
@@ -84,9 +103,11 @@ def checkpoint_and_free(rows: DataFrame) -> DataFrame:
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         # The setting is read when a DataFrame is made, not when it is run.
-        return rows.select("*").checkpoint()
+        saved = rows.select("*").checkpoint()
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+    _checkpoints.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

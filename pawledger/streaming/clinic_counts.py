@@ -9,7 +9,7 @@ from pawledger.cohorts import clinic
 from pawledger.functions.dates import month_of
 from pawledger.operators.groups import first_per_group, stack
 from pawledger.sinks.stored import Selection, matching
-from pawledger.sources.exports import FAULT_DETAILS, ExportStream, export_date
+from pawledger.sources.exports import FAULT_DETAILS, PLACE, ExportStream, export_date, with_places
 from pawledger.sources.shelter import Shelter
 from pawledger.storage import materialize
 from pawledger.streaming.live_table import LiveTable
@@ -18,6 +18,7 @@ SURGERY = (
     "line_id bigint, invoice_time timestamp_ntz, department string, business_name string, animal_code string, "
     "patient_name string, species string, product_name string, staff string, surgery_type string"
 )
+FIRST_LINE = f"{SURGERY}, place {PLACE}"
 FAULTY_RECORD = (
     "export_date date, source_file string, path string, record_number bigint, fault string, faulty_record string"
 )
@@ -44,7 +45,7 @@ class ClinicSurgeryCounts(LiveTable):
     def __init__(self, shelter: Shelter, folder: str, exports: ExportStream | None = None) -> None:
         super().__init__(shelter, folder)
         self.exports = exports
-        self.first_lines = self._stored("first-lines", SURGERY, "animal_code", clinic.PATIENT_SURGERY)
+        self.first_lines = self._stored("first-lines", FIRST_LINE, "animal_code", clinic.PATIENT_SURGERY)
         self.surgeries = self._stored(
             "surgeries", f"surgery_month date, {SURGERY}", "surgery_month", ("surgery_month", *clinic.PATIENT_SURGERY)
         )
@@ -59,12 +60,12 @@ class ClinicSurgeryCounts(LiveTable):
         return lines.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def merge(self, batch: int, rows: DataFrame) -> None:
-        lines = materialize(self.exports.parse(rows) if self.exports else rows, "lines")
+        lines = materialize(self.exports.parse(rows) if self.exports else with_places(rows), "lines")
         self.quarantine.apply(batch, lines.dropna(subset="fault").withColumn("export_date", export_date()))
 
-        new = materialize(clinic.first_surgery_lines(lines), "new-lines")
+        new = materialize(clinic.first_surgery_lines(lines, order="place"), "new-lines")
         held = materialize(self.first_lines.read(matching(new, *clinic.PATIENT_SURGERY), through=batch - 1), "held")
-        first = first_per_group(stack(held, new), clinic.PATIENT_SURGERY, ["line_id"])
+        first = first_per_group(stack(held, new), clinic.PATIENT_SURGERY, ["place"])
         self.first_lines.apply(batch, first, replacing=held)
         self.surgeries.apply(batch, _counted(first), replacing=_counted(held))
 

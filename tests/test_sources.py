@@ -7,6 +7,7 @@ import json
 import random
 import re
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,14 +16,16 @@ import pytest
 
 from pawledger import MonthRange, Shelter, run_report
 from pawledger.audits.integrity import audit_foreign_keys
+from pawledger.incremental.patients import ClinicPatients
 from pawledger.sources import shelter as shelter_module
 from pawledger.sources.csv_files import csv_records, file_lines
-from pawledger.sources.exports import INVOICES, with_clinic_exports
+from pawledger.sources.exports import INVOICES, PATIENTS, with_clinic_exports, with_id_ranges
 from pawledger.sources.ingest import ingest_invoices, ingest_invoices_by_own_format, ingest_patients
 from pawledger.sources.landing import land, landed_counts
 from pawledger.sources.schemas import SchemaError
 from pawledger.sources.spellings import with_usual_spellings
 from tests.support.compare import assert_same_frames, files_in, rows_of
+from tests.support.plans import rows_shuffled
 
 MARCH = MonthRange.single(date(2025, 3, 1))
 HEADINGS = [
@@ -168,6 +171,46 @@ def test_a_file_is_read_in_blocks_whatever_its_quotes(spark, tmp_path):
     assert sorted((int(Path(path).name), *rest) for path, *rest in csv_records(lines).collect()) == wanted
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_records_of_several_lines_are_shuffled(spark, tmp_path, broadcast_limit):
+    lines = [{"Product Name": "two\nlines" if number % 500 == 0 else f'"{number}"'} for number in range(20_000)]
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", *lines)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    read = []
+    assert rows_shuffled(lambda: read.append(INVOICES.records(session, str(tmp_path))) or read[0]) < 200
+    wanted = [(number, line["Product Name"]) for number, line in enumerate(lines, 1)]
+    assert rows_of(read[0], "record_number", "product_name") == wanted
+
+
+def test_the_parts_of_an_export_are_merged_once_however_they_are_dealt_into_loads(spark, tmp_path):
+    patients, headings = ClinicPatients(spark, f"{tmp_path}/patients"), list(PATIENTS.headings.values())
+    parts = [[("1", "Mox"), ("3", "Old")], [("3", "New"), ("2", "Pip")]]
+    for load, delivered in enumerate([[1], [0], [0, 1]]):
+        export = tmp_path / f"load-{load}/source_file=Animals-2025-06-30-2.csv"
+        export.mkdir(parents=True)
+        for part in delivered:
+            write_export(export / f"part-{part}", *(dict(zip(headings, own)) for own in parts[part]), headings=headings)
+        lines = PATIENTS.read(spark, str(export.parent))
+        patients.merge(load, lines)
+    assert [name for _, name in rows_of(lines, "line_id", "animal_name")] == ["Mox", "Old", "New", "Pip"]
+    assert rows_of(patients.read(), "animal_name", "versions") == [("Mox", 1), ("New", 2), ("Pip", 1)]
+
+
+def test_ids_do_not_collide_for_many_parts_or_records(spark):
+    names = ("Animals-2025-06-30.csv", "Animals-2025-06-30-7.csv")
+    files = [(f"/in/source_file={name}/part-{part:05}", 1_000_000) for name in names for part in range(5000)]
+    files += [(f"/in/Animals-2025-06-30-{number}.csv", 2**24 + 5) for number in (0, 1, 1023, 1024, 999_999)]
+    files += [(f"/in/Animals-2025-06-30 ({copy}).csv", 9) for copy in range(3000)]
+    files += [("/in/Animals-9999-12-31.csv", 2**34), ("/in/Animals-1900-01-01.csv", 1), ("/in/Animals-x.csv", 1)]
+    ranges = rows_of(with_id_ranges(spark.createDataFrame(files, "path string, records long")), "ids_after", "records")
+    assert len(ranges) == len(files)
+    assert all(after + records <= next_after for (after, records), (next_after, _) in pairwise(ranges))
+    with pytest.raises(Exception, match="more records than line ids"):
+        with_id_ranges(spark.createDataFrame([("/in/Animals-1.csv", 2**35)], "path string, records long")).collect()
+
+
 def test_a_line_keeps_its_id_whatever_else_is_in_the_folder(spark, tmp_path):
     write_export(tmp_path / "Invoice Lines-2025-06-30.csv", {}, {})
     alone = rows_of(INVOICES.read(spark, str(tmp_path)), "line_id")

@@ -17,6 +17,7 @@ def session_on(master: str, settings: dict[str, str]) -> mock.Mock:
 @pytest.fixture(autouse=True)
 def own_run_folders(monkeypatch):
     monkeypatch.setattr(storage, "_run_folders", {})
+    monkeypatch.setattr(storage, "_checkpoints", [])
 
 
 def test_scratch_folders_are_new_ones_in_the_shared_checkpoint_folder():
@@ -37,3 +38,12 @@ def test_a_materialized_frame_reads_files_instead_of_its_lineage(spark):
     assert rows.count() == 5
     assert all("/probe-" in path for path in rows.inputFiles())
     storage.release_scratch(spark)
+
+
+def test_releasing_removes_the_checkpoints_of_the_run_and_no_others(spark):
+    storage.checkpoint_and_free(spark.range(5))
+    theirs, every_checkpoint = spark.range(3).checkpoint(), f"{spark.sparkContext.getCheckpointDir()}/rdd-*"
+    before = set(storage.find(spark, every_checkpoint))
+    storage.release_scratch(spark)
+    assert len(before - set(storage.find(spark, every_checkpoint))) == 1
+    assert theirs.count() == 3

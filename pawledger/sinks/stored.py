@@ -1,20 +1,25 @@
 """Tables that numbered batches keep current, on plain Parquet.
 
 A table is partitioned by month or by blocks of ids. A batch reads only the partitions that it touches, and writes
-only the rows that it changes, to a folder of its own. It ends by leaving a marker that lists the folders of each
+only the rows that it changes, to a folder of its own. It ends by leaving a marker that lists the files of each
 partition. Readers go by the latest marker, and a batch that has one is skipped, so a job that stops anywhere can
 run its batches again without losing or doubling a row.
 
-A partition that many batches have touched is compacted on its own. Folders that no recent marker lists are never
+Partitions with few rows share a file, so a small batch writes one however scattered its keys are. Files are sorted,
+and a read hands Parquet the ranges of keys that it needs, so that most of a large partition stays unread too.
+
+A partition that many batches have touched is compacted on its own. Files that no recent marker lists are never
 read again, and are left for the retention rules of the storage to remove.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +37,22 @@ COMPACTED = "compacted"
 
 # Ids rise over time, so a batch mostly touches the latest few blocks. Blocks take turns among the partitions.
 ID_BLOCK_BITS = 12
-ID_PARTITIONS = 4096
+PARTITIONS = 4096
+
+# Parquet skips whole pages, and tests each against every range that it is given.
+ROWS_PER_PAGE = 2000
+MAX_RANGES = 32
 
-# For each partition, the folders that hold its rows.
-Partitions = dict[str, list[str]]
+# For each partition, the files that hold its rows, oldest first, each as ``<folder>/<name>``.
+Partitions = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The stored rows in the partitions that some ``changes`` fall in, or those of them that ``narrow`` keeps."""
+    """The stored rows in the partitions that some ``changes`` fall in, or those of them that ``narrow`` keeps.
+
+    ``narrow`` must keep only rows that share their value of the partitioning column with one of the changes.
+    """
 
     changes: DataFrame
     narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -90,10 +102,13 @@ class StoredTable:
         go by the keys, or by any column if there are no keys or every batch says what it is ``replacing``.
         """
         partitions = self._partitions(self._last_batch(through))
-        if partitions and only:
-            touched = {f"part={number}" for (number,) in only.changes.select(self._partition()).distinct().collect()}
-            partitions = {name: partitions[name] for name in partitions.keys() & touched}
-        return self._rows(partitions, only.narrow if only else None)
+        if not (partitions and only):
+            return self._rows(partitions)
+        value = F.col(self.partitioned_by)
+        touched = only.changes.groupBy(self._partition()).agg(F.min(value), F.max(value)).collect()
+        partitions = {number: partitions[number] for number, *_ in touched if number in partitions}
+        is_near = value.isNull() | _in_ranges(value, (ends for _, *ends in touched if None not in ends))
+        return self._rows(partitions, only.narrow and (lambda rows: only.narrow(rows.where(is_near))))
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """``apply`` a batch to a table without keys, and return its rows as stored."""
@@ -102,7 +117,7 @@ class StoredTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.spark.read.schema(self._schema).parquet(f"{self.folder}/{_name(CHANGES, batch)}").drop("part")
+        return self.spark.read.schema(self._schema).parquet(f"{self.folder}/{_name(CHANGES, batch)}")
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied."""
@@ -132,11 +147,11 @@ class StoredTable:
                 .where(F.col("_sides") == 1)
             )
         partitions = self._partitions(latest)
-        for name in self._write(_name(CHANGES, batch), batch, changes):
-            partitions.setdefault(name, []).append(_name(CHANGES, batch))
-        partitions = self._compacted(partitions, batch)
+        for number, files in self._write(_name(CHANGES, batch), changes).items():
+            partitions.setdefault(number, []).extend(files)
+        by_file = _inverted(self._compacted(partitions, batch))
         with storage.staging(self.spark, self.folder) as aside:
-            storage.leave_marker(self.spark, f"{aside}/{_name(CHANGES, batch)}", json.dumps(partitions))
+            storage.leave_marker(self.spark, f"{aside}/{_name(CHANGES, batch)}", json.dumps(by_file))
             storage.switch_in(self.spark, f"{aside}/{_name(CHANGES, batch)}", self._marker(batch), self.folder)
 
     @cached_property
@@ -147,42 +162,48 @@ class StoredTable:
         """The month of a date, or the block of the number in an id or a code."""
         value = F.col(self.partitioned_by)
         if self._schema[self.partitioned_by].dataType == DateType():
-            return F.coalesce(month_number(value), F.lit(0))
+            return F.pmod(F.coalesce(month_number(value), F.lit(0)), F.lit(PARTITIONS))
         number = F.coalesce(
             value.try_cast("bigint"), F.regexp_substr(value.cast("string"), F.lit(r"\d+")).try_cast("bigint")
         )
-        return F.pmod(F.coalesce(F.shiftright(number, ID_BLOCK_BITS), F.xxhash64(value)), F.lit(ID_PARTITIONS))
+        return F.pmod(F.coalesce(F.shiftright(number, ID_BLOCK_BITS), F.xxhash64(value)), F.lit(PARTITIONS)).cast("int")
 
     def _rows(self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        paths = [f"{self.folder}/{folder}/{name}" for name, folders in partitions.items() for folder in folders]
-        schema = StructType([*self._schema]).add("_batch", "long").add("_present", "boolean")
+        paths = [f"{self.folder}/{file}" for file in _inverted(partitions)]
+        schema = StructType([*self._schema]).add("_part", "integer").add("_version", "long").add("_present", "boolean")
         rows = storage.read_folders(self.spark, paths, schema)
-        if paths and narrow:
-            rows = narrow(rows)
-        if self.keys and len(paths) > len(partitions):
-            rows = last_per_group(rows, self.keys, ["_batch", "_present"])
+        if paths:
+            # A file may also hold other partitions, and rows of these that have been compacted since.
+            since = ",".join(str(_version(partitions[n][0])) if n in partitions else "" for n in range(PARTITIONS))
+            is_listed = F.col("_version") >= F.split(F.lit(since), ",").try_cast("array<long>")[F.col("_part")]
+            rows = rows.where(_in_ranges(F.col("_part"), ((number, number) for number in partitions)) & is_listed)
+            rows = narrow(rows) if narrow else rows
+        if self.keys and any(len(files) > 1 for files in partitions.values()):
+            rows = last_per_group(rows, self.keys, ["_version", "_present"])
         return rows.where("_present").select(*self._schema.names)
 
-    def _write(self, folder: str, batch: int, rows: DataFrame) -> list[str]:
-        """Write rows by partition, and name the partitions that got any."""
-        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        stamped = rows.select(*typed, F.lit(batch).cast("bigint").alias("_batch"), "_present")
-        writer = stamped.withColumn("part", self._partition()).hint("rebalance", "part").write.partitionBy("part")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.folder}/{folder}")
-        return [path.rpartition("/")[2] for path in storage.find(self.spark, f"{self.folder}/{folder}/part=*")]
+    def _write(self, folder: str, rows: DataFrame) -> Partitions:
+        """Write rows in sorted files of a good size, and say which partitions are in which."""
+        typed, target = (F.col(field.name).cast(field.dataType) for field in self._schema), f"{self.folder}/{folder}"
+        stamped = rows.select(*typed, F.lit(_version(folder)).cast("bigint").alias("_version"), "_present")
+        dealt = stamped.withColumn("_part", self._partition()).hint("rebalance", "_part")
+        writer = dealt.sortWithinPartitions("_part", self.partitioned_by).write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(target)
+        written = self.spark.read.schema("_part int").parquet(target).groupBy("_metadata.file_name")
+        return _inverted({f"{folder}/{name}": parts for name, parts in written.agg(F.collect_set("_part")).collect()})
 
     def _compacted(self, partitions: Partitions, batch: int) -> Partitions:
         """Write the partitions that lie in too many folders anew, each as one."""
-        scattered = {name: folders for name, folders in partitions.items() if len(folders) > self.compact_after}
+        scattered = {n: files for n, files in partitions.items() if len(set(map(_version, files))) > self.compact_after}
         if not scattered:
             return partitions
-        folder, current = _name(COMPACTED, batch), self._rows(scattered).withColumn("_present", F.lit(True))
-        others = {name: folders for name, folders in partitions.items() if name not in scattered}
-        return others | {name: [folder] for name in self._write(folder, batch, current)}
+        others = {number: files for number, files in partitions.items() if number not in scattered}
+        return others | self._write(_name(COMPACTED, batch), self._rows(scattered).withColumn("_present", F.lit(True)))
 
     def _partitions(self, batch: int) -> Partitions:
         """The partitions as they stood after a batch."""
-        return json.loads(storage.read_marker(self.spark, self._marker(batch))) if batch >= 0 else {}
+        by_file = json.loads(storage.read_marker(self.spark, self._marker(batch))) if batch >= 0 else {}
+        return {number: sorted(files, key=_version) for number, files in _inverted(by_file).items()}
 
     def _last_batch(self, through: int | None = None) -> int:
         """Markers lie in folders of a thousand, so that finding the last one does not list them all."""
@@ -198,3 +219,26 @@ class StoredTable:
 
 def _name(kind: str, batch: int) -> str:
     return f"{kind}-{batch:08}"
+
+
+def _version(file: str) -> int:
+    """A number that orders the writes, from a file or its folder. A batch compacts after writing its changes."""
+    kind, _, batch = file.partition("/")[0].partition("-")
+    return 2 * int(batch) + (kind == COMPACTED)
+
+
+def _inverted(lists: dict) -> dict:
+    """For each item of some lists, the keys that list it."""
+    keys_of = {}
+    for key, items in lists.items():
+        for item in items:
+            keys_of.setdefault(item, []).append(key)
+    return keys_of
+
+
+def _in_ranges(value: Column, ranges: Iterable[Sequence]) -> Column:
+    """A condition that Parquet can use, and that holds at least for the values within some inclusive ranges."""
+    ranges = sorted(ranges)
+    step = max(math.ceil(len(ranges) / MAX_RANGES), 1)
+    groups = (ranges[start : start + step] for start in range(0, len(ranges), step))
+    return reduce(or_, (value.between(group[0][0], max(end for _, end in group)) for group in groups), F.lit(False))

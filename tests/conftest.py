@@ -67,6 +67,14 @@ def awkward_at_scale(spark_at_scale, awkward_dir) -> Shelter:
     return Shelter.from_folder(spark_at_scale, awkward_dir)
 
 
+@pytest.fixture
+def file_per_row(spark) -> Iterator[None]:
+    """Has Spark write a few rows into as many files as a large table would take."""
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    yield
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
 @pytest.fixture
 def records() -> Records:
     """Empty tables for a test to fill."""

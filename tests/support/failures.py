@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
+
 from pawledger import storage
 
 
@@ -23,3 +27,12 @@ def stopping_at(pattern: str) -> AbstractContextManager:
         leave_marker(spark, location, text)
 
     return mock.patch.object(storage, "leave_marker", leave_or_stop)
+
+
+def damage_files(files: Iterable[Path], column: str, value) -> list[str]:
+    """Make those Parquet files deliberately unreadable that hold a value in a column, and give their names."""
+    holding = [file for file in files if value in pq.read_table(file)[column].to_pylist()]
+    assert holding
+    for file in holding:
+        file.write_text("damaged")
+    return [file.name for file in holding]

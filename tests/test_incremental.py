@@ -11,7 +11,8 @@ from pawledger.incremental.patients import ClinicPatients
 from pawledger.incremental.status_intervals import StatusIntervals
 from pawledger.sinks.stored import Selection, StoredTable, matching
 from tests.support.compare import assert_matches_sql, files_in, rows_of
-from tests.support.failures import Stopped, stopping_at
+from tests.support.failures import Stopped, damage_files, stopping_at
+from tests.support.plans import metric_total
 from tests.support.records import at
 
 COLUMNS = "key string, value int"
@@ -34,13 +35,11 @@ def test_a_stored_table_upserts_deletes_and_remembers(spark, tmp_path):
         table.apply(4, table.read())
 
 
-def test_a_batch_and_its_compaction_leave_other_partitions_alone(spark, tmp_path):
+def test_a_batch_and_its_compaction_leave_other_partitions_alone(spark, tmp_path, file_per_row):
     table = StoredTable(spark, str(tmp_path), "key bigint, value int", "key", ["key"], compact_after=2)
     table.apply(999, spark.createDataFrame([(1, 0), (2, 0), (50_000, 0)], table.columns))
-    for untouched in tmp_path.glob("changes-*/part=12/part-*"):
-        # Deliberately unreadable.
-        untouched.write_text("damaged")
-    with pytest.raises(Exception, match="part=12"):
+    (untouched,) = damage_files(tmp_path.glob("changes-*/part-*"), "key", 50_000)
+    with pytest.raises(Exception, match=untouched):
         table.read().collect()
 
     for batch in (1000, 1001, 1002):
@@ -48,13 +47,31 @@ def test_a_batch_and_its_compaction_leave_other_partitions_alone(spark, tmp_path
         table.apply(batch, change, replacing=table.read(matching(change, "key")))
     assert rows_of(table.read(Selection(change))) == [(1, 1002), (2, 0)]
     assert rows_of(table.read(Selection(change), through=999)) == [(1, 0), (2, 0)]
-    assert [path.name for path in tmp_path.glob("compacted-*/part=*")] == ["part=0"]
-    assert {path.split("/")[-3] for path in table.read(Selection(change)).inputFiles()} == {
+    assert rows_of(spark.read.parquet(f"{tmp_path}/compacted-00001001"), "key") == [(1,), (2,)]
+    assert {path.split("/")[-2] for path in table.read(Selection(change)).inputFiles()} == {
         "compacted-00001001",
         "changes-00001002",
     }
 
 
+def test_scattered_keys_share_a_file_and_one_key_reads_little_of_its_partition(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key bigint, value bigint", "key")
+    table.apply(0, spark.range(100_000).selectExpr("id % 4096 AS key", "id AS value"))
+    table.apply(1, spark.range(7, 4_000_000, 4000).selectExpr("id AS key", "0 AS value"))
+    assert table.read_batch(1).count() == 1000 and len(table.read_batch(1).inputFiles()) <= 2
+    change = spark.sql("SELECT 7L AS key")
+    assert table.read(matching(change, "key")).count() == 26
+    assert metric_total(table.read(matching(change, "key")), "Scan parquet", "numOutputRows") < 100_000 / 20
+
+
+def test_a_compacted_partition_is_not_read_again_from_a_file_that_it_shared(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key bigint", "key", compact_after=1)
+    for batch, keys in enumerate([(1, 5000, 9000), (2, 5001), (3,)]):
+        table.apply(batch, spark.createDataFrame([(key,) for key in keys], table.columns))
+    assert rows_of(table.read()) == [(key,) for key in (1, 2, 3, 5000, 5001, 9000)]
+    assert rows_of(table.read(Selection(spark.sql("SELECT 5000L AS key")))) == [(5000,), (5001,)]
+
+
 def test_a_late_entry_corrects_only_its_month_and_counts_once(records, shelter_of, spark, tmp_path):
     records.diagnosis(1, "Fleas", "2025-01-10")
     records.diagnosis(2, "Fleas", "2025-02-10")

@@ -17,7 +17,7 @@ from pawledger.streaming.foster import FosterDays
 from pawledger.streaming.live_table import watching
 from pawledger.streaming.overdue import OverdueSurgeries, overdue_notices
 from tests.support.compare import rows_of
-from tests.support.failures import stopping_at
+from tests.support.failures import damage_files, stopping_at
 
 
 @pytest.fixture
@@ -161,7 +161,7 @@ def test_an_overdue_notice_is_sent_once_and_its_state_is_let_go(records, shelter
     assert rows_of(spark.read.parquet(f"{tmp_path}/notices"), "animal_id", "due_date") == [(102, "2025-03-09")]
 
 
-def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelter_of, spark, tmp_path):
+def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelter_of, spark, tmp_path, file_per_row):
     header = "Invoice Date,Animal Code,Product Name,Staff Member"
     header += ",Department,Business Name,Patient Name,Species,Case Owner"
     counts = ClinicSurgeryCounts(shelter_of(records), f"{tmp_path}/live", INVOICES.watch(spark, str(tmp_path)))
@@ -177,8 +177,8 @@ def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelt
     may, june = ("2025-05-01", "Vole", 1), ("2025-06-01", "Vole", 2)
     assert rows_of(counts.catch_up(), "surgery_month", "staff", "surgeries") == [may, june]
 
-    # Deliberately unreadable: the next export does not touch May, so its surgeries are not needed.
-    next(tmp_path.glob(f"live/surgeries/*/part={2025 * 12 + 5}/part-*")).write_text("damaged")
+    # The next export does not touch May, so its surgeries are not needed.
+    damage_files(tmp_path.glob("live/surgeries/*/part-*"), "surgery_month", date(2025, 5, 1))
     earlier = ["2025-03-02 10:00:00,1,Spay,Wren", "2025-03-03 10:00:00,2,Spay Pre-Anesthetic,Wren"]
     export("Invoice Lines-2025-03-31.csv", *earlier, step=-1)
     with stopping_at("result/"), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -186,6 +186,17 @@ def test_an_earlier_invoice_line_displaces_the_one_counted_so_far(records, shelt
     assert rows_of(counts.catch_up(), "surgery_month", "staff", "surgeries") == [("2025-03-01", "Wren", 1), may]
 
 
+def test_the_parts_of_an_export_keep_their_order_across_batches(records, shelter_of, spark, tmp_path):
+    counts = ClinicSurgeryCounts(shelter_of(records), f"{tmp_path}/live", INVOICES.watch(spark, str(tmp_path)))
+    parts, header = tmp_path / "source_file=Invoice Lines-2025-06-30-2.csv", ",".join(INVOICES.headings.values())
+    parts.mkdir()
+    for name, lines in (("part-1", [(1, "Wren")]), ("part-0", [(2, "Vole"), (1, "Vole")])):
+        written = (f"2025-06-02 10:00:00,,,{code},,,Spay,{vet}," for code, vet in lines)
+        (parts / name).write_text("\n".join([header, *written]))
+        counts.catch_up()
+    assert rows_of(counts.read(), "staff", "surgeries") == [("Vole", 2)]
+
+
 def test_faulty_records_of_a_streamed_export_are_quarantined_once(records, shelter_of, spark, tmp_path):
     counts = ClinicSurgeryCounts(shelter_of(records), f"{tmp_path}/live", INVOICES.watch(spark, str(tmp_path)))
 

@@ -54,16 +54,22 @@ def hand_out_stays(shelter: Shelter, output_dir: str, year: int, month: int, rul
     has_left = F.col("cohort") == stays.OUTCOMED
     data_sets = {OUTCOMED: rows.where(has_left), STILL_IN_CARE: rows.where(~has_left)}
 
-    def issue(name: str) -> DataFrame:
-        current, archived = f"current/{name}", f"archive/{year}/{MONTH_NAMES[month - 1]}/{name}_{year}_{month:02}"
-        for place in (current, archived):
-            with storage.staging(spark, output_dir) as aside:
-                write_csv(data_sets[name], aside, ORDER, HEADINGS)
-                storage.switch_in(spark, aside, f"{output_dir}/{place}", output_dir)
-        lines = file_lines(spark.read, f"{output_dir}/{current}")
+    archive = f"archive/{year}/{MONTH_NAMES[month - 1]}"
+    with storage.staging(spark, output_dir) as aside:
+
+        def write(name: str) -> None:
+            for place in (f"current/{name}", f"{archive}/{name}_{year}_{month:02}"):
+                write_csv(data_sets[name], f"{aside}/{place}", ORDER, HEADINGS)
+
+        concurrently(spark, write, data_sets)
+        for place in ("current", archive):
+            storage.switch_in(spark, f"{aside}/{place}", f"{output_dir}/{place}", output_dir)
+
+    def read_back(name: str) -> DataFrame:
+        lines = file_lines(spark.read, f"{output_dir}/current/{name}")
         return _as_written(lines, rows.schema).select(F.lit(name).alias("handout"), "*")
 
-    return stack(*concurrently(spark, issue, data_sets))
+    return stack(*concurrently(spark, read_back, data_sets))
 
 
 def _as_written(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -115,8 +115,7 @@ class Archive:
 
     def snapshot_folder(self, month: date) -> str:
         """Where the snapshot of a month lies."""
-        year, name = f"{month.year:04}", MONTH_NAMES[month.month - 1]
-        return f"{self.folder}/year={year}/month={name}/snapshot={self.table}_{year}_{month.month:02}"
+        return f"{self.folder}/{month_folder(month)}/snapshot={self.table}_{month.year:04}_{month.month:02}"
 
     def _any_snapshot(self) -> str:
         return f"{self.folder}/year=*/month=*/snapshot={self.table}_????_??"
@@ -131,6 +130,11 @@ class Archive:
         storage.switch_in(self.spark, staged.snapshot_folder(month), self.snapshot_folder(month), self.folder)
 
 
+def month_folder(month: date) -> str:
+    """Where in an archive the snapshots of a month lie."""
+    return f"year={month.year:04}/month={MONTH_NAMES[month.month - 1]}"
+
+
 def _month_of_folder(folder: str) -> date:
     year, month = re.search(r"_(\d{4})_(\d\d)$", folder).groups()
     return date(int(year), int(month), 1)

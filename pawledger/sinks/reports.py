@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pawledger import storage
 from pawledger.session import concurrently
-from pawledger.sinks.archive import Archive
+from pawledger.sinks.archive import Archive, month_folder
 
 Tables = dict[str, DataFrame]
 
@@ -36,15 +37,21 @@ class ReportFolder:
     def publish(self, month: date, tables: Mapping[str, DataFrame]) -> Tables:
         """Make ``tables`` the current ones and archive them under ``month``. Returns them as written.
 
-        The issued tables stay in place until the new ones are complete, so a stop leaves a readable report.
+        All tables are written aside and take the place of the issued ones together, so a stop never leaves a new
+        numerator beside an old denominator.
         """
+        with storage.staging(self.spark, self.root) as aside:
+            staged = replace(self, output_dir=aside)
 
-        def publish_table(name: str) -> DataFrame:
-            written = storage.replace_parquet(tables[name], f"{self.root}/current/{name}", self.root)
-            self.archive(name).write(written, month)
-            return written
+            def stage(name: str) -> None:
+                tables[name].write.parquet(f"{staged.root}/current/{name}")
+                staged.archive(name).write(staged._current(name, tables[name].schema), month)
 
-        return dict(zip(tables, concurrently(self.spark, publish_table, tables)))
+            concurrently(self.spark, stage, tables)
+            # The archive goes last, since a restart takes an archived month for finished.
+            for place in ("current", f"archive/{month_folder(month)}"):
+                storage.switch_in(self.spark, f"{staged.root}/{place}", f"{self.root}/{place}", self.root)
+        return {name: self._current(name, rows.schema) for name, rows in tables.items()}
 
     def archive(self, table: str) -> Archive:
         """The monthly snapshots of one of the report's tables."""
@@ -53,3 +60,6 @@ class ReportFolder:
     def archived_months(self, tables: Iterable[str]) -> set[date]:
         """The months for which all of ``tables`` have a complete snapshot."""
         return set.intersection(*(set(self.archive(table).revisions()) for table in tables))
+
+    def _current(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/current/{table}")

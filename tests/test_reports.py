@@ -99,6 +99,8 @@ def test_a_rerun_that_stops_leaves_the_issued_report_readable(spark, tmp_path):
     failing = spark.range(5).where(F.assert_true(F.col("id") < 4).isNull())
     with pytest.raises(Exception, match="is not true"):
         folder.publish(DECEMBER, {"chart": failing})
+    with pytest.raises(Exception, match="is not true"):
+        folder.publish(DECEMBER, {"chart": spark.range(4), "summary": failing})
     with stopping_at("_revision_"), pytest.raises(Stopped):
         folder.archive("chart").write(spark.range(5), DECEMBER)
     with stopping_at("_revision_"), pytest.raises(Stopped):

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.adhoc.console import SqlConsole, glossary
+from pawledger.audits.attrition import audit_attrition
 from pawledger.audits.integrity import audit_foreign_keys
+from pawledger.audits.mistyped import with_corrected_surgeries
 from pawledger.catalog import QUERIES
 from pawledger.functions.dates import ISO_TIME
 from pawledger.incremental.diagnosis_counts import DiagnosisCounts
@@ -21,18 +24,25 @@ from pawledger.operators.months import MonthRange
 from pawledger.plans import backfill, case_lists, handouts, monthly_run, reports, snapshots, tables
 from pawledger.rules import Rules
 from pawledger.session import build_session
+from pawledger.sinks.archive import Archive
+from pawledger.sinks.layouts import Layout
+from pawledger.sinks.sealed import SealedArchive, verify
 from pawledger.sinks.spreadsheets import write_csv
 from pawledger.sources import database, exports, ingest, landing
 from pawledger.sources.operational import OPERATIONAL_SELECTS
 from pawledger.sources.shelter import Shelter
 from pawledger.sources.spellings import with_usual_spellings
 from pawledger.storage import release_scratch
+from pawledger.stores import by_animal
+from pawledger.stores.clustered import ClusteredHistory
+from pawledger.stores.death_review import Histories
 from pawledger.streaming.aggregates import CurrentStatus, DailyDiagnoses
 from pawledger.streaming.alerts import AcquiredInfections, ComplicationAlerts
 from pawledger.streaming.clinic_counts import ClinicSurgeryCounts
 from pawledger.streaming.courses import TreatmentCourses
 from pawledger.streaming.foster import FosterDays
 from pawledger.streaming.live_table import watching
+from pawledger.streaming.overdue import OverdueSurgeries
 
 LIVE_TABLES = {
     "daily-diagnoses": DailyDiagnoses,
@@ -41,6 +51,7 @@ LIVE_TABLES = {
     "complication-alerts": ComplicationAlerts,
     "treatment-courses": TreatmentCourses,
     "foster-days": FosterDays,
+    "overdue-surgeries": OverdueSurgeries,
     "clinic-surgeries": ClinicSurgeryCounts,
 }
 INCREMENTAL_TABLES = {
@@ -158,11 +169,57 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and write its result to a new folder or show its first rows."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
+def _ask(spark: SparkSession, options: Namespace) -> None:
+    """Answer a question in SQL, and write the answer to a new folder or show its first rows."""
+    console = SqlConsole(_shelter(spark, options), MonthRange(options.first, options.last), _rules(options))
+    _deliver(console.ask(options.question, dict(options.parameter)), options, in_own_order=True)
+
+
+def _store_by_animal(spark: SparkSession, options: Namespace) -> None:
+    """Store visits, diagnoses and treatments as named tables that are bucketed by animal."""
+    shelter = Shelter.from_folder(spark, options.data, check_schemas=True)
+    by_animal.AnimalTables.store(shelter, options.output, prefix=options.prefix)
+
+
+def _store_histories(spark: SparkSession, options: Namespace) -> None:
+    """Store the status and location histories for lookups by animal and time."""
+    Histories.store(Shelter.from_folder(spark, options.data, check_schemas=True), options.output)
+
+
+def _look_up(spark: SparkSession, options: Namespace) -> None:
+    """Find the rows of some animals or some period in a stored history."""
+    found = ClusteredHistory(spark, options.history).lookup(options.animals, options.since, options.until)
+    _deliver(found.rows, options)
+    print(f"Read {found.reading.files_read} of {found.reading.files_stored} files.")
+
+
+def _seal(spark: SparkSession, options: Namespace) -> None:
+    """Archive a Parquet table with digests by year, month and day."""
+    SealedArchive(spark, options.output).write(spark.read.parquet(options.table), options.time)
+
+
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    """Compare a copy with its sealed archive, write out the rows that differ, and fail if there are any."""
+    archive, copy = SealedArchive(spark, options.archive), SealedArchive(spark, options.copy)
+    found = verify(archive, copy.reseal() if options.reseal else copy, options.output, options.key)
+    if found.damaged_days:
+        _show(found.differences.groupBy("archive_day", "fault").count())
+        raise SystemExit(f"The copy differs on {len(found.damaged_days)} days.")
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Read all archived months of a report's table as one, whatever columns each had."""
+    layout = Layout(options.columns, dict(options.renamed))
+    _deliver(Archive(spark, options.archive, options.table).read_history(layout), options)
+
+
+def _audit_attrition(spark: SparkSession, options: Namespace) -> None:
+    """Write out the visits that the infection reports leave out of their intake cohort, with the reason."""
+    months = MonthRange(options.first, options.last)
+    _show(audit_attrition(_shelter(spark, options), options.output, months, rules=_rules(options)))
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -172,6 +229,8 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _shelter(spark: SparkSession, options: Namespace) -> Shelter:
     shelter = Shelter.from_folder(spark, options.data, check_schemas=True)
+    if options.correct_typos is not None:
+        shelter = with_corrected_surgeries(shelter, options.correct_typos)
     return with_usual_spellings(shelter) if options.ignore_case else shelter
 
 
@@ -179,8 +238,15 @@ def _rules(options: Namespace) -> Rules:
     return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules)})
 
 
-def _show(rows: DataFrame) -> None:
-    rows.orderBy(*rows.columns).show(PREVIEW_ROWS, truncate=False)
+def _deliver(rows: DataFrame, options: Namespace, in_own_order: bool = False) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows, in_own_order)
+
+
+def _show(rows: DataFrame, in_own_order: bool = False) -> None:
+    (rows if in_own_order else rows.orderBy(*range(1, len(rows.columns) + 1))).show(PREVIEW_ROWS, truncate=False)
 
 
 def _month(text: str) -> date:
@@ -190,6 +256,9 @@ def _month(text: str) -> date:
         raise ArgumentTypeError(f"{text!r} is not a month like 2025-09") from None
 
 
+MAY_JUST_SHOW = (_query, _ask, _look_up, _history)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pawledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -201,12 +270,13 @@ def _parser() -> ArgumentParser:
         arguments.set_defaults(run=run)
         if reads_tables:
             arguments.add_argument("--data", required=True, help="folder of the Parquet tables")
-        arguments.add_argument("--output", required=run is not _query, help="folder to write to")
+        arguments.add_argument("--output", required=run not in MAY_JUST_SHOW, help="folder to write to")
         return arguments
 
     _add_loading_commands(command)
     _add_reporting_commands(command)
     _add_analysis_commands(command)
+    _add_storage_commands(command)
     return parser
 
 
@@ -264,12 +334,44 @@ def _add_analysis_commands(command: Callable[..., ArgumentParser]) -> None:
     command(_audit_keys)
     command(_query).add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
 
+    ask, attrition = command(_ask), command(_audit_attrition)
+    ask.epilog, ask.formatter_class = glossary(), RawDescriptionHelpFormatter
+    ask.add_argument("question", help="a query in Spark SQL, in which :name stands for a parameter")
+    ask.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    for arguments in (ask, attrition):
+        _add_months(arguments, required=False)
+        _add_rules(arguments)
+
     export = command(_export, reads_tables=False)
     export.add_argument("table", help="folder of a report table or query result")
     export.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN[:desc]")
     export.add_argument("--heading", nargs=2, action="append", default=[], metavar=("COLUMN", "HEADING"))
 
 
+def _add_storage_commands(command: Callable[..., ArgumentParser]) -> None:
+    command(_store_by_animal).add_argument("--prefix", default=by_animal.PREFIX, help="start of the tables' names")
+    command(_store_histories)
+    look_up, seal, compare, history = (command(run, reads_tables=False) for run in (_look_up, _seal, _verify, _history))
+
+    look_up.add_argument("history", help="folder of one stored history")
+    look_up.add_argument("--animals", nargs="+", type=int, metavar="ID")
+    for bound in ("--since", "--until"):
+        look_up.add_argument(bound, type=datetime.fromisoformat, help="a time like 2025-09-30T18:00, itself included")
+
+    seal.add_argument("table", help="Parquet file or folder to archive")
+    seal.add_argument("--time", required=True, help="column whose day a row is filed under")
+
+    compare.add_argument("archive", help="folder of the sealed archive")
+    compare.add_argument("copy", help="folder of its copy")
+    compare.add_argument("--key", help="column that identifies a row, to tell a changed row from a lost one")
+    compare.add_argument("--reseal", action="store_true", help="first take the copy's digests anew from its rows")
+
+    history.add_argument("archive", help="a report's archive folder")
+    history.add_argument("table", help="name of one of its tables")
+    history.add_argument("--renamed", nargs=2, action="append", default=[], metavar=("FORMER", "LATER"))
+    history.add_argument("--columns", default="", help="columns that must be there, like 'animal_id bigint'")
+
+
 def _add_months(arguments: ArgumentParser, required: bool) -> None:
     arguments.add_argument("--first", type=_month, required=required, help="first month, like 2025-01")
     arguments.add_argument("--last", type=_month, help="last month")
@@ -278,6 +380,7 @@ def _add_months(arguments: ArgumentParser, required: bool) -> None:
 def _add_rules(arguments: ArgumentParser) -> None:
     group = arguments.add_argument_group("counting rules", "The README says what each one changes.")
     group.add_argument("--ignore-case", action="store_true")
+    group.add_argument("--correct-typos", type=int, metavar="EDITS")
     for rule in fields(Rules):
         option = f"--{rule.name.replace('_', '-')}"
         if isinstance(rule.default, bool):

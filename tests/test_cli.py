@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+
 import pytest
 
 from pawledger import storage
@@ -16,10 +18,10 @@ def run(spark, records, tmp_path):
         records.treatment(records.animal(name=name), "BIOPSY", done)
     records.diagnosis(404, "Fleas", "2025-03-04")
     records.write(tmp_path / "data")
-    return lambda line: main(line.format(dir=tmp_path).split())
+    return lambda line: main(shlex.split(line.format(dir=tmp_path)))
 
 
-def test_land_report_and_export(run, tmp_path):
+def test_land_report_and_export(run, spark, tmp_path):
     run("land --data {dir}/data --output {dir}/landed")
     switches = "--no-summary --ignore-case --whole-last-day"
     run("report surgery --month 2025-03 --data {dir}/landed --output {dir}/out " + switches)
@@ -27,6 +29,32 @@ def test_land_report_and_export(run, tmp_path):
     lines = [line.split(",") for part in sorted(tmp_path.glob("csv/part-*")) for line in part.read_text().splitlines()]
     assert [line[3] for line in lines] == ["Patient", "Pip", "Mox", ""]
     assert not (tmp_path / "out/surgery/current/summary").exists()
+    run("history {dir}/out/surgery/archive dashboard --renamed name patient --output {dir}/history")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/history"), "patient")[1:] == [("Mox",), ("Pip",)]
+
+
+def test_ask_binds_its_parameters_and_follows_the_rules(run, spark, tmp_path):
+    question = "'SELECT count(*) AS n FROM surgeries_performed WHERE surgery_date >= :since'"
+    run(f"ask {question} --parameter since 2025-03-05 --correct-typos 0 --data {{dir}}/data --output {{dir}}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1,)]
+
+
+def test_store_histories_and_look_up(run, records, tmp_path, capsys):
+    for animal in range(40):
+        records.move(animal, "Ward", "2025-03-04")
+    records.write(tmp_path / "data")
+    run("store-histories --data {dir}/data --output {dir}/store")
+    run("look-up {dir}/store/history_location --animals 7 --since 2025-03-04")
+    assert "Read 1 of 16 files." in capsys.readouterr().out
+
+
+def test_verify_fails_for_a_copy_that_differs(run, records, tmp_path):
+    records.rows["exam_treatment"].pop()
+    records.write(tmp_path / "less")
+    for name in ("data", "less"):
+        run(f"seal {{dir}}/{name}/exam_treatment.parquet --time status_date_time --output {{dir}}/sealed-{name}")
+    with pytest.raises(SystemExit, match="differs on 1 days"):
+        run("verify {dir}/sealed-data {dir}/sealed-less --output {dir}/out")
 
 
 def test_backfill_up_to_the_run_date(run, tmp_path):

@@ -1,7 +1,11 @@
-"""What the licence scan knows: sentences of common licences, and the sequences of them that name a licence."""
+"""What the licence scan knows: names and sentences of common licences, and the sequences of them that grant one.
+
+Patterns apply to normalised sentences: lower-case words and version numbers between single spaces. What has been
+recognised already stands there as ``<NAME:version>`` or ``[SENTENCE]``.
+"""
 
 # A sentence is looked at only if it holds one of these, in any case. Every known sentence does.
-LEGAL_TERMS = (
+LEGAL_STEMS = (
     "licen",
     "copyright",
     "©",
@@ -15,50 +19,75 @@ LEGAL_TERMS = (
     "creative commons",
     "cc by",
     "cc-by",
-    " cc0",
+    "cc0",
+    "gpl",
+)
+
+# A sentence that is not known is reported for review if it has one of these.
+LEGAL_TERM = (
+    r"\b(?:(?:sub|re)?licens|copyright|rights reserved|redistribut\w* (?:and|of|in|is|it)\b|warrant(?:y|ies)\b"
+    r"|permission (?:is|notice)\b|written permission|be (?:held )?liable\b|public domain|creative commons|cc by\b)"
 )
 
+_ARTICLE = r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?"
+_WORD = r" [^ <\[]++"
+_NAME = r"<[^>]++>"
 _GRANT = (
-    r"(?<!not )(?<!not be )(?<!never )(?<!no longer )"
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it|file to you) under"
+    r"(?<!not )(?<!not be )(?<!not been )(?<!never )(?<!nor )(?<!neither )(?<!no longer )"
+    r"\b(?:(?:licensed|released|distributed|published|available|provided|modify (?:it|this \w+)|file to you) under"
     r"|governed by|covered by|subject to|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
-_VERSION = r"(?:.{0,80}? version | ?v ?| )(\d)(?:\.0)?"
-_LATER = r".{0,50}? later"
-_GPL = r"(?:gnu )?(?:general public license|gpl)"
-_LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
-_AGPL = r"(?:gnu )?(?:affero general public license|agpl)"
+_AND_ANOTHER = rf"(?:(?:{_WORD}){{0,12}}? (?:or|and)(?: at your option| alternatively)?(?: under)?)?{_ARTICLE} {_NAME}"
+_TITLE = rf"^(?:the )?{_NAME}(?:(?: \d\d?)? [a-z]+ \d{{4}}| international| universal)?(?: http.*)?$"
+
+# A name counts only in a grant, in the list that continues one, or as a title. A known sentence always does.
+STATEMENT = rf"{_GRANT}{_ARTICLE} {_NAME}(?:{_AND_ANOTHER})*+|{_TITLE}|\[[^\]]++\]"
+
+_VERSION = r"(?:(?:(?! or | and | under )[^<\[]){0,80}? version | ?v ?| )(\d(?:\.\d)?)(?: license)?"
+_LATER = (
+    r"(?: of the license)?(?: as published by the free software foundation)?"
+    r" or(?: at your option)?(?: any)? (?:later|newer|higher)(?: version)?"
+)
 _CC = r"(?:cc by|creative commons attribution)"
 _NC = r"(?:nc|non ?commercial)"
 _ND = r"(?:nd|no ?deriv[a-z]*)"
 _SA = r"(?:sa|share ?alike)"
-_CC_VERSION = r"(?: license)?(?: version)? (\d\.\d)"
+_CC_VERSION = r"(?: license)?(?:(?: version)? (\d\.\d))?"
+_ENDS_NAME = r"(?: style)?(?: licenses?|$|(?= or | and | <))"
+
+# The GNU licences, each with its first version. A grant without a version is for any of them.
+_GNU = {
+    "AGPL": (r"(?:gnu )?(?:affero general public license|agpl)", "3.0"),
+    "LGPL": (r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "2.0"),
+    "GPL": (r"(?:gnu )?(?:general public license|gpl)", "1.0"),
+    "GFDL": (r"(?:gnu )?(?:free documentation license|gfdl)", "1.1"),
+}
+
+# Identifiers and patterns of licence names, tried in order. A pattern's group is the version.
+NAMES = {
+    **{f"{name}_LATER": rf"{pattern}{_VERSION}{_LATER}" for name, (pattern, _) in _GNU.items()},
+    **{name: rf"{pattern}{_VERSION}" for name, (pattern, _) in _GNU.items()},
+    **{f"{name}_ANY": pattern for name, (pattern, _) in _GNU.items()},
+    "APACHE": rf"apache(?:(?: software)? license|(?= v? ?\d))(?:{_VERSION})?",
+    "MPL": rf"(?:mozilla public license|mpl)(?:{_VERSION})?",
+    "EPL": rf"(?:eclipse public license|epl)(?:{_VERSION})?",
+    "ARTISTIC": rf"artistic license(?:{_VERSION})?",
+    "CC_BY_NC_ND": rf"{_CC} {_NC} {_ND}{_CC_VERSION}",
+    "CC_BY_NC_SA": rf"{_CC} {_NC} {_SA}{_CC_VERSION}",
+    "CC_BY_NC": rf"{_CC} {_NC}{_CC_VERSION}",
+    "CC_BY_ND": rf"{_CC} {_ND}{_CC_VERSION}",
+    "CC_BY_SA": rf"{_CC} {_SA}{_CC_VERSION}",
+    "CC_BY": rf"{_CC}{_CC_VERSION}",
+    "CC_ZERO": r"(?:creative commons (?:cc0|zero)|cc0)(?: 1\.0)?",
+    **{f"BSD_{n}": rf"(?:bsd {n} clause|{n} clause bsd)(?: license)?" for n in (2, 3, 4)},
+    "BSD": rf"(?:new |modified |revised |simplified )?bsd{_ENDS_NAME}",
+    "MIT": rf"mit{_ENDS_NAME}",
+    "ISC": rf"isc{_ENDS_NAME}",
+    "OTHER": r"(?:(?<=sed under the )|(?<=sed under a ))(?!terms |license )(?:[a-z\d.]+ ){1,5}?license",
+}
 
-# Identifiers and patterns of normalised sentences. The first that matches applies; its group is its parameter.
+# Identifiers and patterns of known sentences.
 SENTENCES = {
-    "APACHE": rf"{_GRANT} apache(?: software)?(?: license)?{_VERSION}",
-    "AGPL_LATER": rf"{_GRANT} {_AGPL}{_VERSION}{_LATER}",
-    "AGPL": rf"{_GRANT} {_AGPL}{_VERSION}",
-    "LGPL_2_1_LATER": rf"{_GRANT} {_LGPL}{_VERSION}\.1{_LATER}",
-    "LGPL_2_1": rf"{_GRANT} {_LGPL}{_VERSION}\.1",
-    "LGPL_LATER": rf"{_GRANT} {_LGPL}{_VERSION}{_LATER}",
-    "LGPL": rf"{_GRANT} {_LGPL}{_VERSION}",
-    "GPL_LATER": rf"{_GRANT} {_GPL}{_VERSION}{_LATER}",
-    "GPL": rf"{_GRANT} {_GPL}{_VERSION}",
-    "GPL_ANY": rf"{_GRANT} {_GPL}",
-    "MPL": rf"{_GRANT} (?:mozilla public license|mpl){_VERSION}",
-    "EPL": rf"{_GRANT} (?:eclipse public license|epl){_VERSION}",
-    "CC_BY_NC_ND": rf"{_GRANT} {_CC} {_NC} {_ND}{_CC_VERSION}",
-    "CC_BY_NC_SA": rf"{_GRANT} {_CC} {_NC} {_SA}{_CC_VERSION}",
-    "CC_BY_NC": rf"{_GRANT} {_CC} {_NC}{_CC_VERSION}",
-    "CC_BY_ND": rf"{_GRANT} {_CC} {_ND}{_CC_VERSION}",
-    "CC_BY_SA": rf"{_GRANT} {_CC} {_SA}{_CC_VERSION}",
-    "CC_BY": rf"{_GRANT} {_CC}{_CC_VERSION}",
-    "CC_ZERO": rf"{_GRANT} (?:cc0|creative commons (?:cc0|zero))",
-    "MIT": rf"{_GRANT} mit(?: style)?(?: license|$)",
-    "ISC": rf"{_GRANT} isc(?: license|$)",
-    "BSD": rf"{_GRANT} (?=bsd \d|\d clause bsd)(?:bsd )?([234]) clause",
     "UNLICENSE": r"free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": r"(?<!not )(?:dedicated to|released into|placed in|this work is in) the public domain",
     "MIT_PERMISSION": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -70,38 +99,34 @@ SENTENCES = {
     "BSD_ADVERTISING": r"all advertising materials mentioning features or use",
     "BSD_ENDORSEMENT": r"be used to endorse or promote products",
     "COMPLIANCE": r"except in compliance with the license",
-    "SEE_LICENSE": r"(?:obtain|received) a copy of the .{0,40}?license|see the .{0,40}?license for",
-    "NO_WARRANTY": r"as is.{0,80}? warrant[a-z]+|without any warranty",
-    "NO_LIABILITY": r"in no event .{0,120}? liable",
+    "SEE_LICENSE": r"(?:obtain|received) a copy of the(?= license| <)|see the(?= license for| <[^>]*> for)",
+    "NO_WARRANTY": r"as is[^<\[]{0,80}? warrant[a-z]+|without any warranty",
+    "NO_LIABILITY": r"in no event [^<\[]{0,120}? liable",
     "RIGHTS_RESERVED": r"(?<!not )all rights reserved",
     "COPYRIGHT": r"copyright(?: c)? \d{4}",
 }
 
 # Tried in order; each takes the sentences it matches away from the rules after it. A question mark makes a
-# sentence optional, and {} stands for the parameter of the first one. Names are SPDX identifiers where one exists.
+# sentence optional, and {} stands for the version of the first one. Names are SPDX identifiers where one exists.
 RULES = (
     ("SPDX", "{}"),
     ("BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT NO_WARRANTY? NO_LIABILITY?", "BSD-4-Clause"),
     ("BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT NO_WARRANTY? NO_LIABILITY?", "BSD-3-Clause"),
     ("BSD_PERMISSION BSD_SOURCE BSD_BINARY NO_WARRANTY? NO_LIABILITY?", "BSD-2-Clause"),
-    ("BSD", "BSD-{}-Clause"),
+    *((f"BSD_{n}", f"BSD-{n}-Clause") for n in (2, 3, 4)),
+    ("BSD", "BSD"),
     ("MIT_PERMISSION MIT_NOTICE NO_WARRANTY? NO_LIABILITY?", "MIT"),
     ("MIT_PERMISSION NO_WARRANTY NO_LIABILITY?", "MIT-0"),
     ("MIT", "MIT"),
     ("ISC_PERMISSION NO_WARRANTY? NO_LIABILITY?", "ISC"),
     ("ISC", "ISC"),
-    ("APACHE COMPLIANCE? SEE_LICENSE? NO_WARRANTY? SEE_LICENSE?", "Apache-{}.0"),
-    ("AGPL_LATER NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "AGPL-{}.0-or-later"),
-    ("AGPL NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "AGPL-{}.0-only"),
-    ("LGPL_2_1_LATER NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "LGPL-2.1-or-later"),
-    ("LGPL_2_1 NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "LGPL-2.1-only"),
-    ("LGPL_LATER NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "LGPL-{}.0-or-later"),
-    ("LGPL NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "LGPL-{}.0-only"),
-    ("GPL_LATER NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "GPL-{}.0-or-later"),
-    ("GPL NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "GPL-{}.0-only"),
-    ("GPL_ANY NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", "GPL-1.0-or-later"),
-    ("MPL", "MPL-{}.0"),
-    ("EPL", "EPL-{}.0"),
+    ("APACHE COMPLIANCE? SEE_LICENSE? NO_WARRANTY? SEE_LICENSE?", "Apache-{}"),
+    *((f"{name}_LATER NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", f"{name}-{{}}-or-later") for name in _GNU),
+    *((f"{name} NO_WARRANTY? SEE_LICENSE? SEE_LICENSE?", f"{name}-{{}}-only") for name in _GNU),
+    *((f"{name}_ANY", f"{name}-{first}-or-later") for name, (_, first) in _GNU.items()),
+    ("MPL", "MPL-{}"),
+    ("EPL", "EPL-{}"),
+    ("ARTISTIC", "Artistic-{}"),
     ("CC_BY_NC_ND", "CC-BY-NC-ND-{}"),
     ("CC_BY_NC_SA", "CC-BY-NC-SA-{}"),
     ("CC_BY_NC", "CC-BY-NC-{}"),
@@ -111,14 +136,15 @@ RULES = (
     ("CC_ZERO", "CC0-1.0"),
     ("UNLICENSE", "Unlicense"),
     ("PUBLIC_DOMAIN", "Public-Domain"),
+    ("OTHER", "Unrecognised"),
     ("RIGHTS_RESERVED", "All-Rights-Reserved"),
 )
 
 # What a licence allows, by a pattern on its name. Of a document's licences, the one listed first here decides.
 USAGES = {
     "reserved": r"^All-Rights-Reserved$",
-    "restricted": r"-N[CD]-",
-    "copyleft": r"^(?:[AL]?GPL|MPL|EPL|CC-BY-SA)-",
-    "unknown": r"^(?!MIT|ISC$|0?BSD|Apache-|CC-BY-\d|CC0-|Unlicense$|Public-Domain$)",
+    "restricted": r"-N[CD]\b",
+    "copyleft": r"^(?:[AL]?GPL|GFDL|MPL|EPL|Artistic|CC-BY-SA)\b",
+    "unknown": r"^(?!MIT|ISC$|0?BSD|Apache\b|CC-BY(?:-\d|$)|CC0-|Unlicense$|Public-Domain$)",
     "permissive": r".",
 }

@@ -1,8 +1,8 @@
 """Licence scans by sentence rules (after German, Manabe and Inoue, 2010).
 
 A text is cut into sentences. Those with a legal term are normalised and mapped to the identifiers of known
-licence sentences. Ordered rules then match the sequence of identifiers, which tells apart licences that share
-most of their wording, and keeps a mere mention of a licence from counting as a grant.
+licence sentences and of all the licences that they grant; a mere mention of a licence is no grant. Ordered rules then
+match the sequence of identifiers, which tells apart licences that share most of their wording.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.license_knowledge import LEGAL_TERMS, RULES, SENTENCES, USAGES
+from pawledger.llm.license_knowledge import LEGAL_STEMS, LEGAL_TERM, NAMES, RULES, SENTENCES, STATEMENT, USAGES
 from pawledger.llm.text import computed_once, packed, text_or_empty, unpacked
 
 UNKNOWN = "UNKNOWN"
@@ -35,8 +35,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     restricted, copyleft, unknown or permissive. Without a licence it is unknown if there are legal sentences,
     and none otherwise, as for a null or empty text. ``legal_sentences`` are identifiers, for review.
 
-    Rows are judged one by one, without a shuffle, so they may repeat or lack an id. Other columns pass through,
-    unless named like an added one. An empty table gives no rows.
+    Rows are judged one by one and whole, however long, without a shuffle. They may repeat or lack an id. Other columns
+    pass through, unless named like an added one. An empty table gives no rows.
     """
     text = text_or_empty("row.text")
     # Most texts have no legal term at all, and are not cut up.
@@ -56,16 +56,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 def _has_legal_term(text: Column) -> Column:
     unwrapped = F.lower(F.regexp_replace(text, r"[\r\n][\s*/#;-]*+", " "))
-    return F.exists(F.array(unwrapped), lambda once: reduce(or_, map(once.contains, LEGAL_TERMS)))
+    return F.exists(F.array(unwrapped), lambda once: reduce(or_, map(once.contains, LEGAL_STEMS)))
 
 
 def _sentence_identifiers(text: Column) -> Column:
-    """``IDENTIFIER`` or ``IDENTIFIER:parameter`` for each legal sentence, in order."""
+    """``IDENTIFIER`` or ``IDENTIFIER:parameter`` for all that the legal sentences state, in order."""
     prose = F.regexp_replace(F.regexp_replace(text, COMMENT_MARKS, ""), ONE_LINE_NOTICES, "\n\n$0\n\n")
     legal = F.filter(F.split(prose, SENTENCE_END), _has_legal_term)
 
     def identify(sentence: Column) -> Column:
-        known = F.transform(F.array(_normalised(sentence)), _known_sentence)
+        known = F.flatten(F.transform(F.array(_normalised(sentence)), _statements))
         return F.when(sentence.rlike(SPDX_TAG), _spdx_identifiers(sentence)).otherwise(known)
 
     return F.flatten(F.transform(legal, identify))
@@ -73,19 +73,22 @@ def _sentence_identifiers(text: Column) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and version numbers between single spaces, in one spelling."""
-    spelt = F.replace(F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit("(c)"))
-    undotted = F.regexp_replace(spelt, r"(?<!\d)\.|\.(?!\d)", " ")
+    spelt = F.regexp_replace(F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens")), "©", " copyright ")
+    undotted = F.regexp_replace(F.regexp_replace(spelt, r"n['’]t\b", " not"), r"(?<!\d)\.|\.(?!\d)", " ")
     return F.trim(F.regexp_replace(undotted, r"[^\p{L}\d.]+", " "))
 
 
-def _known_sentence(sentence: Column) -> Column:
-    def identifier(name: str, pattern: str) -> Column:
-        # The closing empty group is the parameter of a pattern that has none. A version must be read to its end.
-        whole_words = rf"\b(?:{pattern})\b(?!\.\d)()"
-        parameter = F.regexp_extract(sentence, whole_words, 1)
-        return F.when(sentence.rlike(whole_words), F.rtrim(F.concat(F.lit(f"{name}:"), parameter), F.lit(":")))
-
-    return F.coalesce(*(identifier(name, pattern) for name, pattern in SENTENCES.items()), F.lit(UNKNOWN))
+def _statements(sentence: Column) -> Column:
+    """Mark all names and known sentences in a normalised sentence, and list those that it states."""
+    marked = sentence
+    for name, pattern in NAMES.items():
+        # The closing empty group is the version of a pattern that has none. A version must be read to its end.
+        marked = F.regexp_replace(marked, rf"\b(?:{pattern})\b(?!\.\d)()", f"<{name}:$1>")
+    for name, pattern in SENTENCES.items():
+        marked = F.regexp_replace(marked, rf"\b(?:{pattern})\b", f"[{name}]")
+    stated = F.array_join(F.regexp_extract_all(F.regexp_replace(marked, r"(:\d)>", "$1.0>"), F.lit(STATEMENT), 0), " ")
+    for_review = F.when(sentence.rlike(LEGAL_TERM), f"[{UNKNOWN}]").otherwise("")
+    return F.regexp_extract_all(F.regexp_replace(stated, F.lit("^$"), for_review), F.lit(r"[<\[](.+?):?[>\]]"), 1)
 
 
 def _spdx_identifiers(sentence: Column) -> Column:
@@ -102,7 +105,7 @@ def _apply_rules(identifiers: Column) -> Column:
     for sentences, licence in RULES:
         steps = (rf"(?:{name.rstrip('?')}(?::(\S+))? ){'?' * name.endswith('?')}" for name in sentences.split())
         sequence = F.regexp_replace(sequence, "(?<= )" + "".join(steps), f"<{licence.format('$1')}> ")
-    return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"<(\S+)>"), 1))
+    return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"<(\S+?)-?>"), 1))
 
 
 def _usage(licenses: Column, legal_sentences: Column) -> Column:

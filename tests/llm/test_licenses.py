@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+import random
+import re
+from pathlib import Path
+
 import pytest
 
+from pawledger.llm.license_knowledge import RULES
 from pawledger.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, prose
 from tests.support.compare import rows_of
@@ -41,10 +46,86 @@ CASES = {
     f"{MIT_NOTICE} {MIT_GRANT}": ([], "unknown"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "We discussed the Apache License, Version 2.0 at lunch.": ([], "unknown"),
+    "Licensed under the Apache License, Version 2.0, except the data, which is licensed under CC BY-NC 4.0.": (
+        ["Apache-2.0", "CC-BY-NC-4.0"],
+        "restricted",
+    ),
+    "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.": (
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    "Licensed under LGPL v2.1, MPL 1.1 or GPLv2 or later.": (
+        ["LGPL-2.1-only", "MPL-1.1", "GPL-2.0-or-later"],
+        "copyleft",
+    ),
+    "Licensed under the MIT License, which is compatible with the GPL.": (["MIT"], "permissive"),
+    "Code is licensed under MIT and weights are licensed under the Example Research License.": (
+        ["MIT", "Unrecognised"],
+        "unknown",
+    ),
+    "This file isn't licensed under the MIT License.": ([], "unknown"),
+    "It can’t be distributed under the GPL or the MIT License.": ([], "unknown"),
+    "// All rights reserved.\n// Use of this code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    "Licensed under CC BY-NC.": (["CC-BY-NC"], "restricted"),
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.": (["MPL-1.1"], "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": (["LGPL-3.0-only"], "copyleft"),
+    "The car is reliable. Human rights matter to everyone. She asked for permission.": ([], "none"),
+    "licensed under MIT or " * 20_000: (["MIT"], "permissive"),
     "Er kam mit der Bahn.": ([], "none"),
     prose(20_000, 1) + "\nLicensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
 }
 
+# Whole licences, as Debian and its relatives install them.
+LICENCE_FOLDER = Path("/usr/share/common-licenses")
+LICENCE_FILES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic", "copyleft"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "permissive"),
+    "GFDL-1.3": ("GFDL-1.3-only", "copyleft"),
+    "GPL-2": ("GPL-2.0-only", "copyleft"),
+    "GPL-3": ("GPL-3.0-only", "copyleft"),
+    "LGPL-2.1": ("LGPL-2.1-only", "copyleft"),
+    "LGPL-3": ("LGPL-3.0-only", "copyleft"),
+    "MPL-1.1": ("MPL-1.1", "copyleft"),
+    "MPL-2.0": ("MPL-2.0", "copyleft"),
+}
+
+IDENTIFIERS = {
+    MIT_GRANT: ["MIT_PERMISSION"],
+    MIT_NOTICE: ["MIT_NOTICE"],
+    'It is provided "as is", without warranty.': ["NO_WARRANTY"],
+    "Redistribution and use in source and binary forms are permitted.": ["BSD_PERMISSION"],
+    "Redistributions of source code must retain this.": ["BSD_SOURCE"],
+    "Redistributions in binary form must reproduce this.": ["BSD_BINARY"],
+    "No name may be used to endorse or promote products without permission.": ["BSD_ENDORSEMENT"],
+    "Released under the GPL v3 or the Artistic License 2.0, all rights reserved.": [
+        "GPL:3.0",
+        "ARTISTIC:2.0",
+        "RIGHTS_RESERVED",
+    ],
+    "All rights reserved.": ["RIGHTS_RESERVED"],
+    "Ask about licensing.": ["UNKNOWN"],
+    "The weather is reliable.": [],
+}
+
+
+def plain_licenses(identifiers: list[str]) -> list[str]:
+    """Walk each rule along the identifiers, and put its licence in the place of those that it takes."""
+    items = [(*identifier.partition(":")[::2], None) for identifier in identifiers]
+    for sentences, licence in RULES:
+        for start in range(len(items)):
+            end = start
+            for step in sentences.split():
+                if end < len(items) and items[end][0] == step.rstrip("?"):
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                items[start:end] = [(None, None, licence.format(items[start][1]))]
+    named = list(dict.fromkeys(licence for *_, licence in items if licence))
+    return [name for name in named if name != "All-Rights-Reserved"] or named
+
 
 @pytest.fixture(scope="module")
 def scanned(docs_of) -> dict[str, tuple]:
@@ -61,6 +142,25 @@ def test_sentences_are_reported_in_order(scanned):
     assert scanned[BSD_START + DISCLAIMER][2][-4:] == ["BSD_PERMISSION", "BSD_SOURCE", "BSD_BINARY", "NO_WARRANTY"]
 
 
+@pytest.mark.skipif(not LICENCE_FOLDER.is_dir(), reason="This system has no folder of common licences.")
+def test_whole_licences_are_named(docs_of):
+    texts = [(LICENCE_FOLDER / name).read_text(encoding="utf-8") for name in LICENCE_FILES]
+    found = rows_of(scan_licenses(docs_of(texts)), "doc_id", "licenses", "usage")
+    assert [(*licenses[:1], usage) for _, licenses, usage in found] == list(LICENCE_FILES.values())
+
+
+def test_random_sequences_of_sentences_match_a_plain_matcher(docs_of):
+    draw, known = random.Random(1), list(IDENTIFIERS)
+    sequences = [
+        [sentence for start in draw.choices(range(len(known)), k=3) for sentence in known[start:][: draw.randrange(5)]]
+        for _ in range(400)
+    ]
+    wrapped = [re.sub(" ", lambda _: draw.choice([" ", " ", "  ", "\n", "\n# "]), " ".join(own)) for own in sequences]
+    wanted = [[name for sentence in own for name in IDENTIFIERS[sentence]] for own in sequences]
+    found = rows_of(scan_licenses(docs_of(wrapped)), "doc_id", "legal_sentences", "licenses")
+    assert found == [(doc_id, names, plain_licenses(names)) for doc_id, names in enumerate(wanted)]
+
+
 def test_odd_rows(odd_docs):
     found = rows_of(scan_licenses(odd_docs), "licenses", "usage", "n_unknown_sentences", "row")
     assert found == [([], "none", 0, "own")] * len(ODD_ROWS)

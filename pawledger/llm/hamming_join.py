@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.batches import expand, firsts_of, runs_of_weight, text_slices, utf8_bytes
+from pawledger.llm.batches import expand, firsts_of, runs_of_weight, utf8_bytes
 from pawledger.llm.minhash import MinHashScheme
 from pawledger.operators.skew import hot_key_join
 from pawledger.storage import checkpoint_and_free
@@ -92,10 +92,10 @@ def _close_partners(tiles: pa.RecordBatch, scheme: MinHashScheme) -> pa.RecordBa
 
 
 def _spanning_links(members: pa.Table, scheme: MinHashScheme) -> pa.Table:
-    """Compare members with their partners on the full sets, skipping pairs that earlier links already connect."""
+    """Compare members with their partners word for word, skipping pairs that earlier links already connect."""
     members = members.sort_by("node")
     node, component = members["node"].to_numpy(), members["component"].to_numpy()
-    sets = [own for batch in text_slices(members.to_batches()) for own in scheme.shingle_sets(batch["text"])]
+    sets = scheme.exact_sets(members["text"].cast(pa.large_string()).combine_chunks())
     merged, links = component.copy(), []
     for member, partner_nodes in enumerate(members["partners"].to_numpy()):
         partners = np.searchsorted(node, partner_nodes)

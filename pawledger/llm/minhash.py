@@ -48,15 +48,32 @@ class MinHashScheme:
             raise ValueError("The threshold is too low for signatures this short: every pair would be a candidate.")
         return [probe for chunk in chunks for probe in combinations(chunk.tolist(), len(chunk) - self.chunk_errors)]
 
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than a shingle has are one shingle."""
+    def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles as sorted numbers. Within one call, only equal words give equal numbers."""
+        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        is_word = pc.not_equal(pieces.flatten(), "")
+        encoded = pieces.flatten().filter(is_word).dictionary_encode()
+        words = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(texts))
+        counts, starts, widths = self._windows(words)
+        numbers, base, shingles = encoded.indices.to_numpy() + 1, len(encoded.dictionary) + 1, np.zeros_like(starts)
+        for ahead in range(self.shingle_words):
+            if int(shingles.max(initial=0) + 1) * base >= 2**63:
+                shingles = np.unique(shingles, return_inverse=True)[1]
+            shingles = shingles * base + np.where(ahead < widths, numbers.take(starts + ahead, mode="clip"), 0)
+        return _as_sets(shingles, counts)
+
+    def hashed_sets(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each text's distinct shingles as sorted 64-bit hashes, and the true number of its shingles.
+
+        Only a text in which a hash repeats has its words compared for that.
+        """
         hashes, words = word_hashes(pc.ascii_lower(texts))
-        widths = np.minimum(words, self.shingle_words)
-        counts = np.where(words > 0, words - widths + 1, 0)
-        text, position = expand(counts)
-        shingles = window_hashes(hashes, firsts_of(words)[text] + position, widths[text])
-        ordered = map(np.sort, np.split(shingles, np.cumsum(counts))[:-1])
-        return [own[run_starts(own)] for own in ordered]
+        counts, starts, widths = self._windows(words)
+        sets = _as_sets(window_hashes(hashes, starts, widths), counts)
+        sizes = np.array([len(own) for own in sets], np.int64)
+        in_doubt = sizes < counts
+        sizes[in_doubt] = [len(own) for own in self.exact_sets(texts.filter(in_doubt))]
+        return sets, sizes
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row of symbols per set. That of an empty set has no meaning."""
@@ -79,5 +96,17 @@ class MinHashScheme:
         shared = np.add.reduceat(is_shared, firsts_of(sizes), dtype=np.int64)
         return 100 * shared >= self.min_percent * (len(shingles) + sizes - shared)
 
+    def _windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles per text, and the first word and width of each. Fewer words than a shingle has are one."""
+        widths = np.minimum(words, self.shingle_words)
+        counts = np.where(words > 0, words - widths + 1, 0)
+        text, position = expand(counts)
+        return counts, firsts_of(words)[text] + position, widths[text]
+
     def _multipliers(self) -> np.ndarray:
         return scramble(np.arange(1, self.symbols + 1)) | 1
+
+
+def _as_sets(shingles: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    ordered = map(np.sort, np.split(shingles, np.cumsum(counts))[:-1])
+    return [own[run_starts(own)] for own in ordered]

@@ -6,6 +6,9 @@ signature distance share a bucket. They are settled in two steps, with no cap on
 1. Every node is compared with the least node of each of its buckets. This takes linear time, and already
    connects most of even a huge group of near copies.
 2. In buckets that still hold several components, all pairs across components are compared, tile by tile.
+
+Pages from one template crowd the same buckets without being linked. Their shingles that no other component has bound
+their similarity exactly, which rules out whole tiles of the second step before they are formed.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pawledger.llm.batches import byte_strings, text_slices, utf8_bytes
 from pawledger.llm.hamming_join import BOTH, LEFT, RIGHT, confirmed_links
 from pawledger.llm.minhash import MinHashScheme
 from pawledger.llm.text import packed, text_or_empty, unpacked
+from pawledger.operators.bloom import BloomFilter
 from pawledger.operators.graph import connected_components
 from pawledger.operators.skew import hot_key_join, measured_join
 from pawledger.storage import checkpoint_and_free, materialize
@@ -33,6 +37,13 @@ NODE_WEIGHT = 2048
 SIGNATURES_AT_ONCE = 2000
 SIGNATURES_PER_TASK = 10_000
 
+# With more nodes than this outside a bucket's largest component, counting their shingles is cheaper than pairing them.
+CROWD = 32
+
+# The traits of a bucket's node, as bits. Two nodes that share one need no comparison.
+IN_CORE, ALOOF = 1, 2
+KINDS = 4
+
 
 def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
     """One row per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -42,7 +53,8 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
 
     A text without words, or a null one, has no shingles and no links. A row with a null id is linked like any
     other, and is kept only if no row of its component has an id. Rows that share an id are judged by their own
-    texts, so repeated rows share one verdict. Other columns are ignored. An empty table gives no rows.
+    texts, so repeated rows share one verdict. Texts of any length are compared whole. Other columns are ignored. An
+    empty table gives no rows.
     """
     return _judged(docs, scheme).drop("text_key")
 
@@ -57,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 def _judged(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(text_or_empty()), text_or_empty().alias("text"))
     signed = materialize(_signed(texts, scheme), "signatures")
-    distinct = signed.where("n_shingles > 0").groupBy("text_key", "signature")
+    distinct = signed.where("n_shingles > 0").groupBy("text_key", "signature", "n_shingles")
     nodes = materialize(
         distinct.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")).withColumn(
             "node", F.monotonically_increasing_id()
@@ -90,10 +102,10 @@ def _text_key(text: Column) -> Column:
 def _signed(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = scheme.shingle_sets(batch["text"])
+            sets, sizes = scheme.hashed_sets(batch["text"])
             signatures = byte_strings(scheme.signatures(sets).ravel(), np.arange(len(sets) + 1) * scheme.symbols)
-            sizes = pa.array(map(len, sets), pa.int64())
-            yield batch.drop_columns("text").append_column("n_shingles", sizes).append_column("signature", signatures)
+            counted = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            yield counted.append_column("signature", signatures)
 
     return texts.mapInArrow(sign, "doc_id long, text_key binary, n_shingles long, signature binary")
 
@@ -105,7 +117,8 @@ def _components(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> Da
 
     first_links = confirmed_links(_seats_with_pivots(buckets), candidates, scheme)
     components = _merged(candidates.select("node", "weight", F.col("node").alias("component")), first_links)
-    other_links = confirmed_links(_seats_across_components(buckets.join(components, "node")), candidates, scheme)
+    unsettled = _with_traits(buckets.join(components, "node"), candidates, scheme)
+    other_links = confirmed_links(_seats_across_components(unsettled), candidates, scheme)
     return _merged(components, other_links)
 
 
@@ -129,9 +142,11 @@ def _shared_buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    one_copy = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    nodes = materialize(nodes.select("text_key", "node", "signature", "n_shingles"), "bucketed-nodes")
+    wanted, _ = BloomFilter.of(nodes.select("text_key")).split(texts)
+    one_copy = wanted.groupBy("text_key").agg(F.first("text").alias("text"))
     weight = (F.octet_length("text").cast("long") + NODE_WEIGHT).alias("weight")
-    return materialize(one_copy.join(nodes, "text_key").select("node", "signature", weight, "text"), "candidates")
+    return materialize(one_copy.join(nodes, "text_key").select("*", weight).drop("text_key"), "candidates")
 
 
 def _seats_with_pivots(buckets: DataFrame) -> DataFrame:
@@ -144,29 +159,85 @@ def _seats_with_pivots(buckets: DataFrame) -> DataFrame:
     return seated.withColumns({"side": side, "component": F.col("node"), "probe": F.lit(0)})
 
 
-def _seats_across_components(members: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a bucket, except the pairs within its largest component, the core.
+def _with_traits(members: DataFrame, candidates: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The members of the buckets that hold several components, each with its traits as its ``kind``.
 
-    The nodes outside the core fill the first blocks and the core the others. A tile is a pair of blocks.
+    A bucket's largest component is its core. In a crowded bucket, nodes that cannot have a link are left out.
     """
-    weight = F.col("weight")
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    parts = members.groupBy("bucket", "component").count()
     mixed = parts.groupBy("bucket").agg(
-        F.max_by("component", weight).alias("core"),
-        F.ceil(F.max(weight) / BLOCK_WEIGHT).alias("core_blocks"),
-        F.ceil((F.sum(weight) - F.max(weight)) / BLOCK_WEIGHT).alias("outer_blocks"),
-        F.sum("size").alias("size"),
+        F.max_by("component", "count").alias("core"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.sum("count").alias("size"),
     )
-    mixed = checkpoint_and_free(mixed.where("outer_blocks > 0"))
+    mixed = checkpoint_and_free(mixed.where("outsiders > 0"))
+    members = checkpoint_and_free(
+        hot_key_join(members, mixed, ["bucket"], sizes=mixed.select("bucket", "size")).select(
+            *members.columns,
+            F.when(F.col("component") == F.col("core"), IN_CORE).otherwise(0).alias("kind"),
+            (F.col("outsiders") > CROWD).alias("is_crowded"),
+        )
+    )
+    crowd = members.where("is_crowded")
+    if crowd.isEmpty():
+        return members
+    sociable = _sociable(crowd.select("node", "component").distinct().join(candidates, "node"), scheme)
+    kind = F.col("kind") + F.when(F.col("is_aloof"), ALOOF).otherwise(0)
+    crowd = checkpoint_and_free(crowd.join(sociable, "node").withColumn("kind", kind).drop("is_aloof"))
+    return members.where("NOT is_crowded").unionByName(crowd)
+
+
+def _sociable(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Those of some nodes that may be similar to one in another component, and whether each ``is_aloof``.
+
+    Say that at most s of a text's shingles occur in other components, and u do not. Its similarity to a text that has v
+    such shingles is at most s / (s + u + v). It is aloof if that misses the threshold for v = u. Two aloof texts are
+    never similar, since for one of them v is at least u. Shingles are counted by their hashes, and those that
+    are ``hidden`` behind an equal hash in their own text are taken for shared, so a collision can only raise s.
+    """
 
-    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("node")
-    outer_blocks, core_blocks, own, other = map(F.col, ("outer_blocks", "core_blocks", "block", "other_block"))
-    block = F.when(in_core, outer_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, outer_blocks))
-    blocks_to_meet = F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks)
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            (sets, sizes), component = scheme.hashed_sets(batch["text"]), batch["component"].to_numpy()
+            hashed = np.array([len(own) for own in sets])
+            columns = {"component": component, "hidden": sizes - hashed}
+            repeated = {name: np.repeat(values, hashed) for name, values in columns.items()}
+            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), **repeated})
+
+    nodes = materialize(nodes.select("node", "component", "n_shingles", "text"), "crowd")
+    held = nodes.mapInArrow(shingles, "shingle long, component long, hidden long")
+    held = checkpoint_and_free(held.groupBy("shingle", "component").agg(F.max("hidden").alias("hidden")))
+    alone = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("holders"))
+    most_shared = (
+        held.select("component", "hidden", F.lit(1).alias("change"))
+        .unionByName(alone.where("holders = 1").select("component", F.lit(-1).alias("change")), True)
+        .groupBy("component")
+        .agg((F.sum("change") + F.max("hidden")).alias("shared"))
+    )
+    size, shared = F.col("n_shingles"), F.least("shared", "n_shingles")
+    return (
+        measured_join(nodes.drop("text"), most_shared, ["component"])
+        .where(100 * shared >= scheme.min_percent * size)
+        .select("node", (100 * shared < scheme.min_percent * (2 * size - shared)).alias("is_aloof"))
+    )
+
+
+def _seats_across_components(members: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a bucket's nodes that share no trait.
+
+    The nodes of each kind fill blocks of their own, and a tile is a pair of blocks.
+    """
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+    blocks = (F.ceil(F.sum(F.when(kind == number, F.col("weight"))) / BLOCK_WEIGHT) for number in range(KINDS))
+    layouts = members.groupBy("bucket").agg(F.array(*blocks).alias("blocks"), F.count("*").alias("size"))
+    layouts = checkpoint_and_free(layouts.where("size > 1"))
+    own = KINDS * F.pmod(F.xxhash64("node"), F.col("blocks")[kind]) + kind
+    other = KINDS * F.col("other_block") + other_kind
     return checkpoint_and_free(
-        hot_key_join(members, mixed, ["bucket"], sizes=mixed.select("bucket", "size"))
-        .withColumn("block", block)
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+        hot_key_join(members, layouts, ["bucket"], sizes=layouts.select("bucket", "size"))
+        .select("*", F.posexplode("blocks").alias("other_kind", "other_blocks"))
+        .where(kind.bitwiseAND(other_kind) == 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT).alias("side"),

@@ -5,8 +5,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pawledger.llm import near_dedup
+from pawledger.llm.hamming_join import BOTH, LEFT, RIGHT, confirmed_links
 from pawledger.llm.minhash import MinHashScheme
 from pawledger.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpora import ODD_ROWS, ascii_lower, edited, prose, words
@@ -54,7 +56,7 @@ def test_signatures_within_the_distance_always_share_a_bucket(chunk_errors):
 
 def test_signature_distance_estimates_the_similarity():
     texts = [text for seed in range(200) for text in (prose(120, seed), edited(prose(120, seed), 3, seed))]
-    signatures = STRICT.signatures(STRICT.shingle_sets(pa.array(texts)))
+    signatures = STRICT.signatures(STRICT.hashed_sets(pa.array(texts))[0])
     sets = [plain_set(text, 3) for text in texts]
     similarity = np.array([len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])])
     errors = (signatures[::2] == signatures[1::2]).mean(axis=1) - similarity
@@ -81,6 +83,42 @@ def test_the_threshold_case_and_short_texts(docs_of):
     assert [row[2] for row in found] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10]
 
 
+def test_exact_sets_tell_apart_just_what_the_words_do():
+    many = " ".join(f"w{number}" for number in range(7000))
+    texts = [f" {many} {many}\n", many[5:], "", "A b", "a\x0bB", "a b\x1c", "a b a b a b a b", "É", "é", " "]
+    numbered, plain = MinHashScheme().exact_sets(pa.array(texts)), [plain_set(text, 5) for text in texts]
+    assert [[len(np.intersect1d(a, b)) for b in numbered] for a in numbered] == [
+        [len(a & b) for b in plain] for a in plain
+    ]
+
+
+def test_words_whose_hashes_collide_stay_apart(docs_of):
+    # Made for the test so that they have the same hash.
+    one, other = "y[ж}5q", "d߅7Ļ9b"
+    (hashed, other_hashed), _ = STRICT.hashed_sets(pa.array([one, other]))
+    assert hashed == other_hashed
+    found = near_duplicates(docs_of([one, other, f"a b {one} a b {other}"]), STRICT)
+    assert rows_of(found) == [(0, 1, 0, True), (1, 1, 1, True), (2, 4, 2, True)]
+
+
+def test_twice_the_template_pages_take_about_twice_the_pairs_and_lose_no_link(docs_of, monkeypatch):
+    pairs = []
+
+    def count_and_confirm(seats, nodes, scheme):
+        left, both, right = (F.count_if(F.col("side") == side) for side in (LEFT, BOTH, RIGHT))
+        at_tiles = seats.groupBy("tile").agg((left * right + both * (both - 1) / 2).alias("pairs"))
+        pairs[-1] += at_tiles.agg(F.sum("pairs")).first()[0] or 0
+        return confirmed_links(seats, nodes, scheme)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", count_and_confirm)
+    for pages in (400, 800):
+        texts = [f"{prose(150, 1)} {prose(22, 100 + seed)}" for seed in range(pages)]
+        texts += [f"{text} again" for text in texts[::10]] + [prose(140, 1), f"{prose(150, 1)} {prose(6, 2)}"]
+        pairs.append(0)
+        assert rows_of(near_duplicates(docs_of(texts), STRICT)) == plain_verdicts(list(enumerate(texts)), STRICT)
+    assert pairs[1] / pairs[0] < 2.4
+
+
 def test_odd_rows(odd_docs):
     wanted = plain_verdicts(ODD_ROWS, MinHashScheme())
     assert_same_rows(rows_of(near_duplicates(odd_docs)), wanted)

@@ -2,7 +2,8 @@
 
 The model keeps every word and every n-gram of its training texts, in as many shards as their size calls for.
 Spark routes counts to the shards to build them, and later routes each token to its shard to score it. Words are
-told apart by 63-bit hashes, alone and within n-grams. No process ever holds the whole vocabulary.
+told apart by 63-bit hashes, alone and within n-grams. Those hardly ever collide by chance, though words can be made
+up that do. No process ever holds the whole vocabulary.
 
 Tokens are the words in ASCII lower case, and one end token per text.
 """
@@ -13,6 +14,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Iterator, NamedTuple
 
 import numpy as np
@@ -25,13 +27,14 @@ from pawledger import storage
 from pawledger.llm import ngram_trie
 from pawledger.llm.batches import run_starts, scramble, text_slices, word_hashes
 from pawledger.llm.ngram_trie import END_TOKEN, TRIGRAM, TrigramTrie, map_sections, write_sections
-from pawledger.llm.sharding import Sharding, in_portions, parcel_schema, row_key, unpack
+from pawledger.llm.sharding import Sharding, in_portions, row_key, unpack
 from pawledger.llm.text import text_or_empty
 from pawledger.operators.groups import stack
 from pawledger.operators.skew import hot_key_join
 
 ADDED_COUNT = 0.5
 DESCRIPTION_FILE = "model.json"
+SHARDS_PER_FOLDER = 4096
 
 # A corpus has far fewer words than n-grams.
 TRIGRAM_SHARDS_PER_WORD_SHARD = 8
@@ -42,6 +45,9 @@ TRIGRAM_PASSES = 2
 # A shard lets at least this many counts arrive before it sorts them in among those that it has summed.
 COUNTS_PER_MERGE = 2_000_000
 
+# Gives what an open shard knows about some keys, by column.
+_LookUp = Callable[[np.ndarray], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -156,7 +162,7 @@ def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> Dat
 
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = _summed_counts(batches, _BY_WORD)
-        write_sections(f"{folder}/words-{group[0]}", ngram_trie.word_sections(words, counts))
+        write_sections(_shard_file(folder, "words", group[0].as_py()), ngram_trie.word_sections(words, counts))
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "words": [len(words)]})
 
     counted = _counts_by_shard(texts, sharding, _BY_WORD, range(sharding.shards))
@@ -166,7 +172,7 @@ def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> Dat
 def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _summed_counts(batches, _BY_LAST_TWO_WORDS)
-        write_sections(f"{folder}/trigrams-{group[0]}", ngram_trie.trie_sections(keys, counts))
+        write_sections(_shard_file(folder, "trigrams", group[0].as_py()), ngram_trie.trie_sections(keys, counts))
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())]})
 
     def one_pass(number: int) -> DataFrame:
@@ -186,7 +192,7 @@ def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
         yield by_word.parcels(words, key=words, asker=np.full(len(words), group[0].as_py()))
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = map_sections(f"{model.folder}/words-{group[0]}")
+        sections = map_sections(_shard_file(model.folder, "words", group[0].as_py()))
         for parcels in in_portions(batches):
             words, askers = unpack(parcels, "key", np.int64), unpack(parcels, "asker", np.int64)
             yield by_asker.parcels(askers, key=words, count=ngram_trie.word_counts(sections, words))
@@ -194,16 +200,22 @@ def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
     def weigh(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts = _summed_counts(batches, _BY_WORD)
         weights = _trie(model, group[0].as_py()).weight_sections(counts, model.unigram(counts), model.tokens)
-        write_sections(f"{model.folder}/weights-{group[0]}", weights)
+        write_sections(_shard_file(model.folder, "weights", group[0].as_py()), weights)
         yield pa.record_batch({"shard": [group[0]]})
 
-    questions = spark.range(by_asker.shards).groupBy("id").applyInArrow(ask, parcel_schema("key", "asker"))
-    answers = questions.groupBy("shard").applyInArrow(answer, parcel_schema("key", "count"))
-    storage.checkpoint_and_free(_to_every_shard(answers, range(by_asker.shards)).applyInArrow(weigh, "shard long"))
+    questions = spark.range(by_asker.shards).groupBy("id").applyInArrow(ask, by_word.schema("key", "asker"))
+    asked = by_word.grouped(by_word.delivered(questions), "shard")
+    answers = asked.applyInArrow(answer, by_asker.schema("key", "count"))
+    answered = _to_every_shard(answers, by_asker, range(by_asker.shards))
+    storage.checkpoint_and_free(answered.applyInArrow(weigh, "shard long"))
+
+
+def _shard_file(folder: str, kind: str, shard: int) -> str:
+    return f"{folder}/{kind}/{shard // SHARDS_PER_FOLDER}/{shard}"
 
 
 def _trie(model: NgramModel, shard: int) -> TrigramTrie:
-    return TrigramTrie(map_sections(f"{model.folder}/trigrams-{shard}"))
+    return TrigramTrie(map_sections(_shard_file(model.folder, "trigrams", shard)))
 
 
 def _in_passes(one_pass: Callable[[int], DataFrame]) -> DataFrame:
@@ -220,13 +232,13 @@ def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing, sh
             keys, key_of_token = routing.distinct(keys[(shards.start <= shard) & (shard < shards.stop)])
             yield sharding.parcels(routing.hashes_of(keys), key=keys, count=np.bincount(key_of_token))
 
-    return _to_every_shard(texts.mapInArrow(count, parcel_schema("key", "count")), shards)
+    return _to_every_shard(texts.mapInArrow(count, sharding.schema("key", "count")), sharding, shards)
 
 
-def _to_every_shard(counts: DataFrame, shards: range) -> GroupedData:
+def _to_every_shard(counts: DataFrame, sharding: Sharding, shards: range) -> GroupedData:
     """Group parcels of counts by shard. Every shard gets one, so that every file is written."""
-    numbers = counts.sparkSession.range(shards.start, shards.stop)
-    return counts.union(numbers.select("id", F.lit(0), F.lit(b""), F.lit(b""))).groupBy("shard")
+    empty = counts.sparkSession.range(shards.start, shards.stop).select("id", F.lit(0), F.lit(b""), F.lit(b""))
+    return sharding.grouped(sharding.delivered(counts).union(empty), "shard")
 
 
 def _summed_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
@@ -252,8 +264,11 @@ def _summed_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tupl
 def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
     """What single words tell. Each token is a context once: a text's end token stands for its start."""
 
-    def look_up(shard: int, words: np.ndarray) -> dict[str, np.ndarray]:
-        counts = ngram_trie.word_counts(map_sections(f"{model.folder}/words-{shard}"), words)
+    def open_shard(shard: int) -> _LookUp:
+        return partial(look_up, map_sections(_shard_file(model.folder, "words", shard)))
+
+    def look_up(sections: list[np.ndarray], words: np.ndarray) -> dict[str, np.ndarray]:
+        counts = ngram_trie.word_counts(sections, words)
         return {
             "texts": words == END_TOKEN,
             "tokens": np.ones(len(words)),
@@ -263,17 +278,18 @@ def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
         }
 
     columns = ("texts", "tokens", "known", "unigram", "backoff")
-    sums = _sums_per_text(texts, model.words, _BY_WORD, look_up, columns)
+    sums = _sums_per_text(texts, model.words, _BY_WORD, open_shard, columns)
     return sums.withColumns({name: F.col(name).cast("long") for name in ("texts", "tokens", "known")})
 
 
 def _lift_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
-    def look_up(shard: int, keys: np.ndarray) -> dict[str, np.ndarray]:
-        return {"lift": _trie(model, shard).log_lifts(keys, map_sections(f"{model.folder}/weights-{shard}"))}
+    def open_shard(shard: int) -> _LookUp:
+        trie, weights = _trie(model, shard), map_sections(_shard_file(model.folder, "weights", shard))
+        return lambda keys: {"lift": trie.log_lifts(keys, weights)}
 
     def one_pass(number: int) -> DataFrame:
         part = texts.where(F.pmod(F.xxhash64("row_key"), F.lit(TRIGRAM_PASSES)) == number)
-        return _sums_per_text(part, model.trigrams, _BY_LAST_TWO_WORDS, look_up, ("lift",))
+        return _sums_per_text(part, model.trigrams, _BY_LAST_TWO_WORDS, open_shard, ("lift",))
 
     return _in_passes(one_pass)
 
@@ -282,10 +298,10 @@ def _sums_per_text(
     texts: DataFrame,
     sharding: Sharding,
     routing: _Routing,
-    look_up: Callable[[int, np.ndarray], dict[str, np.ndarray]],
+    open_shard: Callable[[int], _LookUp],
     columns: Sequence[str],
 ) -> DataFrame:
-    """Send each token's key to its shard, ``look_up`` the distinct keys there, and sum the answers per text."""
+    """Send each token's key to its shard, look the distinct keys up there, and sum the answers per text."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -294,17 +310,18 @@ def _sums_per_text(
             yield sharding.parcels(routing.hashes_of(keys), key=keys, row_key=row_keys)
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        look_up = open_shard(group[0].as_py())
         for parcels in in_portions(batches):
             keys, key_of_token = routing.distinct(unpack(parcels, "key", routing.key_type))
             row_keys = unpack(parcels, "row_key", np.int64)
             starts = run_starts(row_keys)
-            answers = look_up(group[0].as_py(), keys)
+            answers = look_up(keys)
             sums = {name: np.add.reduceat(answers[name][key_of_token], starts, dtype=float) for name in columns}
             yield pa.record_batch({"row_key": row_keys[starts], **sums})
 
+    questions = sharding.delivered(texts.mapInArrow(ask, sharding.schema("key", "row_key")))
     return (
-        texts.mapInArrow(ask, parcel_schema("key", "row_key"))
-        .groupBy("shard", "salt")
+        sharding.grouped(questions, "shard", "salt")
         .applyInArrow(answer, ", ".join(["row_key long", *(f"{name} double" for name in columns)]))
         .groupBy("row_key")
         .agg(*(F.sum(name).alias(name) for name in columns))

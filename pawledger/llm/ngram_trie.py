@@ -143,6 +143,7 @@ def write_sections(location: str, sections: Sequence[np.ndarray]) -> None:
     header = np.array([len(padded), *(len(array) // 8 for array in padded)], np.uint64)
     file_system, path = _file_system(location)
     attempt = f"{path}.{uuid.uuid4().hex}"
+    file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(attempt) as stream:
         for array in (header, *padded):
             stream.write(array)

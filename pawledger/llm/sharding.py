@@ -2,6 +2,9 @@
 
 A task packs all records of a slice that go to the same shard into one row, a parcel, with one binary column per
 field. Spark shuffles the parcels, and groups them by ``shard`` and ``salt``.
+
+Dealt over very many shards at once, a slice would give parcels of a single record. So parcels then travel in hops:
+first to a range of shards, where they meet those of other tasks and are packed anew for narrower ranges.
 """
 
 from __future__ import annotations
@@ -9,11 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pawledger.llm.batches import byte_strings, run_starts, runs_of_weight, scramble, utf8_bytes
@@ -23,6 +27,10 @@ from pawledger.operators.skew import MAX_HOT_KEYS
 TEXT_BYTES_PER_SHARD = 12 << 20
 PARCEL_BYTES_AT_ONCE = 8 << 20
 
+# The most shards, or ranges of shards, that one hop deals records over.
+FAN_OUT = 1024
+SHARDS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -52,16 +60,49 @@ class Sharding:
             is_hot = hot_shards[nearest] == group
             draws = scramble(fields["row_key"][is_hot]).view(np.int64)
             group[is_hot] += self.shards * (draws % their_salts[nearest[is_hot]])
+        return self._packed(group, fields, self._spans()[0])
+
+    def schema(self, *fields: str) -> str:
+        """The schema of the ``parcels`` with the given fields."""
+        return _schema(fields, self._spans()[0])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The same records after any further hops, each in a parcel for its own shard and salt."""
+        fields = [name for name in parcels.columns if name not in ("shard", "salt", "route")]
+        for span in self._spans()[1:]:
+            met = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+            parcels = met.mapInArrow(partial(self._relayed, fields, span), _schema(fields, span))
+        return parcels
+
+    def grouped(self, parcels: DataFrame, *keys: str) -> GroupedData:
+        """Group ``delivered`` parcels, in more tasks than the session's usual number if the shards call for that."""
+        tasks = math.ceil(self.shards / SHARDS_PER_TASK)
+        if tasks > int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            parcels = parcels.repartition(tasks, *keys)
+        return parcels.groupBy(*keys)
+
+    def _spans(self) -> list[int]:
+        """How many shards share a parcel on each hop."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.shards:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
+    def _packed(self, route: np.ndarray, fields: dict[str, np.ndarray], span: int) -> pa.RecordBatch:
+        """A ``route`` holds a record's shard and salt. It travels with the record until the last hop."""
+        group = route if span == 1 else route % self.shards // span
+        fields = fields if span == 1 else {**fields, "route": route}
         order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
         starts = run_starts(group[order])
         salt, shard = np.divmod(group[order[starts]], self.shards)
         packed = {name: byte_strings(values[order], np.append(starts, len(order))) for name, values in fields.items()}
         return pa.record_batch({"shard": shard, "salt": salt, **packed})
 
-
-def parcel_schema(*fields: str) -> str:
-    """The schema of parcels with the given fields."""
-    return ", ".join(["shard long", "salt long", *(f"{name} binary" for name in fields)])
+    def _relayed(self, names: list[str], span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcels in in_portions(batches):
+            route, raw = unpack(parcels, "route", np.int64), (unpack(parcels, name, np.uint8) for name in names)
+            fields = {name: data.view(f"V{len(data) // len(route)}") for name, data in zip(names, raw)}
+            yield self._packed(route, fields, span)
 
 
 def unpack(parcels: pa.Table, field: str, dtype: type) -> np.ndarray:
@@ -82,3 +123,8 @@ def row_key(docs: DataFrame) -> Column:
     """A number that leads records back to their row: the id or, if ids repeat or are null, a hash of id and text."""
     ambiguous = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
     return (F.col("doc_id").cast("long") if ambiguous.isEmpty() else F.xxhash64("doc_id", "text")).alias("row_key")
+
+
+def _schema(fields: Iterable[str], span: int) -> str:
+    names = fields if span == 1 else [*fields, "route"]
+    return ", ".join(["shard long", "salt long", *(f"{name} binary" for name in names)])

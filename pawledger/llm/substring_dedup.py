@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pawledger.llm import de_bruijn
 from pawledger.llm.batches import text_slices
-from pawledger.llm.sharding import Sharding, parcel_schema, row_key, unpack
+from pawledger.llm.sharding import Sharding, row_key, unpack
 from pawledger.llm.text import SPACES, text_or_empty, words_of
 from pawledger.operators.skew import hot_key_join, measured_join
 from pawledger.storage import checkpoint_and_free
@@ -37,8 +37,9 @@ def remove_repeated_passages(
     it. All occurrences go, the first included. ``labels`` is the size of the graph's alphabet; fewer mean more
     work in verification but the same result.
 
-    A null text is an empty one. Texts shorter than the window stay whole. Repeated rows are copies of each other.
-    Rows may share or lack an id. Other columns are ignored. An empty table gives no rows.
+    A null text is an empty one. Texts shorter than the window stay whole, and very long ones are searched whole.
+    Repeated rows are copies of each other. Rows may share or lack an id. Other columns are ignored. An empty table
+    gives no rows.
     """
     if window < 2 or not 1 <= labels <= de_bruijn.LABELS:
         raise ValueError(f"The window needs two words or more, and the graph 1 to {de_bruijn.LABELS} labels.")
@@ -58,21 +59,22 @@ def _junctions(texts: DataFrame, sharding: Sharding, window: int, labels: int) -
         for batch in text_slices(batches):
             passages = de_bruijn.passages_of(batch["text"], window, labels)
             chosen = de_bruijn.witnesses(passages)
-            parcels = sharding.parcels(passages.shard_hashes[chosen], code=passages.codes[chosen])
-            _, loads = np.unique(passages.shard_hashes % sharding.shards, return_counts=True)
-            yield parcels.append_column("load", pa.array(loads))
+            hashes, codes = passages.shard_hashes[chosen], passages.codes[chosen]
+            # One witness for each shard carries the number of all passages that belong to that shard.
+            shards, loads = np.unique(passages.shard_hashes % sharding.shards, return_counts=True)
+            carriers, load = np.empty(len(shards), np.int64), np.zeros(len(hashes), np.uint32)
+            carriers[np.searchsorted(shards, hashes % sharding.shards)] = np.arange(len(hashes))
+            load[carriers] = loads
+            yield sharding.parcels(hashes, code=codes, load=load)
 
     def find(group: tuple, parcels: pa.Table) -> pa.Table:
         found = de_bruijn.junction_passages(unpack(parcels, "code", np.uint64))
         packed = {name: [values.tobytes()] for name, values in zip(("code", "opens", "closes"), found)}
-        return pa.table({"shard": [group[0]], "load": [int(parcels["load"].to_numpy().sum())], **packed})
+        return pa.table({"shard": [group[0]], "load": [int(unpack(parcels, "load", np.uint32).sum())], **packed})
 
-    return (
-        texts.select("text")
-        .mapInArrow(witnesses, f"{parcel_schema('code')}, load long")
-        .groupBy("shard")
-        .applyInArrow(find, "shard long, load long, code binary, opens binary, closes binary")
-    )
+    parcels = sharding.delivered(texts.select("text").mapInArrow(witnesses, sharding.schema("code", "load")))
+    by_shard = sharding.grouped(parcels, "shard")
+    return by_shard.applyInArrow(find, "shard long, load long, code binary, opens binary, closes binary")
 
 
 def _junction_visits(texts: DataFrame, junctions: DataFrame, sharding: Sharding, window: int, labels: int) -> DataFrame:
@@ -102,9 +104,9 @@ def _junction_visits(texts: DataFrame, junctions: DataFrame, sharding: Sharding,
     hot = F.create_map(*(F.lit(number).cast("long") for entry in sharding.hot for number in entry))
     salts = F.coalesce(hot.cast("map<long,long>")[F.col("shard")], F.lit(1))
     copies = junctions.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    parcels = sharding.delivered(texts.mapInArrow(locate, sharding.schema("code", "row_key", "position")))
     return (
-        texts.mapInArrow(locate, parcel_schema("code", "row_key", "position"))
-        .groupBy("shard", "salt")
+        sharding.grouped(parcels, "shard", "salt")
         .cogroup(copies.groupBy("shard", "salt"))
         .applyInArrow(visits, "row_key long, position int, path long, closes boolean")
     )

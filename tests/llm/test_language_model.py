@@ -130,6 +130,13 @@ def test_a_hot_shard_is_split_without_changing_scores(model, docs_of, scores):
     assert_same_rows(rows_of(score_texts(docs_of(SCORED), unsalted)), scores)
 
 
+def test_parcels_that_travel_in_hops_give_the_same_scores(docs_of, model, monkeypatch, tmp_path):
+    direct = rows_of(score_texts(docs_of(TRAINING[:20]), model))
+    monkeypatch.setattr("pawledger.llm.sharding.FAN_OUT", 3)
+    relayed = train_model(docs_of(TRAINING), str(tmp_path), min_shards=9)
+    assert_same_rows(rows_of(score_texts(docs_of(TRAINING[:20]), relayed)), direct)
+
+
 def test_a_model_can_be_opened_again_but_not_overwritten(spark, model, no_docs):
     assert load_model(spark, model.folder) == model
     with pytest.raises(FileExistsError):

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pawledger.llm.sharding import Sharding
+from pawledger.llm.sharding import FAN_OUT, Sharding
 
 SHARDS = 9
 
@@ -29,6 +29,23 @@ def test_each_record_reaches_its_shard_once_and_only_hot_shards_are_salted(hot):
     assert {(shard, salt) for _, shard, salt in records} == wanted
 
 
+def test_parcels_stay_large_with_millions_of_shards_and_reach_their_own(spark):
+    sharding = Sharding(2_000_000, ((5, 3),))
+    hashes = np.random.default_rng(2).integers(0, 2**64, 20_000, np.uint64)
+    hashes[::3] = 5
+    parcels = sharding.parcels(hashes, row_key=np.arange(len(hashes)), odd=(hashes % 2).astype(np.uint8))
+    assert len(parcels) == 2 and len(Sharding(1_000_000).parcels(hashes, key=hashes)) <= FAN_OUT
+
+    sent = spark.createDataFrame(parcels.to_pylist(), sharding.schema("row_key", "odd"))
+    records = sorted(
+        (number, parcel.shard, odd, parcel.salt)
+        for parcel in sharding.delivered(sent).collect()
+        for number, odd in zip(np.frombuffer(parcel.row_key, np.int64), parcel.odd, strict=True)
+    )
+    assert [record[:3] for record in records] == [(n, key % 2_000_000, key % 2) for n, key in enumerate(hashes)]
+    assert {(shard, salt) for _, shard, _, salt in records if salt} == {(5, 1), (5, 2)}
+
+
 def test_a_key_with_a_third_of_all_records_is_split_into_groups_of_the_usual_size(spark):
     hashes = np.random.default_rng(1).integers(0, 2**64, 9000, np.uint64)
     hashes[::3] = 5

@@ -38,6 +38,14 @@ def test_a_branching_graph_matches_plain_python_even_if_labels_collide(docs_of,
     assert found == plain_removal(list(enumerate(texts)), window)
 
 
+def test_parcels_that_travel_in_hops_remove_the_same_words(docs_of, monkeypatch):
+    draw = random.Random(5)
+    docs = docs_of([" ".join(draw.choices("abcd", k=60)) for _ in range(20)])
+    direct = removal(docs, 6, min_shards=7)
+    monkeypatch.setattr("pawledger.llm.sharding.FAN_OUT", 3)
+    assert removal(docs, 6, min_shards=7) == direct
+
+
 def test_spans_are_merged_and_the_rest_keeps_its_spacing(docs_of):
     texts = [" x\ta b c\nd e f  y\nz a b c", "a  b c", "d e f q", "A b c d", "a b"]
     assert rows_of(remove_repeated_passages(docs_of(texts), 3), "doc_id", "removed_spans", "kept_text") == [

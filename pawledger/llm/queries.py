@@ -66,9 +66,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    Fold 0 is scanned first, as an earlier revision of the corpus. The scan of all documents then skips its blobs.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     ledger = SecretLedger(spark, scratch_folder(spark, "ledger"))
-    scanned = ledger.scan(read_documents(spark, data_dir).select("doc_id", "text"))
+    ledger.scan(docs.where(_in_fold(0)))
+    scanned = ledger.scan(docs)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

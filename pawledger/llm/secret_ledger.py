@@ -73,7 +73,8 @@ class SecretLedger:
 
         A finding has a kind, a start and an exclusive end, in code points from 0. Findings are ordered by start,
         then by rule. The other columns, such as a path and a revision, may be null or repeat; they pass through
-        unless named like an added one. A null text is an empty blob. An empty table gives no rows.
+        unless named like an added one. A null text is an empty blob, and a very long one is scanned whole. An empty
+        table gives no rows.
         """
         storage.claim(self.spark, self.folder)
         text = text_or_empty("row.text")

@@ -19,27 +19,42 @@ from pawledger.storage import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, under 50 words, mostly repeats, or unlike every language of the corpus."""
+    """Drop texts that are null, under 50 words, mostly repeats, or unlike the prose of a language.
+
+    Each row is judged by its whole text, however long, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs, fit_references(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the smallest id. Null equals empty, and a null id comes last."""
+    """Keep one row of each text, the one with the smallest id. Null equals empty, and a null id comes last.
+
+    Of repeated rows one stays. Very long texts are compared to their last byte.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% shared five-word shingles, and all texts without words."""
+    """Keep the smallest id of each group linked by 80% shared five-word shingles, and all texts without words.
+
+    Repeated rows stay or go together. Very long texts are compared on all their shingles.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 5, 2, 1, 5, ... Texts without words go."""
+    """Take each document up to three times, so that the sources weigh 5, 2, 1, 5, ... Texts without words go.
+
+    Repeated rows are each taken equally often. A very long text is taken whole or not at all.
+    """
     return mixed_corpus(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its piece ids, checked by decoding them. A null text has no ids."""
+    """Replace each row's text by its piece ids, checked by decoding them. A null text has no ids.
+
+    Every row gives one row, repeated or not, and a very long text is encoded whole.
+    """
     return encode_and_verify(docs, load_vocabulary())
 
 

@@ -43,11 +43,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: MixRecipe = MixReci
     """Add each row's ``size`` in words, ``source_size``, its source's ``target``, ``copies`` and words ``taken``.
 
     ``weights`` has one ``source`` and ``weight`` per row. What a source cannot supply of its share goes to the
-    others, again by weight. A source's taken words miss its target by at most half a document.
+    others, again by weight. A source's taken words miss its target by at most half of what one draw stands for.
 
-    The draw depends on nothing but seed, id and text, so reruns agree and repeated rows are drawn as one. Null
-    is a source like any other. Null or empty texts and sources without a weight get no copies. Other columns
-    pass through, unless named like an added one. An empty table gives no rows.
+    The draw depends on nothing but seed, id and text, so reruns agree. It stands for one document, however long, or
+    for all repeats of a row together. Null is a source like any other. Null or empty texts and sources without a weight
+    get no copies. Other columns pass through, unless named like an added one. An empty table gives no rows.
     """
     mixed = _with_copies(docs, weights, recipe).withColumn("taken", F.col("copies") * F.col("size"))
     return unpacked(mixed, "size", "source_size", "target", "copies", "taken")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,22 @@ def test_targets_stop_at_three_copies_and_are_met_within_half_a_document(mixed):
     assert all(abs(taken - target) <= LARGEST / 2 for _, _, target, taken, _, _ in sources)
 
 
+def test_the_sample_is_that_of_sorting_by_pareto_rank_also_with_repeated_rows(docs):
+    docs = docs.unionAll(docs.where("doc_id % 50 = 0").withColumn("n", F.explode(F.lit(list(range(30))))).drop("n"))
+    mixed = mix_sources(docs, repeating_weights(docs, (5, 2, 1)))
+    rows = mixed.withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text")).groupBy(*mixed.columns, "draw").count()
+
+    def rank(row) -> float:
+        uniform = ((row.draw % 2**64 >> 12) + 0.5) / 2**52
+        return uniform / (1 - uniform) / math.log2(row.size + 2)
+
+    passed = Counter()
+    for row in sorted(rows.collect(), key=rank):
+        (whole_copies, sample_size), drawn = divmod(row.target, row.source_size), row.size * row["count"]
+        assert row.copies == whole_copies + (passed[row.source] + drawn / 2 <= sample_size)
+        passed[row.source] += drawn
+
+
 def test_resharing_can_fill_a_further_source(spark, table_of):
     docs = table_of(
         [(1, "w " * 10, "en", "a"), (2, "w " * 120, "en", "b"), (3, "w " * 870, "en", "c"), (4, "", "en", "d")]

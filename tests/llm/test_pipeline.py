@@ -3,11 +3,12 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from pawledger.llm.tokenizer import decode, load_vocabulary
-from tests.llm.corpora import edited, prose
-from tests.support.compare import rows_of
+from tests.llm.corpora import ODD_ROWS, edited, prose, words
+from tests.support.compare import assert_same_rows, rows_of, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -25,9 +26,36 @@ def test_every_stage_takes_effect(spark, table_of, tmp_path):
     assert Counter(source for *_, source in found) == {"a": 30, "b": 12, "c": 6}
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, no_docs, name):
-    result = STAGES[name](spark, odd_docs, "")
-    assert result.collect()
-    assert name == "sentencepiece" or result.dtypes == odd_docs.dtypes
-    assert STAGES[name](spark, no_docs, "").isEmpty()
+def odd_rows_after(stage: str, docs: DataFrame) -> list[tuple]:
+    result = STAGES[stage](docs.sparkSession, docs, "")
+    assert result.dtypes == docs.dtypes
+    rows = tuples(result)
+    assert {cell for row in rows for cell in row[4:]} == {"own"}
+    return [row[:4] for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("quality_rules", {0, 1, 2, 9, 10, 12, 13}), ("exact_dedup", {1, 4, 6, 9}), ("near_dedup", {6})],
+)
+def test_a_filter_drops_just_the_odd_rows_that_it_should(odd_docs, stage, dropped):
+    kept = [row for number, row in enumerate(ODD_ROWS) if number not in dropped]
+    assert_same_rows(odd_rows_after(stage, odd_docs), kept)
+
+
+def test_the_mix_of_odd_rows_fills_the_small_sources(odd_docs):
+    taken = Counter(odd_rows_after("source_mix", odd_docs))
+    small = Counter(row for row in ODD_ROWS * 3 if words(row[1]) and row[3] != "books")
+    assert {row: count for row, count in taken.items() if row[3] != "books"} == small
+    assert taken[ODD_ROWS[11]] == 1 and taken - small <= Counter(ODD_ROWS)
+
+
+def test_odd_rows_decode_to_their_texts(odd_docs):
+    encoded = STAGES["sentencepiece"](odd_docs.sparkSession, odd_docs, "")
+    decoded = rows_of(decode(encoded, load_vocabulary()), "doc_id", "text")
+    assert_same_rows([(doc_id, text or "") for doc_id, text in decoded], [(row[0], row[1] or "") for row in ODD_ROWS])
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_an_empty_table_stays_empty(spark, no_docs, stage):
+    assert STAGES[stage](spark, no_docs, "").isEmpty()

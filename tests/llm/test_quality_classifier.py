@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import Counter
 
 import pytest
 
 from pawledger.llm.quality_classifier import Condition, RuleEnsemble, fit_rule_ensemble
-from tests.llm.corpora import ODD_ROWS, prose
-from tests.support.compare import rows_of
+from pawledger.llm.text_statistics import CHARACTER_CLASSES
+from tests.llm.corpora import ODD_ROWS, prose, words
+from tests.llm.test_quality_rules import plain_counts
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import assert_plan_scales
 
 
@@ -20,6 +24,36 @@ def example(seed: int) -> tuple[str, int]:
 TEXTS, LABELS = zip(*map(example, range(300)))
 
 
+def plain_class(character: str) -> str:
+    category = unicodedata.category(character)
+    if character in " \t\n\x0b\x0c\r":
+        return "space"
+    if character in ".,;:?'\"()¿。，、" or category in ("Pd", "Pi", "Pf"):
+        return "punctuation"
+    classes = {"Ll": "lower", "Lu": "upper", "Lt": "upper", "L": "caseless", "M": "caseless", "N": "digit"}
+    return classes.get(category) or classes.get(category[0], "other")
+
+
+def plain_features(text: str) -> dict[str, float]:
+    n_words, word_chars, symbols, duplicate_lines, repeat_words, _ = plain_counts(text)
+    lines, classes = sum(bool(words(line)) for line in text.split("\n")), Counter(map(plain_class, text))
+    return {
+        "words": n_words,
+        "word_length": word_chars / max(n_words, 1),
+        "words_per_line": n_words / max(lines, 1),
+        "repeat_word_share": repeat_words / max(n_words, 1),
+        "duplicate_line_share": duplicate_lines / max(lines, 1),
+        "symbols_per_word": symbols / max(n_words, 1),
+        **{f"{name}_share": classes[name] / max(len(text), 1) for name in CHARACTER_CLASSES},
+    }
+
+
+def plain_score(model: RuleEnsemble, text: str | None) -> float:
+    features = plain_features(text or "")
+    holding = [rule for rule in model.weights if all((features[name] > limit) == above for name, above, limit in rule)]
+    return 1 / (1 + math.exp(-model.intercept - sum(model.weights[rule] for rule in holding)))
+
+
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, label int")
 
@@ -56,6 +90,26 @@ def test_rules_compile_to_their_weights(docs_of):
     assert str(model).splitlines() == ["-1.000", "+2.000 if words > 2", "-0.500 if words <= 3 and digit_share > 0"]
 
 
+def test_a_fitted_model_scores_usual_and_odd_rows_as_plain_python_does(model, docs_of, odd_docs):
+    for docs, rows in ((docs_of(TEXTS), list(enumerate(TEXTS))), (odd_docs, ODD_ROWS)):
+        wanted = [(doc_id, plain_score(model, text)) for doc_id, text, *_ in rows]
+        assert_same_rows(rows_of(model.score(docs), "doc_id", "score"), wanted)
+
+
+def test_every_feature_matches_plain_python(docs_of):
+    text = "Über 3 #字 a b c,\n\na b c,\na b c,\n😀 (x) | y"
+    pinned = {
+        (Condition(name, True, value - 1e-9), Condition(name, False, value + 1e-9)): 0.1
+        for name, value in plain_features(text).items()
+    }
+    assert RuleEnsemble(-0.1 * len(pinned), pinned).score(docs_of([text])).first().score == pytest.approx(0.5)
+
+
+def test_an_id_with_both_labels_counts_once_as_bad(spark, docs_of):
+    model = fit_rule_ensemble(docs_of(TEXTS[:1]), labels_of(spark, [(0, 1), (0, 0)]))
+    assert model == RuleEnsemble(math.log(1 / 2), {})
+
+
 def test_odd_rows_with_one_class_give_its_smoothed_share(spark, odd_docs):
     model = fit_rule_ensemble(odd_docs, labels_of(spark, [(1, 1), (4, 1), (4, 1), (5, None), (None, 0), (99, 0)]))
     assert rows_of(model.score(odd_docs), "score", "features") == [(pytest.approx(3 / 4), "own")] * len(ODD_ROWS)

@@ -1,5 +1,6 @@
 """Medical and operational reporting for animal shelters, on Apache Spark."""
 
+from pawledger.adhoc.console import SqlConsole
 from pawledger.operators.months import MonthRange
 from pawledger.plans.backfill import backfill
 from pawledger.plans.monthly_run import run_all
@@ -8,4 +9,4 @@ from pawledger.rules import Rules
 from pawledger.session import build_session
 from pawledger.sources.shelter import Shelter
 
-__all__ = ["MonthRange", "Rules", "Shelter", "backfill", "build_session", "run_all", "run_report"]
+__all__ = ["MonthRange", "Rules", "Shelter", "SqlConsole", "backfill", "build_session", "run_all", "run_report"]

@@ -55,6 +55,11 @@ def test_a_new_question_gets_the_reports_age_groups_without_python(console):
     assert "Python" not in plan_of(answer)
 
 
+def test_a_question_can_group_by_a_rule(console):
+    answer = console.ask("SELECT age_group(species, birth_date, exam_date), count(*) FROM infection_cases GROUP BY 1")
+    assert [group for group, _ in rows_of(answer)] == ["Adult", "Kitten", "Puppy"]
+
+
 def test_every_cohort_has_the_columns_of_its_query(console, awkward_dir):
     for name in COHORTS:
         columns = console.ask("SELECT * FROM IDENTIFIER(:cohort)", {"cohort": name}).columns

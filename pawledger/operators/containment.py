@@ -40,7 +40,7 @@ def totals_within(windows: DataFrame, events: DataFrame, key: str, window_id: st
     weighed = in_blocks(events, day - first, 0).groupBy(*block, "start").agg(*(F.sum(w).alias(w) for w in weights))
     is_window = F.col(window_id).isNotNull()
     return (
-        Timeline(block, [F.desc("start"), F.asc_nulls_last(window_id)])
+        Timeline(block, [F.desc("start"), F.asc_nulls_last(window_id)], [F.to_date("start")])
         .running(
             stack(asking, weighed).fillna(0, list(weights)),
             is_window,

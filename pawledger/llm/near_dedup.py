@@ -198,13 +198,17 @@ def _sociable(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            (sets, sizes), component = scheme.hashed_sets(batch["text"]), batch["component"].to_numpy()
+            sets, sizes = scheme.hashed_sets(batch["text"])
             hashed = np.array([len(own) for own in sets])
-            columns = {"component": component, "hidden": sizes - hashed}
-            repeated = {name: np.repeat(values, hashed) for name, values in columns.items()}
-            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), **repeated})
-
-    nodes = materialize(nodes.select("node", "component", "n_shingles", "text"), "crowd")
+            of_text = {"component": batch["component"].to_numpy(), "hidden": sizes - hashed}
+            repeated = {name: np.repeat(values, hashed) for name, values in of_text.items()}
+            found = pa.table({"shingle": np.concatenate(sets).view(np.int64), **repeated})
+            # The near copies in a component share most of their shingles, which leave the task only once.
+            distinct = found.group_by(["shingle", "component"], use_threads=False).aggregate([("hidden", "max")])
+            yield from distinct.rename_columns({"hidden_max": "hidden"}).select(found.column_names).to_batches()
+
+    together = nodes.select("node", "component", "n_shingles", "text").sortWithinPartitions("component")
+    nodes = materialize(together, "crowd")
     held = nodes.mapInArrow(shingles, "shingle long, component long, hidden long")
     held = checkpoint_and_free(held.groupBy("shingle", "component").agg(F.max("hidden").alias("hidden")))
     alone = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("holders"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pawledger.llm.batches import byte_strings, text_slices, utf8_bytes
 from pawledger.llm.hamming_join import BOTH, LEFT, RIGHT, confirmed_links
 from pawledger.llm.minhash import MinHashScheme
+from pawledger.llm.sharding import Sharding, unpack
 from pawledger.llm.text import packed, text_or_empty, unpacked
 from pawledger.operators.bloom import BloomFilter
 from pawledger.operators.graph import connected_components
@@ -190,40 +191,46 @@ def _with_traits(members: DataFrame, candidates: DataFrame, scheme: MinHashSchem
 def _sociable(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Those of some nodes that may be similar to one in another component, and whether each ``is_aloof``.
 
-    Say that at most s of a text's shingles occur in other components, and u do not. Its similarity to a text that has v
-    such shingles is at most s / (s + u + v). It is aloof if that misses the threshold for v = u. Two aloof texts are
-    never similar, since for one of them v is at least u. Shingles are counted by their hashes, and those that
-    are ``hidden`` behind an equal hash in their own text are taken for shared, so a collision can only raise s.
+    Say that at least u of a text's shingles occur in no other component, which leaves s. Its similarity to a text that
+    has v such shingles is at most s / (s + u + v). It is aloof if that misses the threshold for v = u. Two aloof texts
+    are never similar, since for one of them v is at least u. For u, those are counted that all of a component have.
     """
+    nodes = materialize(nodes.select("node", "component", "n_shingles", "text"), "crowd")
+    everyone = nodes.groupBy("component").agg(F.count("*").alias("holders"))
+    own = _own_shingles(nodes, scheme).join(everyone, ["component", "holders"])
+    size, unshared = F.col("n_shingles"), F.coalesce("own", F.lit(0))
+    return (
+        measured_join(nodes.drop("text"), own, ["component"], "left")
+        .where(100 * (size - unshared) >= scheme.min_percent * size)
+        .select("node", (100 * (size - unshared) < scheme.min_percent * (size + unshared)).alias("is_aloof"))
+    )
+
+
+def _own_shingles(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """How many shingles are a component's ``own``, by the number of their ``holders``. Collisions only lower that."""
+    sharding, merges = Sharding.for_texts(nodes, at_least=1), {"least": "min", "greatest": "max", "holders": "sum"}
+
+    def by_shingle(records: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        merged = pa.table(records).group_by("shingle", use_threads=False).aggregate(list(merges.items()))
+        return {name.partition("_")[0]: merged[name].to_numpy() for name in merged.column_names}
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets, sizes = scheme.hashed_sets(batch["text"])
-            hashed = np.array([len(own) for own in sets])
-            of_text = {"component": batch["component"].to_numpy(), "hidden": sizes - hashed}
-            repeated = {name: np.repeat(values, hashed) for name, values in of_text.items()}
-            found = pa.table({"shingle": np.concatenate(sets).view(np.int64), **repeated})
-            # The near copies in a component share most of their shingles, which leave the task only once.
-            distinct = found.group_by(["shingle", "component"], use_threads=False).aggregate([("hidden", "max")])
-            yield from distinct.rename_columns({"hidden_max": "hidden"}).select(found.column_names).to_batches()
-
-    together = nodes.select("node", "component", "n_shingles", "text").sortWithinPartitions("component")
-    nodes = materialize(together, "crowd")
-    held = nodes.mapInArrow(shingles, "shingle long, component long, hidden long")
-    held = checkpoint_and_free(held.groupBy("shingle", "component").agg(F.max("hidden").alias("hidden")))
-    alone = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("holders"))
-    most_shared = (
-        held.select("component", "hidden", F.lit(1).alias("change"))
-        .unionByName(alone.where("holders = 1").select("component", F.lit(-1).alias("change")), True)
-        .groupBy("component")
-        .agg((F.sum("change") + F.max("hidden")).alias("shared"))
-    )
-    size, shared = F.col("n_shingles"), F.least("shared", "n_shingles")
-    return (
-        measured_join(nodes.drop("text"), most_shared, ["component"])
-        .where(100 * shared >= scheme.min_percent * size)
-        .select("node", (100 * shared < scheme.min_percent * (2 * size - shared)).alias("is_aloof"))
-    )
+            sets, _ = scheme.hashed_sets(batch["text"])
+            holder = np.repeat(batch["component"].to_numpy(), [len(own) for own in sets])
+            held = {"least": holder, "greatest": holder, "holders": np.ones_like(holder)}
+            records = by_shingle({"shingle": np.concatenate(sets), **held})
+            yield sharding.parcels(records["shingle"], **records)
+
+    def count_own(parcels: pa.Table) -> pa.Table:
+        records = by_shingle({name: unpack(parcels, name, np.int64) for name in ("shingle", *merges)})
+        own = pa.table({"component": records["least"], "holders": records["holders"]})
+        alike = own.filter(records["least"] == records["greatest"]).group_by(own.column_names, use_threads=False)
+        return alike.aggregate([([], "count_all")])
+
+    parcels = sharding.delivered(nodes.mapInArrow(shingles, sharding.schema("shingle", *merges)))
+    counts = sharding.grouped(parcels, "shard").applyInArrow(count_own, "component long, holders long, count_all long")
+    return counts.groupBy("component", "holders").agg(F.sum("count_all").alias("own"))
 
 
 def _seats_across_components(members: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 A source's target is first met with whole copies of all its documents. What remains is a sample of fixed size,
 counted in words: documents are ranked by random odds divided by their inclusion odds, and taken in that order
-until the sample is full. The outcome is one cutoff rank per source, so texts are never sorted. Only the totals of
-the sources, one row each, meet in a single task.
+until the sample is full. The outcome is one cutoff rank per source, so texts are never sorted. The sources are
+sorted in ranges, never in one task, so they may be as many as the domains of a crawl.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from pawledger.llm.text import packed, text_or_empty, unpacked, words_of
 from pawledger.operators.skew import measured_join, null_safe_join
+from pawledger.operators.timeline import Running, Timeline
 from pawledger.storage import materialize
 
 LEAST_ODDS = 1e-12
 
+# Weights are scaled to below 1 and summed as decimals, so that a target does not depend on the order of the sum.
+EXACT_WEIGHT = "decimal(28,27)"
+
 
 def favour_longer(row: Column, size: Column) -> Column:
     """Inclusion odds that rise slowly with a document's words, so that stubs are the first to be left out."""
@@ -60,9 +65,10 @@ def mixed_corpus(docs: DataFrame, weights: DataFrame, recipe: MixRecipe = MixRec
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that run through ``cycle`` again and again, over the sources in code point order with null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[position % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    in_order = Timeline([], [F.asc_nulls_last("source")])
+    numbered = in_order.running(docs.select("source").distinct(), number=Running.total(F.lit(1)))
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("number") - 1) % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _with_copies(docs: DataFrame, weights: DataFrame, recipe: MixRecipe) -> DataFrame:
@@ -71,7 +77,7 @@ def _with_copies(docs: DataFrame, weights: DataFrame, recipe: MixRecipe) -> Data
     rows = rows.withColumn("rank", _pareto_rank(recipe.inclusion_odds(F.col("row"), F.col("size")), recipe.seed))
 
     ranks = materialize(rows.drop("row"), "ranks")
-    targets = materialize(_targets(ranks, weights, recipe.total_share, recipe.max_copies), "targets")
+    targets = _targets(ranks, weights, recipe.total_share, recipe.max_copies)
     plan = null_safe_join(targets, _cutoffs(ranks, targets), ["source"], "left")
 
     sampled = F.when(F.col("rank") < F.col("cutoff"), 1).otherwise(0)
@@ -92,23 +98,32 @@ def _targets(ranks: DataFrame, weights: DataFrame, total_share: float, max_copie
     sources = null_safe_join(totals, weights.select("source", "weight"), ["source"], "left").withColumns(
         {"weight": F.greatest(F.col("weight").cast("double"), F.lit(0.0)), "most": F.col("source_size") * max_copies}
     )
-    # Suppose that just the sources before this one are full, and share the rest by weight. No such guess gives
-    # more words per unit of weight than the truth, and one of them is the truth.
-    filling = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) * total_share - _sum_before("most", filling)
-    weight_left = F.sum("weight").over(everything) - _sum_before("weight", filling)
-    guesses = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
+    sources = materialize(sources, "sources")
+    target = F.least("most", _words_per_weight(sources, total_share) * F.col("weight"))
     whole_copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     return (
-        guesses.select("source", "source_size", "documents", F.least("most", level * F.col("weight")).alias("target"))
+        sources.select("source", "source_size", "documents", target.alias("target"))
         .withColumn("whole_copies", whole_copies)
         .withColumn("sample_size", F.col("target") - F.col("whole_copies") * F.col("source_size"))
     )
 
 
+def _words_per_weight(sources: DataFrame, total_share: float) -> float:
+    """The words that a unit of ``weight`` gets in every source that is not yet at its ``most``."""
+    words, most, heaviest = sources.agg(F.sum("source_size"), F.sum("most"), F.max("weight")).first()
+    if not heaviest:
+        return 0.0
+    unit = 2.0 ** math.frexp(heaviest)[1]
+    # Suppose that just the sources that fill up before this one are full, and share the rest by weight. No such guess
+    # gives more words per unit of weight than the truth, and one of them is the truth.
+    last_full_first = Timeline([], [F.try_divide("most", "weight").desc_nulls_first(), "source"])
+    guesses = last_full_first.running(
+        sources, most_left=Running.total("most"), units_left=Running.total((F.col("weight") / unit).cast(EXACT_WEIGHT))
+    )
+    words_left = words * total_share - (most - F.col("most_left"))
+    return guesses.agg(F.max(F.try_divide(words_left, F.col("units_left").cast("double") * unit))).first()[0]
+
+
 def _cutoffs(ranks: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source, the rank below which the documents come nearest to its sample size.
 

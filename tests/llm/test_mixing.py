@@ -72,6 +72,34 @@ def test_resharing_can_fill_a_further_source(spark, table_of):
     assert rows_of(mix_sources(docs, weights), "source", "target") == [("a", 30), ("b", 360), ("c", 610), ("d", 0)]
 
 
+def test_thousands_of_sources_get_the_targets_of_resharing_step_by_step(spark):
+    cycle, sizes = (0.7, 0.1, 1e-3), [1 + number * number % 97 for number in range(3000)]
+    docs = spark.createDataFrame(
+        [(number, "w " * size, f"{number:04}.example") for number, size in enumerate(sizes)],
+        "doc_id long, text string, source string",
+    )
+    weights, full = [cycle[number % len(cycle)] for number in range(len(sizes))], set()
+    while True:
+        words_left = sum(sizes) - sum(3 * sizes[number] for number in full)
+        level = words_left / sum(weight for number, weight in enumerate(weights) if number not in full)
+        above = {number for number, size in enumerate(sizes) if level * weights[number] > 3 * size}
+        if above == full:
+            break
+        full = above
+
+    def targets(docs) -> list[float]:
+        return [row.target for row in mix_sources(docs, repeating_weights(docs, cycle)).sort("doc_id").collect()]
+
+    found = targets(docs)
+    assert full and found == pytest.approx([min(3 * size, level * weight) for size, weight in zip(sizes, weights)])
+    assert targets(docs.repartition(3)) == found
+    assert "SinglePartition" not in repeating_weights(docs, cycle)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nothing_is_taken_if_no_source_has_a_weight(docs):
+    assert rows_of(mix_sources(docs, repeating_weights(docs, (0,))).select("target", "taken").distinct()) == [(0, 0)]
+
+
 def test_the_corpus_holds_the_same_copies_in_any_partitioning(docs, mixed):
     corpus = mixed_corpus(docs.repartition(5), repeating_weights(docs, (5, 2, 1)))
     assert rows_of(corpus.groupBy("doc_id").count()) == rows_of(mixed.where("copies > 0"), "doc_id", "copies")

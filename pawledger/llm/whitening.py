@@ -2,21 +2,25 @@
 
 Tasks sum up the vectors, and then the products of the centred vectors. Only those sums are shuffled, and their size
 depends on the dimension alone. The covariance is split into components by QDWH, and the projection is broadcast.
+
+A vector is usable if it has entries and all of them are finite numbers.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.llm.qdwh import EPSILON, symmetric_eigen
 from pawledger.llm.text import packed, unpacked
+from pawledger.storage import materialize
 
 # Bounds the covariance that the driver decomposes, and the projection that it broadcasts, at 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -55,7 +59,7 @@ class Whitening:
     def apply(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
         """Add ``whitened``, with one entry per component, to any rows; they need not be the fitted ones.
 
-        It is null where the vector is not ``usable`` or has another length. Rows are projected one by one, without
+        It is null where the vector is not usable or has another length. Rows are projected one by one, without
         a shuffle, so they may repeat or lack an id. Other columns pass through, unless named like the added one.
         """
         context = rows.sparkSession.sparkContext
@@ -86,7 +90,7 @@ def fit_whitening(rows: DataFrame, components: int | None = None, column: str =
 
 
 def moments_of(rows: DataFrame, column: str = "embedding") -> Moments:
-    """The moments of the ``usable`` vectors of the commonest length, or the greatest of equally common lengths.
+    """The moments of the usable vectors of the commonest length, or the greatest of equally common lengths.
 
     A repeated row counts each time. More than ``MAX_DIMENSIONS`` dimensions are an error.
     """
@@ -111,24 +115,32 @@ def moments_of(rows: DataFrame, column: str = "embedding") -> Moments:
     return Moments(count, mean + drift, (covariance + covariance.T) / 2)
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector has entries, all of them finite numbers."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry) <= LARGEST_ENTRY)
-    return F.coalesce((F.size(vector) > 0) & is_finite, F.lit(False))
-
-
 def _count_and_mean(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    vectors = vectors.where(usable(F.col("vector")))
-    commonest = vectors.groupBy(F.size("vector").alias("size")).count().agg(F.max(F.struct("count", "size"))).first()[0]
-    count, size = commonest or (0, 0)
+    """One scan sums up the vectors of every length. Only the sums of the commonest length are then fetched."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = Counter(), Counter()
+        for batch in batches:
+            for size in pc.unique(pc.list_value_length(batch["vector"])).drop_null().to_pylist():
+                matrix = _matrix(batch["vector"], size)[1]
+                counts[size] += len(matrix)
+                sums[size] += matrix.sum(axis=0) if size <= MAX_DIMENSIONS else np.zeros(1)
+        for size, count in (+counts).items():
+            cells = np.arange(len(sums[size]))
+            same = {"size": np.full_like(cells, size), "count": np.full_like(cells, count)}
+            yield pa.record_batch({**same, "cell": cells, "part": sums[size]})
+
+    parts = vectors.mapInArrow(tally, "size long, count long, cell long, part double").groupBy("size", "cell")
+    totals = materialize(parts.agg(F.sum("count").alias("count"), F.sum("part").alias("total")), "vector-sums")
+    count, size = totals.agg(F.max(F.struct("count", "size"))).first()[0] or (0, 0)
     if size > MAX_DIMENSIONS:
         raise ValueError(f"The vectors have {size} dimensions; at most {MAX_DIMENSIONS} can be whitened.")
-    entries = vectors.where(F.size("vector") == size).select(F.posexplode("vector"))
-    return count, np.array([mean for _, mean in sorted(entries.groupBy("pos").avg("col").collect())])
+    sums = totals.where(F.col("size") == size).select("cell", "total").collect()
+    return count, np.array([total / count for _, total in sorted(sums)])
 
 
 def _matrix(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors are ``usable`` and of the given size, and those as the rows of a matrix."""
+    """Which vectors are usable and of the given size, and those as the rows of a matrix."""
     fits = (pc.list_value_length(vectors).fill_null(0).to_numpy() == size) & (size > 0)
     matrix = vectors.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(fits.sum(), size)
     is_finite = (np.abs(matrix) <= LARGEST_ENTRY).all(axis=1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.columns import named
 from pawledger.operators.groups import stack
+from pawledger.operators.skew import with_looked_up
 from pawledger.operators.timeline import Running, Timeline
 
 
@@ -40,7 +41,7 @@ class AsOf:
     def join(self, probes: DataFrame, probe_time: str, **values: Column) -> DataFrame:
         """Every row of ``probes`` with the values in force at its time; null where there are none."""
         instant = [*self.keys, probe_time]
-        return probes.join(self.for_distinct(probes.select(*instant), probe_time, **values), instant, "left")
+        return with_looked_up(probes, self.for_distinct(probes.select(*instant), probe_time, **values), instant)
 
     def for_distinct(self, probes: DataFrame, probe_time: str, **values: Column) -> DataFrame:
         """The distinct probes that have a time, with their values. This saves ``join``'s last step."""

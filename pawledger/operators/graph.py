@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.groups import stack
-from pawledger.operators.skew import Prepartitioned, measured_join
+from pawledger.operators.skew import Prepartitioned, hot_key_join, measured_join
 from pawledger.storage import materialize, scratch_folder
 
 ROWS_PER_PARTITION = 2_000_000
@@ -25,18 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. In every step each node joins the least of itself and its neighbours,
     and the graph shrinks to the groups so formed. That ends stars and cliques at once. After a step that fails to
     halve the links, nodes are compared by hash instead (randomised contraction, after Bögeholz, Brand and Todor,
-    2020), so even a long chain takes only logarithmically many steps.
+    2020), so even a long chain takes only logarithmically many steps. The links of a star's centre and the nodes of
+    a giant group are dealt over many tasks.
     """
     links = _distinct_links(edges.toDF("one", "other"))
     mergers, sizes = [], [math.inf, links.count()]
     while not mergers or sizes[-1]:
         groups = _groups(links, seed=None if 2 * sizes[-1] <= sizes[-2] else len(mergers))
-        mergers.append(groups)
-        links = _distinct_links(
-            links.join(groups.toDF("one", "one_group"), "one")
-            .join(groups.toDF("other", "other_group"), "other")
-            .select(F.col("one_group").alias("one"), F.col("other_group").alias("other"))
-        )
+        mergers.append(groups.drop("degree"))
+        links = _distinct_links(_contracted(links, groups))
         sizes.append(links.count())
     final_groups = materialize(reduce(_followed_through, reversed(mergers)), "components")
     totals = final_groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
@@ -103,17 +100,26 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _groups(links: DataFrame, seed: int | None) -> DataFrame:
-    """Each ``node`` with the name of the ``group`` that it joins: by a seeded hash, or without a seed by value."""
+    """Each ``node``, the ``group`` that it joins (by a seeded hash, or without a seed by value) and its ``degree``."""
     group = F.min("one").alias("group")
     if seed is not None:
         one_hash, other_hash = (F.xxhash64(end, F.lit(seed)) for end in ("one", "other"))
         lesser_end = F.when(one_hash <= other_hash, F.col("one")).otherwise(F.col("other"))
         group = F.min_by(lesser_end, F.least(one_hash, other_hash)).alias("group")
     ends = links.withColumn("node", F.explode(F.array("one", "other")))
-    return materialize(ends.groupBy("node").agg(group), "groups")
+    return materialize(ends.groupBy("node").agg(group, F.count("*").alias("degree")), "groups")
+
+
+def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links with each end renamed to its group."""
+    for end in ("one", "other"):
+        names = groups.select(F.col("node").alias(end), "group")
+        named = hot_key_join(links, names, [end], sizes=groups.select("node", "degree"))
+        links = named.withColumn(end, F.col("group")).drop("group")
+    return links
 
 
 def _followed_through(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Rename the groups of one step to what they became in the steps after it."""
-    renamed = earlier.join(later.toDF("group", "final_group"), "group", "left")
+    renamed = hot_key_join(earlier, later.toDF("group", "final_group"), ["group"], "left")
     return renamed.select("node", F.coalesce("final_group", "group").alias("group"))

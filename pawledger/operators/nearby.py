@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column
 from pawledger.operators.groups import Combiner, stack
+from pawledger.operators.skew import with_looked_up
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Nearby:
         """Every row of ``probes`` with the measures around its day; null where there is no event."""
         dated = probes.withColumn("_date", F.to_date(probe_time))
         found = self.for_distinct(dated.select(*self.keys, "_date"), "_date", **measures)
-        return dated.join(found, [*self.keys, "_date"], "left").drop("_date")
+        return with_looked_up(dated, found, [*self.keys, "_date"]).drop("_date")
 
     def for_distinct(self, probes: DataFrame, probe_time: ColumnOrName, **measures: Within) -> DataFrame:
         """The distinct probes that have a time, with their measures. This saves ``join``'s last step.

@@ -33,6 +33,14 @@ def hot_key_join(
     return null_safe_join(_salted(rows, hot, keys), _copied(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_looked_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``rows.join(lookup, keys, "left")`` gives, null keys matching nothing, by way of ``hot_key_join``."""
+    if reads_little(rows):
+        return rows.join(lookup, list(keys), "left")
+    joined = hot_key_join(rows, lookup.dropna(subset=list(keys)), keys, "left")
+    return joined.select(*keys, *joined.drop(*keys).columns)
+
+
 class Prepartitioned:
     """The large side of many ``hot_key_join`` calls, shuffled only once and cached. Its key is never null."""
 

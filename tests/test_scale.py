@@ -16,7 +16,10 @@ from pawledger.audits import attrition, chart_review, entries
 from pawledger.cohorts import clinic, infection, kittens, stays, surgery, waits
 from pawledger.cohorts.surgical_records import surgical_records
 from pawledger.models import risks
+from pawledger.operators.asof import AsOf
+from pawledger.operators.graph import connected_components
 from pawledger.operators.intervals import overlap_hubs, with_start_ranks
+from pawledger.operators.nearby import Nearby, Within
 from pawledger.operators.skew import hot_key_join
 from pawledger.operators.timeline import Timeline
 from pawledger.plans.reports import run_reports
@@ -24,6 +27,7 @@ from pawledger.sources.schemas import TABLES
 from pawledger.storage import scratch_folder
 from pawledger.stores.by_animal import AnimalTables
 from pawledger.stores.visit_care import care_by_visit
+from tests.support.compare import rows_of
 from tests.support.plans import before_every_write, plan_of, scans_of, shuffle_sizes
 from tests.support.records import Records
 
@@ -141,6 +145,29 @@ def test_equal_rows_of_a_hot_key_are_parted(crowded):
     assert sum(per_task) == ROWS and max(per_task) < ROWS / 4
 
 
+def test_the_links_of_a_stars_centre_are_parted(crowded):
+    star = crowded.spark.range(1, 4 * ROWS).selectExpr("0L AS centre", "shiftrightunsigned(xxhash64(id), 1) AS leaf")
+    assert heaviest_share(connected_components, star) < 3 / PARTITIONS
+    sizes = connected_components(star).groupBy("component", "component_size").count()
+    assert rows_of(sizes) == [(0, 4 * ROWS, 4 * ROWS)]
+
+
+@pytest.mark.parametrize(
+    "look_up",
+    [
+        lambda events, probes: AsOf(events, ["key"], "time").join(probes, "asked", found=F.max("value")),
+        lambda events, probes: Nearby(events, ["key"], "time").join(probes, "asked", found=Within(F.max, "value")),
+    ],
+    ids=["as of", "nearby"],
+)
+def test_the_probes_of_one_key_and_instant_are_parted(crowded, look_up):
+    key, noon = "if(id = 0, NULL, 7) AS key", "timestamp_ntz'2025-03-01 12:00:00'"
+    events = crowded.spark.range(2).selectExpr(key, f"{noon} AS time", "42 AS value")
+    probes = crowded.spark.range(4 * ROWS).selectExpr("xxhash64(id) AS probe", key, f"{noon} AS asked")
+    assert heaviest_share(look_up, events, probes) < 3 / PARTITIONS
+    assert rows_of(look_up(events, probes).groupBy("key", "found").count()) == [(None, None, 1), (7, 42, 4 * ROWS - 1)]
+
+
 def test_twice_the_crowd_in_a_room_about_doubles_the_joined_rows(spark):
     def joined_rows(animals: int) -> int:
         start = "timestamp_ntz'2025-03-01' + make_dt_interval(0, 0, int(id))"

@@ -174,8 +174,7 @@ class StoredTable:
         rows = storage.read_folders(self.spark, paths, schema)
         if paths:
             # A file may also hold other partitions, and rows of these that have been compacted since.
-            since = ",".join(str(_version(partitions[n][0])) if n in partitions else "" for n in range(PARTITIONS))
-            is_listed = F.col("_version") >= F.split(F.lit(since), ",").try_cast("array<long>")[F.col("_part")]
+            is_listed = F.col("_version") >= _first_version(partitions, F.col("_part"))
             rows = rows.where(_in_ranges(F.col("_part"), ((number, number) for number in partitions)) & is_listed)
             rows = narrow(rows) if narrow else rows
         if self.keys and any(len(files) > 1 for files in partitions.values()):
@@ -227,6 +226,12 @@ def _version(file: str) -> int:
     return 2 * int(batch) + (kind == COMPACTED)
 
 
+def _first_version(partitions: Partitions, number: Column) -> Column:
+    """The version of the oldest file that a partition lists, or null if it is not among ``partitions``."""
+    versions = [_version(partitions[n][0]) if n in partitions else None for n in range(max(partitions) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(versions)), "array<long>"), number)
+
+
 def _inverted(lists: dict) -> dict:
     """For each item of some lists, the keys that list it."""
     keys_of = {}

@@ -137,16 +137,16 @@ class StoredTable:
         latest = self._last_batch()
         if batch < latest:
             raise ValueError(f"Batch {batch} cannot be applied to {self.folder} after batch {latest}.")
-        names = self._schema.names
+        names, partitions = self._schema.names, self._partitions(latest)
         changes = rows.select(*names, (~F.lit(delete_if)).alias("_present"))
-        if replacing is not None:
+        # The first load is by far the largest, and has nothing to be compared with.
+        if replacing is not None and partitions:
             changes = (
                 stack(replacing.select(*names, F.lit(False).alias("_present")), changes)
                 .groupBy(*names)
                 .agg(F.bool_or("_present").alias("_present"), F.count("*").alias("_sides"))
                 .where(F.col("_sides") == 1)
             )
-        partitions = self._partitions(latest)
         for number, files in self._write(_name(CHANGES, batch), changes).items():
             partitions.setdefault(number, []).extend(files)
         by_file = _inverted(self._compacted(partitions, batch))

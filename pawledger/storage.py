@@ -199,10 +199,15 @@ def staging(spark: SparkSession, root: str) -> Iterator[str]:
 def switch_in(spark: SparkSession, staged: str, target: str, root: str) -> None:
     """Give a finished folder the name ``target``. What had that name is kept below ``<root>/_superseded``."""
     if exists(spark, target):
-        _rename(spark, target, f"{root}/{SUPERSEDED}/{target.rpartition('/')[2]}-{uuid.uuid4().hex}")
+        supersede(spark, target, root)
     _rename(spark, staged, target)
 
 
+def supersede(spark: SparkSession, folder: str, root: str) -> None:
+    """Take a folder out of its readers' sight, and keep it below ``<root>/_superseded``."""
+    _rename(spark, folder, f"{root}/{SUPERSEDED}/{folder.rpartition('/')[2]}-{uuid.uuid4().hex}")
+
+
 def replace_parquet(rows: DataFrame, target: str, root: str) -> DataFrame:
     """Write a table aside, ``switch_in`` the finished folder, and return the rows as written."""
     spark = rows.sparkSession

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory. No text is ever cut.
 SLICE_BYTES = 2 << 20
 
+# Working arrays of this many numbers stay in the processor's cache, and their memory is reused.
+CHUNK = 1 << 14
+
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -28,6 +31,16 @@ def runs_of_weight(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(begin, end) for begin, end in pairwise([*cuts, len(weights)])]
 
 
+def by_chunks(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """What a function of single rows gives for whole columns, worked out a ``CHUNK`` at a time."""
+    first = function(*(column[:CHUNK] for column in columns))
+    result = np.empty(len(columns[0]), first.dtype)
+    result[:CHUNK] = first
+    for start in range(CHUNK, len(result), CHUNK):
+        result[start : start + CHUNK] = function(*(column[start : start + CHUNK] for column in columns))
+    return result
+
+
 def firsts_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, given their lengths."""
     return np.cumsum(counts, dtype=np.int64) - counts
@@ -51,6 +64,37 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
     return np.diff(starts, append=total)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. A plain sort is far faster, if their positions fit beside them."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    packed = np.left_shift(values, bits, dtype=np.int64)
+    packed |= np.arange(len(values))
+    packed.sort()
+    packed &= (1 << bits) - 1
+    return packed
+
+
+def ranks_from(order: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the runs of equal rows in an order. Gives the first row of each run, and the run of each row."""
+    is_first = np.zeros(len(order), bool)
+    is_first[:1] = True
+    for column in columns:
+        ordered = column[order]
+        is_first[1:] |= ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order.compress(is_first), ranks
+
+
+def sums_by(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact sum of the counts in each group, where groups are numbered from 0."""
+    sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, groups, counts)
+    return sums
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values (the finaliser of SplitMix64)."""
     mixed = values.astype(np.uint64)
@@ -91,7 +135,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         block = eight_bytes_at[at] & first_bytes[np.minimum(bytes_left, 8)]
         return scramble(block + bytes_left.astype(np.uint64) * ODD_MULTIPLIER)
 
-    hashes = block_hashes(starts, lengths)
+    hashes = by_chunks(block_hashes, starts, lengths)
     long_words = np.flatnonzero(lengths > 8)
     run, block = expand((lengths[long_words] - 1) // 8)
     word, skipped = long_words[run], 8 * (block + 1)

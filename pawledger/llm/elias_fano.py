@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pawledger.llm.batches import CHUNK, by_chunks
+
 MISSING = -1
 
 # For each byte, the positions of its set bits, lowest first.
@@ -17,17 +19,17 @@ def elias_fano_image(values: np.ndarray) -> np.ndarray:
     """Encode non-negative values that never fall: their number, the number of low bits, the low and high parts."""
     count, largest = len(values), int(values.max(initial=0))
     low_bits = max((largest // max(count, 1)).bit_length() - 1, 0)
-    index = np.arange(count)
-
     low = np.zeros(_low_words(count, low_bits), np.uint64)
-    low_values, bit = (values & (1 << low_bits) - 1).astype(np.uint64), index * low_bits
-    shift = (bit & 63).astype(np.uint8)
-    np.add.at(low, bit >> 6, low_values << shift)
-    np.add.at(low, (bit >> 6) + 1, low_values >> 64 - shift)
-
-    # Values with the same high bits form a bucket: a run of ones between two zeros.
     high = np.zeros(((largest >> low_bits) + count + 2) // 64 * 64 + 64, bool)
-    high[(values >> low_bits) + index + 1] = True
+    for start in range(0, count, CHUNK):
+        chunk = values[start : start + CHUNK]
+        index = np.arange(start, start + len(chunk))
+        # Values with the same high bits form a bucket: a run of ones between two zeros.
+        high[(chunk >> low_bits) + index + 1] = True
+        if low_bits:
+            low_values, (word, shift) = (chunk & (1 << low_bits) - 1).astype(np.uint64), _place(index, low_bits)
+            np.add.at(low, word, low_values << shift)
+            np.add.at(low[1:], word, low_values >> 64 - shift)
     header = np.array([count, low_bits], np.uint64)
     return np.concatenate([header, low, np.packbits(high, bitorder="little").view("<u8")])
 
@@ -42,32 +44,41 @@ class EliasFano:
         self.buckets = 64 * len(high) - self.count - 1
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
-        return (self.ones.select(index) - index - 1) << self.low_bits | self._low_part(index)
+        return self._value(index, self.ones.select(index))
 
     def values(self) -> np.ndarray:
         """All values in order, in one scan."""
         ones = np.flatnonzero(np.unpackbits(self.ones.words.view(np.uint8), bitorder="little").view(bool))
-        index = np.arange(self.count)
-        return (ones - index - 1) << self.low_bits | self._low_part(index)
+        index = np.arange(self.count, dtype=np.int32)
+        return by_chunks(lambda at, one: self._value(at.astype(np.int64), one), index, ones)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The first index of each value, or ``MISSING``: the least successor within its bucket, if that equals it."""
+        return by_chunks(self._find, values)
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
         result = np.full(len(values), MISSING)
         asked = np.flatnonzero(values >> self.low_bits < self.buckets)
         bucket, wanted = values[asked] >> self.low_bits, values[asked] & (1 << self.low_bits) - 1
-        begin, end = self.zeros.select(bucket) - bucket, self.zeros.select(bucket + 1) - bucket - 1
+        opening, closing = self.zeros.select_with_next(bucket)
+        begin, end = opening - bucket, closing - bucket - 1
         while len(undecided := np.flatnonzero(begin < end)):
             asked, wanted, begin, end = asked[undecided], wanted[undecided], begin[undecided], end[undecided]
-            middle = (begin + end) >> 1
+            middle = (begin + end - 1) >> 1
             there = self._low_part(middle)
-            result[asked[there == wanted]] = middle[there == wanted]
-            begin, end = np.where(there < wanted, middle + 1, begin), np.where(there < wanted, end, middle)
+            equal, is_below = np.flatnonzero(there == wanted), there < wanted
+            result[asked[equal]] = middle[equal]
+            begin, end = np.where(is_below, middle + 1, begin), np.where(is_below, end, middle)
         return result
 
+    def _value(self, index: np.ndarray, one: np.ndarray) -> np.ndarray:
+        """The values at some indices, given where the ``one`` of each lies in the high part."""
+        high = one - index - 1
+        return high << self.low_bits | self._low_part(index) if self.low_bits else high
+
     def _low_part(self, index: np.ndarray) -> np.ndarray:
-        bit = index * self.low_bits
-        word, shift = bit >> 6, (bit & 63).astype(np.uint8)
-        return ((self.low[word] >> shift | self.low[word + 1] << 64 - shift) & (1 << self.low_bits) - 1).view(np.int64)
+        word, shift = _place(index, self.low_bits)
+        return ((self.low[word] >> shift | self.low[1:][word] << 64 - shift) & (1 << self.low_bits) - 1).view(np.int64)
 
 
 class _BitIndex:
@@ -89,6 +100,20 @@ class _BitIndex:
             skipped += width * is_above
         return 64 * at + skipped + _SET_BITS.ravel()[(word.view(np.int64) & 255) * 8 + rank]
 
+    def select_with_next(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of some ranks and those of the next ranks, which mostly lie in the same word."""
+        bits = self.select(ranks)
+        above = self.words[bits >> 6] >> (bits & 63).view(np.uint64) >> 1
+        following, further = bits + np.bitwise_count(above ^ above - 1), np.flatnonzero(above == 0)
+        following[further] = self.select(ranks[further] + 1)
+        return bits, following
+
+
+def _place(index: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word in which the low part of each value begins, and the bit in that word."""
+    bit = np.multiply(index, low_bits, dtype=np.int64)
+    return bit >> 6, (bit & 63).view(np.uint64)
+
 
 def _low_words(count: int, low_bits: int) -> int:
     return count * low_bits // 64 + 2

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pawledger import storage
 from pawledger.llm import ngram_trie
-from pawledger.llm.batches import run_starts, scramble, text_slices, word_hashes
+from pawledger.llm.batches import by_chunks, run_starts, scramble, sums_by, text_slices, word_hashes
 from pawledger.llm.ngram_trie import END_TOKEN, TRIGRAM, TrigramTrie, map_sections, write_sections
 from pawledger.llm.sharding import Sharding, in_portions, row_key, unpack
 from pawledger.llm.text import text_or_empty
@@ -45,7 +45,7 @@ TRIGRAM_PASSES = 2
 # A shard lets at least this many counts arrive before it sorts them in among those that it has summed.
 COUNTS_PER_MERGE = 2_000_000
 
-# Gives what an open shard knows about some keys, by column.
+# Gives what an open shard knows about some keys, which may repeat, by column.
 _LookUp = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
@@ -141,27 +141,27 @@ def _trigrams_of(tokens: np.ndarray) -> np.ndarray:
 
 def _pair_hashes(trigrams: np.ndarray) -> np.ndarray:
     context, successor, _ = ngram_trie.trigram_words(trigrams)
-    return scramble(scramble(context).view(np.int64) ^ successor)
+    return by_chunks(lambda first, second: scramble(scramble(first).view(np.int64) ^ second), context, successor)
 
 
 class _Routing(NamedTuple):
-    """The key under which each token is counted, the hash that picks a key's shard, and how keys are told apart."""
+    """The key under which each token is counted, the hash that picks a key's shard, and how repeats are merged."""
 
     key_type: np.dtype
     keys_of: Callable[[np.ndarray], np.ndarray]
     hashes_of: Callable[[np.ndarray], np.ndarray]
-    distinct: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    merged: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 _BY_WORD = _Routing(np.dtype(np.int64), lambda tokens: tokens, lambda words: words, ngram_trie.distinct_words)
-_BY_LAST_TWO_WORDS = _Routing(TRIGRAM, _trigrams_of, _pair_hashes, ngram_trie.distinct_trigrams)
+_BY_LAST_TWO_WORDS = _Routing(TRIGRAM, _trigrams_of, _pair_hashes, ngram_trie.merged_trigrams)
 
 
 def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
     """Write the shards of words. Each reports its tokens and distinct tokens."""
 
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = _summed_counts(batches, _BY_WORD)
+        words, counts = _summed(_BY_WORD, *_gathered_counts(batches, _BY_WORD))
         write_sections(_shard_file(folder, "words", group[0].as_py()), ngram_trie.word_sections(words, counts))
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "words": [len(words)]})
 
@@ -171,7 +171,7 @@ def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> Dat
 
 def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _summed_counts(batches, _BY_LAST_TWO_WORDS)
+        keys, counts = _gathered_counts(batches, _BY_LAST_TWO_WORDS)
         write_sections(_shard_file(folder, "trigrams", group[0].as_py()), ngram_trie.trie_sections(keys, counts))
         yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())]})
 
@@ -198,7 +198,7 @@ def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
             yield by_asker.parcels(askers, key=words, count=ngram_trie.word_counts(sections, words))
 
     def weigh(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts = _summed_counts(batches, _BY_WORD)
+        _, counts = _summed(_BY_WORD, *_gathered_counts(batches, _BY_WORD))
         weights = _trie(model, group[0].as_py()).weight_sections(counts, model.unigram(counts), model.tokens)
         write_sections(_shard_file(model.folder, "weights", group[0].as_py()), weights)
         yield pa.record_batch({"shard": [group[0]]})
@@ -229,7 +229,7 @@ def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing, sh
         for batch in text_slices(batches):
             keys = routing.keys_of(tokens_of(batch["text"])[0])
             shard = routing.hashes_of(keys) % sharding.shards
-            keys, key_of_token = routing.distinct(keys[(shards.start <= shard) & (shard < shards.stop)])
+            keys, key_of_token = routing.merged(keys.compress((shards.start <= shard) & (shard < shards.stop)))
             yield sharding.parcels(routing.hashes_of(keys), key=keys, count=np.bincount(key_of_token))
 
     return _to_every_shard(texts.mapInArrow(count, sharding.schema("key", "count")), sharding, shards)
@@ -241,24 +241,20 @@ def _to_every_shard(counts: DataFrame, sharding: Sharding, shards: range) -> Gro
     return sharding.grouped(sharding.delivered(counts).union(empty), "shard")
 
 
-def _summed_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct keys in rising order and their counts. Memory grows with the distinct keys only."""
-    keys, counts = [np.empty(0, routing.key_type)], [np.empty(0, np.int64)]
+def _gathered_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's keys, of which some still repeat, and their counts. Memory grows with the distinct keys only."""
+    parts = [(np.empty(0, routing.key_type), np.empty(0, np.int64))]
+    for parcels in in_portions(batches):
+        summed, *arrived = (len(keys) for keys, _ in parts)
+        if sum(arrived) >= max(summed, COUNTS_PER_MERGE):
+            parts = [_summed(routing, *map(np.concatenate, zip(*parts)))]
+        parts.append((unpack(parcels, "key", routing.key_type), unpack(parcels, "count", np.int64)))
+    return tuple(map(np.concatenate, zip(*parts)))
 
-    def merge() -> None:
-        keys[:], counts[:] = [np.concatenate(keys)], [np.concatenate(counts)]
-        keys[0], position = routing.distinct(keys[0])
-        sums = np.zeros(len(keys[0]), np.int64)
-        np.add.at(sums, position, counts[0])
-        counts[0] = sums
 
-    for parcels in in_portions(batches):
-        if sum(map(len, keys[1:])) >= max(len(keys[0]), COUNTS_PER_MERGE):
-            merge()
-        keys.append(unpack(parcels, "key", routing.key_type))
-        counts.append(unpack(parcels, "count", np.int64))
-    merge()
-    return keys[0], counts[0]
+def _summed(routing: _Routing, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, position = routing.merged(keys)
+    return keys, sums_by(position, counts)
 
 
 def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -267,14 +263,15 @@ def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
     def open_shard(shard: int) -> _LookUp:
         return partial(look_up, map_sections(_shard_file(model.folder, "words", shard)))
 
-    def look_up(sections: list[np.ndarray], words: np.ndarray) -> dict[str, np.ndarray]:
+    def look_up(sections: list[np.ndarray], tokens: np.ndarray) -> dict[str, np.ndarray]:
+        words, word_of_token = ngram_trie.distinct_words(tokens)
         counts = ngram_trie.word_counts(sections, words)
         return {
-            "texts": words == END_TOKEN,
-            "tokens": np.ones(len(words)),
-            "known": counts > 0,
-            "unigram": np.log10(model.unigram(counts)),
-            "backoff": np.log10(ngram_trie.word_backoff(counts)),
+            "texts": tokens == END_TOKEN,
+            "tokens": np.ones(len(tokens), bool),
+            "known": (counts > 0)[word_of_token],
+            "unigram": np.log10(model.unigram(counts))[word_of_token],
+            "backoff": np.log10(ngram_trie.word_backoff(counts))[word_of_token],
         }
 
     columns = ("texts", "tokens", "known", "unigram", "backoff")
@@ -312,11 +309,10 @@ def _sums_per_text(
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = open_shard(group[0].as_py())
         for parcels in in_portions(batches):
-            keys, key_of_token = routing.distinct(unpack(parcels, "key", routing.key_type))
+            answers = look_up(unpack(parcels, "key", routing.key_type))
             row_keys = unpack(parcels, "row_key", np.int64)
             starts = run_starts(row_keys)
-            answers = look_up(keys)
-            sums = {name: np.add.reduceat(answers[name][key_of_token], starts, dtype=float) for name in columns}
+            sums = {name: np.add.reduceat(answers[name], starts, dtype=float) for name in columns}
             yield pa.record_batch({"row_key": row_keys[starts], **sums})
 
     questions = sharding.delivered(texts.mapInArrow(ask, sharding.schema("key", "row_key")))

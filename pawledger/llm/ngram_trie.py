@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from pawledger.llm.batches import run_lengths, run_starts
+from pawledger.llm.batches import ODD_MULTIPLIER, by_chunks, ranks_from, run_lengths, run_starts, sort_order, sums_by
 from pawledger.llm.elias_fano import MISSING, EliasFano, elias_fano_image
 
 # This token marks both ends of a text.
@@ -58,29 +58,33 @@ def trigram_words(keys: np.ndarray) -> np.ndarray:
 def distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in rising order, and the position of each given one among them."""
     encoded = pa.array(words).dictionary_encode()
-    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks.astype(np.int32)[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.to_numpy()
+    order, ranks = np.argsort(distinct), np.empty(len(distinct), np.int32)
+    ranks[order] = np.arange(len(distinct), dtype=np.int32)
+    return distinct[order], pa.array(ranks).take(encoded.indices).to_numpy()
 
 
-def distinct_trigrams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct trigrams in the order of the trie, and the position of each given one among them."""
-    words, (context, successor, earlier) = _numbered(keys)
-    pair = np.unique(context * np.int64(len(words)) + successor, return_inverse=True)[1]
-    distinct, position = np.unique(pair * len(words) + earlier, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[position] = np.arange(len(keys))
-    return keys[example], position
+def merged_trigrams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams with their repeats merged, and the position of each given one among them.
+
+    Repeats meet by a short hash and are then compared. A collision can leave a repeat, but never merges two trigrams.
+    """
+    context, successor, earlier = trigram_words(keys).view(np.uint64)
+    mixed = ((context * ODD_MULTIPLIER + successor) * ODD_MULTIPLIER + earlier) * ODD_MULTIPLIER
+    short_hashes = (mixed >> len(keys).bit_length() + 1).view(np.int64)
+    examples, position = ranks_from(sort_order(short_hashes), context, successor, earlier)
+    return keys.take(examples), position
 
 
 def trie_sections(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The arrays of a ``TrigramTrie``, from the ``distinct_trigrams`` of a shard and their counts."""
-    words, (context, successor, earlier) = _numbered(keys)
+    """The arrays of a ``TrigramTrie``, from the trigrams of a shard and their counts. Those of repeats are summed."""
+    words, (context, successor, earlier), position = _in_trie_order(keys)
     pair_starts = run_starts(context * np.int64(len(words)) + successor)
     return [
         elias_fano_image(words),
         *_level_images(np.searchsorted(context[pair_starts], np.arange(len(words))), successor[pair_starts]),
         *_level_images(pair_starts, earlier),
-        elias_fano_image(np.append(0, np.cumsum(counts))),
+        elias_fano_image(np.append(0, np.cumsum(sums_by(position, counts)))),
     ]
 
 
@@ -101,29 +105,41 @@ class TrigramTrie:
             """m(u, v), from the count that chance would give the pair, since its true count is in another shard."""
             return _prior(counts[first] / max(tokens, 1) * counts[second])
 
-        unseen = probabilities[successor] * word_backoff(counts)[context]
-        pair_lift = 1 + pair_counts / (_prior(counts)[context] * probabilities[successor])
-        inverse_backoff = np.where(is_end[successor], 1, 1 + pair_counts / pair_prior(context, successor))
-        evidence = np.where(is_end[context][pair], 0, trigram_counts / pair_prior(earlier, context[pair]))
-        factors = (pair_lift, inverse_backoff, pair_lift[pair] + evidence / unseen[pair])
-        return [section for factor in factors for section in _quantised(factor)]
+        priors, backoffs = _prior(counts), word_backoff(counts)
+
+        def pair_lift(v: np.ndarray, w: np.ndarray, seen: np.ndarray) -> np.ndarray:
+            return 1 + seen / (priors[v] * probabilities[w])
+
+        def inverse_backoff(v: np.ndarray, w: np.ndarray, seen: np.ndarray) -> np.ndarray:
+            return np.where(is_end[w], 1, 1 + seen / pair_prior(v, w))
+
+        def trigram_lift(u: np.ndarray, own_pair: np.ndarray, seen: np.ndarray) -> np.ndarray:
+            v, w = context[own_pair], successor[own_pair]
+            evidence = np.where(is_end[v], 0, seen / pair_prior(u, v))
+            return pair_lift(v, w, pair_counts[own_pair]) + evidence / (probabilities[w] * backoffs[v])
+
+        return [
+            *_quantised(by_chunks(pair_lift, context, successor, pair_counts)),
+            *_quantised(by_chunks(inverse_backoff, context, successor, pair_counts)),
+            *_quantised(by_chunks(trigram_lift, earlier, pair, trigram_counts)),
+        ]
 
     def log_lifts(self, keys: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
-        """For ``distinct_trigrams``: log10 of what each adds to a text's probability beyond its words' share."""
-        words, (context, successor, earlier) = _numbered(keys)
+        """For some trigrams: log10 of what each adds to a text's probability beyond its words' share."""
+        words, (context, successor, earlier), position = _in_trie_order(keys)
         ids = self.words.find(words)
         pair_starts = run_starts(context * np.int64(len(words)) + successor)
-        pair = self.successors.child(ids[context[pair_starts]], ids[successor[pair_starts]])
+        pair = by_chunks(self.successors.child, ids[context[pair_starts]], ids[successor[pair_starts]])
 
-        seen = pair != MISSING
+        seen = np.flatnonzero(pair != MISSING)
         lift, backoff = np.zeros(len(pair)), np.zeros(len(pair))
         lift[seen], backoff[seen] = _log_value(*weights[0:2], pair[seen]), -_log_value(*weights[2:4], pair[seen])
 
-        repeats = run_lengths(pair_starts, len(keys))
-        trigram = self.earlier_words.child(np.repeat(pair, repeats), ids[earlier])
-        lift = np.repeat(lift, repeats)
-        lift[trigram != MISSING] = _log_value(*weights[4:6], trigram[trigram != MISSING])
-        return lift + np.repeat(backoff, repeats)
+        repeats = run_lengths(pair_starts, len(earlier))
+        trigram = by_chunks(self.earlier_words.child, np.repeat(pair, repeats), ids[earlier])
+        lift, seen = np.repeat(lift, repeats), np.flatnonzero(trigram != MISSING)
+        lift[seen] = _log_value(*weights[4:6], trigram[seen])
+        return (lift + np.repeat(backoff, repeats))[position]
 
 
 def word_sections(words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -193,10 +209,14 @@ def _level_images(starts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return elias_fano_image(pointers), elias_fano_image(np.append(0, np.cumsum(steps)))
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of some trigrams, and their ``trigram_words`` as positions among those."""
+def _in_trie_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some trigrams, the distinct trigrams as positions of words, and the place of each key."""
     words, positions = distinct_words(keys.view(np.int64))
-    return words, positions.reshape(-1, 3).T
+    numbered = positions.reshape(-1, 3)
+    context, successor, earlier = numbered.T
+    pair, by_earlier = context * np.int64(len(words)) + successor, sort_order(earlier)
+    examples, place = ranks_from(by_earlier[sort_order(pair[by_earlier])], pair, earlier)
+    return words, numbered.take(examples, axis=0).T, place
 
 
 def _prior(counts: np.ndarray) -> np.ndarray:
@@ -205,9 +225,9 @@ def _prior(counts: np.ndarray) -> np.ndarray:
 
 def _quantised(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Factors of at least 1 as a step and one byte each. A byte counts steps of sqrt(log10), so is finest near 1."""
-    roots = np.sqrt(np.log10(factors))
+    roots = by_chunks(lambda chunk: np.sqrt(np.log10(chunk)), factors)
     step = roots.max(initial=1.0) / 255
-    return np.array([step]), np.rint(roots / step).astype(np.uint8)
+    return np.array([step]), by_chunks(lambda chunk: np.rint(chunk / step).astype(np.uint8), roots)
 
 
 def _log_value(step: np.ndarray, codes: np.ndarray, index: np.ndarray) -> np.ndarray:

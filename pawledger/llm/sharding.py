@@ -95,7 +95,8 @@ class Sharding:
         order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
         starts = run_starts(group[order])
         salt, shard = np.divmod(group[order[starts]], self.shards)
-        packed = {name: byte_strings(values[order], np.append(starts, len(order))) for name, values in fields.items()}
+        offsets = np.append(starts, len(order))
+        packed = {name: byte_strings(values.take(order), offsets) for name, values in fields.items()}
         return pa.record_batch({"shard": shard, "salt": salt, **packed})
 
     def _relayed(self, names: list[str], span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,9 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pawledger.llm.elias_fano import EliasFano, elias_fano_image
+from pawledger.llm import language_model, ngram_trie
+from pawledger.llm.batches import CHUNK, sort_order
+from pawledger.llm.elias_fano import MISSING, EliasFano, elias_fano_image
 from pawledger.llm.language_model import load_model, score_texts, tokens_of, train_model
 from pawledger.llm.ngram_trie import PRIOR_POWER, PRIOR_SCALE
+from pawledger.llm.sharding import Sharding
 from tests.llm.corpora import ODD_ROWS, ascii_lower, prose, words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -84,6 +87,33 @@ def test_elias_fano_reads_and_finds_every_value(values):
     assert coded.find(np.array(asked)).tolist() == [values.index(value) if value in values else -1 for value in asked]
 
 
+@pytest.mark.parametrize("largest", [100, 3 * CHUNK, 10**9, 2**63 - 2])
+def test_elias_fano_works_across_chunks(largest):
+    values = np.sort(np.random.default_rng(0).integers(0, largest, 3 * CHUNK + 5))
+    coded, asked = EliasFano(elias_fano_image(values)), np.append(values, values + 1)
+    assert np.array_equal(coded.values(), values)
+    assert np.array_equal(coded.find(asked), np.where(np.isin(asked, values), np.searchsorted(values, asked), MISSING))
+
+
+@pytest.mark.parametrize("unit", [1, 2**59])
+def test_the_sort_order_is_stable_for_small_and_large_values(unit):
+    values = np.random.default_rng(0).integers(0, 9, 1000) * unit
+    assert sort_order(values).tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
+def test_a_trie_is_the_same_however_its_counts_were_merged_on_the_way(monkeypatch):
+    keys = ngram_trie.trigram_keys(*np.random.default_rng(0).integers(0, 12, (3, 5000)) * 2**59)
+    ones = np.ones(len(keys), np.int64)
+    parcels = (Sharding(1).parcels(ones[:500], key=part, count=ones[:500]) for part in np.split(keys, 10))
+    monkeypatch.setattr(language_model, "COUNTS_PER_MERGE", 700)
+    merged, counts = language_model._gathered_counts(parcels, language_model._BY_LAST_TWO_WORDS)
+    assert len(merged) < len(keys)
+    sections = ngram_trie.trie_sections(merged, counts)
+    assert all(map(np.array_equal, sections, ngram_trie.trie_sections(keys, ones)))
+    plain = Counter(zip(*ngram_trie.trigram_words(keys).tolist()))
+    assert np.diff(ngram_trie.TrigramTrie(sections).running_counts.values()).tolist() == [*map(plain.get, sorted(plain))]
+
+
 def test_elias_fano_is_compact():
     values = np.sort(np.random.default_rng(1).integers(0, 10_000 * 2**6, 10_000))
     assert 8 * elias_fano_image(values).nbytes / len(values) < 2 + 6 + 0.1

@@ -91,7 +91,8 @@ def ranks_from(order: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.
 def sums_by(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The exact sum of the counts in each group, where groups are numbered from 0."""
     sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
-    np.add.at(sums, groups, counts)
+    for start in range(0, len(groups), CHUNK):
+        np.add.at(sums, groups[start : start + CHUNK], counts[start : start + CHUNK].astype(np.int64))
     return sums
 
 

@@ -148,13 +148,16 @@ class _Routing(NamedTuple):
     """The key under which each token is counted, the hash that picks a key's shard, and how repeats are merged."""
 
     key_type: np.dtype
+    count_type: type
     keys_of: Callable[[np.ndarray], np.ndarray]
     hashes_of: Callable[[np.ndarray], np.ndarray]
     merged: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-_BY_WORD = _Routing(np.dtype(np.int64), lambda tokens: tokens, lambda words: words, ngram_trie.distinct_words)
-_BY_LAST_TWO_WORDS = _Routing(TRIGRAM, _trigrams_of, _pair_hashes, ngram_trie.merged_trigrams)
+_BY_WORD = _Routing(np.dtype(np.int64), np.int64, lambda tokens: tokens, lambda words: words, ngram_trie.distinct_words)
+
+# A trigram travels with its count in one slice of text, which fits 32 bits. Its sum takes 64.
+_BY_LAST_TWO_WORDS = _Routing(TRIGRAM, np.uint32, _trigrams_of, _pair_hashes, ngram_trie.merged_trigrams)
 
 
 def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
@@ -230,7 +233,8 @@ def _counts_by_shard(texts: DataFrame, sharding: Sharding, routing: _Routing, sh
             keys = routing.keys_of(tokens_of(batch["text"])[0])
             shard = routing.hashes_of(keys) % sharding.shards
             keys, key_of_token = routing.merged(keys.compress((shards.start <= shard) & (shard < shards.stop)))
-            yield sharding.parcels(routing.hashes_of(keys), key=keys, count=np.bincount(key_of_token))
+            counts = np.bincount(key_of_token).astype(routing.count_type)
+            yield sharding.parcels(routing.hashes_of(keys), key=keys, count=counts)
 
     return _to_every_shard(texts.mapInArrow(count, sharding.schema("key", "count")), sharding, shards)
 
@@ -243,12 +247,12 @@ def _to_every_shard(counts: DataFrame, sharding: Sharding, shards: range) -> Gro
 
 def _gathered_counts(batches: Iterator[pa.RecordBatch], routing: _Routing) -> tuple[np.ndarray, np.ndarray]:
     """A shard's keys, of which some still repeat, and their counts. Memory grows with the distinct keys only."""
-    parts = [(np.empty(0, routing.key_type), np.empty(0, np.int64))]
+    parts = [(np.empty(0, routing.key_type), np.empty(0, routing.count_type))]
     for parcels in in_portions(batches):
         summed, *arrived = (len(keys) for keys, _ in parts)
         if sum(arrived) >= max(summed, COUNTS_PER_MERGE):
             parts = [_summed(routing, *map(np.concatenate, zip(*parts)))]
-        parts.append((unpack(parcels, "key", routing.key_type), unpack(parcels, "count", np.int64)))
+        parts.append((unpack(parcels, "key", routing.key_type), unpack(parcels, "count", routing.count_type)))
     return tuple(map(np.concatenate, zip(*parts)))
 
 

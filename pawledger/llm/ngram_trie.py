@@ -23,6 +23,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from pawledger.llm.batches import ODD_MULTIPLIER, by_chunks, ranks_from, run_lengths, run_starts, sort_order, sums_by
@@ -57,11 +58,13 @@ def trigram_words(keys: np.ndarray) -> np.ndarray:
 
 def distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in rising order, and the position of each given one among them."""
-    encoded = pa.array(words).dictionary_encode()
+    # Arrow's own pool could not reuse the memory that NumPy has freed.
+    pool = pa.system_memory_pool()
+    encoded = pc.dictionary_encode(pa.array(words), memory_pool=pool)
     distinct = encoded.dictionary.to_numpy()
     order, ranks = np.argsort(distinct), np.empty(len(distinct), np.int32)
     ranks[order] = np.arange(len(distinct), dtype=np.int32)
-    return distinct[order], pa.array(ranks).take(encoded.indices).to_numpy()
+    return distinct[order], pc.take(pa.array(ranks), encoded.indices, memory_pool=pool).to_numpy()
 
 
 def merged_trigrams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -103,7 +103,7 @@ def test_the_sort_order_is_stable_for_small_and_large_values(unit):
 
 def test_a_trie_is_the_same_however_its_counts_were_merged_on_the_way(monkeypatch):
     keys = ngram_trie.trigram_keys(*np.random.default_rng(0).integers(0, 12, (3, 5000)) * 2**59)
-    ones = np.ones(len(keys), np.int64)
+    ones = np.ones(len(keys), language_model._BY_LAST_TWO_WORDS.count_type)
     parcels = (Sharding(1).parcels(ones[:500], key=part, count=ones[:500]) for part in np.split(keys, 10))
     monkeypatch.setattr(language_model, "COUNTS_PER_MERGE", 700)
     merged, counts = language_model._gathered_counts(parcels, language_model._BY_LAST_TWO_WORDS)

@@ -13,7 +13,6 @@ from pawledger.functions.columns import named
 from pawledger.functions.dates import days_between, mirrored, month_of
 from pawledger.functions.labels import age_group
 from pawledger.functions.ratios import percent
-from pawledger.operators.densify import expand
 from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.operators.nearby import Nearby, Within
 from pawledger.operators.skew import measured_join, only_of
@@ -38,7 +37,7 @@ def case_treatments(shelter: Shelter, months: MonthRange = ALL_MONTHS, days: int
         .withColumn("case_year", F.year("case_date")),
         "cases",
     )
-    case_days = expand(cases, days_after=range(days + 1)).withColumn("day", F.date_add("case_date", "days_after"))
+    case_months = ALL_MONTHS.each_month(cases, "month", month_of("case_date"), month_of(F.date_add("case_date", days)))
     treatments = shelter.table("exam_treatment", months.widened(after=days // 28 + 1))
     # Most animals are never a case, so their treatments are ruled out before anything is shuffled.
     daily_doses = (
@@ -47,7 +46,11 @@ def case_treatments(shelter: Shelter, months: MonthRange = ALL_MONTHS, days: int
         .agg(F.count_distinct("status_date_time").alias("doses"))
     )
     treated = (
-        daily_doses.join(case_days, ["animal_id", "day"])
+        daily_doses.withColumn("month", month_of("day"))
+        # The planner sizes the cases by their packed files and overlooks the repeats, so it would broadcast millions.
+        .join(case_months.hint("merge"), ["animal_id", "month"])
+        .withColumn("days_after", days_between("case_date", "day"))
+        .where(F.col("days_after").between(0, days))
         .groupBy(*CASE_GROUP, "animal_id", "report_month", "medication")
         .agg(F.sum("doses").alias("doses"), F.min("days_after").alias("wait"))
         .groupBy(*CASE_GROUP, "medication")

@@ -16,6 +16,7 @@ from pawledger.cohorts import infection
 from pawledger.functions.text import extreme_text
 from pawledger.sources.spellings import DATABASE_COLLATION, collated, least_spellings
 from tests.support.compare import assert_same_frames, rows_of
+from tests.support.plans import metric_total
 
 
 def test_mistyped_names_get_their_nearest_surgery(records, shelter_of):
@@ -112,6 +113,19 @@ def test_doses_count_for_every_case_within_two_weeks(records, shelter_of):
     assert rows_of(case_treatments(shelter_of(records))) == [("uri", 2025, "Cat", "Doxycycline", 3, 2, 3, 200 / 3, 3.0)]
 
 
+def test_cases_are_not_broadcast_for_each_day_of_treatment(records, shelter_of):
+    cases = 50
+    for _ in range(cases):
+        animal = records.animal()
+        records.visit(animal, "2025-03-01")
+        records.diagnosis(animal, "URI, feline", "2025-03-25 12:00")
+        for minute in range(60):
+            records.treatment(animal, "Doxycycline", f"2025-04-01 08:{minute:02}")
+    treated = case_treatments(shelter_of(records))
+    assert metric_total(treated, "BroadcastExchange", "numOutputRows") < 2 * cases
+    assert rows_of(treated) == [("uri", 2025, "Cat", "Doxycycline", cases, cases, 60 * cases, 100.0, 7.0)]
+
+
 def test_controls_were_still_in_care_and_healthy_on_the_day_of_onset(records, shelter_of):
     # Stays and onsets in days. Only the first two are cases, and the second is also a control of the first.
     for stay, onset in ((20, 5), (12, 10), (5, None), (4, None), (30, 0), (7, 8)):

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from pawledger.operators import bloom
+from pawledger.operators import bloom, skew
 from pawledger.operators.bloom import BloomFilter
 from pawledger.operators.containment import totals_within
 from pawledger.operators.similarity import candidate_pairs, edit_distance_join
@@ -61,6 +61,14 @@ def test_only_rows_that_pass_the_filter_are_shuffled(spark_at_scale):
         assert rows_shuffled(lambda: pick(rows)) < 200_000 / 15
 
 
+def test_many_members_are_not_broadcast_however_small_their_files_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_MEMBERS", 100)
+    assert Members.of(spark.range(1000).selectExpr("id % 100 AS id"), "id").sieve is None
+    members = Members.of(spark.range(101), "id")
+    assert members.sieve is not None
+    assert rows_of(members.select_from(spark.range(99, 1000))) == [(99,), (100,)]
+
+
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
 def test_semi_and_anti_joins_are_exact_even_with_an_overfull_filter(request, monkeypatch, session):
     monkeypatch.setattr(bloom, "MAX_BYTES", bloom.PAGE_BYTES)

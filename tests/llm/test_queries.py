@@ -13,9 +13,10 @@ import pytest
 from pawledger.llm import queries
 from pawledger.llm.__main__ import main
 from pawledger.plain_sql import statement
+from tests.llm.corpora import prose
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_personal_data import PLAIN_FORMS, plain_spans
-from tests.llm.test_quality_rules import COUNTS, plain_counts
+from tests.llm.test_quality_rules import COUNTS, plain_counts, without_function_words
 from tests.llm.test_secret_ledger import plain_findings
 from tests.support.compare import assert_same_rows, rows_of, tuples
 
@@ -70,6 +71,21 @@ def test_quality_rules_count_exactly_and_follow_the_labels(spark, sample_dir, te
     assert sum(judged) > 0.99 * len(judged)
 
 
+def test_quality_verdicts_hold_a_rare_language_against_its_own_reference(spark, table_of, tmp_path):
+    # The texts are made up for the test. German has under a hundredth of their words.
+    rows = [(seed, prose(2000, seed), "en", "web") for seed in range(20)] + [(20, prose(300, 20, "de"), "de", "web")]
+    table_of(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.quality_verdicts(spark, str(tmp_path)), "doc_id", "nearest_language", "kept")
+    assert found == [(doc_id, language, True) for doc_id, _, language, _ in rows]
+
+
+def test_quality_verdicts_drop_a_list_of_keywords(spark, table_of, tmp_path):
+    # The texts are made up for the test. The last has the characters of prose, but none of its common words.
+    texts = [*(prose(300, seed) for seed in range(40)), without_function_words(prose(2000, 40), 300)]
+    table_of([(n, text, "en", "web") for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.quality_verdicts(spark, str(tmp_path)).where("NOT kept"), "doc_id") == [(40,)]
+
+
 def test_the_classifier_is_accurate_on_held_out_labels(spark, sample_dir, quality):
     found = rows_of(queries.quality_scores(spark, sample_dir))
     assert all(held_out == (fold(n) == 0) and predicted == (score >= 0.3) for n, held_out, score, predicted in found)

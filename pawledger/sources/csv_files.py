@@ -8,7 +8,7 @@ headers, and the lines of those records that have several.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,8 @@ def csv_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = l
     lines = materialize_by(_with_quote_steps(lines), BLOCK, "csv-lines")
     lines = _chained(lines, BLOCK, "position")
     blocks = materialize(_blocks(lines), "csv-blocks")
-    joined = materialize(_joined(_numbered(lines, blocks).where("is_piece")), "csv-records")
+    lines = materialize_by(_numbered(lines, blocks), BLOCK, "csv-numbered")
+    joined = materialize(_joined(lines.where("is_piece")), "csv-records")
 
     header = F.coalesce(F.transform(_cells(F.col("record")), unquoted), F.array())
     files = (
@@ -63,8 +64,9 @@ def csv_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = l
         .select("path", header.alias("header"), "records")
     )
     files = materialize(describe(files), "csv-files")
+    files_by_block = blocks.select(BLOCK).join(files, "path").hint("shuffle_hash")
     records = stack(
-        _numbered(lines, blocks.join(files, "path")).where("NOT is_piece").withColumn("record", F.col("line")),
+        lines.where("NOT is_piece").join(files_by_block, BLOCK).withColumn("record", F.col("line")),
         hot_key_join(joined.where("record_number > 0"), files, ["path"]),
         files.where("records = 0"),
     )
@@ -73,9 +75,18 @@ def csv_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = l
 
 def cell_under(heading: str, keep_quoted_empty: bool = False) -> Column:
     """The text of a record's cell under an exact heading. An empty cell is null, unless quoted and to be kept."""
-    written = F.get("cells", F.array_position("header", heading).cast("int") - 1)
-    empty_forms = [""] if keep_quoted_empty else ["", '""']
-    return F.when(~written.isin(empty_forms), unquoted(written))
+    return _text(F.get("cells", _index_of(heading)), keep_quoted_empty)
+
+
+def indexes_of(headings: Iterable[str]) -> Column:
+    """Where some exact headings stand in a file's ``header``, with -1 for each that it lacks."""
+    return F.array(*map(_index_of, headings))
+
+
+def cells_at(indexes: str, keep_quoted_empty: bool = False) -> Column:
+    """Like ``cell_under``, as an array for many headings whose ``indexes_of`` were looked up once per file."""
+    written = F.transform(indexes, lambda index: F.get("cells", index))
+    return F.transform(written, lambda cell: _text(cell, keep_quoted_empty))
 
 
 def unquoted(cell: Column) -> Column:
@@ -84,6 +95,15 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
+def _index_of(heading: str) -> Column:
+    return F.array_position("header", heading).cast("int") - 1
+
+
+def _text(cell: Column, keep_quoted_empty: bool) -> Column:
+    empty_forms = [""] if keep_quoted_empty else ["", '""']
+    return F.when(~cell.isin(empty_forms), unquoted(cell))
+
+
 def _with_quote_steps(lines: DataFrame) -> DataFrame:
     """Add a rising ``position``, whether a line ``is_filled``, and what it does to the quote state."""
     text, has_quotes = _without_line_end(F.col("line")), F.col("line").contains('"')
@@ -101,16 +121,18 @@ def _chained(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
     says the same of the next one after this step.
     """
     in_order, backwards = (Window.partitionBy(*keys).orderBy(way(order)) for way in (F.asc, F.desc))
+    earlier, later = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (in_order, backwards))
     # A step sets the state, keeps it or flips it. So the last setting and the flips since then decide.
-    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(in_order) % 2 == 1
+    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(earlier) % 2 == 1
     setting = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
-    last_setting, next_quote = F.last(setting, ignorenulls=True).over(in_order), F.last("closes", ignorenulls=True)
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"before_{name}": F.coalesce("setting", F.lit(at)) != F.col("flipped") for name, at in STARTS.items()}
+    after = {name: F.when(F.col(f"before_{name}"), F.col("if_open")).otherwise(F.col("if_closed")) for name in STARTS}
     return (
-        steps.withColumns({"closes": next_quote.over(backwards), "closes_later": next_quote.over(later)})
-        .withColumn("flipped", flipped)
-        .withColumns({name: F.coalesce(last_setting, F.lit(at)) != F.col("flipped") for name, at in STARTS.items()})
-        .withColumns({f"before_{name}": F.lag(name, 1, at).over(in_order) for name, at in STARTS.items()})
+        steps.withColumn("closes_later", F.last("closes", ignorenulls=True).over(later))
+        .withColumns({"closes": F.coalesce("closes", "closes_later"), "flipped": flipped})
+        .withColumn("setting", F.last(setting, ignorenulls=True).over(earlier))
+        .withColumns(before)
+        .withColumns(after)
     )
 
 
@@ -143,13 +165,15 @@ def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         return state & F.coalesce(closes, "closes_beyond")
 
     continues, is_continued = is_open("before_", "closes"), is_open("", "closes_later")
-    begun = F.count_if(F.col("is_filled") & ~continues).over(Window.partitionBy(*BLOCK).orderBy("position"))
+    so_far = Window.partitionBy(*BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    begun = F.count_if(F.col("is_filled") & ~continues).over(so_far)
     return (
         # The hint brings the blocks to the lines, even where the lines are few enough to be broadcast.
         lines.join(blocks.hint("shuffle_hash"), BLOCK)
         .withColumn("record_number", F.col("before") + begun - 1)
         .where(F.col("is_filled") | continues)
         .withColumn("is_piece", continues | is_continued | (F.col("record_number") == 0))
+        .select(*BLOCK, "position", "line", "record_number", "is_piece")
     )
 
 
@@ -163,4 +187,6 @@ def _without_line_end(line: Column) -> Column:
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(_without_line_end(record), F.lit(",")), F.lit(f"({CELL}),"), 1)
+    text = _without_line_end(record)
+    by_pattern = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({CELL}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(text, ","))

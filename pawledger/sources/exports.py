@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pawledger import storage
 from pawledger.functions.dates import parse_date
-from pawledger.sources.csv_files import cell_under, csv_records, file_lines
+from pawledger.sources.csv_files import cells_at, csv_records, file_lines, indexes_of
 from pawledger.sources.schemas import ID, TABLES, TEXT, SchemaError, Table, schema_of
 from pawledger.sources.shelter import Shelter
 
@@ -103,23 +103,24 @@ class Export:
         return f"{folder}/{{,{IN_PARTS},*/}}{self.pattern}"
 
     def _records(self, lines: DataFrame, keep_quoted_empty: bool) -> DataFrame:
-        missing = F.array_except(F.lit(list(self.headings.values())), "header")
-        fault = F.when(F.size("missing_headings") > 0, BAD_HEADER).when(F.size("cells") != F.size("header"), RAGGED)
-        values = {
-            name: F.when(F.isnull("fault"), cell_under(heading, keep_quoted_empty))
-            for name, heading in self.headings.items()
+        headings = list(self.headings.values())
+        of_header = {
+            "missing_headings": F.array_except(F.lit(headings), "header"),
+            "indexes": indexes_of([*headings, "line_id"]),
         }
-        given_id = F.when(F.isnull("fault"), cell_under("line_id").try_cast("bigint"))
+        fault = F.when(F.size("missing_headings") > 0, BAD_HEADER).when(F.size("cells") != F.size("header"), RAGGED)
+        values = {name: F.get("texts", index) for index, name in enumerate(self.headings)}
         identity = {
             "line_id": F.coalesce("given_id", F.col("ids_after") + F.col("record_number")),
             "place": F.coalesce(_place_of_id("given_id"), F.struct("export", "part", "record_number").cast(PLACE)),
         }
         return (
-            csv_records(lines, lambda files: with_id_ranges(files).withColumn("missing_headings", missing))
+            csv_records(lines, lambda files: with_id_ranges(files).withColumns(of_header))
             .withColumn("fault", fault)
-            .withColumn("given_id", given_id)
+            .withColumn("texts", F.when(F.isnull("fault"), cells_at("indexes", keep_quoted_empty)))
+            .withColumn("given_id", F.get("texts", len(headings)).try_cast("bigint"))
             .withColumns(identity | values)
-            .drop("given_id", "ids_after", "export", "part")
+            .drop("indexes", "texts", "given_id", "ids_after", "export", "part")
         )
 
 

@@ -25,7 +25,7 @@ from pawledger.sources.landing import land, landed_counts
 from pawledger.sources.schemas import SchemaError
 from pawledger.sources.spellings import with_usual_spellings
 from tests.support.compare import assert_same_frames, files_in, rows_of
-from tests.support.plans import rows_shuffled
+from tests.support.plans import plan_of, rows_shuffled
 
 MARCH = MonthRange.single(date(2025, 3, 1))
 HEADINGS = [
@@ -184,6 +184,14 @@ def test_only_records_of_several_lines_are_shuffled(spark, tmp_path, broadcast_l
     assert rows_of(read[0], "record_number", "product_name") == wanted
 
 
+def test_reading_records_neither_sorts_lines_again_nor_searches_their_header(spark, tmp_path):
+    names = ["plain", 'a "quoted", name', "two\nlines"]
+    write_export(tmp_path / "Invoice Lines-2025-03-31.csv", *({"Product Name": name} for name in names))
+    products = INVOICES.records(spark, str(tmp_path)).select("record_number", "product_name")
+    assert not re.search("Window|array_position", plan_of(products))
+    assert rows_of(products) == list(enumerate(names, 1))
+
+
 def test_the_parts_of_an_export_are_merged_once_however_they_are_dealt_into_loads(spark, tmp_path):
     patients, headings = ClinicPatients(spark, f"{tmp_path}/patients"), list(PATIENTS.headings.values())
     parts = [[("1", "Mox"), ("3", "Old")], [("3", "New"), ("2", "Pip")]]

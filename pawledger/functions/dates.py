@@ -13,7 +13,17 @@ from pawledger.functions.columns import ColumnOrName, as_column
 
 A_SUNDAY = date(1970, 1, 4)
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
-TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+
+# What each field of a time can hold. A failing cast costs an exception, so all else is ruled out before it.
+FIELD_VALUES = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"0[1-9]|1[0-2]",
+    "dd": r"0[1-9]|[12]\d|3[01]",
+    "HH": r"[01]\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+TIME_FIELD = re.compile("|".join(FIELD_VALUES))
 
 # Month names in folders and titles. Python's own follow the locale of the machine.
 MONTH_NAMES = "January February March April May June July August September October November December".split()
@@ -92,12 +102,14 @@ def parse_time(text: ColumnOrName, time_format: str = ISO_TIME) -> Column:
     fields = TIME_FIELD.findall(time_format)
     if not {"yyyy", "MM", "dd"} <= set(fields):
         raise ValueError(f"The format {time_format!r} lacks one of yyyy, MM and dd.")
-    form = TIME_FIELD.sub(lambda field: rf"(\d{{{len(field[0])}}})", re.escape(time_format))
+    form = TIME_FIELD.sub(lambda field: f"({FIELD_VALUES[field[0]]})", re.escape(time_format))
     in_iso_order = TIME_FIELD.sub(
         lambda field: f"${fields.index(field[0]) + 1}" if field[0] in fields else "00", ISO_TIME
     )
-    iso = F.when(as_column(text).rlike(rf"\A{form}\z"), F.regexp_replace(text, form, in_iso_order))
-    return F.when(~iso.startswith("0000"), iso).try_cast("timestamp_ntz")
+    text = as_column(text)
+    fits = (F.octet_length(text) == len(time_format.encode())) & text.rlike(rf"\A{form}\z")
+    iso = text if time_format == ISO_TIME else F.regexp_replace(text, form, in_iso_order)
+    return F.when(fits, iso).try_cast("timestamp_ntz")
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -125,3 +125,13 @@ def test_the_months_of_a_row_are_clipped_and_never_run_backwards(spark):
 def test_no_month_is_lost_where_the_clocks_change_at_its_first_midnight(spark):
     months = ALL_MONTHS.each_month(spark.range(1), "month", F.lit(date(2019, 12, 1)), F.lit(date(2020, 11, 1)))
     assert months.count() == 12
+
+
+def test_times_with_an_impossible_field_never_reach_the_cast(spark, monkeypatch):
+    # A strict cast raises the exception that a tolerant one pays for and hides.
+    column = type(F.col("text"))
+    monkeypatch.setattr(column, "try_cast", column.cast)
+    texts = ["25/03/2025 10:00", "03/32/2025 10:00", "03/25/2025 24:00", "03/25/2025 10:60", "12/31/2025 23:59"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    times = rows.select(dates.parse_time("text", "MM/dd/yyyy HH:mm").cast("string")).collect()
+    assert [time for (time,) in times] == [None, None, None, None, "2025-12-31 23:59:00"]

@@ -38,22 +38,33 @@ LENGTHS = ("total_days", "foster_days", "shelter_days", "stay_type")
 
 def outcomed_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month, cat or dog and outcome with which it left in that month."""
+    shelter = _without_departed(shelter, months)
     facts = _monthly_facts(shelter, months, rules.cutoff(), F.col("status") == vocab.INACTIVE)
     return _measured(_left(facts, months), shelter, months)
 
 
 def open_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per month and cat or dog that was still in care at its end."""
+    shelter = _without_departed(shelter, months)
     facts = _monthly_facts(shelter, months, rules.cutoff())
     return _measured(_still_in_care(facts, months, rules), shelter, months)
 
 
 def all_stays(shelter: Shelter, months: MonthRange, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both cohorts together, from one pass over each history."""
+    shelter = _without_departed(shelter, months)
     facts = materialize(_monthly_facts(shelter, months, rules.cutoff()), "stay-facts")
     return _measured(stack(_left(facts, months), _still_in_care(facts, months, rules)), shelter, months)
 
 
+def _without_departed(shelter: Shelter, months: MonthRange) -> Shelter:
+    """Spare the histories of animals whose visits all ended before the months, as they have no stay in them."""
+    if not months.first:
+        return shelter
+    lasting = shelter.visits().where(F.isnull("outcome_time") | months.widened(after=None).covers("outcome_time"))
+    return shelter.sieved(lasting, "animal", "txn_visit", "outcome_record", "history_status")
+
+
 def _left(facts: DataFrame, months: MonthRange) -> DataFrame:
     """Per month, animal and outcome: the latest intake, and the latest end, among the ways that it left.
 

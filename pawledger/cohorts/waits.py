@@ -28,9 +28,11 @@ def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFA
     """One row per month, animal and category: its first surgery, and the days since its latest intake."""
     cutoff = rules.cutoff(Cutoff.BEFORE_LAST_DAY)
     earliest = ("surgery_time", "medication")
+    surgeries = _measured_surgeries(shelter, months, cutoff)
+    shelter = shelter.sieved(surgeries, "animal", "txn_visit", "history_status")
     animals = shelter.animals_of_known_age(*vocab.CATS_AND_DOGS, vocab.RABBIT)
     return (
-        _surgeries_with_intake(shelter, months, cutoff, rules)
+        _with_intake(surgeries, shelter, months, rules)
         .transform(first_per_group, [*WAIT, "intake_date"], earliest)
         .join(_surgical_stages(shelter, months, cutoff), ["animal_id", "report_month"])
         .join(animals.drop("name"), "animal_id")
@@ -72,14 +74,17 @@ def _goal_days() -> Column:
     return translate("surgery_category", vocab.WAIT_GOAL_DAYS)
 
 
-def _surgeries_with_intake(shelter: Shelter, months: MonthRange, cutoff: Cutoff, rules: Rules) -> DataFrame:
-    """The measured surgeries, each with the animal's latest intake strictly before it."""
+def _measured_surgeries(shelter: Shelter, months: MonthRange, cutoff: Cutoff) -> DataFrame:
     measured = [name for names in vocab.WAIT_SURGERIES.values() for name in names]
-    surgeries = (
+    return (
         shelter.table("exam_treatment", months)
         .where(F.col("medication").isin(measured) & cutoff.admits("status_date_time"))
         .select("animal_id", "medication", F.col("status_date_time").alias("surgery_time"))
     )
+
+
+def _with_intake(surgeries: DataFrame, shelter: Shelter, months: MonthRange, rules: Rules) -> DataFrame:
+    """The surgeries, each with the animal's latest intake strictly before it."""
     intakes = shelter.intakes(months.widened(before=None)).where(F.col("intake_time") >= rules.wait_intakes_from)
     intakes = intakes.withColumn("intake", F.struct("in_primary_key", "intake_type", "intake_time"))
     return (

@@ -17,6 +17,7 @@ from pawledger import vocabulary as vocab
 from pawledger.functions.columns import first_match
 from pawledger.functions.dates import month_of
 from pawledger.functions.text import full_name
+from pawledger.operators.bloom import BloomFilter
 from pawledger.operators.densify import grid
 from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.operators.skew import hot_key_join
@@ -79,6 +80,17 @@ class Shelter:
             lambda name: name not in frames and self.is_small(name),
         )
 
+    def sieved(self, cohort: DataFrame, *tables: str) -> Shelter:
+        """The same records, with most animals that are not in a ``cohort`` left out of some ``tables``.
+
+        An animal keeps all its rows in them or none, and no row is shuffled. So a job that goes animal by animal, and
+        has results for the cohort only, gives the same ones for less work. Small tables are left as they are.
+        """
+        if all(storage.reads_little(self.load(name)) for name in tables):
+            return self
+        sieve = BloomFilter.of(cohort.select("animal_id"))
+        return self.with_tables(**{name: sieve.split(self.load(name))[0] for name in tables})
+
     def table(self, name: str, months: MonthRange = ALL_MONTHS) -> DataFrame:
         """A whole table, or the rows of an event table that are filed under some months.
 

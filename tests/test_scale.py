@@ -28,7 +28,7 @@ from pawledger.storage import scratch_folder
 from pawledger.stores.by_animal import AnimalTables
 from pawledger.stores.visit_care import care_by_visit
 from tests.support.compare import rows_of
-from tests.support.plans import before_every_write, plan_of, scans_of, shuffle_sizes
+from tests.support.plans import before_every_write, plan_of, rows_shuffled, scans_of, shuffle_sizes
 from tests.support.records import Records
 
 ROWS = 30_000
@@ -196,6 +196,19 @@ def test_reports_share_their_scans(awkward, tmp_path, reports, scans):
     assert {table: sum(plans, Counter())[table] for table in scans} == scans
 
 
+@pytest.mark.parametrize("job", [stays.all_stays, waits.waits])
+def test_animals_that_left_long_ago_are_not_shuffled(spark_at_scale, records, tmp_path, job):
+    departed = 2000
+    for year in [2025, *[2023] * departed]:
+        animal = records.animal()
+        records.visit(animal, f"{year}-03-03", f"{year}-03-20", "Adoption")
+        records.treatment(animal, "Orchidectomy", f"{year}-03-10")
+        records.status(animal, "Evaluate", f"{year}-03-04")
+    shelter = Shelter.from_folder(spark_at_scale, records.write(tmp_path))
+    assert job(shelter, SPRING).count() == 1
+    assert rows_shuffled(lambda: job(shelter, SPRING)) < departed / 10
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 2000)

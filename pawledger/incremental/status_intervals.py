@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pawledger import vocabulary as vocab
 from pawledger.operators.groups import first_per_group, stack
+from pawledger.operators.skew import hot_id_test
 from pawledger.operators.timeline import Timeline
 from pawledger.sinks.stored import StoredTable, reaching
-from pawledger.storage import materialize
+from pawledger.storage import materialize_all
 
 
 class StatusIntervals:
@@ -34,8 +35,10 @@ class StatusIntervals:
         """Add a load of ``Shelter.stages``, and rebuild each animal's intervals from its earliest new row on."""
         usable = stages.where(F.col("status").isin(vocab.ACTIVE, vocab.INACTIVE))
         new = self.changes.append(batch, usable.withColumnRenamed("last_updated", "valid_from"))
-        affected = materialize(self.intervals.read(reaching(new, "animal_id", "valid_from", "valid_to")), "affected")
-        later = self.changes.read(reaching(new, "animal_id", "valid_from", "valid_from"), through=batch - 1)
+        affected, later = materialize_all(
+            affected=self.intervals.read(reaching(new, "animal_id", "valid_from", "valid_to")),
+            later=self.changes.read(reaching(new, "animal_id", "valid_from", "valid_from"), through=batch - 1),
+        )
         # The first affected interval may begin before any of these rows, and stands for all that came before.
         repaired = intervals_of(stack(new, later, affected.select(*new.columns)))
         self.intervals.apply(batch, repaired, replacing=affected)
@@ -46,10 +49,18 @@ class StatusIntervals:
 
 
 def intervals_of(changes: DataFrame) -> DataFrame:
-    """One interval per run of equal stage and status. At equal times inactive wins, then the least stage."""
-    deciding = first_per_group(changes, ["animal_id", "valid_from"], [F.col("status") == vocab.ACTIVE, "stage"])
-    return (
-        Timeline.by_day(["animal_id"], "valid_from")
-        .runs(deciding, ["stage", "status"])
-        .withColumns({"valid_to": F.col("next_run.valid_from"), "is_current": F.isnull("next_run")})
-    )
+    """One interval per run of equal stage and status. At equal times inactive wins, then the least stage.
+
+    An ordinary animal's rows are shuffled and sorted once. Only catch-all records are cut into sections.
+    """
+
+    def deciding(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, ["animal_id", "valid_from"], [F.col("status") == vocab.ACTIVE, "stage"])
+
+    timeline, state = Timeline.by_day(["animal_id"], "valid_from"), ["stage", "status"]
+    is_hot = hot_id_test(changes, "animal_id")
+    ordinary = changes if is_hot is None else changes.where(~is_hot)
+    runs = timeline.short_runs(deciding(ordinary.repartition("animal_id")), state)
+    if is_hot is not None:
+        runs = stack(runs, timeline.runs(deciding(changes.where(is_hot)), state))
+    return runs.withColumns({"valid_to": F.col("next_run.valid_from"), "is_current": F.isnull("next_run")})

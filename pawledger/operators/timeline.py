@@ -104,6 +104,12 @@ class Timeline:
             .select(*rows.columns, F.coalesce("next_run", F.lead(whole_row).over(across)).alias("next_run"))
         )
 
+    def short_runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
+        """Like ``runs``, in one window and without sections, for histories that are known to fit a task."""
+        current, history = F.struct(*state), Window.partitionBy(*self.keys).orderBy(*self.order)
+        starts = rows.withColumn("_changed", differs(current, F.lag(current).over(history))).where("_changed")
+        return starts.select(*rows.columns, F.lead(F.struct(*rows.columns)).over(history).alias("next_run"))
+
     def running(self, rows: DataFrame, wanted: Column | None = None, **measures: Running) -> DataFrame:
         """Add running aggregates. All rows feed them, but only the ``wanted`` ones are returned."""
         inside, across = self._inside(), self._across()

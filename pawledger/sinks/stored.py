@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -28,6 +28,7 @@ from pyspark.sql.types import DateType, StructType
 from pawledger import storage
 from pawledger.functions.columns import ColumnOrName, as_column
 from pawledger.functions.dates import month_number
+from pawledger.operators.bloom import BloomFilter
 from pawledger.operators.groups import last_per_group, stack
 from pawledger.operators.skew import hot_key_join
 
@@ -43,6 +44,9 @@ PARTITIONS = 4096
 ROWS_PER_PAGE = 2000
 MAX_RANGES = 32
 
+# Ranges beyond that are joined with all that lies between them. From this many on, too little is left to skip.
+DENSE_RANGES = 4 * MAX_RANGES
+
 # For each partition, the files that hold its rows, oldest first, each as ``<folder>/<name>``.
 Partitions = dict[int, list[str]]
 
@@ -68,11 +72,23 @@ def matching(changes: DataFrame, *columns: str) -> Selection:
 def reaching(changes: DataFrame, key: str, time: str, until: ColumnOrName) -> Selection:
     """Selects the rows that matter ``until`` the ``time`` of their key's earliest change, or without end.
 
-    The long past of a key that every batch touches is then not worked through again and again.
+    The long past of a key that every batch touches is then not worked through again and again. Of a large table, the
+    rows that end before every change, and most of those of other keys, are ruled out before anything is shuffled.
     """
-    earliest = changes.groupBy(key).agg(F.min(time).alias("_earliest"))
-    is_reached = F.coalesce(as_column(until) >= F.col("_earliest"), F.lit(True))
-    return Selection(changes, lambda rows: hot_key_join(rows, earliest, [key]).where(is_reached).drop("_earliest"))
+
+    def is_reached(since: Column) -> Column:
+        return F.coalesce(as_column(until) >= since, F.lit(True))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        earliest = changes.groupBy(key).agg(F.min(time).alias("_earliest"))
+        if not storage.reads_little(rows):
+            earliest = storage.materialize(earliest, "earliest")
+            # A change without a time reaches all rows of its key.
+            of_all = earliest.agg(F.when(F.count("_earliest") == F.count("*"), F.min("_earliest"))).scalar()
+            rows, _ = BloomFilter.of(earliest.select(key)).split(rows.where(is_reached(of_all)))
+        return hot_key_join(rows, earliest, [key]).where(is_reached(F.col("_earliest"))).drop("_earliest")
+
+    return Selection(changes, narrow)
 
 
 @dataclass(frozen=True)
@@ -175,7 +191,7 @@ class StoredTable:
         if paths:
             # A file may also hold other partitions, and rows of these that have been compacted since.
             is_listed = F.col("_version") >= _first_version(partitions, F.col("_part"))
-            rows = rows.where(_in_ranges(F.col("_part"), ((number, number) for number in partitions)) & is_listed)
+            rows = rows.where(_in_ranges(F.col("_part"), _stretches(partitions)) & is_listed)
             rows = narrow(rows) if narrow else rows
         if self.keys and any(len(files) > 1 for files in partitions.values()):
             rows = last_per_group(rows, self.keys, ["_version", "_present"])
@@ -241,9 +257,14 @@ def _inverted(lists: dict) -> dict:
     return keys_of
 
 
+def _stretches(numbers: Collection[int]) -> Iterable[tuple[int, int]]:
+    """The first and the last of each stretch of consecutive numbers."""
+    return zip(sorted(n for n in numbers if n - 1 not in numbers), sorted(n for n in numbers if n + 1 not in numbers))
+
+
 def _in_ranges(value: Column, ranges: Iterable[Sequence]) -> Column:
     """A condition that Parquet can use, and that holds at least for the values within some inclusive ranges."""
     ranges = sorted(ranges)
-    step = max(math.ceil(len(ranges) / MAX_RANGES), 1)
+    step = len(ranges) if len(ranges) >= DENSE_RANGES else max(math.ceil(len(ranges) / MAX_RANGES), 1)
     groups = (ranges[start : start + step] for start in range(0, len(ranges), step))
     return reduce(or_, (value.between(group[0][0], max(end for _, end in group)) for group in groups), F.lit(False))

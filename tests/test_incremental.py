@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pawledger import plain_sql
 from pawledger.incremental.diagnosis_counts import DiagnosisCounts
 from pawledger.incremental.patients import ClinicPatients
-from pawledger.incremental.status_intervals import StatusIntervals
-from pawledger.sinks.stored import Selection, StoredTable, matching
+from pawledger.incremental.status_intervals import StatusIntervals, intervals_of
+from pawledger.sinks.stored import Selection, StoredTable, matching, reaching
 from tests.support.compare import assert_matches_sql, files_in, rows_of
 from tests.support.failures import Stopped, damage_files, stopping_at
-from tests.support.plans import metric_total
+from tests.support.plans import metric_total, rows_shuffled
 from tests.support.records import at
 
 COLUMNS = "key string, value int"
@@ -126,3 +126,27 @@ def test_a_stale_or_repeated_export_changes_no_patient(records, shelter_of, spar
     patients.merge(3, lines)
     assert rows_of(patients.read(), "animal_name", "first_file", "versions") == [("New", "Animals-a.csv", 2)]
     assert rows_of(patients.quarantine.read(), "animal_name") == [("Nameless",)]
+
+
+@pytest.mark.parametrize("catch_all", ["-1", "NULL"])
+def test_only_a_catch_all_records_statuses_are_shuffled_more_than_once(spark, catch_all):
+    changes = spark.range(30_000).selectExpr(
+        f"if(id < 1200, {catch_all}, id DIV 6) AS animal_id",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, int(id)) AS valid_from",
+        "string(id DIV 2) AS stage",
+        "'A' AS status",
+    )
+    assert rows_shuffled(lambda: intervals_of(changes)) < 1.2 * 30_000
+    found = intervals_of(changes).selectExpr("int(stage)", "valid_to - valid_from = INTERVAL 2 HOURS", "is_current")
+    last_runs = range(599, 15_000, 3)
+    assert rows_of(found) == [(n, None, True) if n in last_runs else (n, True, False) for n in range(15_000)]
+
+
+@pytest.mark.parametrize(("time", "first_reached"), [(98, 98), (None, 0)])
+def test_rows_that_no_change_reaches_are_not_shuffled(spark_at_scale, tmp_path, time, first_reached):
+    table = StoredTable(spark_at_scale, str(tmp_path), "key bigint, time bigint", "key")
+    table.apply(0, spark_at_scale.range(100_000).selectExpr("id % 1000 AS key", "nullif(id DIV 1000, 99) AS time"))
+    changes = spark_at_scale.createDataFrame([(0, 97), (999, time)], table.columns)
+    reached = table.read(reaching(changes, "key", "time", "time"))
+    assert rows_shuffled(lambda: reached) < 1000
+    assert rows_of(reached) == [(0, None), (0, 97), (0, 98), (999, None), *((999, n) for n in range(first_reached, 99))]

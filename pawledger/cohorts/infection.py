@@ -30,6 +30,7 @@ HEALTHY = "Healthy"
 INTAKE_STAGE = "Intake"
 POPULATION_INTAKE_TYPE = "Denominator"
 CHART_CELL = ("report_month", "species", "age_group")
+AT_RISK = ("report_month", "animal_id", "stage", "name", "species", "birth_date", "stage_date")
 
 
 def cases(
@@ -89,6 +90,7 @@ def intake_cohort(
     return (
         _intakes_at_risk(shelter, months, diseases, rules)
         .transform(_with_animal, shelter)
+        .transform(_one_per_disease, diseases)
         .select("disease", "report_month", "animal_id", "species", "intake_time")
     )
 
@@ -110,20 +112,27 @@ def population(
     months: MonthRange,
     diseases: Sequence[Disease] = DISEASES,
     rules: Rules = DEFAULT_RULES,
+    compact: bool = False,
 ) -> DataFrame:
-    """The population at risk of each disease in each month: the opening inventory plus the intake cohort."""
-    in_care = in_care_at_month_start(shelter, months, rules).withColumn("stage_date", F.to_date("stage_time"))
+    """The population at risk of each disease in each month: the opening inventory plus the intake cohort.
+
+    In the ``compact`` form, which is the one to store, the diseases share their rows. ``at_risk_of`` parts them.
+    """
+    intake_times = {disease.name: F.col("intake_time") for disease in diseases}
+    in_care = in_care_at_month_start(shelter, months, rules).withColumns(
+        {"stage_date": F.to_date("stage_time"), **intake_times}
+    )
     arrivals = _intakes_at_risk(shelter, months, diseases, rules).withColumns(
         {"stage": F.lit(INTAKE_STAGE), "stage_date": F.col("report_month")}
     )
-    return (
-        stack(expand(in_care, disease=[disease.name for disease in diseases]), arrivals)
-        .transform(_with_animal, shelter)
-        .withColumn("intake_date", F.to_date("intake_time"))
-        .select(
-            "disease", "report_month", "animal_id", "stage", "name", "species", "birth_date",
-            "stage_date", "intake_date", "age_group",
-        )
+    rows = stack(in_care, arrivals).transform(_with_animal, shelter).select(*AT_RISK, "age_group", *intake_times)
+    return rows if compact else at_risk_of(rows, diseases)
+
+
+def at_risk_of(compact_population: DataFrame, diseases: Sequence[Disease]) -> DataFrame:
+    """The ``population`` of some diseases, from its compact form."""
+    return _one_per_disease(compact_population, diseases).select(
+        "disease", *AT_RISK, F.to_date("intake_time").alias("intake_date"), "age_group"
     )
 
 
@@ -174,10 +183,20 @@ def _with_animal(rows: DataFrame, shelter: Shelter) -> DataFrame:
     )
 
 
+def _one_per_disease(rows: DataFrame, diseases: Sequence[Disease]) -> DataFrame:
+    """Repeat each row for every ``disease`` whose own column holds an ``intake_time``."""
+    intake_times = {disease.name: F.col(disease.name) for disease in diseases}
+    return (
+        expand(rows, disease=intake_times)
+        .withColumn("intake_time", translate("disease", intake_times))
+        .where(F.col("intake_time").isNotNull())
+    )
+
+
 def _intakes_at_risk(
     shelter: Shelter, months: MonthRange, diseases: Sequence[Disease], rules: Rules
 ) -> DataFrame:
-    """Each animal's latest completed intake of a month, for the diseases that it did not bring with it.
+    """Each animal's latest completed intake of a month, in a column for each disease that it did not bring with it.
 
     It brought a disease if that was diagnosed in the month, within the incubation period after any intake.
     """
@@ -190,14 +209,12 @@ def _intakes_at_risk(
         )
         return F.when(F.count_if(arrived_infected) == 0, F.max(f"{disease.name}_intake")).alias(disease.name)
 
-    by_disease = F.create_map(*(part for d in diseases for part in (F.lit(d.name), F.col(d.name))))
     return (
         _intake_and_exam_days(shelter, months, diseases, rules)
         .withColumn("earlier_intake", F.max("first_intake").over(earlier_days))
         .groupBy("animal_id", month_of("day").alias("report_month"))
         .agg(*map(intake_unless_infected, diseases))
-        .select("animal_id", "report_month", F.explode(by_disease).alias("disease", "intake_time"))
-        .where(F.col("intake_time").isNotNull())
+        .dropna("all", subset=[disease.name for disease in diseases])
     )
 
 

@@ -20,7 +20,7 @@ from pawledger.operators.months import MonthRange
 from pawledger.operators.skew import measured_join, only_of
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
-from pawledger.storage import materialize
+from pawledger.storage import materialize, materialize_all
 
 # Days after a month's end on which the age of living kittens is taken.
 CHECK_DAYS = (0, 7, 14, 21, 27)
@@ -28,6 +28,7 @@ CHECK_DAYS = (0, 7, 14, 21, 27)
 # The age bands that each line of the summary adds up.
 SUMMARY_CATEGORIES = {"0-2 wks": ("0-2 wks",), "3-12 wks": ("3-6 wks", "7-12 wks")}
 
+VISIT_COLUMNS = ("animal_id", "in_primary_key", "intake_time", "intake_type", "outcome_time", "outcome_type")
 KITTEN_IN_BAND = ("report_month", "animal_id", "age_group")
 STATE_COLUMNS = (
     "report_month", "animal_id", "name", "birth_date", "age_group", "outcome", "reference_date", "intake_type",
@@ -131,12 +132,16 @@ def _alive_after(days: int) -> Column:
 
 def _facts_in_context(shelter: Shelter, cats: DataFrame, months: MonthRange, rules: Rules) -> DataFrame:
     """The ``_facts`` of some cats, each with what the cat's month and its whole history add to it."""
-    register = only_of(
-        shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1)), cats, "animal_id"
+    is_recent = months.widened(before=rules.kitten_lookback_months).covers("intake_time")
+    counts_for_register = F.col("intake_time") >= rules.register_intakes_from
+    entries = shelter.register(vocab.EUTHANASIA_RECORD, months.widened(before=None, after=1))
+    visits = shelter.intakes().where(is_recent | counts_for_register)
+    register, intakes = materialize_all(
+        register=only_of(entries.select("animal_id", "record_time"), cats, "animal_id", exact=False),
+        intakes=only_of(visits.select(*VISIT_COLUMNS), cats, "animal_id", exact=False),
     )
-    any_visit = only_of(shelter.intakes().where(F.col("intake_time") >= rules.register_intakes_from), cats, "animal_id")
     histories = (
-        stack(register, any_visit.select("animal_id", _visit()))
+        stack(register, intakes.where(counts_for_register).select("animal_id", _visit()))
         .groupBy("animal_id")
         .agg(F.max("visit").alias("latest_visit"), F.min(F.to_date("record_time")).alias("first_by_register"))
         .dropna()
@@ -147,9 +152,8 @@ def _facts_in_context(shelter: Shelter, cats: DataFrame, months: MonthRange, rul
     first_death = F.when(F.col("has_fatal_visit"), F.col("first_by_visit")).otherwise(F.col("first_by_register"))
     came_as_kitten = weeks_between("birth_date", "intake_date").between(0, vocab.OLDEST_KITTEN_WEEKS)
 
-    intakes = only_of(shelter.intakes(months.widened(before=rules.kitten_lookback_months)), cats, "animal_id")
     return (
-        _facts(intakes, register, months, rules)
+        _facts(intakes.where(is_recent), register, months, rules)
         .withColumns({"has_fatal_visit": has_fatal_visit, "first_by_visit": first_by_visit})
         .transform(measured_join, cats.join(histories, "animal_id", "left"), ["animal_id"])
         .withColumns({"first_death": first_death, "came_as_kitten": came_as_kitten})

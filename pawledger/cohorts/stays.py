@@ -223,9 +223,9 @@ def _is_recent_status(time: str) -> Column:
 def _foster_spells(shelter: Shelter, months: MonthRange, animals: DataFrame) -> DataFrame:
     """From each day that one of ``animals`` ends by moving into foster care to the next day on which it moves.
 
-    Lengths are calendar days, so a move that is not its day's last one adds nothing.
+    Lengths are calendar days, so a move that is not its day's last one adds nothing. A few other animals may be listed.
     """
-    moves = only_of(shelter.moves(months.widened(before=None)), animals, "animal_id").select(
+    moves = only_of(shelter.moves(months.widened(before=None)), animals, "animal_id", exact=False).select(
         "animal_id",
         "last_updated",
         "location_id",

@@ -121,7 +121,7 @@ def _patients(shelter: Shelter, operated: DataFrame) -> DataFrame:
     on_site = F.col("location") != vocab.OFF_SITE
     first_move = F.min(F.when(on_site, F.struct(F.isnull("last_updated"), "last_updated", "location")))
     housing = (
-        shelter.with_location(only_of(shelter.table("history_location"), operated, "animal_id"))
+        shelter.with_location(only_of(shelter.table("history_location"), operated, "animal_id", exact=False))
         .groupBy("animal_id")
         .agg(
             F.bool_or(on_site).alias("ever_on_site"),

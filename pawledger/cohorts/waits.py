@@ -16,6 +16,7 @@ from pawledger.operators.groups import first_per_group, stack
 from pawledger.operators.months import ALL_MONTHS, MonthRange
 from pawledger.rules import DEFAULT_RULES, Rules
 from pawledger.sources.shelter import Shelter
+from pawledger.storage import materialize
 
 # Younger animals wait because they are too small to be operated on, not for a free slot.
 LEAST_INTAKE_AGE_WEEKS = 7
@@ -28,7 +29,7 @@ def waits(shelter: Shelter, months: MonthRange = ALL_MONTHS, rules: Rules = DEFA
     """One row per month, animal and category: its first surgery, and the days since its latest intake."""
     cutoff = rules.cutoff(Cutoff.BEFORE_LAST_DAY)
     earliest = ("surgery_time", "medication")
-    surgeries = _measured_surgeries(shelter, months, cutoff)
+    surgeries = materialize(_measured_surgeries(shelter, months, cutoff), "measured-surgeries")
     shelter = shelter.sieved(surgeries, "animal", "txn_visit", "history_status")
     animals = shelter.animals_of_known_age(*vocab.CATS_AND_DOGS, vocab.RABBIT)
     return (

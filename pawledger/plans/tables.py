@@ -75,11 +75,11 @@ def _infection_tables(
     """Cases, population at risk, chart rows and incidence. The parvovirus chart has no gap rows."""
     all_cases, all_at_risk = materialize_all(
         cases=infection.cases(shelter, period.span, diseases, rules),
-        population=infection.population(shelter, period.span, diseases, rules),
+        population=infection.population(shelter, period.span, diseases, rules, compact=True),
     )
 
     def tables_of(disease: vocab.Disease) -> Tables:
-        cases, at_risk = (rows.where(F.col("disease") == disease.name) for rows in (all_cases, all_at_risk))
+        cases, at_risk = all_cases.where(F.col("disease") == disease.name), infection.at_risk_of(all_at_risk, [disease])
         chart = infection.chart_rows(cases, at_risk)
         tables = {
             "numerator": period.detail_rows(cases),

@@ -20,13 +20,14 @@ from pawledger.operators.asof import AsOf
 from pawledger.operators.graph import connected_components
 from pawledger.operators.intervals import overlap_hubs, with_start_ranks
 from pawledger.operators.nearby import Nearby, Within
-from pawledger.operators.skew import hot_key_join
+from pawledger.operators.skew import hot_key_join, only_of
 from pawledger.operators.timeline import Timeline
 from pawledger.plans.reports import run_reports
 from pawledger.sources.schemas import TABLES
 from pawledger.storage import scratch_folder
 from pawledger.stores.by_animal import AnimalTables
 from pawledger.stores.visit_care import care_by_visit
+from pawledger.vocabulary import DISEASES
 from tests.support.compare import rows_of
 from tests.support.plans import before_every_write, plan_of, rows_shuffled, scans_of, shuffle_sizes
 from tests.support.records import Records
@@ -196,6 +197,41 @@ def test_reports_share_their_scans(awkward, tmp_path, reports, scans):
     assert {table: sum(plans, Counter())[table] for table in scans} == scans
 
 
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [
+        ("kitten", {"txn_visit": 1, "outcome_record": 1}),
+        ("stay", {"history_location": 1}),
+        ("surgery", {"history_location": 1}),
+        ("wait", {"exam_treatment": 1}),
+    ],
+)
+def test_reports_read_a_large_history_once(awkward_at_scale, tmp_path, report, scans):
+    plans = []
+    with before_every_write(lambda written: plans.append(scans_of(written))):
+        run_reports([report], awkward_at_scale, str(tmp_path), 2025, 9)
+    assert {table: sum(plans, Counter())[table] for table in scans} == scans
+
+
+def test_the_diseases_share_the_stored_rows_of_their_population(awkward):
+    compact = infection.population(awkward, SPRING, compact=True)
+    whole = infection.population(awkward, SPRING)
+    assert 0 < compact.count() < whole.count() / 3
+    for disease in DISEASES:
+        own = infection.at_risk_of(compact, [disease])
+        assert Counter(own.collect()) == Counter(infection.population(awkward, SPRING, [disease]).collect())
+
+
+def test_an_inexact_choice_keeps_the_null_and_repeated_rows_of_members(spark_at_scale):
+    rows = spark_at_scale.range(6000).selectExpr("nullif(id div 3, 0) AS key")
+    cohort = spark_at_scale.range(200).selectExpr("nullif(id div 2, 0) AS key")
+    chosen = only_of(rows, cohort, "key", exact=False)
+    kept = Counter(key for (key,) in chosen.collect())
+    assert {None, *range(1, 100)} <= set(kept) and len(kept) < 200
+    assert set(kept.values()) == {3}
+    assert not shuffle_sizes(chosen)
+
+
 @pytest.mark.parametrize("job", [stays.all_stays, waits.waits])
 def test_animals_that_left_long_ago_are_not_shuffled(spark_at_scale, records, tmp_path, job):
     departed = 2000

animal_timeline: shuffle an ordinary animal's events once

Symptom: Every event went through five shuffles, one to drop repeats and four to cut histories into sections and join them up, although only catch-all records need sections.
Evidence: On 0.10 GB of input, 973 MB of shuffle were written and 1,099 MB read, at 548 JVM CPU seconds a GB and 101 MB in the largest task.
Fix: Count events per animal, keep the sections for hot animals, and give all others one shuffle and one sort, in which repeats show up as ties.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 684 s, shuffle 10.31 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.99 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5803 -> 2374 s, shuffle 62.20 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 11.96 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1192 -> 759 s, shuffle 9.96 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.97 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -36,8 +36,8 @@ def timeline(shelter: Shelter) -> DataFrame:
     kind = translate("rank", dict(enumerate(kinds)))
     return (
         Timeline.by_day(["animal_id"], "event_time", "rank", F.asc_nulls_last("detail"))
-        .running(
-            events.where(F.col("event_time").isNotNull()).distinct(),
+        .running_distinct(
+            events.where(F.col("event_time").isNotNull()),
             event_number=Running.total(F.lit(1)),
             intakes_so_far=Running.total(flag(kind == "intake")),
             previous_time=Running.latest("event_time", include_current=False),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column, differs, named
+from pawledger.operators.skew import hot_id_test
 from pawledger.storage import reads_little
 
 
@@ -138,6 +139,29 @@ class Timeline:
             .drop("_section", "_lane", *flags, *own, *carried)
         )
 
+    def running_distinct(self, rows: DataFrame, **measures: Running) -> DataFrame:
+        """``running`` over the distinct rows, for a timeline with one key. Counts the rows of each key at once.
+
+        Only hot keys are cut into sections. The rows of all others are shuffled and sorted once, and their repeats
+        are found as ties in the order.
+        """
+        (key,) = self.keys
+        hot_test = None if reads_little(rows) else hot_id_test(rows, key)
+        is_hot = F.lit(False) if hot_test is None else hot_test
+        history = Window.partitionBy(key).orderBy(*self.order)
+        so_far = {
+            name: measure.aggregate(measure.value).over(_up_to(history, 0 if measure.include_current else -1))
+            for name, measure in measures.items()
+        }
+        ordinary = (
+            rows.where(~is_hot)
+            .withColumn("_is_new", F.row_number().over(history) == F.rank().over(history))
+            .where("_is_new")
+            .drop("_is_new")
+            .withColumns(so_far)
+        )
+        return ordinary.unionByName(self.running(rows.where(is_hot).distinct(), **measures))
+
     def _sectioned(self, rows: DataFrame) -> DataFrame:
         if self.keys and reads_little(rows):
             return rows.withColumn("_section", F.struct(F.lit(0), *self.stretch))

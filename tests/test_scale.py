@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pawledger import MonthRange, Shelter
+from pawledger import MonthRange, Shelter, plain_sql
 from pawledger.analytics import census, contacts, diagnoses, estimates, histories, housing, stages, surgical_quality
 from pawledger.analytics.infection_care import case_treatments, stay_comparison
 from pawledger.audits import attrition, chart_review, entries
@@ -20,7 +20,7 @@ from pawledger.operators.asof import AsOf
 from pawledger.operators.graph import connected_components
 from pawledger.operators.intervals import overlap_hubs, with_start_ranks
 from pawledger.operators.nearby import Nearby, Within
-from pawledger.operators.skew import hot_key_join, only_of
+from pawledger.operators.skew import ROWS_PER_SALT, hot_key_join, only_of
 from pawledger.operators.timeline import Timeline
 from pawledger.plans.reports import run_reports
 from pawledger.sources.schemas import TABLES
@@ -28,7 +28,7 @@ from pawledger.storage import scratch_folder
 from pawledger.stores.by_animal import AnimalTables
 from pawledger.stores.visit_care import care_by_visit
 from pawledger.vocabulary import DISEASES
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import before_every_write, plan_of, rows_shuffled, scans_of, shuffle_sizes
 from tests.support.records import Records
 
@@ -139,6 +139,31 @@ def test_a_timeline_splits_a_key_with_one_day_or_sparse_ids(crowded):
         assert heaviest_share(timeline.neighbours, rows, "time") < 5 / PARTITIONS
 
 
+def test_the_events_of_an_ordinary_animal_are_shuffled_once(spark_at_scale, records, tmp_path):
+    animals, doses = 50, 20
+    for animal in [records.animal() for _ in range(animals)]:
+        for day in range(1, doses + 1):
+            records.treatment(animal, "Doxycycline", f"2025-03-{day:02}")
+    shelter = Shelter.from_folder(spark_at_scale, records.write(tmp_path))
+    assert rows_shuffled(lambda: histories.timeline(shelter)) == animals * doses
+
+
+@pytest.mark.parametrize("hot_animal", [7, None])
+def test_timelines_agree_on_hot_and_ordinary_animals(spark_at_scale, records, tmp_path, hot_animal):
+    for animal in (7, 8, None):
+        for _ in range(2):
+            records.visit(animal, "2025-03-02", "2025-03-05", None)
+            records.move(animal, None, "2025-03-02")
+            records.treatment(animal, "Doxycycline", None)
+        for number in range(2 * ROWS_PER_SALT if animal == hot_animal else 20):
+            medication = ["Doxycycline", "Meloxicam", None][number % 3]
+            records.treatment(animal, medication, f"2025-03-{1 + number % 5:02} {number % 2:02}:00")
+    folder = records.write(tmp_path)
+    events = histories.timeline(Shelter.from_folder(spark_at_scale, folder))
+    assert "rangepartitioning" in plan_of(events)
+    assert assert_matches_sql(events, plain_sql.statement("animal_timeline"), folder) == (30 + 3) + 2 * (20 + 3)
+
+
 def test_equal_rows_of_a_hot_key_are_parted(crowded):
     rows = crowded.spark.range(ROWS, numPartitions=4 * PARTITIONS).selectExpr("id div 1000000 AS key")
     joined = hot_key_join(rows, crowded.spark.range(1).toDF("key"), ["key"])

@@ -3,7 +3,8 @@
 The model keeps every word and every n-gram of its training texts, in as many shards as their size calls for.
 Spark routes counts to the shards to build them, and later routes each token to its shard to score it. Words are
 told apart by 63-bit hashes, alone and within n-grams. Those hardly ever collide by chance, though words can be made
-up that do. No process ever holds the whole vocabulary.
+up that do. No process ever holds the whole vocabulary. The counts of a bounded number of common words are copied to a
+small table, which tasks read where they are instead of asking the shards of words.
 
 Tokens are the words in ASCII lower case, and one end token per text.
 """
@@ -25,7 +26,18 @@ from pyspark.sql import functions as F
 
 from pawledger import storage
 from pawledger.llm import ngram_trie
-from pawledger.llm.batches import by_chunks, run_starts, scramble, sums_by, text_slices, word_hashes
+from pawledger.llm.batches import (
+    SLICE_BYTES,
+    by_chunks,
+    firsts_of,
+    run_starts,
+    runs_of_weight,
+    scramble,
+    sums_by,
+    text_slices,
+    word_hashes,
+)
+from pawledger.llm.elias_fano import MISSING
 from pawledger.llm.ngram_trie import END_TOKEN, TRIGRAM, TrigramTrie, map_sections, write_sections
 from pawledger.llm.sharding import Sharding, in_portions, row_key, unpack
 from pawledger.llm.text import text_or_empty
@@ -34,11 +46,15 @@ from pawledger.operators.skew import hot_key_join
 
 ADDED_COUNT = 0.5
 DESCRIPTION_FILE = "model.json"
+COMMON_WORDS_FILE = "common-words"
 SHARDS_PER_FOLDER = 4096
 
 # A corpus has far fewer words than n-grams.
 TRIGRAM_SHARDS_PER_WORD_SHARD = 8
 
+# Bounds the table of common words to 4 MB, whatever the size of the corpus. Scores do not depend on it.
+MAX_COMMON_WORDS = 250_000
+
 # Trigrams are three times as wide as words, so they are shuffled in passes, each of which frees its disk space.
 TRIGRAM_PASSES = 2
 
@@ -48,6 +64,9 @@ COUNTS_PER_MERGE = 2_000_000
 # Gives what an open shard knows about some keys, which may repeat, by column.
 _LookUp = Callable[[np.ndarray], dict[str, np.ndarray]]
 
+# Tokens, a slice at a time, and the key of the row that each belongs to.
+_Tokens = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -58,6 +77,7 @@ class NgramModel:
     distinct_tokens: int
     words: Sharding
     trigrams: Sharding
+    common_words: int = 0
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         """The probabilities of words with these training counts."""
@@ -87,6 +107,7 @@ def train_model(docs: DataFrame, folder: str, min_shards: int = 48) -> NgramMode
         distinct_tokens,
         words.salted(word_shards, trigrams.shards),
         trigrams.salted(trigram_shards, trigrams.shards),
+        _write_common_words(word_shards, folder),
     )
     _weigh_trigram_shards(spark, model)
     storage.leave_marker(spark, f"{folder}/{DESCRIPTION_FILE}", json.dumps(asdict(model)))
@@ -99,7 +120,8 @@ def load_model(spark: SparkSession, folder: str) -> NgramModel:
     shardings = (
         Sharding(stored[name]["shards"], tuple(map(tuple, stored[name]["hot"]))) for name in ("words", "trigrams")
     )
-    return NgramModel(storage.qualified(spark, folder), stored["tokens"], stored["distinct_tokens"], *shardings)
+    totals = (stored["tokens"], stored["distinct_tokens"])
+    return NgramModel(storage.qualified(spark, folder), *totals, *shardings, stored.get("common_words", 0))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -112,18 +134,21 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     Other columns are ignored. An empty table gives no rows.
     """
     keyed = docs.select("doc_id", row_key(docs), text_or_empty().alias("text"))
-    texts = keyed.drop("doc_id")
-    unigram_sums = storage.checkpoint_and_free(_unigram_sums(texts, model))
-    sums = unigram_sums.join(_lift_sums(texts, model), "row_key")
+    lift_sums = _lift_sums(keyed.drop("doc_id"), model)
+    # Stored after the large shuffles, so that it does not add to the disk space that they take.
+    rows = storage.materialize(_with_common_sums(keyed, model), "common-sums")
+    unigram_sums = storage.checkpoint_and_free(_unigram_sums(rows.select("row_key", "rare_tokens"), model))
+    sums = unigram_sums.join(lift_sums, "row_key")
 
     # Identical rows share a key, so their sums hold as many texts as end tokens.
-    rows = hot_key_join(keyed.drop("text"), sums, ["row_key"], sizes=unigram_sums.select("row_key", "texts"))
+    rows = hot_key_join(rows.drop("rare_tokens"), sums, ["row_key"], sizes=unigram_sums.select("row_key", "texts"))
+    score = F.expr("common_unigram + common_backoff + (unigram + backoff + lift) / texts")
     return rows.select(
         "doc_id",
-        F.expr("tokens div texts").alias("n_tokens"),
-        F.expr("known div texts").alias("n_known"),
-        (F.col("unigram") / F.col("texts")).alias("unigram_score"),
-        F.least(F.expr("(unigram + backoff + lift) / texts"), F.lit(0.0)).alias("score"),
+        F.expr("common_tokens + tokens div texts").alias("n_tokens"),
+        F.expr("common_tokens + known div texts").alias("n_known"),
+        F.expr("common_unigram + unigram / texts").alias("unigram_score"),
+        F.least(score, F.lit(0.0)).alias("score"),
     )
 
 
@@ -161,15 +186,51 @@ _BY_LAST_TWO_WORDS = _Routing(TRIGRAM, np.uint32, _trigrams_of, _pair_hashes, ng
 
 
 def _build_word_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
-    """Write the shards of words. Each reports its tokens and distinct tokens."""
+    """Write the shards of words. Each reports its tokens and distinct tokens, and its share of the common words.
+
+    The end token is never common, so that every text sends the shards at least one token.
+    """
+    share = math.ceil(MAX_COMMON_WORDS / sharding.shards)
 
     def build(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = _summed(_BY_WORD, *_gathered_counts(batches, _BY_WORD))
         write_sections(_shard_file(folder, "words", group[0].as_py()), ngram_trie.word_sections(words, counts))
-        yield pa.record_batch({"shard": [group[0]], "load": [int(counts.sum())], "words": [len(words)]})
+        top = np.argsort(-counts, kind="stable")[:share]
+        top = top[words[top] != END_TOKEN]
+        totals = {"shard": [group[0]], "load": [int(counts.sum())], "words": [len(words)]}
+        yield pa.record_batch({**totals, "common_word": [words[top]], "common_count": [counts[top]]})
 
     counted = _counts_by_shard(texts, sharding, _BY_WORD, range(sharding.shards))
-    return storage.checkpoint_and_free(counted.applyInArrow(build, "shard long, load long, words long"))
+    schema = "shard long, load long, words long, common_word array<long>, common_count array<long>"
+    return storage.checkpoint_and_free(counted.applyInArrow(build, schema))
+
+
+def _write_common_words(word_shards: DataFrame, folder: str) -> int:
+    """Write the common words and their counts, unless there are none. Returns their number."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            words, counts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+            write_sections(f"{folder}/{COMMON_WORDS_FILE}", [words, counts])
+            yield pa.record_batch({"words": [len(words)]})
+
+    offered = word_shards.select(F.inline(F.arrays_zip("common_word", "common_count")))
+    common = offered.orderBy(F.desc("common_count"), "common_word").limit(MAX_COMMON_WORDS).coalesce(1)
+    return sum(row.words for row in common.mapInArrow(write, "words long").collect())
+
+
+def _open_common_words(model: NgramModel) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the training count of each token that is a common word, and 0 for any other."""
+    if not model.common_words:
+        return np.zeros_like
+    words, counts = (section.view(np.int64) for section in map_sections(f"{model.folder}/{COMMON_WORDS_FILE}"))
+
+    def common_counts(tokens: np.ndarray) -> np.ndarray:
+        position = pc.index_in(tokens, pa.array(words), memory_pool=pa.system_memory_pool())
+        found = position.fill_null(MISSING).to_numpy()
+        return np.where(found == MISSING, 0, counts[found])
+
+    return common_counts
 
 
 def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str) -> DataFrame:
@@ -187,12 +248,13 @@ def _build_trigram_shards(texts: DataFrame, sharding: Sharding, folder: str) ->
 
 
 def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
-    """Have each shard of trigrams ask the shards of words for the counts of its words, and write its weights."""
+    """Have each shard of trigrams ask the shards of words for the counts of its rare words, and write its weights."""
     by_word, by_asker = Sharding(model.words.shards), Sharding(model.trigrams.shards)
 
     def ask(group: tuple, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _trie(model, group[0].as_py()).words.values()
-        yield by_word.parcels(words, key=words, asker=np.full(len(words), group[0].as_py()))
+        rare = words[_open_common_words(model)(words) == 0]
+        yield by_word.parcels(rare, key=rare, asker=np.full(len(rare), group[0].as_py()))
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sections = map_sections(_shard_file(model.folder, "words", group[0].as_py()))
@@ -201,8 +263,11 @@ def _weigh_trigram_shards(spark: SparkSession, model: NgramModel) -> None:
             yield by_asker.parcels(askers, key=words, count=ngram_trie.word_counts(sections, words))
 
     def weigh(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts = _summed(_BY_WORD, *_gathered_counts(batches, _BY_WORD))
-        weights = _trie(model, group[0].as_py()).weight_sections(counts, model.unigram(counts), model.tokens)
+        trie = _trie(model, group[0].as_py())
+        counts = _open_common_words(model)(trie.words.values())
+        # The answers, like the words of the trie, are in the order of their hashes.
+        counts[counts == 0] = _summed(_BY_WORD, *_gathered_counts(batches, _BY_WORD))[1]
+        weights = trie.weight_sections(counts, model.unigram(counts), model.tokens)
         write_sections(_shard_file(model.folder, "weights", group[0].as_py()), weights)
         yield pa.record_batch({"shard": [group[0]]})
 
@@ -261,8 +326,43 @@ def _summed(routing: _Routing, keys: np.ndarray, counts: np.ndarray) -> tuple[np
     return keys, sums_by(position, counts)
 
 
+def _with_common_sums(keyed: DataFrame, model: NgramModel) -> DataFrame:
+    """Replace each row's text by what its common words tell, which takes no shuffle, and by its ``rare_tokens``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_counts = _open_common_words(model)
+        for batch in text_slices(batches):
+            tokens, lengths = tokens_of(batch["text"])
+            counts, starts = common_counts(tokens), firsts_of(lengths)
+            terms = {
+                "common_tokens": 1,
+                "common_unigram": np.log10(model.unigram(counts)),
+                "common_backoff": np.log10(ngram_trie.word_backoff(counts)),
+            }
+            sums = {name: np.add.reduceat(np.where(counts > 0, term, 0), starts) for name, term in terms.items()}
+            offsets = np.append(0, np.cumsum(lengths - sums["common_tokens"]))
+            rare = pa.ListArray.from_arrays(offsets, tokens[counts == 0])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], **sums, "rare_tokens": rare})
+
+    added = "common_tokens long, common_unigram double, common_backoff double, rare_tokens array<long>"
+    return keyed.mapInArrow(add_up, f"{keyed.drop('text').schema.toDDL()}, {added}")
+
+
+def _all_tokens(batches: Iterator[pa.RecordBatch]) -> _Tokens:
+    for batch in text_slices(batches):
+        tokens, counts = tokens_of(batch["text"])
+        yield tokens, np.repeat(batch["row_key"].to_numpy(), counts)
+
+
+def _rare_tokens(batches: Iterator[pa.RecordBatch]) -> _Tokens:
+    for batch in batches:
+        counts, row_keys = pc.list_value_length(batch["rare_tokens"]).to_numpy(), batch["row_key"].to_numpy()
+        for run in runs_of_weight(counts, SLICE_BYTES // _BY_WORD.key_type.itemsize):
+            yield batch["rare_tokens"][run].flatten().to_numpy(), np.repeat(row_keys[run], counts[run])
+
+
 def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """What single words tell. Each token is a context once: a text's end token stands for its start."""
+    """What the rare words tell. Each token is a context once: a text's end token stands for its start."""
 
     def open_shard(shard: int) -> _LookUp:
         return partial(look_up, map_sections(_shard_file(model.folder, "words", shard)))
@@ -279,7 +379,7 @@ def _unigram_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
         }
 
     columns = ("texts", "tokens", "known", "unigram", "backoff")
-    sums = _sums_per_text(texts, model.words, _BY_WORD, open_shard, columns)
+    sums = _sums_per_text(texts, _rare_tokens, model.words, _BY_WORD, open_shard, columns)
     return sums.withColumns({name: F.col(name).cast("long") for name in ("texts", "tokens", "known")})
 
 
@@ -290,13 +390,14 @@ def _lift_sums(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     def one_pass(number: int) -> DataFrame:
         part = texts.where(F.pmod(F.xxhash64("row_key"), F.lit(TRIGRAM_PASSES)) == number)
-        return _sums_per_text(part, model.trigrams, _BY_LAST_TWO_WORDS, open_shard, ("lift",))
+        return _sums_per_text(part, _all_tokens, model.trigrams, _BY_LAST_TWO_WORDS, open_shard, ("lift",))
 
     return _in_passes(one_pass)
 
 
 def _sums_per_text(
     texts: DataFrame,
+    tokens_in: Callable[[Iterator[pa.RecordBatch]], _Tokens],
     sharding: Sharding,
     routing: _Routing,
     open_shard: Callable[[int], _LookUp],
@@ -305,9 +406,8 @@ def _sums_per_text(
     """Send each token's key to its shard, look the distinct keys up there, and sum the answers per text."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens, counts = tokens_of(batch["text"])
-            keys, row_keys = routing.keys_of(tokens), np.repeat(batch["row_key"].to_numpy(), counts)
+        for tokens, row_keys in tokens_in(batches):
+            keys = routing.keys_of(tokens)
             yield sharding.parcels(routing.hashes_of(keys), key=keys, row_key=row_keys)
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

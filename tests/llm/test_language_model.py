@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import json
 import math
 import random
+import shutil
 from collections import Counter
-from dataclasses import replace
+from dataclasses import asdict, replace
+from unittest import mock
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +171,29 @@ def test_parcels_that_travel_in_hops_give_the_same_scores(docs_of, model, monkey
     assert_same_rows(rows_of(score_texts(docs_of(TRAINING[:20]), relayed)), direct)
 
 
+@pytest.mark.parametrize("most", [0, 5])
+def test_scores_do_not_depend_on_which_words_are_common(docs_of, odd_docs, model, monkeypatch, tmp_path, most):
+    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", most)
+    bounded = train_model(docs_of(TRAINING), str(tmp_path), min_shards=9)
+    assert bounded.common_words == most < model.common_words
+    for docs in (docs_of(SCORED), odd_docs):
+        assert_same_rows(rows_of(score_texts(docs, bounded)), rows_of(score_texts(docs, model)))
+
+
+def test_common_words_are_not_sent_to_their_shards(docs_of, model):
+    with mock.patch.object(language_model, "_unigram_sums", wraps=language_model._unigram_sums) as ask_shards:
+        score_texts(docs_of(["W1 la w2 " * 100 + "unheard", None]), model)
+    sent = ask_shards.call_args.args[0]
+    assert rows_of(sent.selectExpr("row_key", "size(rare_tokens)")) == [(0, 2), (1, 1)]
+
+
+def test_a_model_stored_without_common_words_still_opens(spark, docs_of, model, scores, tmp_path):
+    folder = shutil.copytree(urlsplit(model.folder).path, tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    description = {name: value for name, value in asdict(model).items() if name != "common_words"}
+    (folder / language_model.DESCRIPTION_FILE).write_text(json.dumps(description))
+    assert_same_rows(rows_of(score_texts(docs_of(SCORED), load_model(spark, str(folder)))), scores)
+
+
 def test_a_model_can_be_opened_again_but_not_overwritten(spark, model, no_docs):
     assert load_model(spark, model.folder) == model
     with pytest.raises(FileExistsError):
